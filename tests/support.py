@@ -2,11 +2,14 @@
 
 import math
 import os
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from tillflow.schemas import TABLES
 
@@ -31,6 +34,38 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def records(folder: str, name: str) -> list[dict]:
+    """A table as plain dictionaries, for brute-force versions of a query."""
+    return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
+
+
+def frame(spark, name: str, rows: list[dict]):
+    """A DataFrame with a table's schema. Fields that a row leaves out are null."""
+    return spark.createDataFrame(rows, TABLES[name])
+
+
+def cents(amount: float | None) -> int | None:
+    if amount is None or not abs(amount) < 1e16:
+        return None
+    return int((Decimal(repr(amount)) * 100).quantize(Decimal(1), ROUND_HALF_UP))
+
+
 def rows_of(result) -> list[tuple]:
     """The rows of a DataFrame or Arrow table in a fixed order, with zone-aware times."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

@@ -8,7 +8,7 @@ from tillflow.functions.times import utc_day
 from tillflow.operators.delivery import missing_transactions
 from tillflow.operators.quality import deduplicate
 from tillflow.operators.totals import sales_totals
-from tillflow.schemas import TRANSACTION
+from tillflow.schemas import TRANSACTION, TRANSACTION_FIELDS
 from tillflow.sources.archive import scan_archive
 from tillflow.sources.files import Location, staged
 from tillflow.workspace import pin
@@ -39,9 +39,7 @@ def compact_archive(
     A quiet day becomes one file, while a busy one is split over tasks and files of bounded size.
     The days replace their earlier versions in ``target`` only once the row count is verified.
     """
-    _require_batch_table(spark, target)
-    if any(not name.startswith("day=") for name in Location(spark, target).names()):
-        raise ValueError(f"{target} holds something other than day folders")
+    _require_divided_by(spark, target, "day")
     source = scan_archive(spark, archive)
     by_day = source.withColumn("day", utc_day()).hint("rebalance", "day")
     with staged(spark, target) as draft:
@@ -53,22 +51,24 @@ def compact_archive(
     return manifest
 
 
-def copy_for_backfill(spark: SparkSession, archive: str, target: str) -> None:
-    """Start a repairable copy of the archive, whose rows record their ``origin``."""
-    scan_archive(spark, archive).select(F.lit("archive").alias("origin"), "*").write.parquet(target)
+def backfill_archive(messages: DataFrame, archive: str, target: str) -> DataFrame:
+    """Complete a copy of the archive from the topic, and return it with each row's ``origin``.
 
-
-def backfill_archive(messages: DataFrame, target: str) -> None:
-    """Append the transactions that a repairable copy lacks. Repeating it adds nothing."""
+    The first run makes the copy. Every run appends the transactions that the copy still lacks, so
+    repeating one, also after a crash, adds nothing twice.
+    """
     spark = messages.sparkSession
-    _require_batch_table(spark, target)
-    missing = missing_transactions(messages, read_backfilled(spark, target))
-    missing.select(F.lit("topic").alias("origin"), "*").write.mode("append").parquet(target)
+    _require_divided_by(spark, target, "origin")
 
+    def merged() -> DataFrame:
+        rows = spark.read.schema(f"{TRANSACTION}, origin string").parquet(target)
+        return rows.select("origin", *TRANSACTION_FIELDS)
 
-def read_backfilled(spark: SparkSession, target: str) -> DataFrame:
-    """A repairable copy, with each row's ``origin``."""
-    return spark.read.schema(f"origin string, {TRANSACTION}").parquet(target)
+    if "origin=archive" not in Location(spark, target).names():
+        with staged(spark, target) as draft:
+            scan_archive(spark, archive).write.parquet(f"{draft}/origin=archive")
+    missing_transactions(messages, merged()).write.parquet(f"{target}/origin=topic", "append")
+    return merged()
 
 
 def _manifest(compacted: DataFrame) -> DataFrame:
@@ -80,6 +80,10 @@ def _manifest(compacted: DataFrame) -> DataFrame:
     )
 
 
-def _require_batch_table(spark: SparkSession, path: str) -> None:
-    if (Location(spark, path) / "_spark_metadata").exists():
+def _require_divided_by(spark: SparkSession, path: str, column: str) -> None:
+    """Refuse to write into a folder that is some other table, such as the source itself."""
+    folder = Location(spark, path)
+    if (folder / "_spark_metadata").exists():
         raise ValueError(f"{path} belongs to a stream, whose readers would not see added files")
+    if not all(name.startswith(f"{column}=") for name in folder.names()):
+        raise ValueError(f"{path} holds something other than one folder per {column}")

@@ -41,10 +41,9 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a copy of the archive from the topic. The merge is repeated, as a retry would be."""
     target = new_folder(spark, "backfill")
-    upkeep.copy_for_backfill(spark, table_path(data_dir, "tx_archive"), target)
-    for _ in range(2):
-        upkeep.backfill_archive(read_table(spark, data_dir, "tx_messages"), target)
-    return upkeep.read_backfilled(spark, target)
+    messages = read_table(spark, data_dir, "tx_messages")
+    upkeep.backfill_archive(messages, table_path(data_dir, "tx_archive"), target)
+    return upkeep.backfill_archive(messages, table_path(data_dir, "tx_archive"), target)
 
 
 def daily_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +62,12 @@ def archive_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "tx_archive"),
         read_table(spark, data_dir, "known_labels"),
     )
+
+
+def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export facts and dimensions with uniform labels, and return the export's control totals."""
+    return export_warehouse(
+        read_table(spark, data_dir, "tx_archive"),
+        read_table(spark, data_dir, "known_labels"),
+        new_folder(spark, "warehouse"),
+    )
