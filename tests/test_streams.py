@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import wire, write_table
-from tests.support import assert_matches_sql, assert_rows, at, cents, duck
+from tests.support import assert_matches_sql, assert_rows, at, cents, duck, settings
 from tillflow.models.fraud import LiveFraudModel
 from tillflow.operators.codec import decode_transactions
 from tillflow.plans import streams
@@ -171,7 +171,8 @@ def test_late_rows(spark, tmp_path, folders, start, revenue_by_minute, dropped,
     inbox = Inbox(spark, tmp_path / "inbox", "tx_archive")
     for batch in LATE_BATCHES:
         inbox.add(batch)
-        output = start(inbox.stream, *folders, BACKLOG)
+        with settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+            output = start(inbox.stream, *folders, BACKLOG)
         result = output.wait()
     counter = windows.LateRowCounter(output.query)
     counter.poll()

@@ -55,8 +55,9 @@ def _small_basket_limit(sizes: DataFrame, pairs_per_row: int) -> int | None:
 
 def _pairs(items: DataFrame) -> DataFrame:
     """How many of the small baskets each two items share."""
+    # Gathering sorts by key, which is much faster when the key begins with a number.
     return (
-        items.groupBy("basket")
+        items.groupBy(F.xxhash64("basket"), "basket")
         .agg(F.collect_list("item").alias("items"))
         .select(F.explode("items").alias("item"), "items")
         .select("item", F.explode("items").alias("other"))
@@ -71,8 +72,8 @@ def _add_large_baskets(pairs: DataFrame, members: DataFrame, k: int) -> DataFram
     kinds = pin(_kinds(members))
     named = kinds.where(F.col("item") == F.col("kind.name"))
     holdings = pin(lookup(members, named, ["item"]).select("number", "kind"))
-    half_known = pin(lookup(pairs, kinds, ["item"]))
-    known = pin(lookup(half_known, kinds.toDF("other", "other_kind"), ["other"]))
+    half_known = lookup(pairs, kinds, ["item"])
+    known = pin(lookup(half_known, kinds.toDF("other", "other_kind"), ["other"], costly=True))
     overlaps = pin(_overlaps(holdings, known.select("kind", "other_kind"), k))
 
     # One more than k is kept throughout, because an item is not its own companion.
@@ -80,8 +81,10 @@ def _add_large_baskets(pairs: DataFrame, members: DataFrame, k: int) -> DataFram
     leaders = least_items.groupBy(F.col("kind").alias("other_kind")).agg(
         F.collect_list("item").alias("others")
     )
-    best_kinds = pin(top_per_group(overlaps, ["kind"], k + 1, F.desc("overlap"), "other_kind"))
-    offers = lookup(best_kinds, pin(leaders), ["other_kind"]).withColumn("other", F.explode("others"))
+    best_kinds = top_per_group(overlaps, ["kind"], k + 1, F.desc("overlap"), "other_kind")
+    offers = lookup(best_kinds, pin(leaders), ["other_kind"], costly=True).withColumn(
+        "other", F.explode("others")
+    )
     best = (
         top_per_group(offers, ["kind"], k + 1, F.desc("overlap"), "other")
         .groupBy("kind")
@@ -133,10 +136,10 @@ def _overlaps(holdings: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
     # Of the two largest baskets that were skipped, only the smaller one can hold both kinds.
     own, others = F.col("kind.largest"), F.col("other_kind.largest")
     visitor = F.when(own > others, F.col("other_kind")).otherwise(F.col("kind"))
-    probes = pin(counted.withColumns({"number": F.greatest(own, others), "visitor": visitor}))
+    probes = counted.withColumns({"number": F.greatest(own, others), "visitor": visitor})
     held = holdings.select("number", F.col("kind").alias("visitor"), F.lit(1).alias("held"))
     return (
-        lookup(probes, held, ["number", "visitor"], "left")
+        lookup(probes, held, ["number", "visitor"], "left", costly=True)
         .select("kind", "other_kind", (F.col("met") + F.zeroifnull("held")).alias("overlap"))
         .where(F.col("overlap") > 0)
     )

@@ -47,10 +47,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    half = pin(lookup(edges, leaders.toDF("a", "first"), ["a"]).select("first", "b"))
-    both = lookup(half, leaders.toDF("b", "second"), ["b"]).where(F.col("first") != F.col("second"))
+    half = lookup(edges, leaders.toDF("a", "first"), ["a"]).select("first", "b")
+    both = lookup(half, leaders.toDF("b", "second"), ["b"], costly=True)
     ends = ("first", "second")
-    return both.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    between_leaders = both.where(F.col("first") != F.col("second"))
+    return between_leaders.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:

@@ -14,17 +14,21 @@ _SAMPLES_PER_HOT_KEY = 50
 _FIELD_BYTES = 16
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``table`` with one row per key.
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a pinned or stored ``table`` with unique keys.
 
     A table that is measured to be small is broadcast. Otherwise only its entries for the most
-    frequent keys are, and the remaining rows, now evenly spread, take a shuffle join. ``how`` is
-    an inner or left join of any kind. Both sides are read several times, so they should be table
-    scans or pinned.
+    frequent keys are, and the remaining rows, now evenly spread, take a shuffle join. That way
+    reads ``rows`` several times, so it pins them first if they are ``costly`` to compute. ``how``
+    is an inner join or any kind of left join.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
+    if costly:
+        rows = pin(rows)
     hot_keys = F.broadcast(_frequent_keys(rows, on))
     is_hot = F.struct(*on) == F.col("_hot_key")
     hot_entries = F.broadcast(table.join(hot_keys, is_hot, "left_semi"))

@@ -5,15 +5,18 @@ vertex, the pool. That makes an iteration a plain product of links and scores. I
 sum of its own, so several iterations run as one Spark plan between checkpoints.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.distributed.joins import fits_broadcast, lookup
 from tillflow.session import task_rows
-from tillflow.workspace import pin
+from tillflow.workspace import cached, pin
 
 _ITERATIONS_PER_CHECKPOINT = 5
-_SENDER = ["pool", "node", "shard"]
+_POOL = -1
+_SENDER = ["vertex", "shard"]
 
 
 def pagerank(
@@ -21,73 +24,75 @@ def pagerank(
 ) -> DataFrame:
     """The ``score`` of each ``node`` after exactly ``iterations`` steps from an even start.
 
-    ``moves`` is pinned and has one row per ``node`` and ``target``, with a ``weight``.
+    ``moves`` is pinned and has one row per ``node`` and ``target``, with a ``weight``. The links
+    are partitioned once and stay in place; only scores travel.
     """
+    vertices = pin(_vertices(nodes, moves, damping))
+    size = vertices.count()
+    if size == 0:
+        return nodes.withColumn("score", F.lit(0.0))
+
+    links = _links(vertices, moves, size, damping)
+    if fits_broadcast(vertices.select("vertex", "shards")):
+        send = _broadcast_scores
+        placed = nullcontext(pin(links.hint("rebalance", "to").sortWithinPartitions("to")))
+    else:
+        send = _shuffle_scores
+        placed = cached(pin(links).repartition(*_SENDER).sortWithinPartitions(_SENDER))
+    with placed as links:
+        scores = _received(links.where(F.col("vertex") == _POOL).withColumn("score", F.lit(1.0)))
+        for iteration in range(1, iterations + 1):
+            scores = _received(send(links, scores))
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                scores = pin(scores)
+    return vertices.join(scores, "vertex").select("node", "score")
+
+
+def _vertices(nodes: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
+    """Number the nodes. One with many moves gets several ``shards`` to divide its links over."""
     outgoing = moves.groupBy("node").agg(
         F.sum("weight").alias("out_weight"), F.count("*").alias("out_links")
     )
-    nodes = pin(nodes.join(outgoing, "node", "left"))
-    size = nodes.count()
-    if size == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-
-    shard_links = task_rows(nodes.sparkSession)
-    pool_shards = size // shard_links + 1
-    nodes = nodes.select(
+    return nodes.join(outgoing, "node", "left").select(
         "node",
+        F.monotonically_increasing_id().alias("vertex"),
         "out_weight",
-        (F.floor(F.zeroifnull("out_links") / shard_links) + 1).alias("shards"),
+        (F.floor(F.zeroifnull("out_links") / task_rows(nodes.sparkSession)) + 1).alias("shards"),
         F.when(F.isnull("out_weight"), 1.0).otherwise(1 - damping).alias("pooled_share"),
     )
-    links = pin(_links(nodes, moves, size, pool_shards, damping))
-    small = fits_broadcast(nodes.select("node", "shards"))
-    if not small:
-        links = links.repartition(*_SENDER).sortWithinPartitions(*_SENDER).persist()
-    try:
-        scores = _sum_by_target(links.where("pool").withColumn("score", F.lit(1.0)))
-        for iteration in range(1, iterations + 1):
-            shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-            sent = scores.select("pool", "node", shard, "score")
-            scores = _sum_by_target(links.join(sent.hint("broadcast" if small else "merge"), _SENDER))
-            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-                scores = pin(scores)
-    finally:
-        links.unpersist()
-    return scores.where(~F.col("pool")).select("node", "score")
 
 
-def _links(
-    nodes: DataFrame, moves: DataFrame, size: int, pool_shards: int, damping: float
-) -> DataFrame:
-    """The ``share`` of its score that each vertex passes to each other, the pool included.
-
-    A vertex with many links has them in several shards, and sends its score to each shard.
-    """
-    followed = lookup(moves, nodes, ["node"]).select(
-        F.lit(False).alias("pool"),
-        "node",
+def _links(vertices: DataFrame, moves: DataFrame, size: int, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``vertex`` passes ``to`` another, the pool included."""
+    pool_shards = F.lit(size // task_rows(moves.sparkSession) + 1)
+    followed = lookup(moves, vertices, ["node"]).select(
+        "vertex",
         F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-        "target",
+        F.col("target").alias("node"),
         (F.col("weight") * damping / F.col("out_weight")).alias("share"),
     )
-    spread = nodes.select(
-        F.lit(True).alias("pool"),
-        F.lit(0).alias("node"),
-        F.pmod(F.xxhash64(nodes["node"]), F.lit(pool_shards)).alias("shard"),
-        nodes["node"].alias("target"),
-        F.lit(1 / size).alias("share"),
+    spread = vertices.select(
+        F.lit(_POOL), F.pmod(F.xxhash64("node"), pool_shards), "node", F.lit(1 / size)
     )
-    targets = nodes.withColumnsRenamed({"node": "target", "shards": "target_shards"})
-    to_nodes = pin(lookup(pin(followed.unionByName(spread)), targets, ["target"]))
+    targets = vertices.withColumnsRenamed({"vertex": "to", "shards": "to_shards"})
+    to_nodes = pin(lookup(followed.union(spread), targets, ["node"], costly=True))
     to_pool = to_nodes.groupBy(_SENDER).agg(
-        F.lit(True).alias("to_pool"),
-        F.lit(0).alias("target"),
-        F.lit(pool_shards).alias("target_shards"),
+        F.lit(_POOL).alias("to"),
+        pool_shards.alias("to_shards"),
         F.sum(F.col("share") * F.col("pooled_share")).alias("share"),
     )
-    return to_nodes.withColumn("to_pool", F.lit(False)).select(to_pool.columns).unionByName(to_pool)
+    return to_nodes.select(to_pool.columns).union(to_pool)
+
+
+def _broadcast_scores(links: DataFrame, scores: DataFrame) -> DataFrame:
+    return links.join(F.broadcast(scores), "vertex")
+
+
+def _shuffle_scores(links: DataFrame, scores: DataFrame) -> DataFrame:
+    per_shard = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    return links.join(per_shard.hint("merge"), _SENDER)
 
 
-def _sum_by_target(sent: DataFrame) -> DataFrame:
-    received = sent.groupBy("to_pool", "target", "target_shards").agg(F.expr("sum(score * share)"))
-    return received.toDF("pool", "node", "shards", "score")
+def _received(sent: DataFrame) -> DataFrame:
+    sums = sent.groupBy("to", "to_shards").agg(F.expr("sum(score * share)"))
+    return sums.toDF("vertex", "shards", "score")

@@ -1,11 +1,12 @@
 """Running aggregates that do not send all rows of a key to one task.
 
 A window sorts each key in a single task, which stalls when one account or topic partition holds
-a large share of the data. Here the sorted rows are cut into slices of similar size. The window
-runs inside each slice, and a key that spans several slices gets the total of its earlier slices
+a large share of the data. Here a sample finds the hot keys and cuts their rows into slices of
+similar size. The window runs inside each slice, and the total of the key's earlier slices is
 carried in. Ranks, as-of joins, "previous row" and trailing sums are all built on this.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -64,12 +65,18 @@ def with_preceding(
     slices = _SLICES_PER_TASK * parallelism(rows.sparkSession)
     position = F.struct(*keys, *order)
     cuts = _sample_cuts(rows.select(position.alias("cut")), count, slices)
-    sliced = _with_slice(rows, position, cuts.scalar(), slices)
+    is_hot = F.lit(True)
+    if keys:
+        hot_hashes = _hot_key_hashes(cuts, keys)
+        if not hot_hashes:
+            return _within(rows, keys, order, aggregates, ties)
+        is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    sliced = _with_slice(rows, F.when(is_hot, position), cuts.scalar(), slices)
 
     # Rows that tie on a cut need nothing from each other, so any number of them can be spread out.
     spread = [F.when(F.col("_slice") % 2 == 1, F.spark_partition_id())] if ties else []
     local = _within(sliced, [*keys, "_slice", *spread], order, aggregates, ties)
-    carried = _carried_in(sliced, cuts, keys, aggregates)
+    carried = _carried_in(sliced.where(is_hot), keys, aggregates)
     merged = {
         name: running.merge(F.col(name), F.col("_carried")[name])
         for name, running in aggregates.items()
@@ -105,25 +112,29 @@ def _sample_cuts(positions: DataFrame, count: int, slices: int) -> DataFrame:
     return pin(sampled.select(cuts.alias("cuts")))
 
 
+def _hot_key_hashes(cuts: DataFrame, keys: Sequence[str]) -> list[int]:
+    """A key is hot if it fills the whole stretch between two cuts."""
+    hashes = cuts.select(F.inline("cuts")).select(F.xxhash64(*keys)).collect()
+    return [key_hash for (key_hash,), cuts_held in Counter(hashes).items() if cuts_held > 1]
+
+
 def _with_slice(rows: DataFrame, position: Column, cuts: Column, slices: int) -> DataFrame:
-    """Number the slices by binary search: even between two cuts, odd exactly on one."""
+    """Number the slices by binary search: even between two cuts, odd exactly on one.
+
+    Rows without a position, those of ordinary keys, are all in slice 0.
+    """
     below, here = F.col("_below"), F.col("_position")
     rows = rows.withColumns({"_below": F.lit(0), "_position": position})
     for bit in reversed(range((slices - 1).bit_length())):
-        passed = F.get(cuts, below + (2**bit - 1)) < here
+        passed = here > F.get(cuts, below + (2**bit - 1))
         rows = rows.withColumn("_below", F.when(passed, below + 2**bit).otherwise(below))
-    on_cut = F.get(cuts, below).eqNullSafe(here).cast("int")
+    on_cut = F.when(here == F.get(cuts, below), 1).otherwise(0)
     return rows.withColumn("_slice", below * 2 + on_cut).drop("_below", "_position")
 
 
-def _carried_in(
-    sliced: DataFrame, cuts: DataFrame, keys: Sequence[str], aggregates: dict[str, Running]
-) -> DataFrame:
-    """What precedes each slice of a key that is cut: at most three rows for each cut."""
-    if keys:
-        cut_keys = cuts.select(F.inline("cuts")).select(*keys)
-        sliced = sliced.join(F.broadcast(cut_keys), list(keys), "left_semi")
-    totals = sliced.groupBy(*keys, "_slice").agg(
+def _carried_in(hot: DataFrame, keys: Sequence[str], aggregates: dict[str, Running]) -> DataFrame:
+    """What precedes each slice of a hot key: at most three rows for each cut."""
+    totals = hot.groupBy(*keys, "_slice").agg(
         *(each.aggregate(each.value).alias(name) for name, each in aggregates.items())
     )
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,23 +11,35 @@ from pyspark.sql import functions as F
 from tillflow.functions.columns import ColumnOrName, as_column
 
 BASE = 10**9
+_NARROW = "decimal(18,0)"
 _WIDE = "decimal(38,0)"
 
 
-def moment_terms(cents: ColumnOrName, weight: ColumnOrName) -> dict[str, Column]:
-    """What ``weight`` copies of an amount add to each sum. A negative weight takes them out."""
-    cents, weight = as_column(cents), as_column(weight)
+def moment_terms(cents: ColumnOrName, sign: Column | int = 1) -> dict[str, Column]:
+    """What an amount adds to each sum. With a ``sign`` of -1 it is taken out again."""
+    cents = as_column(cents)
     high, low = F.call_function("div", cents, F.lit(BASE)), cents % BASE
     return {
-        "n": weight,
-        "high": high * weight,
-        "low": low * weight,
-        "high_high": (high * high * weight).cast(_WIDE),
-        "high_low": (high * low * weight).cast(_WIDE),
-        "low_low": (low * low * weight).cast(_WIDE),
+        "n": F.lit(sign),
+        "high": high * sign,
+        "low": low * sign,
+        "high_high": (high * high * sign).cast(_NARROW),
+        "high_low": (high * low * sign).cast(_NARROW),
+        "low_low": (low * low * sign).cast(_NARROW),
     }
 
 
+def mean_cents() -> Column:
+    """The mean in floating point, from the summed terms."""
+    return (F.col("high") * float(BASE) + F.col("low")) / F.col("n")
+
+
+def mean_square_cents() -> Column:
+    """The mean of the squares in floating point, from the summed terms."""
+    upper = F.col("high_high") * float(BASE) + F.col("high_low") * 2.0
+    return (upper * BASE + F.col("low_low")) / F.col("n")
+
+
 def scaled_excess(cents: ColumnOrName) -> Column:
     """``n`` times the distance of ``cents`` above the mean, from the summed terms."""
     total = F.col("high").cast(_WIDE) * BASE + F.col("low")

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.columns import present
-from tillflow.models.behaviour import HABIT_FIELDS, PACE_SIGNAL, transaction_signals
-from tillflow.workspace import spill
+from tillflow.models.behaviour import (
+    HABIT_FIELDS,
+    PACE_SIGNAL,
+    bucket_figures,
+    per_bucket,
+    transaction_signals,
+)
 
-_SHOP_TRAITS = ("hour", "city", "payment_method")
+_SHOP_TRAITS = ("hour_bucket", "city_bucket", "payment_method_bucket")
 
 
 def anomaly_scores(transactions: DataFrame) -> DataFrame:
-    """A ``score`` for each transaction id: the sum of its surprises, in natural log units.
+    """A ``score`` for each id: the summed surprises of its most unusual row, in natural log units.
 
     For the shop, a transaction surprises by a rare hour, city or payment method, and by a high or
     unusable amount. For its user, it does so by another city or method, and by its haste.
@@ -20,23 +24,12 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
     [(count, mean, deviation, odd_share)] = rows.agg(
         F.count("*"), F.avg("log_amount"), F.stddev_pop("log_amount"), F.avg("odd_amount")
     ).collect()
-    shares = spill(
-        rows.unpivot([], list(_SHOP_TRAITS), "trait", "label")
-        .where(present("label"))
-        .groupBy("trait", "label")
-        .agg((F.count("*") / count).alias("share"))
-    )
-    for trait in _SHOP_TRAITS:
-        own = shares.where(F.col("trait") == trait).select("label", "share")
-        rows = rows.join(own.toDF(trait, f"{trait}_share"), trait, "left")
-
     excess = F.greatest(F.try_divide(F.col("log_amount") - mean, F.lit(deviation)), F.lit(0.0))
     surprises = [
         excess * excess / 2,
-        F.when(F.col("odd_amount") > 0, -F.log(F.lit(odd_share))),
-        *(-F.log(f"{trait}_share") for trait in _SHOP_TRAITS),
+        F.when(F.col("odd_amount") > 0, -F.log(F.lit(odd_share))).otherwise(0.0),
+        *bucket_figures(per_bucket(rows, _SHOP_TRAITS, F.log(count / F.count("*")))),
         *(F.col(f"odd_{field}") for field in HABIT_FIELDS),
         F.col(PACE_SIGNAL),
     ]
-    score = F.round(sum(map(F.zeroifnull, surprises)), 6)
-    return rows.select("transaction_id", score.alias("score"))
+    return rows.groupBy("transaction_id").agg(F.round(F.max(sum(surprises)), 6).alias("score"))

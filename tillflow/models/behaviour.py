@@ -3,80 +3,116 @@
 Every signal is a finite number, 0 where a dirty row gives no evidence.
 """
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.distributed.joins import lookup
 from tillflow.distributed.running import greatest, with_preceding
-from tillflow.functions.columns import nulls_last, present
+from tillflow.functions.columns import present
 from tillflow.functions.times import DAY, micros, micros_between, utc_hour
 from tillflow.schemas import LABEL_FIELDS
 from tillflow.workspace import pin, spill
 
 HABIT_FIELDS = ("city", "payment_method")
-TRAITS = ("hour", *LABEL_FIELDS)
+TRAITS = ("hour_bucket", *(f"{field}_bucket" for field in LABEL_FIELDS))
 ROW_SIGNALS = ("log_amount", "odd_amount", "odd_city", "odd_payment_method", "roaming")
 PACE_SIGNAL = "haste"
 
-_MAX_AMOUNT = 10_000.0
+_BUCKETS = 1024
+_AMOUNT_RANGE = (1.0, 10_000.0)
+_TYPICAL_AMOUNT = 100.0
 _ACTIVE_DAYS = (30, 365)
+_BEFORE_ALL_TIMES = -(2**62)
 
 
 def user_habits(transactions: DataFrame) -> DataFrame:
-    """For each user: the usual city and payment method with their shares, and the usual pause."""
+    """Each user's ``habits``: the usual city and payment method, their shares, the usual pause."""
+    span = F.min("first").alias("first"), F.max("last").alias("last")
     by_label = (
         transactions.where(present("user_id"))
+        .withColumns({"first": F.col("timestamp"), "last": F.col("timestamp")})
         .groupBy("user_id", *HABIT_FIELDS)
-        .agg(F.count("*").alias("rows"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+        .agg(F.count("*").alias("rows"), *span)
         .unpivot(["user_id", "rows", "first", "last"], list(HABIT_FIELDS), "field", "label")
-        .repartition("user_id")
         .groupBy("user_id", "field", "label")
-        .agg(F.sum("rows").alias("rows"), F.min("first").alias("first"), F.max("last").alias("last"))
+        .agg(F.sum("rows").alias("rows"), *span)
     )
     purchases = F.sum("rows") / len(HABIT_FIELDS)
-    habits = []
+    shortest, longest = (F.lit(days * micros(DAY)) for days in _ACTIVE_DAYS)
+    active = F.least(F.greatest(micros_between(F.min("first"), F.max("last")), shortest), longest)
+    habits = [(active / purchases).alias("pause")]
     for field in HABIT_FIELDS:
         usual = F.max(F.when(F.col("field") == field, F.struct("rows", "label")))
         share = usual["rows"] / (purchases + 1)
-        habits += [usual["label"].alias(f"usual_{field}"), share.alias(f"{field}_share")]
-    shortest, longest = (F.lit(days * micros(DAY)) for days in _ACTIVE_DAYS)
-    active = F.least(F.greatest(micros_between(F.min("first"), F.max("last")), shortest), longest)
-    return by_label.groupBy("user_id").agg(*habits, (active / purchases).alias("usual_pause"))
+        habits += [usual["label"].alias(field), share.alias(f"{field}_share")]
+    return by_label.groupBy("user_id").agg(F.struct(*habits).alias("habits"))
+
 
+def with_row_signals(rows: DataFrame) -> DataFrame:
+    """Add the ``TRAITS`` and ``ROW_SIGNALS`` to transactions that carry their user's ``habits``.
 
-def with_row_signals(transactions: DataFrame, habits: DataFrame) -> DataFrame:
-    """Add the ``TRAITS`` and ``ROW_SIGNALS``, which need nothing but the row and its user's habits."""
-    amount = F.col("amount")
-    ordinary = amount.between(1.0, _MAX_AMOUNT)
+    A trait is the hour or a label, as one of a fixed number of buckets. What is learned per bucket
+    therefore stays small, however many spellings the labels have.
+    """
+    ordinary = F.col("amount").between(*_AMOUNT_RANGE)
     signals = {
-        "hour": utc_hour().cast("string"),
-        "log_amount": F.when(ordinary, F.log(amount / 100)),
+        "hour_bucket": utc_hour(),
+        "log_amount": F.when(ordinary, F.log(F.col("amount") / _TYPICAL_AMOUNT)),
         "odd_amount": F.when(ordinary, 0.0).otherwise(1.0),
-        "roaming": 1 - F.col("city_share"),
+        "roaming": 1 - F.col("habits.city_share"),
     }
+    for field in LABEL_FIELDS:
+        signals[f"{field}_bucket"] = F.when(present(field), F.pmod(F.hash(field), F.lit(_BUCKETS)))
     for field in HABIT_FIELDS:
-        departs = F.col(field) != F.col(f"usual_{field}")
-        signals[f"odd_{field}"] = F.when(departs, -F.log1p(-F.col(f"{field}_share")))
-    rows = lookup(transactions, habits, ["user_id"], "left")
+        departs = F.col(field) != F.col(f"habits.{field}")
+        signals[f"odd_{field}"] = F.when(departs, -F.log1p(-F.col(f"habits.{field}_share")))
     return rows.withColumns(signals).fillna(0.0, ROW_SIGNALS)
 
 
 def transaction_signals(transactions: DataFrame) -> DataFrame:
-    """One stored row per transaction id, its earliest, with traits, row signals and pace.
+    """The stored id, time, traits, row signals and pace of every row that has an id.
 
     ``haste`` is the surprise of so short a pause since the user's previous purchase, had purchases
-    come at random at the user's own rate. A busy account is thus not suspicious in itself.
+    come at random at the user's own rate. A busy account is thus not suspicious in itself. The
+    habits open each user's timeline, so they reach the rows in the same shuffle as the pauses.
     """
-    placed = present("user_id", "timestamp")
-    timed = transactions.where(placed).withColumn("at", F.unix_micros("timestamp"))
-    paced = with_preceding(timed, ["user_id"], ["at"], {"previous": greatest("at")}, ties=True)
-    rows = paced.select(*transactions.columns, (F.col("at") - F.col("previous")).alias("pause"))
-    rows = rows.unionByName(transactions.where(~placed), allowMissingColumns=True)
-
-    haste = -F.log(-F.expm1(-F.col("pause") / F.col("usual_pause")))
-    signals = with_row_signals(
-        pin(rows.where(present("transaction_id"))), pin(user_habits(transactions))
-    ).withColumn(PACE_SIGNAL, F.zeroifnull(haste))
-    version = F.struct(*nulls_last("timestamp"), *TRAITS, *ROW_SIGNALS, PACE_SIGNAL)
-    earliest = signals.groupBy("transaction_id").agg(F.min(version).alias("earliest"))
-    return spill(earliest.select("transaction_id", "earliest.*").drop("no_timestamp"))
+    known = present("user_id")
+    at = F.coalesce(F.unix_micros("timestamp"), F.lit(_BEFORE_ALL_TIMES + 1))
+    openers = pin(user_habits(transactions)).withColumn("at", F.lit(_BEFORE_ALL_TIMES))
+    purchases = transactions.where(known).withColumn("at", at)
+    timeline = with_preceding(
+        purchases.unionByName(openers, allowMissingColumns=True),
+        keys=["user_id"],
+        order=["at"],
+        aggregates={"previous": greatest("timestamp"), "own_habits": greatest("habits")},
+        ties=True,
+    )
+    rows = (
+        timeline.withColumn("habits", F.col("own_habits"))
+        .unionByName(transactions.where(~known), allowMissingColumns=True)
+        .where(present("transaction_id"))
+    )
+    pause = micros_between("previous", "timestamp") / F.col("habits.pause")
+    haste = F.zeroifnull(-F.log(-F.expm1(-pause))).alias(PACE_SIGNAL)
+    signals = with_row_signals(rows)
+    return spill(signals.select("transaction_id", "timestamp", *TRAITS, *ROW_SIGNALS, haste))
+
+
+def per_bucket(rows: DataFrame, traits: Sequence[str], figure: Column) -> dict[str, list[float]]:
+    """For each trait, the aggregate ``figure`` of every bucket; 0 for buckets without rows."""
+    pairs = (F.struct(F.lit(name).alias("trait"), F.col(name).alias("bucket")) for name in traits)
+    bucketed = rows.select("*", F.inline(F.array(*pairs))).where(present("bucket"))
+    figures = {trait: [0.0] * _BUCKETS for trait in traits}
+    for trait, bucket, value in bucketed.groupBy("trait", "bucket").agg(figure).collect():
+        figures[trait][bucket] = value
+    return figures
+
+
+def bucket_figures(figures: dict[str, list[float]]) -> list[Column]:
+    """For each trait, the figure of the row's bucket. Each list travels as one JSON literal."""
+    return [
+        F.zeroifnull(F.get(F.from_json(F.lit(json.dumps(values)), "array<double>"), F.col(trait)))
+        for trait, values in figures.items()
+    ]

@@ -1,48 +1,85 @@
 """Probabilities of fraud, learned from reviewed transactions by logistic regression."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.distributed.joins import lookup
 from tillflow.functions.columns import present
-from tillflow.functions.times import utc_day
+from tillflow.functions.times import DAY, time_cell
 from tillflow.models.behaviour import (
     PACE_SIGNAL,
     ROW_SIGNALS,
     TRAITS,
+    bucket_figures,
+    per_bucket,
     transaction_signals,
     user_habits,
     with_row_signals,
 )
-from tillflow.operators.quality import first_versions
+from tillflow.sources.files import Location
 from tillflow.workspace import pin
 
-_HASHED_FEATURES = 2**12
+_PRIOR_EXAMPLES = 20
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
-    """For each transaction, ``is_fraud`` if any review says so; null if none has decided."""
-    return reviews.groupBy("transaction_id").agg(F.max("is_fraud").alias("is_fraud"))
+    """The transactions on which a review has decided, with ``is_fraud`` if any says so."""
+    decided = reviews.where(present("is_fraud"))
+    return decided.groupBy("transaction_id").agg(F.max("is_fraud").alias("is_fraud"))
 
 
 def fraud_scores(transactions: DataFrame, reviews: DataFrame, held_out_days: int = 60) -> DataFrame:
-    """Score every transaction. Those of the last days are ``held_out`` to judge the model by."""
-    today = transactions.agg(utc_day(F.max("timestamp"))).scalar()
-    recent = F.coalesce(F.date_diff(today, utc_day()) < held_out_days, F.lit(False))
-    rows = (
-        transaction_signals(transactions)
-        .join(verdicts(reviews), "transaction_id", "left")
-        .withColumn("held_out", recent)
+    """Score every id by its most suspicious row. Ids of the last days are ``held_out``."""
+    [(today,)] = transactions.agg(F.zeroifnull(time_cell(F.max("timestamp"), DAY))).collect()
+    held_out = F.coalesce(time_cell("timestamp", DAY) > today - held_out_days, F.lit(False))
+    rows, signals = transaction_signals(transactions), (*ROW_SIGNALS, PACE_SIGNAL)
+    judged = pin(verdicts(reviews))
+    examples = _examples(lookup(rows, judged, ["transaction_id"]), signals)
+    classifier = Classifier.fit(examples.where(~held_out), signals)
+    return (
+        rows.groupBy("transaction_id")
+        .agg(F.min("timestamp").alias("timestamp"), F.max(classifier.score()).alias("score"))
+        .join(judged, "transaction_id", "left")
+        .select("transaction_id", "is_fraud", held_out.alias("held_out"), "score")
     )
-    signals = (*ROW_SIGNALS, PACE_SIGNAL)
-    model = _fit(rows.where(~F.col("held_out")), signals)
-    return _score(model, rows, signals).select("transaction_id", "is_fraud", "held_out", "score")
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """A logistic regression on some signals and on the excess rate of fraud of each trait.
+
+    It is fitted by MLlib and applied as a plain column expression.
+    """
+
+    signals: Sequence[str]
+    trait_risks: dict[str, list[float]]
+    weights: Sequence[float]
+    intercept: float
+
+    @classmethod
+    def fit(cls, examples: DataFrame, signals: Sequence[str]) -> "Classifier":
+        """Learn from rows with traits, signals and a ``label`` of 0 or 1."""
+        # One blank example of each class keeps the fit defined while verdicts are few or one-sided.
+        blanks = examples.sparkSession.range(2, numPartitions=1).toDF("label")
+        examples = pin(examples.unionByName(blanks, allowMissingColumns=True).fillna(0.0, signals))
+        [(rate,)] = examples.agg(F.avg("label")).collect()
+        excess = F.sum(F.col("label") - rate) / (F.count("*") + _PRIOR_EXAMPLES)
+        risks = per_bucket(examples, TRAITS, excess)
+        features = array_to_vector(F.array(*_features(signals, risks))).alias("features")
+        learner = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)
+        model = learner.fit(examples.select("label", features))
+        return cls(signals, risks, model.coefficients.toArray().tolist(), model.intercept)
+
+    def score(self) -> Column:
+        """The probability of fraud."""
+        terms = zip(_features(self.signals, self.trait_risks), self.weights)
+        return 1 / (1 + F.exp(-self.intercept - sum(feature * weight for feature, weight in terms)))
 
 
 @dataclass(frozen=True)
@@ -52,53 +89,47 @@ class LiveFraudModel:
     A score depends on its row alone, so it is the same however a stream is cut into batches.
     """
 
-    classifier: LogisticRegressionModel
+    classifier: Classifier
     habits: DataFrame
 
     @classmethod
     def train(cls, transactions: DataFrame, reviews: DataFrame) -> "LiveFraudModel":
         """Learn habits from all transactions and the classifier from the reviewed ones."""
-        habits, judged = pin(user_habits(transactions)), pin(verdicts(reviews))
-        reviewed = first_versions(lookup(transactions, judged, ["transaction_id"], "left_semi"))
-        examples = with_row_signals(pin(reviewed.join(judged, "transaction_id")), habits)
-        return cls(_fit(examples, ROW_SIGNALS), habits)
+        habits = pin(user_habits(transactions))
+        reviewed = lookup(transactions, pin(verdicts(reviews)), ["transaction_id"])
+        examples = _examples(_with_signals(reviewed, habits), ROW_SIGNALS)
+        return cls(Classifier.fit(examples, ROW_SIGNALS), habits)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LiveFraudModel":
         """Read a saved model."""
-        classifier = LogisticRegressionModel.load(f"{path}/classifier")
-        return cls(classifier, spark.read.parquet(f"{path}/habits"))
+        [(document,)] = spark.read.text(f"{path}/classifier.json").collect()
+        return cls(Classifier(**json.loads(document)), spark.read.parquet(f"{path}/habits"))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        self.classifier.save(f"{path}/classifier")
         self.habits.write.parquet(f"{path}/habits")
+        document = json.dumps(asdict(self.classifier))
+        Location(self.habits.sparkSession, f"{path}/classifier.json").write_text(document)
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add each row's probability of fraud as ``score``."""
-        return _score(self.classifier, with_row_signals(transactions, self.habits), ROW_SIGNALS)
+        rows = _with_signals(transactions, self.habits)
+        return rows.select(*transactions.columns, self.classifier.score().alias("score"))
 
 
-def _with_features(rows: DataFrame, signals: Sequence[str]) -> DataFrame:
-    """Labels are hashed, so any number of spellings, seen or not, fits a vector of fixed size."""
-    hasher = FeatureHasher(
-        inputCols=[*TRAITS, *signals], outputCol="features", numFeatures=_HASHED_FEATURES
-    )
-    return hasher.transform(rows)
+def _with_signals(transactions: DataFrame, habits: DataFrame) -> DataFrame:
+    return with_row_signals(lookup(transactions, habits, ["user_id"], "left", costly=True))
 
 
-def _fit(rows: DataFrame, signals: Sequence[str]) -> LogisticRegressionModel:
-    # One blank example of each class keeps the fit defined while reviews are few or one-sided.
-    prior = rows.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-    examples = (
-        rows.where(present("is_fraud"))
-        .select(F.col("is_fraud").cast("double").alias("label"), *TRAITS, *signals)
-        .unionByName(prior, allowMissingColumns=True)
+def _examples(reviewed: DataFrame, signals: Sequence[str]) -> DataFrame:
+    """One example per id, so that a transaction with many copies weighs no more than another."""
+    return reviewed.groupBy("transaction_id").agg(
+        F.max("is_fraud").cast("double").alias("label"),
+        F.min("timestamp").alias("timestamp"),
+        *(F.max(name).alias(name) for name in (*TRAITS, *signals)),
     )
-    learner = LogisticRegression(family="binomial", regParam=0.02, maxIter=30, tol=1e-3)
-    return learner.fit(pin(_with_features(examples, signals).select("label", "features")))
 
 
-def _score(model: LogisticRegressionModel, rows: DataFrame, signals: Sequence[str]) -> DataFrame:
-    predicted = model.transform(_with_features(rows, signals))
-    return predicted.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+def _features(signals: Sequence[str], trait_risks: dict[str, list[float]]) -> list[Column]:
+    return [*map(F.col, signals), *bucket_figures(trait_risks)]

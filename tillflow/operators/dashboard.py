@@ -16,7 +16,7 @@ from tillflow.functions.columns import present
 from tillflow.functions.display import abbreviate_id, format_amount, format_count, format_event_time
 from tillflow.functions.money import euros, euros_or_zero, round_money, rounded_mean_euros
 from tillflow.functions.times import periods_of, utc_day
-from tillflow.operators.totals import distinct_users, sales_totals
+from tillflow.operators.totals import sales_totals
 from tillflow.schemas import TRANSACTION_FIELDS
 
 HEADLINE_FIGURES = (
@@ -51,9 +51,8 @@ def dashboard_by_period(transactions: DataFrame) -> DataFrame:
         .groupBy(period)
         .agg(*_headline_aggregates())
     )
-    users = distinct_users(dated.select("user_id", "day").distinct(), periods_of())
-    joined = figures.join(users, period, "left").withColumn("total_users", F.zeroifnull("users"))
-    return joined.select(*period, *HEADLINE_FIGURES)
+    joined = figures.join(_users_by_period(dated), period, "left")
+    return joined.fillna(0, "total_users").select(*period, *HEADLINE_FIGURES)
 
 
 def dashboard_categories(sales: DataFrame) -> DataFrame:
@@ -80,8 +79,14 @@ def dashboard_top_transactions(transactions: DataFrame, k: int = 10) -> DataFram
 
 
 def recent_transactions(transactions: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` newest transactions by event time, with times as text."""
-    rows = transactions.where(present("timestamp")).withColumn("amount", round_money())
+    """The ``k`` newest transactions by event time, with times as text.
+
+    The times alone are scanned first. The archive is roughly in time order, so the cutoff found
+    there lets the scan of whole rows skip nearly everything.
+    """
+    times = transactions.select("timestamp").orderBy(F.desc("timestamp")).limit(k)
+    is_recent = F.col("timestamp") >= times.agg(F.min("timestamp")).scalar()
+    rows = transactions.where(is_recent).withColumn("amount", round_money())
     ties = map(F.asc_nulls_last, ("transaction_id", *_FEED_FIELDS))
     newest = top(rows, k, F.desc("timestamp"), *ties)
     return newest.select("rank", *_FEED_FIELDS, format_event_time().alias("timestamp"))
@@ -125,6 +130,23 @@ def _headline_aggregates() -> list[Column]:
     ]
 
 
+def _users_by_period(dated: DataFrame) -> DataFrame:
+    """Count each user on their first active day of a period: one shuffle for all three grains.
+
+    A user's set of days is bounded by the calendar, however many rows they have.
+    """
+    return (
+        dated.where(present("user_id"))
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_set("day")).alias("days"))
+        .select("days", F.posexplode("days").alias("index", "day"))
+        .select(F.get("days", F.col("index") - 1).alias("previous"), F.inline(periods_of()))
+        .where(F.isnull("previous") | (F.col("previous") < F.col("period_start")))
+        .groupBy("grain", "period_start")
+        .agg(F.count("*").alias("total_users"))
+    )
+
+
 def _chart(sales: DataFrame, label: str, measure: str) -> DataFrame:
     totals = sales_totals(sales.where(present(label)), [label], ["identified", "cents"])
     share = F.try_divide(F.col(measure).cast("double") * 100, F.col("grand_total").cast("double"))

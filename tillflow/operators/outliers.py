@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from tillflow.distributed.running import total, with_preceding
 from tillflow.functions.columns import present
 from tillflow.functions.in_task import ordinary_range, trim_histogram
-from tillflow.functions.moments import BASE, moment_terms, scaled_excess, scaled_variance
+from tillflow.functions.moments import (
+    BASE,
+    mean_cents,
+    mean_square_cents,
+    moment_terms,
+    scaled_excess,
+    scaled_variance,
+)
 from tillflow.functions.money import euros, to_cents
 from tillflow.functions.times import micros
 from tillflow.session import task_rows
@@ -41,11 +48,11 @@ def amount_anomalies(
         "cents",
         "sign",
     )
-    sums = {name: total(term) for name, term in moment_terms("cents", "sign").items()}
+    sums = {name: total(term) for name, term in moment_terms("cents", F.col("sign")).items()}
     count = F.col("n")
     compared = (
         with_preceding(changes, ["user_id"], ["at"], sums, ties=True)
-        .where(enters & (count >= min_history))
+        .where(enters & (count >= min_history) & _may_be_far(deviations))
         .withColumns({"excess": scaled_excess("cents"), "variance": scaled_variance()})
     )
     excess, variance = F.col("excess"), F.col("variance")
@@ -56,7 +63,7 @@ def amount_anomalies(
         F.timestamp_micros("at").alias("timestamp"),
         euros().alias("amount"),
         count.alias("history_count"),
-        euros(_mean_cents()).alias("history_mean"),
+        euros(mean_cents()).alias("history_mean"),
         (excess / F.sqrt(variance * count / (count - 1))).alias("z_score"),
     )
 
@@ -101,10 +108,17 @@ def robust_amount_limits(transactions: DataFrame, deviations: int = 3) -> DataFr
     )
 
 
+def _may_be_far(deviations: float) -> Column:
+    """A quick test in floating point, with room for its error, that spares most rows the exact one."""
+    mean, mean_square = mean_cents(), mean_square_cents()
+    least_variance = F.greatest(mean_square * (1 - 1e-9) - F.pow(mean, 2), F.lit(0.0))
+    return F.col("cents") >= mean + F.sqrt(least_variance) * deviations
+
+
 def _trim_by_aggregation(histogram: DataFrame, deviations: int) -> DataFrame:
     """Each of these categories has more entries than a task takes, so there are few of them."""
-    terms = moment_terms("cents", F.col("count").cast("decimal(19,0)"))
-    aggregates = [F.sum(term).alias(name) for name, term in terms.items()]
+    copies = F.col("count").cast("decimal(19,0)")
+    aggregates = [F.sum(term * copies).alias(name) for name, term in moment_terms("cents").items()]
     aggregates += [F.min("cents").alias("least"), F.max("cents").alias("greatest")]
     kept = histogram
     while True:
@@ -115,7 +129,7 @@ def _trim_by_aggregation(histogram: DataFrame, deviations: int) -> DataFrame:
             return moments.select(
                 "category",
                 F.col("n").cast("long").alias("kept"),
-                _mean_cents().alias("mean_cents"),
+                mean_cents().alias("mean_cents"),
                 (F.sqrt(scaled_variance()) / F.col("n")).alias("stddev_cents"),
             )
         limits = histogram.sparkSession.createDataFrame(
@@ -132,7 +146,3 @@ def _narrowed(moments: Row, deviations: int) -> tuple[str, int, int]:
     squares = (high_high * BASE + 2 * high_low) * BASE + low_low
     least, greatest = ordinary_range(count, high * BASE + low, squares, deviations)
     return moments["category"], max(least, moments["least"]), min(greatest, moments["greatest"])
-
-
-def _mean_cents() -> Column:
-    return (F.col("high") * float(BASE) + F.col("low")) / F.col("n")

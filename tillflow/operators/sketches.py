@@ -37,8 +37,10 @@ def active_users(sketches: DataFrame) -> DataFrame:
         )
         for span in _ACTIVE_SPANS
     )
+    # With a month's days in one task, most of the merging happens before the shuffle.
     return (
-        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(_ACTIVE_SPANS) - 1))))
+        sketches.repartition("category", F.trunc("day", "month"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(_ACTIVE_SPANS) - 1))))
         .groupBy("category", F.date_add("day", age).alias("day"))
         .agg(F.sum(F.when(age == 0, F.col("transactions"))).alias("transactions"), *estimates)
         .where(present("transactions"))

@@ -69,17 +69,6 @@ def daily_cents(transactions: DataFrame, *labels: str) -> DataFrame:
     return totals.withColumn("cents", F.zeroifnull("cents"))
 
 
-def distinct_users(cells: DataFrame, groups: Column) -> DataFrame:
-    """Exact ``users`` for overlapping groups; ``groups`` is the array of those that a row is in.
-
-    ``cells`` has been aggregated by user already, so a hot account has few rows. Once each user's
-    rows are together, the expansion into groups and its deduplication need no further shuffle.
-    """
-    together = cells.where(present("user_id")).repartition("user_id")
-    memberships = together.select("user_id", F.inline(groups)).distinct().drop("user_id")
-    return memberships.groupBy(*memberships.columns).agg(F.count("*").alias("users"))
-
-
 def _merge(measure: str) -> Column:
     merge = _FROM_TOTALS.get(measure, lambda count: F.zeroifnull(F.sum(count)))
     return merge(measure).alias(measure)

@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.columns import present
 from tillflow.functions.money import euros, mean_euros
-from tillflow.functions.times import next_period_start, periods_of, utc_month
-from tillflow.operators.totals import daily_cents, distinct_users, sales_totals
-from tillflow.schemas import LABEL_FIELDS
+from tillflow.functions.times import next_period_start, periods_of
+from tillflow.operators.totals import daily_cents, sales_totals
 from tillflow.workspace import pin
 
-_CUBE_DIMENSIONS = ("month", *LABEL_FIELDS)
-
 
 def window_revenue(
     transactions: DataFrame, duration: str = "1 minute", by: str = "category"
@@ -127,27 +124,6 @@ def sales_trend(transactions: DataFrame, days: int = 366) -> DataFrame:
     )
 
 
-def sales_cube(transactions: DataFrame) -> DataFrame:
-    """Every subtotal by month, city, category and payment method, with exact user counts.
-
-    ``rolled_up`` adds 8, 4, 2 and 1 for those of the four that are summed over.
-    """
-    sales = transactions.withColumn("month", utc_month())
-    measures = ["transactions", "cents"]
-    subtotals = F.array(*map(_cube_key, range(2 ** len(_CUBE_DIMENSIONS))))
-    sums = sales_totals(sales, _CUBE_DIMENSIONS, measures).select(F.inline(subtotals), *measures)
-    users = distinct_users(sales.select("user_id", *_CUBE_DIMENSIONS).distinct(), subtotals)
-    return (
-        sums.unionByName(users, allowMissingColumns=True)
-        .groupBy("rolled_up", *_CUBE_DIMENSIONS)
-        .agg(
-            F.sum("transactions").alias("transactions"),
-            F.zeroifnull(F.sum("users")).alias("users"),
-            euros(F.sum("cents")).alias("revenue"),
-        )
-    )
-
-
 def latest_day(daily: DataFrame) -> Column:
     """The greatest ``day`` of a table, as a scalar subquery."""
     return daily.agg(F.max("day")).scalar()
@@ -155,12 +131,3 @@ def latest_day(daily: DataFrame) -> Column:
 
 def _cents_where(condition: Column) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, F.col("cents"))))
-
-
-def _cube_key(rolled_up: int) -> Column:
-    flags = format(rolled_up, f"0{len(_CUBE_DIMENSIONS)}b")
-    values = (
-        F.lit(None).alias(name) if flag == "1" else name
-        for name, flag in zip(_CUBE_DIMENSIONS, flags)
-    )
-    return F.struct(F.lit(rolled_up).alias("rolled_up"), *values)

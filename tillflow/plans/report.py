@@ -46,7 +46,7 @@ def global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's headline figures in one row, with nothing printed or saved."""
-    return report.report_summary(read_table(spark, data_dir, "tx_archive"))
+    return SalesAnalysis(read_table(spark, data_dir, "tx_archive")).summary
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

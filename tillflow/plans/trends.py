@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import trends
+from tillflow.operators import cube, trends
 from tillflow.sources.tables import read_table
 
 
@@ -33,4 +33,4 @@ def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """All subtotals by month, city, category and payment method."""
-    return trends.sales_cube(read_table(spark, data_dir, "tx_archive"))
+    return cube.sales_cube(read_table(spark, data_dir, "tx_archive"))

@@ -11,8 +11,14 @@ from tillflow.operators.alerts import HIGH_TICKET, high_ticket_transactions, mat
 from tillflow.operators.codec import decode_transactions
 from tillflow.schemas import POSITION_FIELDS, TRANSACTION_FIELDS
 from tillflow.sources.stored import AppendTable
-from tillflow.streaming.runtime import Output, append_rows, each_batch, replace_rows, upsert_rows
-from tillflow.workspace import cached
+from tillflow.streaming.runtime import (
+    LARGE_STATE,
+    Output,
+    append_rows,
+    each_batch,
+    replace_rows,
+    upsert_rows,
+)
 
 _SCORES = "topic_partition bigint, topic_offset bigint, transaction_id string, score double"
 
@@ -75,7 +81,7 @@ def start_purchase_bursts(
     # Runs are merged before the shuffle too, which reduces a hot account to a few rows per task.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     store = append_rows if lateness else replace_rows
-    return store(bursts, path, checkpoint, trigger, settings)
+    return store(bursts, path, checkpoint, trigger, LARGE_STATE | settings)
 
 
 def start_fraud_scoring(
@@ -87,9 +93,7 @@ def start_fraud_scoring(
     table = AppendTable(spark, path, _SCORES)
 
     def score(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            scored = model.score(batch).select(*POSITION_FIELDS, "transaction_id", "score")
-            table.append(scored, number)
+        table.append(model.score(batch).select(*POSITION_FIELDS, "transaction_id", "score"), number)
 
     identified = decode_transactions(messages).where(present("transaction_id")).drop("value")
     return Output(each_batch(identified, score, checkpoint, trigger), table.read)

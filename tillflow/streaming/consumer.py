@@ -13,7 +13,7 @@ from tillflow.operators.trends import window_revenue
 from tillflow.sources.archive import scan_archive
 from tillflow.sources.stored import KeyedTable
 from tillflow.streaming.health import observe_health
-from tillflow.streaming.runtime import Output, each_batch, start
+from tillflow.streaming.runtime import LARGE_STATE, Output, each_batch, start
 from tillflow.streaming.windows import WINDOW_KEYS
 
 CONSOLE_ROWS = 20
@@ -108,4 +108,5 @@ def start_revenue_view(
         print(f"Revenue per minute and category, batch {number}")
         table.read().orderBy(F.desc("window_start"), "category").show(console_rows, truncate=False)
 
-    return Output(each_batch(revenue, store_and_show, checkpoint, trigger, "update"), table.read)
+    query = each_batch(revenue, store_and_show, checkpoint, trigger, "update", LARGE_STATE)
+    return Output(query, table.read)

@@ -18,7 +18,7 @@ from tillflow.operators.sketches import distinct_sketch
 from tillflow.operators.totals import sales_totals
 from tillflow.schemas import LABEL_FIELDS, POSITION_FIELDS, TRANSACTION_FIELDS
 from tillflow.sources.stored import KeyedTable
-from tillflow.streaming.runtime import Output, each_batch, replace_rows, upsert_rows
+from tillflow.streaming.runtime import LARGE_STATE, Output, each_batch, replace_rows, upsert_rows
 
 
 def start_live_breakdowns(
@@ -109,7 +109,7 @@ def start_user_spend(
             _newest("city")["city"].alias("last_city"),
         )
     )
-    return upsert_rows(spend, ["user_id"], path, checkpoint, trigger)
+    return upsert_rows(spend, ["user_id"], path, checkpoint, trigger, LARGE_STATE)
 
 
 def _newest(*fields: str) -> Column:

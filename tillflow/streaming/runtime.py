@@ -13,13 +13,15 @@ from tillflow.sources.stored import KeyedTable
 BACKLOG = "backlog"
 """The trigger that processes what has arrived and then stops. Any other trigger is an interval."""
 
-# State grows with users or messages, so it is kept off the heap and saved as a change log.
-_STATE_SETTINGS = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+"""Settings for state that keeps growing. Bounded state is faster on the heap, Spark's default."""
+
 _STARTING = threading.Lock()
 
 
@@ -49,7 +51,7 @@ def start(
     """
     timing = {"availableNow": True} if trigger == BACKLOG else {"processingTime": trigger}
     partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
-    wanted = _STATE_SETTINGS | partitions | (settings or {})
+    wanted = partitions | (settings or {})
     with _STARTING:
         unset = [key for key in wanted if spark.conf.get(key, None) is None]
         try:
@@ -94,12 +96,17 @@ def append_rows(
 
 
 def upsert_rows(
-    aggregate: DataFrame, keys: Sequence[str], path: str, checkpoint: str, trigger: str
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    path: str,
+    checkpoint: str,
+    trigger: str,
+    settings: dict[str, str] | None = None,
 ) -> Output:
     """Keep a :class:`KeyedTable` equal to an aggregate, writing only the groups that change."""
     table = KeyedTable(aggregate.sparkSession, path, keys, aggregate.schema)
     # A batch without input changes no group. Old state is evicted by the next real batch.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"} | (settings or {})
     query = each_batch(aggregate, table.upsert, checkpoint, trigger, "update", settings)
     return Output(query, table.read)
 

@@ -14,7 +14,7 @@ from tillflow.operators.totals import revised_totals, sales_totals
 from tillflow.operators.trends import window_revenue
 from tillflow.schemas import TRANSACTION_FIELDS
 from tillflow.sources.stored import KeyedTable
-from tillflow.streaming.runtime import Output, append_rows, each_batch, upsert_rows
+from tillflow.streaming.runtime import LARGE_STATE, Output, append_rows, each_batch, upsert_rows
 
 WINDOW_KEYS = ("window_start", "category")
 
@@ -47,7 +47,8 @@ def start_window_upsert(
     """
     if lateness:
         transactions = transactions.withWatermark("timestamp", lateness)
-    return upsert_rows(window_revenue(transactions), WINDOW_KEYS, path, checkpoint, trigger)
+    revenue, settings = window_revenue(transactions), None if lateness else LARGE_STATE
+    return upsert_rows(revenue, WINDOW_KEYS, path, checkpoint, trigger, settings)
 
 
 class LateRowCounter:
@@ -108,7 +109,8 @@ def start_trending_categories(
         touched = totals.last_changes().select("window_start")
         leaders.upsert(rank(totals.read().join(touched, "window_start", "left_semi")), number)
 
-    return Output(each_batch(running, update, checkpoint, trigger, "update"), leaders.read)
+    query = each_batch(running, update, checkpoint, trigger, "update", LARGE_STATE)
+    return Output(query, leaders.read)
 
 
 def start_deduplicated_revenue(
@@ -139,6 +141,6 @@ def start_deduplicated_revenue(
         table.upsert(revised_totals(table.read(before=number), hourly(seen), keys), number)
 
     return Output(
-        each_batch(sightings, update, checkpoint, trigger, "update"),
+        each_batch(sightings, update, checkpoint, trigger, "update", LARGE_STATE),
         lambda: table.read().select(*keys, "transactions", euros().alias("revenue")),
     )
