@@ -1,8 +1,8 @@
 import pytest
 
 from tests.odd_tables import write_odd_tables, write_tables
-from tests.support import data_dir, settings
-from tillflow.session import BROADCAST_BYTES, TASK_ROWS, build_session
+from tests.support import STRAINED, data_dir, settings
+from tillflow.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs finish sooner without the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -22,9 +24,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def strained(spark):
-    """A session that treats tiny inputs as too large for one task or a broadcast, far from UTC."""
-    limits = {TASK_ROWS: "20", BROADCAST_BYTES: "0", "spark.sql.session.timeZone": "America/St_Johns"}
-    with settings(spark, limits):
+    with settings(spark, STRAINED):
         yield spark
 
 

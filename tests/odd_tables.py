@@ -1,4 +1,4 @@
-"""Small tables full of nulls, ties, boundaries and hot keys. All content is made up for the tests."""
+"""Small tables full of nulls, ties, boundaries and hot keys. All of it is made up for the tests."""
 
 import json
 import math

@@ -12,6 +12,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillflow.schemas import TABLES
+from tillflow.session import BROADCAST_BYTES, TASK_ROWS
+
+# Makes tiny inputs too large for one task or a broadcast, in a zone far from UTC.
+STRAINED = {TASK_ROWS: "20", BROADCAST_BYTES: "0", "spark.sql.session.timeZone": "America/St_Johns"}
 
 
 def data_dir(name: str) -> str:

@@ -12,16 +12,17 @@ def test_from_generated_rows_to_report_dashboard_and_warehouse(spark, odd_dir, t
         return main(line.replace("@", f"{tmp_path}/").split(), spark)
 
     labels = f"--labels {table_path(odd_dir, 'known_labels')}"
+    until_done = "--checkpoints @c --trigger backlog"
     assert run("snapshot --archive @archive --output @site") == NO_DATA_YET
     for line in (
         "generate --rows 300 --output @made",
         "publish --archive @made --topic @topic",
-        "consume --topic @topic --archive @archive --output @live --checkpoints @c --trigger backlog",
+        f"consume --topic @topic --archive @archive --output @now {until_done}",
         "publish --archive @made --topic @topic",
         "catch-up --topic @topic --archive @archive --output @first.md --checkpoints @c",
         "sales-report --archive @archive --output @second.md",
         "snapshot --archive @archive --output @site",
-        "live-dashboard --archive @archive --output @live --checkpoints @c --trigger backlog",
+        f"live-dashboard --archive @archive --output @now {until_done}",
         "compact --archive @archive --output @compacted",
         "deduplicate --archive @compacted --output @unique",
         "backfill --topic @topic --archive @unique --output @repaired",
@@ -34,10 +35,10 @@ def test_from_generated_rows_to_report_dashboard_and_warehouse(spark, odd_dir, t
     for report in ("first.md", "second.md"):
         assert "**Transactions** : 600\n" in (tmp_path / report).read_text(encoding="utf-8")
     published = json.loads((tmp_path / "site/stats.json").read_bytes())
-    live = KeyedTable(spark, f"{tmp_path}/live/stats").read().first()
+    live = KeyedTable(spark, f"{tmp_path}/now/stats").read().first()
     assert published["revenue_total"] == live["revenue_total"] > 0
     rows = {"compacted": 600, "unique": 300, "repaired": 300, "checked": 600}
-    for table, count in (rows | {"star/fact_sales": 600, "best": 10, "live/health": 1}).items():
+    for table, count in (rows | {"star/fact_sales": 600, "best": 10, "now/health": 1}).items():
         assert spark.read.parquet(f"{tmp_path}/{table}").count() == count
 
 

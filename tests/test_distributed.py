@@ -31,12 +31,15 @@ def plan_text(rows, capsys):
 @pytest.mark.parametrize("ties", [False, True])
 def test_running_aggregates_match_brute_force(any_spark, keys, ties):
     draw = random.Random(0)
-    places = draw.choices([0] * 30 + [*range(-30, 30)], k=900) if ties else draw.sample(range(5000), 900)
-    rows = [(draw.choice("aaaabcdefg"), place, draw.choice([None, *range(-9, 9)])) for place in places]
+    tied = draw.choices([0] * 30 + [*range(-30, 30)], k=900)
+    places, values = tied if ties else draw.sample(range(5000), 900), [None, *range(-9, 9)]
+    names = ["hot"] * 40 + ["warm"] * 20 + [str(n) for n in range(40)]
+    rows = [(draw.choice(names), place, draw.choice(values)) for place in places]
     expected = []
     for key, place, value in rows:
         earlier = [v for k, p, v in rows if (k == key or not keys) and p < place and v is not None]
-        expected.append((key, place, value, *(f(earlier) if earlier else None for f in (sum, max, min))))
+        figures = (aggregate(earlier) if earlier else None for aggregate in (sum, max, min))
+        expected.append((key, place, value, *figures))
     table = pin(any_spark.createDataFrame(rows, "key string, place bigint, value bigint"))
     aggregates = {"sum": total("value"), "max": greatest("value"), "min": least("value")}
     assert_rows(with_preceding(table, keys, ["place"], aggregates, ties), expected)
@@ -44,7 +47,8 @@ def test_running_aggregates_match_brute_force(any_spark, keys, ties):
 
 @pytest.mark.parametrize("place", ["id", "IF(id % 4 = 0, id, 7)"])
 def test_one_key_and_even_one_instant_are_spread_over_tasks(strained, place):
-    rows = pin(strained.range(40_000, numPartitions=32).selectExpr("'hot' AS key", f"{place} AS place"))
+    numbers = strained.range(40_000, numPartitions=32)
+    rows = pin(numbers.selectExpr("'hot' AS key", f"{place} AS place"))
     with settings(strained, UNMERGED_PARTITIONS):
         counted = with_preceding(rows, ["key"], ["place"], {"n": total(F.lit(1))}, ties=True)
         assert largest_share(counted) < 0.33
@@ -52,22 +56,25 @@ def test_one_key_and_even_one_instant_are_spread_over_tasks(strained, place):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(any_spark, how):
-    rows = any_spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN id END AS key")
+    key = "CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN id END AS key"
+    rows = any_spark.range(3000).selectExpr("id", key)
     table = any_spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS entry")
     assert_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
 def test_lookup_spreads_hot_and_null_keys(strained):
     key = "CASE WHEN id % 10 < 4 THEN 8 WHEN id % 10 < 6 THEN id END AS key"
-    rows, table = strained.range(40_000, numPartitions=8).selectExpr(key), strained.range(40_000)
+    rows = strained.range(40_000, numPartitions=8).selectExpr(key)
+    table = strained.range(40_000).selectExpr("id AS key", "id")
     with settings(strained, UNMERGED_PARTITIONS):
-        assert largest_share(lookup(rows, table.selectExpr("id AS key", "id"), ["key"], "left")) < 0.2
+        assert largest_share(lookup(rows, table, ["key"], "left")) < 0.2
 
 
-def test_broadcasts_are_measured_in_bytes(spark):
+@pytest.mark.parametrize("length, fits", [(10, True), (1000, False)])
+def test_broadcasts_are_measured_in_bytes(spark, length, fits):
+    table = spark.range(10).selectExpr(f"array(struct(repeat('x', {length}))) AS nested")
     with settings(spark, {BROADCAST_BYTES: "10000"}):
-        assert fits_broadcast(spark.range(10).selectExpr("array(struct(repeat('x', 10)))  AS v"))
-        assert not fits_broadcast(spark.range(10).selectExpr("array(struct(repeat('x', 1000))) AS v"))
+        assert fits_broadcast(table) == fits
 
 
 @pytest.mark.parametrize("name", ["top_users", "top_transactions", "recent_transactions"])
@@ -84,11 +91,12 @@ def test_scans_are_pruned_and_filtered(spark, sample_dir, capsys):
 
 
 def test_messages_are_parsed_once_however_they_are_filtered(spark, sample_dir, capsys):
-    assert plan_text(PLANS["reconcile_topic_archive"](spark, sample_dir), capsys).count("from_json") == 1
+    plan = plan_text(PLANS["reconcile_topic_archive"](spark, sample_dir), capsys)
+    assert plan.count("from_json") == 1
 
 
 @pytest.mark.parametrize(
-    "name", ["report_summary", "dashboard_stats", "custom_alerts", "basket_by_segment", "sales_cube"]
+    "name", ["dashboard_stats", "custom_alerts", "basket_by_segment", "sales_cube", "sales_trend"]
 )
 def test_plans_have_no_cross_join_and_no_python(strained, sample_dir, capsys, name):
     plan = plan_text(PLANS[name](strained, sample_dir), capsys)

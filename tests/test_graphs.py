@@ -47,8 +47,8 @@ def test_linked_accounts(scenario):
 def test_fraud_proximity(scenario):
     spark, folder = scenario
     linked, _ = device_neighbours(folder)
-    confirmed = {row["transaction_id"] for row in records(folder, "fraud_reviews") if row["is_fraud"]}
-    archive = records(folder, "tx_archive")
+    archive, reviews = records(folder, "tx_archive"), records(folder, "fraud_reviews")
+    confirmed = {row["transaction_id"] for row in reviews if row["is_fraud"]}
     sources = {row["user_id"] for row in archive if row["transaction_id"] in confirmed} - {None}
     routes = defaultdict(list)
     for source in sources:

@@ -4,7 +4,7 @@ import json
 from datetime import date
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import write_table
@@ -19,6 +19,7 @@ from tillflow.plans.sql import expected_sql
 from tillflow.schemas import POSITION_FIELDS, TRANSACTION_FIELDS
 from tillflow.sources.archive import NoDataYet, scan_archive, scan_period
 from tillflow.sources.tables import read_table, stream_table, table_path
+from tillflow.sources.topics import FolderTopic
 
 REPORT = """\
 # RAPPORT E-COMMERCE - 05/03/2024 09:07
@@ -53,8 +54,9 @@ def test_report_is_printed_and_saved_over_the_previous_one(strained, tmp_path, c
     analysis.save(str(saved), at("2024-03-05 09:07:59"))
     assert saved.read_text(encoding="utf-8") == REPORT
     printed = capsys.readouterr().out
-    for part in ("quantite_moy", "by category", "by city", "by payment", "10 users", "10 transactions"):
-        assert part in printed
+    assert "quantite_moy" in printed
+    for table in ("by category", "by city", "by payment method", "10 users", "10 transactions"):
+        assert table in printed
 
 
 def test_report_lines_keep_a_name_with_line_breaks_whole(spark, tmp_path):
@@ -73,7 +75,8 @@ def test_report_on_a_missing_archive_is_an_error(spark, tmp_path):
 
 def test_dashboard_documents_replace_the_previous_ones(spark, odd_dir, tmp_path):
     source, output = tmp_path / "tx_archive.parquet", tmp_path / "site"
-    write_table(source, "tx_archive", [{"transaction_id": "ff", "category": "Maps", "amount": 0.125}])
+    sale = {"transaction_id": "ff", "category": "Maps", "amount": 0.125}
+    write_table(source, "tx_archive", [sale])
     for path in (table_path(odd_dir, "tx_archive"), str(source)):
         dashboard.publish_dashboard(spark, path, str(output))
     documents = {file.stem: json.loads(file.read_bytes()) for file in output.glob("*.json")}
@@ -86,9 +89,16 @@ def test_dashboard_documents_replace_the_previous_ones(spark, odd_dir, tmp_path)
         "top-transactions": [dict.fromkeys(TRANSACTION_FIELDS) | largest],
         "recent-transactions": [],
     }
-    payloads = {"categories": dashboard_plans.chart_series, "top-transactions": dashboard_plans.records_payload}
-    for name, plan in payloads.items():
-        assert json.loads(plan(spark, str(tmp_path)).first()["payload"]) == documents[name]
+    [(chart,)] = dashboard_plans.chart_series(spark, str(tmp_path)).collect()
+    [(listing,)] = dashboard_plans.records_payload(spark, str(tmp_path)).collect()
+    assert json.loads(chart) == documents["categories"]
+    assert json.loads(listing) == documents["top-transactions"]
+
+
+def test_a_chart_too_long_for_one_document_is_refused(strained, sample_dir, tmp_path):
+    with pytest.raises(SparkRuntimeException, match="more than 20 rows"):
+        dashboard.publish_dashboard(strained, table_path(sample_dir, "tx_archive"), str(tmp_path))
+    assert not list(tmp_path.iterdir())
 
 
 @pytest.mark.parametrize("source", [".", "missing"])
@@ -109,6 +119,12 @@ def test_published_messages_decode_to_their_source_rows(scenario):
         assert message["timestamp"] == (time and time.strftime("%Y-%m-%dT%H:%M:%S.%f"))
 
 
+def test_a_round_trip_returns_only_what_it_sent(spark, odd_dir, tmp_path):
+    source, topic = table_path(odd_dir, "tx_archive"), FolderTopic(str(tmp_path))
+    for _ in range(2):
+        assert_rows(messages.round_trip(spark, source, topic), scan_archive(spark, source))
+
+
 def test_catching_up_twice_archives_nothing_twice(spark, odd_dir, tmp_path):
     locations = [str(tmp_path / name) for name in ("archive", "checkpoint", "sales.md")]
     for _ in range(2):
@@ -183,7 +199,7 @@ def test_a_new_export_replaces_the_whole_previous_one(spark, odd_dir, tmp_path):
 
 
 @pytest.mark.parametrize("damage", [lambda rows: rows.union(rows), lambda rows: rows.limit(1)])
-def test_an_export_with_broken_references_is_not_published(spark, odd_dir, tmp_path, monkeypatch, damage):
+def test_an_export_with_bad_keys_is_not_published(spark, odd_dir, tmp_path, monkeypatch, damage):
     sound = warehouse._dimension
     monkeypatch.setattr(warehouse, "_dimension", lambda *inputs: damage(sound(*inputs)))
     tables = (read_table(spark, odd_dir, name) for name in ("tx_archive", "known_labels"))

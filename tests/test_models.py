@@ -148,7 +148,8 @@ def test_sales_forecast(spark, folder):
     rows, today = dated(folder, "category")
     revenue = Counter()
     for row in rows:
-        revenue[row["category"], (row["timestamp"].date() - today).days] += cents(row["amount"]) or 0
+        ahead = (row["timestamp"].date() - today).days
+        revenue[row["category"], ahead] += cents(row["amount"]) or 0
     expected = [
         (category, today + timedelta(ahead), revenue[category, ahead] / 100 if ahead <= 0 else None)
         for category in {category for category, ahead in revenue if ahead < -13}
@@ -183,18 +184,19 @@ def test_backtests_do_not_see_the_test_period(spark, sample_dir, predict, first_
 
 def test_product_recommendations(spark, folder):
     fields = ("user_id", "product_id", "event_time")
-    events = (row for row in records(folder, "site_events") if row["event_type"] in ("view", "cart"))
+    tracked, catalog = records(folder, "site_events"), records(folder, "product_catalog")
+    events = (row for row in tracked if row["event_type"] in ("view", "cart"))
     interactions = [each for row in events if None not in (each := tuple(map(row.get, fields)))]
     today = max(time for _, _, time in interactions).date()
     seen, later = defaultdict(set), defaultdict(set)
     for user, product, time in interactions:
         (later if (today - time.date()).days < 28 else seen)[user].add(product)
-    available = {row["product_id"] for row in records(folder, "product_catalog") if row["available"]}
+    available = {row["product_id"] for row in catalog if row["available"]}
     visitors = Counter(product for products in seen.values() for product in products)
     by_popularity = sorted(available, key=lambda product: (-visitors[product], product))
 
-    lists = defaultdict(list)
-    for user, rank, product, score in sorted(learned.product_recommendations(spark, folder).collect()):
+    recommended, lists = learned.product_recommendations(spark, folder), defaultdict(list)
+    for user, rank, product, score in sorted(recommended.collect()):
         assert rank == len(lists[user]) + 1 and math.isfinite(score)
         lists[user].append((-score, product))
     assert lists.keys() <= seen.keys()

@@ -47,11 +47,11 @@ def test_limits_on_boundaries_and_extremes(any_spark):
 
 
 def test_anomalies_on_boundaries_and_extremes(any_spark):
-    start, month = at("2024-01-01"), timedelta(days=30)
+    start, month, tick = at("2024-01-01"), timedelta(days=30), timedelta(microseconds=1)
     varied = [10.0 + n for n in range(10)]
     histories = {
         "oldest row just inside": [(start, varied), (start + month, [99.0])],
-        "oldest row just outside": [(start, varied), (start + month + timedelta.resolution, [99.0])],
+        "oldest row just outside": [(start - tick, varied), (start + month, [99.0])],
         "same instant": [(start, [*varied, 99.0])],
         "all equal": [(start, [0.1] * 12), (start + month / 2, [99.0])],
         "all equal and huge": [(start, [9e15] * 200), (start + month / 2, [9.9e15])],

@@ -81,7 +81,7 @@ def test_append_table_takes_each_batch_once_and_only_whole(spark, tmp_path):
     for number in (0, 1, 1):
         table.append(pairs(spark, ("a", number)), number)
     with pytest.raises((Py4JJavaError, PySparkException)):
-        table.append(pairs(spark, ("a", 2)).withColumn("name", F.raise_error("stop").cast("string")), 2)
+        table.append(pairs(spark, ("a", 2)).where("assert_true(number < 2) IS NULL"), 2)
     with pytest.raises(StaleBatch):
         table.append(pairs(spark), 0)
     assert_rows(table.read(), [("a", 0), ("a", 1)])

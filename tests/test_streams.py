@@ -3,7 +3,6 @@
 import logging
 from collections import defaultdict
 from datetime import timedelta
-from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -25,6 +24,7 @@ from tillflow.sources.tables import read_table, stream_parquet
 from tillflow.sources.topics import FolderTopic
 from tillflow.streaming import alerts, checkouts, consumer, lateness, panels, windows
 from tillflow.streaming.health import HealthLog
+from tillflow.streaming.producer import start_publishing
 from tillflow.streaming.runtime import BACKLOG, supervise
 
 
@@ -40,6 +40,12 @@ class Inbox:
         write_table(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", self.table, rows)
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
+
+
 @pytest.fixture
 def folders(tmp_path):
     return str(tmp_path / "output"), str(tmp_path / "checkpoint")
@@ -64,10 +70,11 @@ def crashes(monkeypatch):
     return crashed
 
 
-def run_until_done(start):
+def drain(start, *arguments):
+    """Process the backlog, restarting after a planned crash."""
     while True:
         try:
-            return start().wait()
+            return start(*arguments, BACKLOG).wait()
         except StreamingQueryException as error:
             assert "crash made up for the test" in str(error)
 
@@ -111,22 +118,23 @@ def test_order_restarts_and_crashes_change_nothing(spark, odd_dir, folders, cras
     table, start = JOBS[name]
     replay = shuffled(spark, odd_dir, table)
     while replay.deliver():
-        result = run_until_done(lambda: start(replay.stream, *folders, BACKLOG))
+        result = drain(start, replay.stream, *folders)
     assert crashes or name in ("stream_archive", "stream_high_ticket_alerts")
     assert_matches_sql(result, duck(odd_dir), expected_sql(name))
 
 
 def test_rule_digest_across_restarts(spark, odd_dir, folders, crashes):
-    replay, rules = shuffled(spark, odd_dir, "tx_messages"), read_table(spark, odd_dir, "alert_rules")
+    replay = shuffled(spark, odd_dir, "tx_messages")
+    rules = read_table(spark, odd_dir, "alert_rules")
     while replay.deliver():
-        result = run_until_done(partial(alerts.start_rule_digest, replay.stream, rules, *folders, BACKLOG))
+        result = drain(alerts.start_rule_digest, replay.stream, rules, *folders)
     assert_matches_sql(result, duck(odd_dir), expected_sql("stream_rule_alerts"))
 
 
 def test_late_messages_across_restarts(spark, odd_dir, folders, crashes):
     replay = Replay(read_table(spark, odd_dir, "tx_messages"), F.col("topic_offset"), 4)
     while replay.deliver():
-        result = run_until_done(partial(lateness.start_late_messages, replay.stream, *folders, BACKLOG))
+        result = drain(lateness.start_late_messages, replay.stream, *folders)
     assert len(crashes) == 2
     assert_matches_sql(result, duck(odd_dir), expected_sql("stream_late_messages"))
 
@@ -135,7 +143,7 @@ def test_checkouts_meet_purchases_of_other_batches(any_spark, odd_dir, folders,
     replays = [shuffled(any_spark, odd_dir, table) for table in ("site_events", "tx_archive")]
     inputs = [replay.stream for replay in replays]
     while all([replay.deliver() for replay in replays]):
-        result = run_until_done(partial(checkouts.start_checkout_conversion, *inputs, *folders, BACKLOG))
+        result = drain(checkouts.start_checkout_conversion, *inputs, *folders)
     assert crashes
     assert_matches_sql(result, duck(odd_dir), expected_sql("stream_checkout_conversion"))
 
@@ -146,7 +154,7 @@ def test_live_fraud_scores_equal_batch_scores(spark, odd_dir, tmp_path, folders,
     model.save(path)
     replay = shuffled(spark, odd_dir, "tx_messages")
     while replay.deliver():
-        result = run_until_done(partial(alerts.start_fraud_scoring, replay.stream, path, *folders, BACKLOG))
+        result = drain(alerts.start_fraud_scoring, replay.stream, path, *folders)
     at_once = model.score(decode_transactions(read_table(spark, odd_dir, "tx_messages")))
     assert_rows(result, at_once.dropna(subset="transaction_id").select(result.columns))
 
@@ -160,30 +168,31 @@ LATE_BATCHES = [
 
 
 @pytest.mark.parametrize(
-    "start, revenue_by_minute, dropped, windows_held",
+    "start, limit, revenue_by_minute, dropped, held",
     [
-        (windows.start_closed_windows, {0: 30.0, 1: 30.0}, 1, 2),
-        (windows.start_window_upsert, {0: 30.0, 1: 30.0, 4: 50.0, 5: 40.0}, 1, 2),
-        (partial(windows.start_window_upsert, lateness=None), {0: 90.0, 1: 30.0, 4: 50.0, 5: 40.0}, 0, 4),
+        (windows.start_closed_windows, "1 minute", {0: 30.0, 1: 30.0}, 1, 2),
+        (windows.start_window_upsert, "1 minute", {0: 30.0, 1: 30.0, 4: 50.0, 5: 40.0}, 1, 2),
+        (windows.start_window_upsert, None, {0: 90.0, 1: 30.0, 4: 50.0, 5: 40.0}, 0, 4),
     ],
 )
-def test_late_rows(spark, tmp_path, folders, start, revenue_by_minute, dropped, windows_held):
+def test_late_rows(spark, tmp_path, folders, start, limit, revenue_by_minute, dropped, held):
     inbox = Inbox(spark, tmp_path / "inbox", "tx_archive")
-    for batch in LATE_BATCHES:
-        inbox.add(batch)
-        with settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
-            output = start(inbox.stream, *folders, BACKLOG)
-        result = output.wait()
+    with settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        for batch in LATE_BATCHES:
+            inbox.add(batch)
+            output = start(inbox.stream, *folders, BACKLOG, limit)
+            result = output.wait().select(F.minute("window_start"), "total_revenue")
     counter = windows.LateRowCounter(output.query)
     counter.poll()
     counter.poll()
-    assert_rows(result.select(F.minute("window_start"), "total_revenue"), [*revenue_by_minute.items()])
+    assert_rows(result, list(revenue_by_minute.items()))
     assert counter.dropped == dropped
-    assert output.query.lastProgress.stateOperators[0].numRowsTotal == windows_held
+    assert output.query.lastProgress.stateOperators[0].numRowsTotal == held
 
 
 def test_window_upsert_counts_every_row_that_is_not_late(spark, sample_dir):
-    sql = f"FROM ({expected_sql('decode_transactions')}) NATURAL JOIN tx_messages ORDER BY received_at"
+    decoding = expected_sql("decode_transactions")
+    sql = f"FROM ({decoding}) NATURAL JOIN tx_messages ORDER BY received_at"
     rows = [row for row in pa.table(duck(sample_dir).sql(sql)).to_pylist() if row["timestamp"]]
     punctual, late, newest = defaultdict(list), defaultdict(list), at("1900-01-01")
     for _, together in groupby(rows, lambda row: row["received_at"]):
@@ -262,11 +271,19 @@ def test_charts_follow_a_growing_archive(spark, tmp_path, folders, by_day):
     for offset, day in enumerate(("2024-01-01", "2024-01-02")):
         inbox.add([message(offset, sale("10:00", 5.0, timestamp=at(day)))])
         consumer.start_archive(inbox.stream, archive, f"{archive}-progress", BACKLOG, by_day).wait()
-        charts = panels.start_live_breakdowns(follow_archive(spark, archive), *folders, BACKLOG).wait()
+        charts = drain(panels.start_live_breakdowns, follow_archive(spark, archive), *folders)
     assert_rows(charts, [("category", "Maps", 10.0, 2)])
     assert scan_period(spark, archive, at(day).date(), at(day).date()).count() == 1
 
 
+def test_a_published_stream_decodes_to_its_rows(spark, odd_dir, folders):
+    topic, replay = FolderTopic(folders[0]), shuffled(spark, odd_dir, "tx_archive")
+    while replay.deliver():
+        supervise([start_publishing(replay.stream, topic, folders[1], BACKLOG)])
+    archive = read_table(spark, odd_dir, "tx_archive")
+    assert_rows(decode_transactions(topic.read(spark)).select(archive.columns), archive)
+
+
 def test_health_shows_the_backlog_draining(spark, sample_dir):
     batches = streams.stream_health_metrics(spark, sample_dir).orderBy("batch_id").collect()
     waiting = read_table(spark, sample_dir, "tx_messages").count()

@@ -12,11 +12,12 @@ from tillflow.plans.catalog import all_plans
 from tillflow.schemas import TABLES
 from tillflow.session import build_session
 from tillflow.sources.archive import NoDataYet, follow_archive, scan_archive
-from tillflow.sources.synthetic import generate_transactions
+from tillflow.sources.synthetic import generate_stream, generate_transactions
 from tillflow.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillflow.streaming.consumer import CONSOLE_ROWS, start_consumer
 from tillflow.streaming.health import HealthLog
 from tillflow.streaming.panels import start_dashboard_stats, start_live_breakdowns
+from tillflow.streaming.producer import start_publishing
 from tillflow.streaming.runtime import BACKLOG, supervise
 
 NO_DATA_YET = 3
@@ -90,6 +91,12 @@ def generate(spark: SparkSession, options: Options) -> None:
     rows.write.parquet(options.output)
 
 
+def produce(spark: SparkSession, options: Options) -> None:
+    """Send made-up transactions to a topic at a steady rate, until stopped."""
+    rows = generate_stream(spark, options.rows_per_second, options.seed)
+    supervise([start_publishing(rows, _topic(options), f"{options.checkpoints}/producer")])
+
+
 def publish(spark: SparkSession, options: Options) -> None:
     """Send a table of transactions to a topic."""
     messages.publish_transactions(spark, options.archive, _topic(options))
@@ -182,9 +189,11 @@ def _parser() -> argparse.ArgumentParser:
     add(export, "archive", "labels", "output")
     add(quarantine, "topic", "labels", "output")
     add(publish, "archive", "topic")
-    generator = add(generate, "output")
+    generator, producer = add(generate, "output"), add(produce, "topic", "checkpoints")
     generator.add_argument("--rows", type=int, required=True)
-    generator.add_argument("--seed", type=int, default=0)
+    producer.add_argument("--rows-per-second", type=int, default=1)
+    for seeded in (generator, producer):
+        seeded.add_argument("--seed", type=int, default=0)
     runner = add(run, "data")
     runner.add_argument("plan", choices=all_plans(), metavar="plan")
     runner.add_argument("--output", help="a new Parquet folder for the result")

@@ -103,7 +103,7 @@ def _add_large_baskets(pairs: DataFrame, members: DataFrame, k: int) -> DataFram
 
 
 def _kinds(members: DataFrame) -> DataFrame:
-    """Each ``item``'s ``kind``: its least item as ``name`` and the number of its ``largest`` basket.
+    """Each ``item``'s ``kind``: its least item as ``name``, and its ``largest`` basket.
 
     An item with too many large baskets to list them is a kind of its own.
     """

@@ -3,13 +3,12 @@
 No step gathers a vertex's neighbours, so a hub with a large share of the edges is harmless.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.distributed.joins import lookup
+from tillflow.distributed.joins import lookup, stacked
 from tillflow.functions.in_task import finish_search, label_components
 from tillflow.session import task_rows
 from tillflow.workspace import pin
@@ -50,8 +49,8 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     half = lookup(edges, leaders.toDF("a", "first"), ["a"]).select("first", "b")
     both = lookup(half, leaders.toDF("b", "second"), ["b"], costly=True)
     ends = ("first", "second")
-    between_leaders = both.where(F.col("first") != F.col("second"))
-    return between_leaders.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    remaining = both.where(F.col("first") != F.col("second"))
+    return remaining.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             break
         levels.append(frontier.withColumn("hops", F.lit(hops)))
-    return reduce(lambda left, right: left.unionByName(right), levels)
+    return stacked(levels)
 
 
 def _least_source(reached: DataFrame, key: str) -> DataFrame:

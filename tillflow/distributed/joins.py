@@ -1,6 +1,7 @@
-"""Joins whose strategy follows from measured sizes."""
+"""Ways to combine tables. The strategy of a join follows from measured sizes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= broadcast_bytes(table.sparkSession)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it fits. If not, adaptive execution splits hot keys."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Append the columns of frames that have at most one row. An empty one gives nulls."""
     parts = {
@@ -53,6 +59,11 @@ def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first.withColumns(parts).select(*first.columns, *(f"{name}.*" for name in parts))
 
 
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of frames that have the same columns."""
+    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType | BinaryType):
         content = F.octet_length(value)

@@ -17,8 +17,10 @@ from tillflow.functions.columns import ColumnOrName
 from tillflow.session import parallelism, task_rows
 from tillflow.workspace import pin
 
-_SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 20
+# Slices reach tasks by hash, so it takes many per task to even out.
+_SLICES_PER_TASK = 16
+_MAX_SLICES = 2**15
+_SAMPLES_PER_SLICE = 12
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ def with_preceding(
     if count <= task_rows(rows.sparkSession):
         return _within(rows if keys else rows.coalesce(1), keys, order, aggregates, ties)
 
-    slices = _SLICES_PER_TASK * parallelism(rows.sparkSession)
+    slices = min(_SLICES_PER_TASK * parallelism(rows.sparkSession), _MAX_SLICES)
     position = F.struct(*keys, *order)
     cuts = _sample_cuts(rows.select(position.alias("cut")), count, slices)
     is_hot = F.lit(True)
@@ -113,9 +115,9 @@ def _sample_cuts(positions: DataFrame, count: int, slices: int) -> DataFrame:
 
 
 def _hot_key_hashes(cuts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """A key is hot if it fills the whole stretch between two cuts."""
-    hashes = cuts.select(F.inline("cuts")).select(F.xxhash64(*keys)).collect()
-    return [key_hash for (key_hash,), cuts_held in Counter(hashes).items() if cuts_held > 1]
+    """A key is hot if its cuts show that it holds over a quarter of a task's share."""
+    held = Counter(cuts.select(F.inline("cuts")).select(F.xxhash64(*keys)).collect())
+    return [key_hash for (key_hash,), count in held.items() if count > _SLICES_PER_TASK / 4]
 
 
 def _with_slice(rows: DataFrame, position: Column, cuts: Column, slices: int) -> DataFrame:

@@ -29,7 +29,7 @@ def abbreviate_id(identifier: ColumnOrName = "transaction_id", length: int = 8)
 
 
 def format_amount(amount: ColumnOrName, grouped: bool = True, suffix: str = "€") -> Column:
-    """Euros like ``28,444.39€``. The cast rounds halves away from zero before formatting."""
+    """Euros like ``28,444.39€``. The cast takes halves away from zero before formatting."""
     rounded = as_column(amount).try_cast("decimal(38,2)")
     text = F.format_number(rounded, 2) if grouped else rounded.cast("string")
     return F.concat(text, F.lit(suffix))

@@ -52,7 +52,8 @@ def scaled_variance() -> Column:
     def covariance(left: str, right: str) -> Column:
         return F.col("n") * F.col(f"{left}_{right}") - F.col(left).cast(_WIDE) * F.col(right)
 
-    high, mixed, low = covariance("high", "high"), covariance("high", "low"), covariance("low", "low")
+    high, low = covariance("high", "high"), covariance("low", "low")
+    mixed = covariance("high", "low")
     # A value too wide for a decimal is so large that the smaller parts cannot cancel it.
     approximate = (high.cast("double") * BASE + mixed * 2) * BASE + low
     exact = (high * BASE + mixed * 2) * BASE + low

@@ -1,10 +1,9 @@
 """The dashboard's back end: six JSON documents that any static web server can serve."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.distributed.joins import stacked
 from tillflow.operators import dashboard
 from tillflow.operators.dashboard import chart_series, records_payload
 from tillflow.operators.totals import sales_totals
@@ -30,7 +29,7 @@ def dashboard_documents(transactions: DataFrame) -> DataFrame:
         "recent-transactions": records_payload(dashboard.recent_transactions(transactions)),
     }
     named = (row.select(F.lit(name).alias("document"), "payload") for name, row in payloads.items())
-    return reduce(lambda left, right: left.unionByName(right), named)
+    return stacked(named)
 
 
 def publish_dashboard(spark: SparkSession, archive: str, output: str) -> None:

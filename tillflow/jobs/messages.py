@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.jobs.report import SalesAnalysis
-from tillflow.operators.codec import decode_transactions, encode_transactions
+from tillflow.operators.codec import decode_transactions, encode_transactions, project_transactions
 from tillflow.operators.quality import with_rejection_reason
 from tillflow.schemas import MESSAGE, TRANSACTION
 from tillflow.sources.archive import scan_archive
 from tillflow.sources.files import Location, staged
+from tillflow.sources.stored import AppendTable
 from tillflow.sources.topics import Topic
 from tillflow.streaming.consumer import start_archive
-from tillflow.streaming.runtime import BACKLOG
+from tillflow.streaming.runtime import BACKLOG, each_batch
+from tillflow.workspace import new_folder
 
 ACCEPTED = "verdict=accepted"
 REJECTED = "verdict=rejected"
@@ -24,6 +26,20 @@ def publish_transactions(spark: SparkSession, source: str, topic: Topic) -> None
     topic.publish(encode_transactions(scan_archive(spark, source)))
 
 
+def round_trip(spark: SparkSession, source: str, topic: Topic) -> DataFrame:
+    """Check a deployment: publish a table and return what a consumer receives from then on.
+
+    The consumer runs once beforehand, which fixes its starting point at the topic's end.
+    """
+    folder = new_folder(spark, "round-trip")
+    received = AppendTable(spark, f"{folder}/received", TRANSACTION)
+    stream = project_transactions(decode_transactions(topic.stream(spark)))
+    each_batch(stream, lambda *_: None, f"{folder}/checkpoint", BACKLOG).awaitTermination()
+    publish_transactions(spark, source, topic)
+    each_batch(stream, received.append, f"{folder}/checkpoint", BACKLOG).awaitTermination()
+    return received.read()
+
+
 def ingest_and_report(
     messages: DataFrame,
     archive: str,

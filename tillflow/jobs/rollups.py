@@ -28,7 +28,8 @@ class DailyRollup:
         """Add an increment, unless it has been added before. Only groups it touches are written."""
         if self._table.has(number):
             return
-        increment = sales_totals(transactions.withColumn("day", utc_day()), self._KEYS, self._MEASURES)
+        dated = transactions.withColumn("day", utc_day())
+        increment = sales_totals(dated, self._KEYS, self._MEASURES)
         self._table.upsert(revised_totals(self._table.read(), increment, self._KEYS), number)
 
     def read(self) -> DataFrame:

@@ -1,8 +1,9 @@
 """Export of the archive as a star schema with uniform labels, for a warehouse or BI tool."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.distributed.joins import broadcast_if_small
 from tillflow.functions.columns import present
 from tillflow.functions.in_task import fold_labels
 from tillflow.functions.money import euros
@@ -11,7 +12,7 @@ from tillflow.operators.quality import labels_of
 from tillflow.operators.totals import sales_totals
 from tillflow.schemas import LABEL_FIELDS
 from tillflow.sources.files import staged
-from tillflow.workspace import pin, spill
+from tillflow.workspace import pin
 
 UNKNOWN = "Unknown"
 _KEYS = tuple(f"{field}_key" for field in LABEL_FIELDS)
@@ -21,10 +22,10 @@ _MEASURES = ("transactions", "cents")
 def export_warehouse(transactions: DataFrame, known_labels: DataFrame, target: str) -> DataFrame:
     """Write ``fact_sales`` by month and three ``dim_`` tables; return control totals read back.
 
-    The new export takes the place of the previous one only after its references were checked.
+    The new export takes the place of the previous one only after its keys were checked.
     """
     spark = transactions.sparkSession
-    facts = _facts(transactions, _spellings(transactions, known_labels))
+    facts = _facts(transactions, broadcast_if_small(_spellings(transactions, known_labels)))
     with staged(spark, target) as draft:
         dimensions = {
             field: _written(_dimension(known_labels, field), f"{draft}/dim_{field}")
@@ -49,17 +50,14 @@ def _dimension(known_labels: DataFrame, field: str) -> DataFrame:
 
 
 def _spellings(transactions: DataFrame, known_labels: DataFrame) -> DataFrame:
-    """The known label for each spelling in use that has one. Python sees distinct spellings only.
-
-    The result is written out, so that Spark chooses the joins with it by its true size.
-    """
+    """The known label for each spelling in use that has one. Python sees each only once."""
     fold = F.pandas_udf(fold_labels, "string")
     in_use = transactions.select(*LABEL_FIELDS).distinct()
     spellings = in_use.unpivot([], list(LABEL_FIELDS), "field_name", "spelling").distinct()
     matches = spellings.withColumn("folded", fold("spelling")).join(
         known_labels.withColumn("folded", fold("known_label")), ["field_name", "folded"]
     )
-    return spill(matches.groupBy("field_name", "spelling").agg(F.min("known_label").alias("label")))
+    return pin(matches.groupBy("field_name", "spelling").agg(F.min("known_label").alias("label")))
 
 
 def _facts(transactions: DataFrame, spellings: DataFrame) -> DataFrame:
@@ -77,7 +75,7 @@ def _written(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def _checked_totals(facts: DataFrame, dimensions: dict[str, DataFrame], expected: int) -> DataFrame:
-    """Totals by label. A fact with no member would be unresolved; one with two would count twice."""
+    """Totals by label. A fact with no member stays unresolved, and one with two counts twice."""
     totals = sales_totals(facts, ["month", *_KEYS], _MEASURES)
     for field, dimension in dimensions.items():
         totals = totals.join(dimension, f"{field}_key", "left")

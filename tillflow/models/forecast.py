@@ -5,11 +5,11 @@ Both are medians, so sale days and mistyped amounts do not pull the forecast up.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import present
-from tillflow.functions.money import euros
+from tillflow.functions.money import euros, euros_or_zero
 from tillflow.operators.totals import daily_cents
 from tillflow.workspace import pin
 
@@ -32,36 +32,30 @@ def sales_forecast(transactions: DataFrame, horizon: int = 14) -> DataFrame:
     """
     daily = pin(daily_cents(transactions, "category").withColumn("day", F.unix_date("day")))
     [(today,)] = daily.agg(F.zeroifnull(F.max("day"))).collect()
-    day, origin, age = F.col("day"), F.col("origin"), F.col("age")
-    backtest_origin = today - horizon
-
-    # Each forecast gets its own copy of the recent days, with explicit zeros for the quiet ones.
-    origins = F.explode(F.lit([backtest_origin, today])).alias("origin")
-    first_day = F.greatest(F.least("first_day", origin - 6), origin - _LEVEL_DAYS + 1)
-    calendar = (
-        daily.groupBy("category")
-        .agg(F.min(day).alias("first_day"))
-        .where(F.col("first_day") <= backtest_origin)
-        .select("*", origins)
-        .select("category", origin, F.explode(F.sequence(first_day, origin + horizon)).alias("day"))
-    )
+    origins = (today - horizon, today)
     days = (
-        calendar.join(daily, ["category", "day"], "left")
-        .withColumns({"revenue": F.zeroifnull(euros()), "age": origin - day, "weekday": F.pmod(day, F.lit(7))})
-        .join(F.broadcast(_weekday_pattern(daily.select("*", origins))), ["origin", "weekday"], "left")
+        _calendar(daily, origins, horizon)
+        .join(daily, ["category", "day"], "left")
+        .join(F.broadcast(_weekday_pattern(daily, origins)), ["origin", "weekday"], "left")
         .fillna(1.0, "factor")
+        .withColumns({"revenue": euros_or_zero(), "age": F.col("origin") - F.col("day")})
     )
-    series = Window.partitionBy("category", "origin")
-    level = F.median(F.when(age >= 0, F.try_divide("revenue", "factor"))).over(series)
-    last_week = F.max(F.when(age.between(0, 6), F.col("revenue")))
-    return days.select(
+    age, revenue = F.col("age"), F.col("revenue")
+    level = F.median(F.when(age >= 0, F.try_divide(revenue, "factor")))
+    last_week = F.max(F.when(age.between(0, 6), revenue))
+    fitted = days.withColumns(
+        {
+            "level": level.over(Window.partitionBy("category", "origin")),
+            "same_weekday": last_week.over(Window.partitionBy("category", "origin", "weekday")),
+        }
+    )
+    return fitted.where(age < 0).select(
         "category",
-        F.date_from_unix_date(day).alias("day"),
-        F.greatest(level * F.col("factor"), F.lit(0.0)).alias("forecast"),
-        F.when(day <= today, F.col("revenue")).alias("actual"),
-        last_week.over(Window.partitionBy("category", "origin", "weekday")).alias("same_weekday"),
-        age,
-    ).where(age < 0).drop("age")
+        F.date_from_unix_date("day").alias("day"),
+        F.greatest(F.col("level") * F.col("factor"), F.lit(0.0)).alias("forecast"),
+        F.when(F.col("day") <= today, revenue).alias("actual"),
+        "same_weekday",
+    )
 
 
 def forecast_backtest(forecast: DataFrame) -> ForecastBacktest:
@@ -70,17 +64,36 @@ def forecast_backtest(forecast: DataFrame) -> ForecastBacktest:
     return ForecastBacktest(*forecast.where(present("actual")).agg(*errors).collect()[0])
 
 
-def _weekday_pattern(daily: DataFrame) -> DataFrame:
+def _calendar(daily: DataFrame, origins: tuple[int, int], horizon: int) -> DataFrame:
+    """For each category and each ``origin`` of a forecast, the recent days and those to predict."""
+    origin = F.col("origin")
+    start = F.greatest(F.least("first_day", origin - 6), origin - _LEVEL_DAYS + 1)
+    return (
+        daily.groupBy("category")
+        .agg(F.min("day").alias("first_day"))
+        .where(F.col("first_day") <= min(origins))
+        .withColumn("origin", F.explode(F.lit(list(origins))))
+        .withColumn("day", F.explode(F.sequence(start, origin + horizon)))
+        .select("category", origin, "day", _weekday())
+    )
+
+
+def _weekday() -> Column:
+    return F.pmod("day", F.lit(7)).alias("weekday")
+
+
+def _weekday_pattern(daily: DataFrame, origins: tuple[int, int]) -> DataFrame:
     """Seven rows per origin: a weekday's median revenue relative to the mean of its week."""
     week = F.floor((F.col("origin") - F.col("day")) / 7)
     shop = (
-        daily.where(week.between(0, _PATTERN_WEEKS - 1))
+        daily.withColumn("origin", F.explode(F.lit(list(origins))))
+        .where(week.between(0, _PATTERN_WEEKS - 1))
         .groupBy("origin", "day")
         .agg(F.greatest(euros(F.sum("cents")), F.lit(0.0)).alias("revenue"))
     )
     weekly_mean = F.avg("revenue").over(Window.partitionBy("origin", week))
     return (
         shop.withColumn("relative", F.try_divide("revenue", weekly_mean))
-        .groupBy("origin", F.pmod("day", F.lit(7)).alias("weekday"))
+        .groupBy("origin", _weekday())
         .agg(F.median("relative").alias("factor"))
     )

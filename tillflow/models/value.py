@@ -19,6 +19,7 @@ from tillflow.operators.customers import dated_purchases
 from tillflow.workspace import pin
 
 _HALF_LIFE_DAYS = 30
+_DAILY_DECAY = math.log(2) / _HALF_LIFE_DAYS
 _PRIOR_DAYS = 14
 _PRIOR_PURCHASES = 5
 _MAX_BASKET = 5_000.0
@@ -90,7 +91,7 @@ def _history(days_ago: int, period: int) -> Column:
 
 
 def _estimate(history: Column, shop_basket: float, period: int) -> Column:
-    weighted_days = (1 - _weight(history["days_known"] + _PRIOR_DAYS)) * _HALF_LIFE_DAYS / math.log(2)
+    weighted_days = (1 - _weight(history["days_known"] + _PRIOR_DAYS)) / _DAILY_DECAY
     basket = (history["spent"] + shop_basket * _PRIOR_PURCHASES) / (
         history["purchases"] + _PRIOR_PURCHASES
     )
@@ -98,7 +99,7 @@ def _estimate(history: Column, shop_basket: float, period: int) -> Column:
 
 
 def _weight(age: Column) -> Column:
-    return F.exp(age * (-math.log(2) / _HALF_LIFE_DAYS))
+    return F.exp(age * -_DAILY_DECAY)
 
 
 def _scale(ratio: float | None) -> float:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.distributed.joins import broadcast_if_small
 from tillflow.functions.columns import all_of, present
 from tillflow.functions.money import exceeds
 from tillflow.schemas import LABEL_FIELDS
@@ -50,7 +51,8 @@ def match_rules(transactions: DataFrame, rules: DataFrame) -> DataFrame:
             rule["active_to"].isNull() | (time < rule["active_to"]),
         ]
     )
-    matches = candidates.withColumn("_labels", F.explode(probes)).join(wanted, "_labels")
+    probing = candidates.withColumn("_labels", F.explode(probes))
+    matches = probing.join(broadcast_if_small(wanted), "_labels")
     return matches.where(triggered).select(*transactions.columns, "_rule.rule_id")
 
 

@@ -1,11 +1,11 @@
 """Conversions between typed transactions, JSON messages and text exports."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.distributed.joins import stacked
 from tillflow.functions.parsing import parse_double, parse_int, parse_time
 from tillflow.schemas import TRANSACTION_FIELDS, TRANSACTION_TYPES, WIRE_TRANSACTION
 
@@ -24,8 +24,9 @@ def decode_transactions(messages: DataFrame, column: str = "value") -> DataFrame
     No message is lost. One that is not a single UTF-8 JSON object gives eight nulls, and a field
     of the wrong type is null on its own.
     """
+    text = F.try_validate_utf8(F.col(column).cast("string"))
     # ``from_json`` ignores whatever follows an object. Inside an array, that becomes an error.
-    framed = F.concat(F.lit("["), F.try_validate_utf8(F.col(column).cast("string")), F.lit(",null]"))
+    framed = F.concat(F.lit("["), text, F.lit(",null]"))
     parsed = F.from_json(framed, f"array<struct<{WIRE_TRANSACTION}>>", _READ_OPTIONS)
     # Behind a generator, later filters cannot be pushed down as further copies of the parser.
     once = messages.withColumn("_parsed", F.explode(F.array(parsed)))
@@ -50,28 +51,24 @@ def project_transactions(rows: DataFrame, columns: Sequence[str] = TRANSACTION_F
 
 
 def coerce_types(rows: DataFrame) -> DataFrame:
-    """Give the transaction fields their declared types. Missing or unreadable ones are null."""
+    """Rows of another layout as typed transactions. Missing or unreadable fields are null.
+
+    Columns match by name, the older ``product_category`` counting as ``category``.
+    """
+    rows = rows.withColumnRenamed("product_category", "category")
     found = dict(rows.dtypes)
-    fields = {}
-    for name, kind in TRANSACTION_TYPES.items():
-        if name not in found:
-            fields[name] = F.lit(None).cast(kind)
-        elif found[name] == "string" and kind in _TEXT_PARSERS:
-            fields[name] = _TEXT_PARSERS[kind](name)
-        elif found[name] != kind:
-            fields[name] = F.col(name).try_cast(kind)
-    return rows.withColumns(fields)
 
+    def converted(name: str, kind: str) -> Column:
+        if found.get(name) == "string" and kind in _TEXT_PARSERS:
+            return _TEXT_PARSERS[kind](name)
+        return (F.col(name) if name in found else F.lit(None)).try_cast(kind)
 
-def union_batches(**batches: DataFrame) -> DataFrame:
-    """One typed history from batches of different layouts; ``origin`` is each batch's keyword.
+    return rows.select([converted(*field).alias(field[0]) for field in TRANSACTION_TYPES.items()])
 
-    Columns match by name, the older ``product_category`` counting as ``category``.
-    """
-    typed = (
-        coerce_types(rows.withColumnRenamed("product_category", "category")).select(
-            F.lit(origin).alias("origin"), *TRANSACTION_FIELDS
-        )
+
+def union_batches(**batches: DataFrame) -> DataFrame:
+    """One typed history from batches of different layouts; ``origin`` is each batch's keyword."""
+    return stacked(
+        coerce_types(rows).select(F.lit(origin).alias("origin"), "*")
         for origin, rows in batches.items()
     )
-    return reduce(lambda left, right: left.unionByName(right), typed)

@@ -31,7 +31,7 @@ def sales_cube(transactions: DataFrame) -> DataFrame:
     subtotals = F.inline(F.array(*map(_subtotal, range(2 ** len(_DIMENSIONS)))))
     purchases = sales.where(present("user_id")).select("user_id", *_DIMENSIONS)
     if cells.count() <= task_rows(transactions.sparkSession):
-        users = _users_by_numbered_cells(purchases, cells, subtotals)
+        users = _users_by_cell_sets(purchases, cells, subtotals)
     else:
         expanded = purchases.distinct().select("user_id", subtotals)
         users = expanded.groupBy(*_SUBTOTAL).agg(F.count_distinct("user_id").alias("users"))
@@ -55,7 +55,7 @@ def _subtotal(rolled_up: int) -> Column:
     return F.struct(F.lit(rolled_up).alias("rolled_up"), *values)
 
 
-def _users_by_numbered_cells(purchases: DataFrame, cells: DataFrame, subtotals: Column) -> DataFrame:
+def _users_by_cell_sets(purchases: DataFrame, cells: DataFrame, subtotals: Column) -> DataFrame:
     """Count users with one shuffle, of the cell numbers in which each has bought.
 
     No user has more cells than there are, and the caller has checked that those fit a task.

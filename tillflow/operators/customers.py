@@ -92,10 +92,10 @@ def rfm_scores(transactions: DataFrame) -> DataFrame:
     histogram = pin(values.groupBy("score", "value").count())
     fifths = exact_percentiles(histogram, ["score"], {f"p{p}": p for p in (20, 40, 60, 80)})
     boundaries = {score: limits for score, *limits in fifths.collect()}
-    scores = (
-        sum(((merit > limit).cast("int") for limit in boundaries.get(name, [])), F.lit(1)).alias(name)
-        for name, merit in merits.items()
-    )
+    scores = []
+    for name, merit in merits.items():
+        passed = ((merit > limit).cast("int") for limit in boundaries.get(name, []))
+        scores.append(sum(passed, F.lit(1)).alias(name))
     return buyers.select("user_id", "recency_days", "frequency", euros().alias("monetary"), *scores)
 
 

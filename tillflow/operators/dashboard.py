@@ -18,6 +18,7 @@ from tillflow.functions.money import euros, euros_or_zero, round_money, rounded_
 from tillflow.functions.times import periods_of, utc_day
 from tillflow.operators.totals import sales_totals
 from tillflow.schemas import TRANSACTION_FIELDS
+from tillflow.session import TASK_ROWS, task_rows
 
 HEADLINE_FIGURES = (
     "total_transactions",
@@ -75,7 +76,8 @@ def dashboard_top_transactions(transactions: DataFrame, k: int = 10) -> DataFram
     rows = transactions.select(*TRANSACTION_FIELDS).withColumn("amount", round_money())
     ties = (F.asc_nulls_last(field) for field in TRANSACTION_FIELDS if field != "amount")
     largest = top(rows, k, F.desc("amount"), *ties).where(present("amount"))
-    return largest.withColumns({"transaction_id": abbreviate_id(), "timestamp": format_event_time()})
+    texts = {"transaction_id": abbreviate_id(), "timestamp": format_event_time()}
+    return largest.withColumns(texts)
 
 
 def recent_transactions(transactions: DataFrame, k: int = 20) -> DataFrame:
@@ -160,8 +162,12 @@ def _chart(sales: DataFrame, label: str, measure: str) -> DataFrame:
 
 
 def _in_rank_order(panel: DataFrame) -> DataFrame:
+    """A document is one value, so a panel with more rows than a task takes is refused."""
+    limit = task_rows(panel.sparkSession)
+    too_long = F.raise_error(f"A panel has more than {limit} rows; raise {TASK_ROWS} to publish it")
     row = F.struct("rank", *(name for name in panel.columns if name != "rank"))
-    return panel.agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    checked = F.when(F.col("rank") <= limit, row).otherwise(too_long)
+    return panel.agg(F.sort_array(F.collect_list(checked)).alias("rows"))
 
 
 def _payload(document: Column) -> Column:

@@ -109,7 +109,7 @@ def robust_amount_limits(transactions: DataFrame, deviations: int = 3) -> DataFr
 
 
 def _may_be_far(deviations: float) -> Column:
-    """A quick test in floating point, with room for its error, that spares most rows the exact one."""
+    """A quick and lenient test in floating point, which spares most rows the exact one."""
     mean, mean_square = mean_cents(), mean_square_cents()
     least_variance = F.greatest(mean_square * (1 - 1e-9) - F.pow(mean, 2), F.lit(0.0))
     return F.col("cents") >= mean + F.sqrt(least_variance) * deviations

@@ -1,10 +1,9 @@
 """Validation, profiling and deduplication of transactions."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.distributed.joins import broadcast_if_small, stacked
 from tillflow.functions.columns import all_of, nulls_last
 from tillflow.schemas import LABEL_FIELDS, TRANSACTION_FIELDS
 
@@ -14,7 +13,7 @@ USER_PATTERN = r"^USER_[0-9]+\z"
 AMOUNT_RANGE = (10, 500)
 QUANTITY_RANGE = (1, 5)
 
-_VERSION_ORDER = ("timestamp", "user_id", "city", "category", "amount", "quantity", "payment_method")
+_VERSION_ORDER = ("timestamp", *TRANSACTION_FIELDS[1:-1])
 
 
 def is_blank(name: str) -> Column:
@@ -30,7 +29,7 @@ def labels_of(known_labels: DataFrame, field: str) -> DataFrame:
 
 def with_rejection_reason(transactions: DataFrame, known_labels: DataFrame) -> DataFrame:
     """Add the first rule that each row breaks as ``reason``, null if it is valid."""
-    checked = transactions
+    checked, known_labels = transactions, broadcast_if_small(known_labels)
     for field in LABEL_FIELDS:
         checked = _with_known_flag(checked, known_labels, field)
     amount = F.col("amount")
@@ -75,7 +74,7 @@ def quality_profile(transactions: DataFrame, known_labels: DataFrame) -> DataFra
             rows_where(F.isnotnull(field) & ~domains[field]).alias("out_of_domain"),
         )
 
-    return reduce(lambda left, right: left.unionByName(right), map(profile, TRANSACTION_FIELDS))
+    return stacked(map(profile, TRANSACTION_FIELDS))
 
 
 def first_versions(transactions: DataFrame) -> DataFrame:

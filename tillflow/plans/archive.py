@@ -7,6 +7,7 @@ from tillflow.jobs import archive as upkeep
 from tillflow.jobs.rollups import DailyRollup
 from tillflow.jobs.warehouse import export_warehouse
 from tillflow.operators import codec, quality
+from tillflow.operators.report import LISTED_FIELDS
 from tillflow.sources import archive
 from tillflow.sources.replay import instalment_number
 from tillflow.sources.tables import read_table, table_path
@@ -18,6 +19,22 @@ def scan_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.scan_archive(spark, table_path(data_dir, "tx_archive"))
 
 
+def project_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive in the columns that the report lists."""
+    return codec.project_transactions(scan_archive(spark, data_dir), LISTED_FIELDS)
+
+
+def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instant of each row of the previous system's text exports, null if unreadable."""
+    exports = read_table(spark, data_dir, "tx_exports")
+    return codec.parse_event_time(exports.select("transaction_id", "timestamp"))
+
+
+def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The previous system's text exports as typed transactions."""
+    return codec.coerce_types(read_table(spark, data_dir, "tx_exports"))
+
+
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive and the previous system's text exports as one typed history."""
     return codec.union_batches(

@@ -1,6 +1,7 @@
 """The streaming jobs, run over the stored tables until nothing is left."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +62,13 @@ def stream_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_window_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per minute with no limit on lateness, from the archive replayed newest part first."""
+    """Revenue per minute and category, kept current from the archive with no limit on lateness."""
+    start = partial(windows.start_window_upsert, lateness=None)
+    return _drain(start, stream_table(spark, data_dir, "tx_archive"))
+
+
+def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per minute when the older half of the archive arrives last: no row is lost."""
     replay = Replay(read_table(spark, data_dir, "tx_archive"), -F.unix_micros("timestamp"), 2)
     output = windows.start_window_upsert(replay.stream, *_folders(spark), _AT_ONCE, lateness=None)
     replay.feed(output.query)

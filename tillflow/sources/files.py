@@ -69,8 +69,9 @@ class Location:
             stream.close()
         options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
-        files = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
-        files.rename(draft, self._path, options)
+        uri, configuration = self._system.getUri(), self._system.getConf()
+        context = self._hadoop.FileContext.getFileContext(uri, configuration)
+        context.rename(draft, self._path, options)
 
 
 @contextmanager

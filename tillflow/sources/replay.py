@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.sources.files import Location
 from tillflow.workspace import new_folder
 
+# An instalment may come from few tasks. Small row groups let all tasks share in reading it.
+_SPLIT_BYTES = 8 * 2**20
+
 
 def instalment_number(rows: DataFrame, position: Column, instalments: int) -> Column:
     """Number the rows from 0 in parts of similar size, in the order of an integer ``position``.
@@ -32,7 +35,8 @@ class Replay:
         folder = Location(spark, new_folder(spark, "replay"))
         self._waiting, self._delivered = folder / "waiting", folder / "delivered"
         numbered = rows.withColumn("instalment", instalment_number(rows, position, instalments))
-        numbered.write.partitionBy("instalment").parquet(self._waiting.path)
+        writer = numbered.write.partitionBy("instalment").option("parquet.block.size", _SPLIT_BYTES)
+        writer.parquet(self._waiting.path)
         self._pending = [number for number in range(instalments) if self._part(number).exists()]
         self._delivered.make_folder()
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)

@@ -31,8 +31,8 @@ def start_high_ticket_alerts(
     threshold: float = HIGH_TICKET,
 ) -> Output:
     """Append one alert for each message whose amount is above the threshold."""
-    alerts = high_ticket_transactions(decode_transactions(messages), threshold)
-    return append_rows(alerts.select(*POSITION_FIELDS, *TRANSACTION_FIELDS), path, checkpoint, trigger)
+    decoded = decode_transactions(messages).select(*POSITION_FIELDS, *TRANSACTION_FIELDS)
+    return append_rows(high_ticket_transactions(decoded, threshold), path, checkpoint, trigger)
 
 
 def start_rule_digest(

@@ -99,4 +99,5 @@ class HealthLog:
                 health,
             )
         values = (F.lit(health[name]).cast(kind).alias(name) for name, kind in _FIELDS.items())
-        self._table.append(self._spark.range(1, numPartitions=1).select(*values), health["batch_id"])
+        row = self._spark.range(1, numPartitions=1).select(*values)
+        self._table.append(row, health["batch_id"])

@@ -76,7 +76,7 @@ def each_batch(
     mode: str = "append",
     settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch and its number. After a crash, the last one may come again."""
+    """Call ``handle`` with each batch and its number. After a crash, one may come again."""
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
     return start(rows.sparkSession, writer, checkpoint, trigger, settings)
 

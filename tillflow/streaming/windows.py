@@ -98,8 +98,8 @@ def start_trending_categories(
 
     def rank(windows: DataFrame) -> DataFrame:
         best = top_per_group(windows, ["window_start"], k, F.desc("cents"), "category")
-        revenue = euros().alias("revenue")
-        return best.select("window_start", "window_end", "rank", "category", revenue, "transactions")
+        figures = (euros().alias("revenue"), "transactions")
+        return best.select("window_start", "window_end", "rank", "category", *figures)
 
     totals = KeyedTable(spark, f"{path}/totals", WINDOW_KEYS, running.schema)
     leaders = KeyedTable(spark, f"{path}/leaders", ["window_start", "rank"], rank(running).schema)
