@@ -54,6 +54,14 @@ def test_one_key_and_even_one_instant_are_spread_over_tasks(strained, place):
         assert largest_share(counted) < 0.33
 
 
+def test_planning_stays_small_with_the_partition_count_of_a_large_cluster(strained, capsys):
+    rows = pin(strained.range(3000).selectExpr("id % 2 AS key", "id div 2 AS place"))
+    with settings(strained, {"spark.sql.shuffle.partitions": "4000"}):
+        counted = with_preceding(rows, ["key"], ["place"], {"n": total(F.lit(1))}, ties=True)
+        assert len(plan_text(counted, capsys)) < 100_000
+        assert counted.where("n = place").count() == 2998
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(any_spark, how):
     key = "CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN id END AS key"

@@ -1,6 +1,7 @@
 """The streaming jobs across batches, stops, crashes and late rows."""
 
 import logging
+import threading
 from collections import defaultdict
 from datetime import timedelta
 from itertools import groupby
@@ -242,7 +243,7 @@ def test_consumer_runs_three_outputs_and_resumes(spark, tmp_path, capsys):
     assert_rows(running.revenue.read().select("total_revenue", "num_transactions"), [(24.5, 2)])
 
 
-def test_consumer_paces_its_outputs(spark, tmp_path):
+def test_consumer_paces_its_outputs_and_stops_on_request(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", "tx_messages")
     before = spark.conf.getAll
     running = consumer.start_consumer(inbox.stream, *(str(tmp_path / name) for name in "abc"))
@@ -251,8 +252,10 @@ def test_consumer_paces_its_outputs(spark, tmp_path):
         assert [trigger.intervalMs() for trigger in triggers] == [30_000, 30_000, 10_000]
         assert spark.conf.getAll == before
     finally:
-        for query in running.queries:
-            query.stop()
+        stop = threading.Event()
+        stop.set()
+        supervise(running.queries, stop=stop)
+    assert not any(query.isActive for query in running.queries)
 
 
 def test_a_failing_output_stops_the_others(spark, tmp_path, monkeypatch):

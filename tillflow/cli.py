@@ -2,10 +2,13 @@
 
 import argparse
 import logging
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.jobs import archive, dashboard, messages, report, warehouse
 from tillflow.plans.catalog import all_plans
@@ -54,7 +57,7 @@ def consume(spark: SparkSession, options: Options) -> None:
         options.console_rows,
     )
     health = HealthLog(spark, f"{options.output}/health", topic)
-    supervise(consumer.queries, on_poll=lambda: health.poll(consumer.archive.query))
+    _run_until_stopped(consumer.queries, on_poll=lambda: health.poll(consumer.archive.query))
 
 
 def catch_up(spark: SparkSession, options: Options) -> None:
@@ -82,7 +85,7 @@ def live_dashboard(spark: SparkSession, options: Options) -> None:
         start(rows, f"{options.output}/{name}", f"{options.checkpoints}/{name}", **pace)
         for name, start in panels.items()
     )
-    supervise([output.query for output in outputs])
+    _run_until_stopped([output.query for output in outputs])
 
 
 def generate(spark: SparkSession, options: Options) -> None:
@@ -94,7 +97,7 @@ def generate(spark: SparkSession, options: Options) -> None:
 def produce(spark: SparkSession, options: Options) -> None:
     """Send made-up transactions to a topic at a steady rate, until stopped."""
     rows = generate_stream(spark, options.rows_per_second, options.seed)
-    supervise([start_publishing(rows, _topic(options), f"{options.checkpoints}/producer")])
+    _run_until_stopped([start_publishing(rows, _topic(options), f"{options.checkpoints}/producer")])
 
 
 def publish(spark: SparkSession, options: Options) -> None:
@@ -144,6 +147,20 @@ def list_plans() -> None:
         print(f"{name:<30}{plan.__doc__.splitlines()[0]}")
 
 
+def _run_until_stopped(
+    queries: Sequence[StreamingQuery], on_poll: Callable[[], None] = lambda: None
+) -> None:
+    """Supervise the queries, turning Ctrl-C and SIGTERM into an orderly stop."""
+    stop = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    previous = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
+    try:
+        supervise(queries, on_poll, stop)
+    finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)
+
+
 def _topic(options: Options) -> Topic:
     if options.brokers:
         return KafkaTopic(options.brokers, options.topic, options.starting_offsets)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillflow.distributed.joins import lookup, stacked
 from tillflow.functions.in_task import finish_search, label_components
 from tillflow.session import task_rows
-from tillflow.workspace import pin
+from tillflow.workspace import pin, spill
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while edges.count() > task_rows(edges.sparkSession):
         merges.append(pin(_choose_leaders(edges, seed=len(merges))))
-        edges = pin(_contract(edges, merges[-1]))
+        # A checkpoint would keep Spark's size estimate, whose digits triple with every pass.
+        edges = spill(_contract(edges, merges[-1]))
     labels = edges.groupBy().applyInPandas(label_components, f"vertex {kind}, component {kind}")
     for merge in reversed(merges):
         merged = lookup(merge, pin(labels.toDF("leader", "component")), ["leader"], "left")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tillflow.distributed.joins import lookup
 from tillflow.distributed.running import total, with_preceding
-from tillflow.functions.columns import ColumnOrName, highest_first
+from tillflow.functions.columns import ColumnOrName, highest_first, only_partition
 from tillflow.workspace import pin
 
 
 def top(rows: DataFrame, k: int, *order: ColumnOrName) -> DataFrame:
     """The first ``k`` rows with their ``rank``. Each task keeps only its own best ``k``."""
-    rank = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).select(rank.alias("rank"), "*")
+    rank = F.row_number().over(Window.partitionBy(only_partition()).orderBy(*order))
+    return rows.orderBy(*order).limit(k).coalesce(1).select(rank.alias("rank"), "*")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], k: int, *order: ColumnOrName) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.columns import ColumnOrName
+from tillflow.functions.columns import ColumnOrName, computed_once, only_partition
 from tillflow.session import parallelism, task_rows
 from tillflow.workspace import pin
 
@@ -62,7 +62,8 @@ def with_preceding(
     """
     count = rows.count()
     if count <= task_rows(rows.sparkSession):
-        return _within(rows if keys else rows.coalesce(1), keys, order, aggregates, ties)
+        together = rows if keys else rows.coalesce(1)
+        return _within(together, keys or [only_partition()], order, aggregates, ties)
 
     slices = min(_SLICES_PER_TASK * parallelism(rows.sparkSession), _MAX_SLICES)
     position = F.struct(*keys, *order)
@@ -129,7 +130,7 @@ def _with_slice(rows: DataFrame, position: Column, cuts: Column, slices: int) ->
     rows = rows.withColumns({"_below": F.lit(0), "_position": position})
     for bit in reversed(range((slices - 1).bit_length())):
         passed = here > F.get(cuts, below + (2**bit - 1))
-        rows = rows.withColumn("_below", F.when(passed, below + 2**bit).otherwise(below))
+        rows = rows.withColumn("_below", computed_once(below + F.when(passed, 2**bit).otherwise(0)))
     on_cut = F.when(here == F.get(cuts, below), 1).otherwise(0)
     return rows.withColumn("_slice", below * 2 + on_cut).drop("_below", "_position")
 

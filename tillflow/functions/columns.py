@@ -25,6 +25,19 @@ def present(*columns: ColumnOrName) -> Column:
     return all_of(F.isnotnull(column) for column in columns)
 
 
+def computed_once(column: Column) -> Column:
+    """The same value behind a generator, which stops Spark from copying it into each later use."""
+    return F.explode(F.array(column))
+
+
+def only_partition() -> Column:
+    """The window key for rows that were limited or counted, and then coalesced into one partition.
+
+    A window without a key would do the same, but fill the log with warnings about its size.
+    """
+    return F.spark_partition_id()
+
+
 def nulls_last(*names: str) -> list[Column]:
     """Struct fields that compare like ``names`` ascending with nulls last.
 

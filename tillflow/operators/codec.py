@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.distributed.joins import stacked
+from tillflow.functions.columns import computed_once
 from tillflow.functions.parsing import parse_double, parse_int, parse_time
 from tillflow.schemas import TRANSACTION_FIELDS, TRANSACTION_TYPES, WIRE_TRANSACTION
 
@@ -28,8 +29,7 @@ def decode_transactions(messages: DataFrame, column: str = "value") -> DataFrame
     # ``from_json`` ignores whatever follows an object. Inside an array, that becomes an error.
     framed = F.concat(F.lit("["), text, F.lit(",null]"))
     parsed = F.from_json(framed, f"array<struct<{WIRE_TRANSACTION}>>", _READ_OPTIONS)
-    # Behind a generator, later filters cannot be pushed down as further copies of the parser.
-    once = messages.withColumn("_parsed", F.explode(F.array(parsed)))
+    once = messages.withColumn("_parsed", computed_once(parsed))
     fields = once.withColumn("_fields", F.when(F.size("_parsed") == 2, F.get("_parsed", 0)))
     return parse_event_time(fields.select(*messages.columns, "_fields.*"))
 

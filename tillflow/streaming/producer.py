@@ -9,7 +9,7 @@ from tillflow.streaming.runtime import each_batch
 
 
 def start_publishing(
-    transactions: DataFrame, topic: Topic, checkpoint: str, trigger: str = "1 second"
+    transactions: DataFrame, topic: Topic, checkpoint: str, trigger: str = "5 seconds"
 ) -> StreamingQuery:
     """Send each transaction as a message. A batch cut short by a crash is sent again."""
     messages = encode_transactions(transactions)

@@ -1,8 +1,10 @@
 """Starting, storing and supervising streaming queries."""
 
 import threading
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,6 +24,7 @@ LARGE_STATE = {
 }
 """Settings for state that keeps growing. Bounded state is faster on the heap, Spark's default."""
 
+_POLL_SECONDS = 1
 _STARTING = threading.Lock()
 
 
@@ -127,14 +130,27 @@ def replace_rows(
 def supervise(
     queries: Sequence[StreamingQuery],
     on_poll: Callable[[], None] = lambda: None,
-    poll_seconds: float = 1.0,
+    stop: threading.Event | None = None,
+    grace: timedelta = timedelta(seconds=30),
 ) -> None:
-    """Wait for all queries. When one fails, or on an interrupt, stop the others and raise."""
+    """Wait for all queries to end. When one fails, stop the others and raise its failure.
+
+    Once ``stop`` is set, each query gets up to ``grace`` to finish the batch that it is in.
+    """
     running = list(queries)
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(poll_seconds)]
+            if stop and stop.is_set():
+                _stop_between_batches(running, time.monotonic() + grace.total_seconds())
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
             on_poll()
     finally:
         for query in queries:
             query.stop()
+
+
+def _stop_between_batches(queries: Sequence[StreamingQuery], deadline: float) -> None:
+    for query in queries:
+        while query.status["isTriggerActive"] and time.monotonic() < deadline:
+            time.sleep(0.01)
+        query.stop()
