@@ -130,7 +130,7 @@ def _sometimes_null(draw: random.Random, value):
 def _time(draw: random.Random):
     """Times on a coarse grid, so that ties and exact gaps of 1, 5 and 30 minutes are common."""
     step = timedelta(
-        days=draw.choice([0, 0, 0, 7, 14, 21, 28, 30, 35, -8766]),
+        days=draw.choice([0, 0, 0, 7, 14, 21, 28, 30, 35, -20_000]),
         minutes=draw.choice([0, 1, 5, 10, 30, 60, 65]),
         microseconds=draw.choice([0, 0, 0, 1, -1, 120_000]),
     )

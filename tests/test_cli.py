@@ -23,6 +23,7 @@ def test_from_generated_rows_to_report_dashboard_and_warehouse(spark, odd_dir, t
         "sales-report --archive @archive --output @second.md",
         "snapshot --archive @archive --output @site",
         f"live-dashboard --archive @archive --output @now {until_done}",
+        f"watch deduplicated-revenue --topic @topic --output @hourly {until_done}",
         "compact --archive @archive --output @compacted",
         "deduplicate --archive @compacted --output @unique",
         "backfill --topic @topic --archive @unique --output @repaired",
@@ -37,6 +38,8 @@ def test_from_generated_rows_to_report_dashboard_and_warehouse(spark, odd_dir, t
     published = json.loads((tmp_path / "site/stats.json").read_bytes())
     live = KeyedTable(spark, f"{tmp_path}/now/stats").read().first()
     assert published["revenue_total"] == live["revenue_total"] > 0
+    hourly = KeyedTable(spark, f"{tmp_path}/hourly", ["hour_start", "payment_method"]).read()
+    assert sum(row["transactions"] for row in hourly.collect()) == 300
     rows = {"compacted": 600, "unique": 300, "repaired": 300, "checked": 600}
     for table, count in (rows | {"star/fact_sales": 600, "best": 10, "now/health": 1}).items():
         assert spark.read.parquet(f"{tmp_path}/{table}").count() == count

@@ -134,7 +134,8 @@ def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {workspace.CHECKPOINT_DIR: str(tmp_path)}):
             assert workspace.spill(spark.range(3)).count() == 3
-    assert list(tmp_path.rglob("*.parquet"))
+            assert workspace.pin(spark.range(3)).count() == 3
+    assert list(tmp_path.rglob("*.parquet")) and list(tmp_path.rglob("rdd-*"))
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -11,20 +11,36 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.jobs import archive, dashboard, messages, report, warehouse
+from tillflow.operators.codec import decode_transactions
 from tillflow.plans.catalog import all_plans
 from tillflow.schemas import TABLES
 from tillflow.session import build_session
 from tillflow.sources.archive import NoDataYet, follow_archive, scan_archive
 from tillflow.sources.synthetic import generate_stream, generate_transactions
 from tillflow.sources.topics import FolderTopic, KafkaTopic, Topic
+from tillflow.streaming import alerts, lateness, panels, windows
 from tillflow.streaming.consumer import CONSOLE_ROWS, start_consumer
 from tillflow.streaming.health import HealthLog
-from tillflow.streaming.panels import start_dashboard_stats, start_live_breakdowns
 from tillflow.streaming.producer import start_publishing
 from tillflow.streaming.runtime import BACKLOG, supervise
 
 NO_DATA_YET = 3
 
+_JOBS_ON_MESSAGES = {
+    "high-ticket-alerts": alerts.start_high_ticket_alerts,
+    "late-messages": lateness.start_late_messages,
+    "progress": panels.start_ingest_progress,
+    "top-transactions": panels.start_top_transactions,
+    "user-spend": panels.start_user_spend,
+}
+_JOBS_ON_TRANSACTIONS = {
+    "closed-windows": windows.start_closed_windows,
+    "deduplicated-revenue": windows.start_deduplicated_revenue,
+    "purchase-bursts": alerts.start_purchase_bursts,
+    "trending-categories": windows.start_trending_categories,
+    "window-upsert": windows.start_window_upsert,
+}
+
 Options = argparse.Namespace
 log = logging.getLogger(__name__)
 
@@ -79,15 +95,26 @@ def snapshot(spark: SparkSession, options: Options) -> None:
 def live_dashboard(spark: SparkSession, options: Options) -> None:
     """Keep the dashboard's charts and headline figures current as the archive grows."""
     rows = follow_archive(spark, options.archive)
-    pace = {"trigger": options.trigger} if options.trigger else {}
-    panels = {"breakdowns": start_live_breakdowns, "stats": start_dashboard_stats}
+    jobs = {"breakdowns": panels.start_live_breakdowns, "stats": panels.start_dashboard_stats}
     outputs = (
-        start(rows, f"{options.output}/{name}", f"{options.checkpoints}/{name}", **pace)
-        for name, start in panels.items()
+        start(rows, f"{options.output}/{name}", f"{options.checkpoints}/{name}", **_pace(options))
+        for name, start in jobs.items()
     )
     _run_until_stopped([output.query for output in outputs])
 
 
+def watch(spark: SparkSession, options: Options) -> None:
+    """Run one of the live jobs on a topic, until stopped."""
+    rows = _topic(options).stream(spark)
+    if options.job in _JOBS_ON_TRANSACTIONS:
+        start, rows = _JOBS_ON_TRANSACTIONS[options.job], decode_transactions(rows)
+    else:
+        start = _JOBS_ON_MESSAGES[options.job]
+    checkpoint = f"{options.checkpoints}/{options.job}"
+    query = start(rows, options.output, checkpoint, **_pace(options)).query
+    _run_until_stopped([query], on_poll=windows.LateRowCounter(query).poll)
+
+
 def generate(spark: SparkSession, options: Options) -> None:
     """Write a table of made-up transactions."""
     rows = generate_transactions(spark, options.rows, datetime.now(UTC), seed=options.seed)
@@ -161,6 +188,10 @@ def _run_until_stopped(
             signal.signal(number, handler)
 
 
+def _pace(options: Options) -> dict[str, str]:
+    return {"trigger": options.trigger} if options.trigger else {}
+
+
 def _topic(options: Options) -> Topic:
     if options.brokers:
         return KafkaTopic(options.brokers, options.topic, options.starting_offsets)
@@ -195,7 +226,9 @@ def _parser() -> argparse.ArgumentParser:
 
     consumer = add(consume, "topic", "archive", "output", "checkpoints")
     consumer.add_argument("--console-rows", type=int, default=CONSOLE_ROWS)
-    for streaming in (consumer, add(live_dashboard, "archive", "output", "checkpoints")):
+    watcher = add(watch, "topic", "output", "checkpoints")
+    watcher.add_argument("job", choices=sorted(_JOBS_ON_MESSAGES | _JOBS_ON_TRANSACTIONS))
+    for streaming in (consumer, watcher, add(live_dashboard, "archive", "output", "checkpoints")):
         streaming.add_argument("--trigger", help=f"an interval, or '{BACKLOG}' to stop when done")
     add(catch_up, "topic", "archive", "output", "checkpoints").set_defaults(
         starting_offsets="earliest"

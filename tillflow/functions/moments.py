@@ -31,13 +31,13 @@ def moment_terms(cents: ColumnOrName, sign: Column | int = 1) -> dict[str, Colum
 
 def mean_cents() -> Column:
     """The mean in floating point, from the summed terms."""
-    return (F.col("high") * float(BASE) + F.col("low")) / F.col("n")
+    return F.try_divide(F.col("high") * float(BASE) + F.col("low"), "n")
 
 
 def mean_square_cents() -> Column:
     """The mean of the squares in floating point, from the summed terms."""
     upper = F.col("high_high") * float(BASE) + F.col("high_low") * 2.0
-    return (upper * BASE + F.col("low_low")) / F.col("n")
+    return F.try_divide(upper * BASE + F.col("low_low"), "n")
 
 
 def scaled_excess(cents: ColumnOrName) -> Column:

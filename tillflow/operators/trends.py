@@ -1,5 +1,7 @@
 """Revenue over time. Rows are summed per window or day first, so later steps see few of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +13,14 @@ from tillflow.workspace import pin
 
 
 def window_revenue(
-    transactions: DataFrame, duration: str = "1 minute", by: str = "category"
+    transactions: DataFrame, duration: str = "1 minute", by: Sequence[str] = ("category",)
 ) -> DataFrame:
     """Revenue, mean amount and identified transactions per tumbling window, batch or stream."""
-    keys = [F.window("timestamp", duration), by]
+    keys = [F.window("timestamp", duration), *by]
     return sales_totals(transactions, keys, ["cents", "amounts", "identified"]).select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        by,
+        *by,
         euros().alias("total_revenue"),
         mean_euros().alias("avg_transaction"),
         F.col("identified").alias("num_transactions"),

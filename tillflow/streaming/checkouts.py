@@ -8,10 +8,10 @@ rows, with the earlier rows that are near those.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.distributed.joins import lookup
+from tillflow.distributed.joins import lookup, stacked
 from tillflow.functions.columns import present
 from tillflow.functions.times import time_cell
 from tillflow.operators.funnel import PAYMENT_WINDOW, with_payment
@@ -56,7 +56,7 @@ def start_checkout_conversion(
         bought = nearby.where(F.isnull("event_id")).withColumnRenamed("event_time", "timestamp")
         table.upsert(_with_status(with_payment(affected, bought, within)), number)
         # A replayed batch is logged twice, which is harmless: repeated rows change nothing.
-        logged = batch.withColumn("span", F.floor(F.col("cell") / _CELLS_PER_FOLDER))
+        logged = batch.withColumn("span", _span())
         in_order = logged.repartitionByRange("cell", "user_id", "event_time")
         in_order.sortWithinPartitions("span", "cell").write.parquet(log.path, "append", "span")
 
@@ -77,11 +77,18 @@ def _with_logged_neighbours(batch: DataFrame, log: Location) -> DataFrame:
         .groupBy("user_id", (F.col("cell") + step).alias("cell"))
         .agg((F.min(step) <= 0).alias("affected"))
     )
-    span = F.floor(F.col("cell") / _CELLS_PER_FOLDER).alias("span")
-    needed = {f"span={row['span']}" for row in cells.select(span).distinct().collect()}
-    folders = [f"{log.path}/{name}" for name in log.names() if name in needed]
-    logged = batch.sparkSession.read.schema(batch.schema).parquet(*folders)
-    return pin(lookup(batch.unionByName(logged), cells, ["user_id", "cell"]).distinct())
+    spans = cells.groupBy(_span()).agg(F.min("cell"), F.max("cell")).collect()
+    reader, logged = batch.sparkSession.read.schema(batch.schema), log.names()
+    stretches = (
+        reader.parquet(f"{log.path}/span={span}").where(F.col("cell").between(first, last))
+        for span, first, last in spans
+        if f"span={span}" in logged
+    )
+    return pin(lookup(stacked([batch, *stretches]), cells, ["user_id", "cell"]).distinct())
+
+
+def _span() -> Column:
+    return F.floor(F.col("cell") / _CELLS_PER_FOLDER)
 
 
 def _with_status(checkouts: DataFrame) -> DataFrame:

@@ -29,8 +29,7 @@ def start_closed_windows(
     lateness: str = "1 minute",
 ) -> Output:
     """Append each minute's revenue once, when ``lateness`` has passed, and forget that minute."""
-    revenue = window_revenue(transactions.withWatermark("timestamp", lateness))
-    return append_rows(revenue, path, checkpoint, trigger)
+    return append_rows(_revenue_within(transactions, lateness), path, checkpoint, trigger)
 
 
 def start_window_upsert(
@@ -45,12 +44,23 @@ def start_window_upsert(
     Only windows within ``lateness`` are held in state, and later rows are given up; see
     :class:`LateRowCounter`. Without a lateness, every row counts and every window is held.
     """
-    if lateness:
-        transactions = transactions.withWatermark("timestamp", lateness)
-    revenue, settings = window_revenue(transactions), None if lateness else LARGE_STATE
+    revenue = _revenue_within(transactions, lateness) if lateness else window_revenue(transactions)
+    settings = None if lateness else LARGE_STATE
     return upsert_rows(revenue, WINDOW_KEYS, path, checkpoint, trigger, settings)
 
 
+def _revenue_within(transactions: DataFrame, lateness: str) -> DataFrame:
+    """Revenue per minute under a watermark.
+
+    A watermark starts at 1970 and would drop earlier rows even if they came first. It therefore
+    follows a clock that reads 1970 for them, while each row still counts in its own minute.
+    """
+    clock = F.greatest("timestamp", F.timestamp_seconds(F.lit(0)))
+    dated = transactions.where(present("timestamp")).withColumn("clock", clock)
+    rows = dated.withWatermark("clock", lateness).withColumn("due", F.window("clock", "1 minute"))
+    return window_revenue(rows, by=["category", "due"]).drop("due")
+
+
 class LateRowCounter:
     """Warns when a query gives up late rows. Poll it while supervising the query.
 
