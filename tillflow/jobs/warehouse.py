@@ -22,7 +22,8 @@ _MEASURES = ("transactions", "cents")
 def export_warehouse(transactions: DataFrame, known_labels: DataFrame, target: str) -> DataFrame:
     """Write ``fact_sales`` by month and three ``dim_`` tables; return control totals read back.
 
-    The new export takes the place of the previous one only after its keys were checked.
+    The archive is roughly in time order, so facts reach their month without a shuffle. The new
+    export takes the place of the previous one only after its keys were checked.
     """
     spark = transactions.sparkSession
     facts = _facts(transactions, broadcast_if_small(_spellings(transactions, known_labels)))
@@ -31,7 +32,7 @@ def export_warehouse(transactions: DataFrame, known_labels: DataFrame, target: s
             field: _written(_dimension(known_labels, field), f"{draft}/dim_{field}")
             for field in LABEL_FIELDS
         }
-        facts = _written(facts.hint("rebalance", "month"), f"{draft}/fact_sales", "month")
+        facts = _written(facts, f"{draft}/fact_sales", "month")
         totals = _checked_totals(facts, dimensions, transactions.count())
     return totals.select("month", *LABEL_FIELDS, "transactions", euros().alias("revenue"))
 

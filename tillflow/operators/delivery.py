@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.distributed.joins import lookup
 from tillflow.distributed.ranking import exact_percentiles
 from tillflow.distributed.running import greatest, with_preceding
 from tillflow.functions.columns import present
@@ -59,15 +60,19 @@ def missing_transactions(messages: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The stretches of offsets missing from each partition, with the arrivals on either side."""
+    """The stretches of offsets missing from each partition, with the arrivals on either side.
+
+    Only the messages at the ends of unbroken runs are sorted, not the whole topic.
+    """
+    arrivals = messages.select(*POSITION_FIELDS, "received_at")
     neighbours = with_preceding(
-        messages.select(*POSITION_FIELDS, "received_at"),
+        pin(lookup(arrivals, pin(_run_ends(messages)), POSITION_FIELDS)),
         keys=["topic_partition"],
         order=["topic_offset"],
         aggregates={"previous": greatest(F.struct("topic_offset", "received_at"))},
     )
     offset, previous = F.col("topic_offset"), F.col("previous.topic_offset")
-    return neighbours.where(offset - previous > 1).select(
+    return neighbours.where(F.col("opens_run") & present(previous)).select(
         "topic_partition",
         (previous + 1).alias("first_missing"),
         (offset - 1).alias("last_missing"),
@@ -98,3 +103,25 @@ def ingest_latency(messages: DataFrame, target: timedelta = timedelta(seconds=15
     seconds = ((F.col(name) / 1e6).alias(f"{name}_seconds") for name in ("median", "p95", "max"))
     joined = hours.join(percentiles, "hour_start", "left")
     return joined.select("hour_start", "messages", "timed", "slow", *seconds)
+
+
+def _run_ends(messages: DataFrame) -> DataFrame:
+    """The offsets on both sides of every change between present and missing.
+
+    Each message flips a bit at its own offset and at the next. Within a run the flips cancel, so
+    only the changes remain, and 64 messages shrink to one word before the shuffle.
+    """
+    flips = F.explode(F.array("topic_offset", F.try_add("topic_offset", F.lit(1)))).alias("at")
+    bits = F.sequence(F.lit(0), F.lit(63))
+    changed = F.filter(bits, lambda bit: F.bit_get("changes", bit) == 1)
+    offset = F.try_subtract(F.col("word") * 64 + F.col("bit"), "before").alias("topic_offset")
+    return (
+        messages.select("topic_partition", flips)
+        .groupBy("topic_partition", F.shiftright("at", 6).alias("word"))
+        .agg(F.expr("bit_xor(shiftleft(1L, int(at & 63)))").alias("changes"))
+        .where(F.col("changes") != 0)
+        .withColumn("bit", F.explode(changed))
+        .withColumn("before", F.explode(F.lit([0, 1])))
+        .groupBy("topic_partition", offset)
+        .agg((F.min("before") == 0).alias("opens_run"))
+    )
