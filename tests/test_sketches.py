@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import cents, data_dir, duck, records
 from tillflow.jobs.rollups import BuyerSketches
-from tillflow.operators.sketches import frequent_buyers
+from tillflow.operators.sketches import amount_quantiles, frequent_buyers
 from tillflow.plans import sketches, streams
 from tillflow.plans.sql import expected_sql
 from tillflow.sources.tables import read_table
@@ -20,6 +20,11 @@ def folder(request, odd_dir):
     return data_dir("sf0.1") if request.param == "large" else odd_dir
 
 
+@pytest.fixture(autouse=True)
+def small_merges(monkeypatch):
+    monkeypatch.setattr("tillflow.operators.sketches._SKETCHES_PER_MERGE", 3)
+
+
 def is_close_count(estimate, true):
     return abs(estimate - true) <= max(0.05 * true, 2)
 
@@ -64,6 +69,12 @@ def test_amount_quantiles(spark, folder):
             assert first <= last and first - slack <= share * size <= last + slack
 
 
+def test_quantiles_of_far_more_amounts_than_the_sketch_holds(spark):
+    rows = spark.range(2_000_000).selectExpr("'a' AS city", "'b' AS category", "id / 100 AS amount")
+    [(_, _, size, *quantiles)] = amount_quantiles(rows).collect()
+    assert size == 2_000_000 and quantiles == pytest.approx([10_000, 18_000, 19_800], abs=20)
+
+
 def check_frequent_buyers(result, counts):
     total, reported = counts.total(), result.collect()
     assert {user for user, n in counts.items() if n * 1000 >= total} <= {r[0] for r in reported}

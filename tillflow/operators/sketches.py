@@ -8,6 +8,7 @@ from tillflow.functions.money import round_money
 from tillflow.functions.times import utc_day
 
 _ACTIVE_SPANS = (1, 7, 30)
+_SKETCHES_PER_MERGE = 1024
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -47,18 +48,26 @@ def active_users(sketches: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles(transactions: DataFrame, accuracy: int = 4000) -> DataFrame:
-    """Median, 90th and 99th percentile per city and category, to ``1 / accuracy`` in rank."""
-    quantiles = F.percentile_approx("amount", list(_QUANTILES.values()), accuracy)
-    return (
-        transactions.withColumn("amount", round_money())
-        .groupBy("city", "category")
+def amount_quantiles(transactions: DataFrame, sketch_size: int = 8192) -> DataFrame:
+    """Median, 90th and 99th percentile per city and category, from KLL sketches.
+
+    Each is an amount that occurs. At the default size its rank is off by well under 0.1%.
+    """
+    partial = (
+        transactions.withColumns({"amount": round_money(), "part": _merge_group()})
+        .groupBy("city", "category", "part")
         .agg(
             F.count("amount").alias("amounts"),
-            *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
+            F.kll_sketch_agg_double("amount", sketch_size).alias("sketch"),
         )
         .where(F.col("amounts") > 0)
     )
+    merged = F.kll_merge_agg_double("sketch", sketch_size)
+    quantiles = (
+        F.kll_sketch_get_quantile_double(merged, F.lit(share)).alias(name)
+        for name, share in _QUANTILES.items()
+    )
+    return partial.groupBy("city", "category").agg(F.sum("amounts").alias("amounts"), *quantiles)
 
 
 def frequent_buyers(transactions: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -67,10 +76,27 @@ def frequent_buyers(transactions: DataFrame, one_in: int = 1000) -> DataFrame:
     The sketch overestimates by less than half that share. It therefore misses no such account and
     reports none with under half as many rows.
     """
-    sketch = F.call_function("approx_top_k", F.col("user_id"), F.lit(2 * one_in), F.lit(8 * one_in))
-    return (
+    tracked, listed = F.lit(8 * one_in), F.lit(2 * one_in)
+    partial = (
         transactions.where(present("user_id"))
-        .agg(sketch.alias("frequent"), F.count("*").alias("total_rows"))
+        .withColumn("part", _merge_group())
+        .groupBy("part")
+        .agg(
+            F.count("*").alias("rows"),
+            F.call_function("approx_top_k_accumulate", F.col("user_id"), tracked).alias("sketch"),
+        )
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", merged, listed)
+    # Combining no sketches at all is an error in Spark. With a key, that case has no group.
+    return (
+        partial.groupBy(F.lit("all"))
+        .agg(frequent.alias("frequent"), F.sum("rows").alias("total_rows"))
         .select(F.inline("frequent").alias("user_id", "estimated_transactions"), "total_rows")
         .where(F.col("estimated_transactions") * one_in >= F.col("total_rows"))
     )
+
+
+def _merge_group() -> Column:
+    """Every scan task yields a sketch. Merging them in two steps keeps any one merge small."""
+    return F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
