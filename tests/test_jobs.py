@@ -4,7 +4,7 @@ import json
 from datetime import date
 
 import pytest
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import write_table
@@ -96,7 +96,7 @@ def test_dashboard_documents_replace_the_previous_ones(spark, odd_dir, tmp_path)
 
 
 def test_a_chart_too_long_for_one_document_is_refused(strained, sample_dir, tmp_path):
-    with pytest.raises(SparkRuntimeException, match="more than 20 rows"):
+    with pytest.raises(ValueError, match="more than 20 rows"):
         dashboard.publish_dashboard(strained, table_path(sample_dir, "tx_archive"), str(tmp_path))
     assert not list(tmp_path.iterdir())
 

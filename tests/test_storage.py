@@ -1,21 +1,20 @@
 """Archives, stored tables, topics and the shared folder."""
 
-import json
 import shutil
-from types import SimpleNamespace
 from unittest.mock import MagicMock
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import SourceProgress
 
 from tests.support import assert_rows, at, settings
 from tillflow import workspace
 from tillflow.jobs.archive import archive_status
 from tillflow.operators.quality import ID_PATTERN
 from tillflow.sources import synthetic
-from tillflow.sources.archive import scan_archive
+from tillflow.sources.archive import NoDataYet, scan_archive
 from tillflow.sources.files import Location, staged
 from tillflow.sources.stored import AppendTable, KeyedTable, StaleBatch
 from tillflow.sources.tables import read_table, stream_table
@@ -54,6 +53,8 @@ def test_an_unreadable_archive_is_a_failure(spark, tmp_path):
 def test_keyed_table_upserts_folds_and_ignores_replays(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["name"], pairs(spark).schema, fold_after=2)
     assert table.read().count() == 0
+    with pytest.raises(NoDataYet):
+        KeyedTable(spark, str(tmp_path)).read()
     expected = {}
     for number, name in enumerate(["a", None, "b", None, "a"]):
         before = list(expected.items())
@@ -112,20 +113,41 @@ def test_folder_topic_gives_every_message_a_position_of_its_own(spark, tmp_path)
     assert {bytes(message["value"]) for message in messages} == {"é".encode()}
 
 
-def test_kafka_topic_subscribes_from_the_latest_offsets(spark):
+def test_kafka_records_are_read_as_messages_from_the_latest_offsets(spark, odd_dir):
+    layout = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    record = spark.createDataFrame([(None, b"{}", 2, 40, at("2024-01-01"))], layout)
     session = MagicMock()
-    KafkaTopic("broker:9092", "sales").stream(session)
+    options = session.readStream.format.return_value.options
+    options.return_value.load.return_value = record
+
+    messages = KafkaTopic("broker:9092", "sales").stream(session)
     session.readStream.format.assert_called_once_with("kafka")
-    options = session.readStream.format().options.call_args.kwargs
     wanted = {"kafka.bootstrap.servers": "broker:9092", "subscribe": "sales"}
-    assert options.items() >= (wanted | {"startingOffsets": "latest"}).items()
+    assert options.call_args.kwargs.items() >= (wanted | {"startingOffsets": "latest"}).items()
+    assert messages.dtypes == read_table(spark, odd_dir, "tx_messages").dtypes
+    assert_rows(messages, [(2, 40, at("2024-01-01"), b"{}")])
+
+
+def test_kafka_messages_are_published_to_the_topic(spark):
+    values = MagicMock()
+    KafkaTopic("broker:9092", "sales").publish(values)
+    writer = values.select.return_value.write
+    writer.format.assert_called_once_with("kafka")
+    options = writer.format.return_value.options.call_args.kwargs
+    assert options == {"kafka.bootstrap.servers": "broker:9092", "topic": "sales"}
 
 
 def test_kafka_backlog_is_the_distance_to_the_latest_offsets(spark):
-    source = SimpleNamespace(
-        endOffset=json.dumps({"sales": {"0": 5, "1": 7}}),
-        latestOffset=json.dumps({"sales": {"0": 9, "1": 7, "2": 3}}),
-    )
+    reported = {
+        "description": "KafkaV2[Subscribe[sales]]",
+        "startOffset": None,
+        "endOffset": {"sales": {"0": 5, "1": 7}},
+        "latestOffset": {"sales": {"0": 9, "1": 7, "2": 3}},
+        "numInputRows": 12,
+        "inputRowsPerSecond": 0.0,
+        "processedRowsPerSecond": 1.0,
+    }
+    source = SourceProgress.fromJson(reported)
     assert KafkaTopic("broker:9092", "sales").backlog(spark, source, 0) == 7
 
 

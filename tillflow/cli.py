@@ -71,6 +71,7 @@ def consume(spark: SparkSession, options: Options) -> None:
         options.checkpoints,
         options.trigger,
         options.console_rows,
+        options.by_day,
     )
     health = HealthLog(spark, f"{options.output}/health", topic)
     _run_until_stopped(consumer.queries, on_poll=lambda: health.poll(consumer.archive.query))
@@ -226,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
 
     consumer = add(consume, "topic", "archive", "output", "checkpoints")
     consumer.add_argument("--console-rows", type=int, default=CONSOLE_ROWS)
+    consumer.add_argument("--by-day", action="store_true", help="divide the archive by event day")
     watcher = add(watch, "topic", "output", "checkpoints")
     watcher.add_argument("job", choices=sorted(_JOBS_ON_MESSAGES | _JOBS_ON_TRANSACTIONS))
     for streaming in (consumer, watcher, add(live_dashboard, "archive", "output", "checkpoints")):

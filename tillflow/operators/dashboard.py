@@ -107,14 +107,20 @@ def format_transactions(transactions: DataFrame) -> DataFrame:
 
 
 def chart_series(panel: DataFrame, label: str, measures: Sequence[str]) -> DataFrame:
-    """A ranked breakdown as one JSON ``payload`` of aligned arrays: labels and each measure."""
+    """A ranked breakdown as one JSON ``payload`` of aligned arrays: labels and each measure.
+
+    A document is a single value, so a breakdown with more rows than a task takes is refused.
+    """
+    limit = task_rows(panel.sparkSession)
+    if not panel.where(F.col("rank") > limit).isEmpty():
+        raise ValueError(f"The {label} chart has more than {limit} rows; see {TASK_ROWS}")
     series = [F.col("rows")[name].alias(name) for name in measures]
     chart = F.struct(F.col("rows")[label].alias("labels"), *series)
     return _in_rank_order(panel.select("rank", label, *measures)).select(_payload(chart))
 
 
 def records_payload(panel: DataFrame) -> DataFrame:
-    """A ranked list as a JSON array of objects, or a single unranked row as one object."""
+    """A top list as a JSON array of objects, or a single unranked row as one object."""
     if "rank" not in panel.columns:
         return panel.select(_payload(F.struct("*")))
     records = F.transform("rows", lambda row: row.dropFields("rank"))
@@ -162,12 +168,8 @@ def _chart(sales: DataFrame, label: str, measure: str) -> DataFrame:
 
 
 def _in_rank_order(panel: DataFrame) -> DataFrame:
-    """A document is one value, so a panel with more rows than a task takes is refused."""
-    limit = task_rows(panel.sparkSession)
-    too_long = F.raise_error(f"A panel has more than {limit} rows; raise {TASK_ROWS} to publish it")
     row = F.struct("rank", *(name for name in panel.columns if name != "rank"))
-    checked = F.when(F.col("rank") <= limit, row).otherwise(too_long)
-    return panel.agg(F.sort_array(F.collect_list(checked)).alias("rows"))
+    return panel.agg(F.sort_array(F.collect_list(row)).alias("rows"))
 
 
 def _payload(document: Column) -> Column:

@@ -11,6 +11,8 @@ _RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site costs several JVM calls for every Column that is built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job that runs again and again compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

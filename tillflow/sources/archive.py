@@ -12,7 +12,7 @@ from tillflow.sources.tables import stream_parquet
 
 
 class NoDataYet(LookupError):
-    """The archive has no folder or no files yet, which is normal before the first batch."""
+    """A table has no folder or no files yet, which is normal before the first batch."""
 
 
 def scan_archive(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:

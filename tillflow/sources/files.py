@@ -15,13 +15,14 @@ class Location:
         self.path = path.rstrip("/")
         self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
+        self._parse = self._hadoop.Path
+        self._path = self._parse(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         child = copy.copy(self)
         child.path = f"{self.path}/{name}"
-        child._path = self._path.suffix(f"/{name}")
+        child._path = self._parse(child.path)
         return child
 
     def exists(self) -> bool:
@@ -61,7 +62,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Save a UTF-8 document. Readers see the previous version until the new one is whole."""
-        draft = self._hadoop.Path(self._path.getParent(), f".{uuid.uuid4().hex}.draft")
+        draft = self._parse(self._path.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillflow.sources.archive import NoDataYet
 from tillflow.sources.files import Location
 
 
@@ -119,6 +120,8 @@ class KeyedTable:
         return folders[max(snapshots, default=0) :]
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+        if not folders and not self._schema:
+            raise NoDataYet(f"Nothing has been stored in {self._root.path} yet")
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         return reader.parquet(*(f"{self._root.path}/{folder.name}" for folder in folders))
 

@@ -4,7 +4,7 @@ Both give rows of ``topic_partition``, ``topic_offset``, ``received_at`` and ``v
 job runs on either.
 """
 
-import json
+from ast import literal_eval
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -72,8 +72,9 @@ class KafkaTopic:
         records.write.format("kafka").options(**options).mode("append").save()
 
     def backlog(self, spark: SparkSession, source: SourceProgress, newest_micros: int) -> int:
-        latest = json.loads(source.latestOffset)[self.name]
-        consumed = json.loads(source.endOffset)[self.name]
+        # PySpark reports offsets as the text of a Python dictionary, not as JSON.
+        latest = literal_eval(source.latestOffset)[self.name]
+        consumed = literal_eval(source.endOffset)[self.name]
         return sum(latest[partition] - consumed.get(partition, 0) for partition in latest)
 
 

@@ -50,15 +50,13 @@ def start_checkout_conversion(
     log = Location(spark, f"{checkpoint}/activity")
 
     def settle(batch: DataFrame, number: int) -> None:
-        batch = pin(batch.distinct())
+        batch = pin(batch)
         nearby = _with_logged_neighbours(batch, log)
         affected = nearby.where(present("event_id") & F.col("affected")).select(checkouts.columns)
         bought = nearby.where(F.isnull("event_id")).withColumnRenamed("event_time", "timestamp")
-        table.upsert(_with_status(with_payment(affected, bought, within)), number)
+        table.upsert(_with_status(with_payment(pin(affected.distinct()), bought, within)), number)
         # A replayed batch is logged twice, which is harmless: repeated rows change nothing.
-        logged = batch.withColumn("span", _span())
-        in_order = logged.repartitionByRange("cell", "user_id", "event_time")
-        in_order.sortWithinPartitions("span", "cell").write.parquet(log.path, "append", "span")
+        batch.withColumn("span", _span()).write.parquet(log.path, "append", partitionBy="span")
 
     return Output(each_batch(activity, settle, f"{checkpoint}/query", trigger), table.read)
 
@@ -84,7 +82,7 @@ def _with_logged_neighbours(batch: DataFrame, log: Location) -> DataFrame:
         for span, first, last in spans
         if f"span={span}" in logged
     )
-    return pin(lookup(stacked([batch, *stretches]), cells, ["user_id", "cell"]).distinct())
+    return pin(lookup(stacked([batch, *stretches]), cells, ["user_id", "cell"]))
 
 
 def _span() -> Column:

@@ -40,11 +40,12 @@ def start_consumer(
     checkpoints: str,
     trigger: str | None = None,
     console_rows: int = CONSOLE_ROWS,
+    by_day: bool = False,
 ) -> Consumer:
     """Start the three outputs side by side, each at its own pace unless ``trigger`` is given."""
     pace = {"trigger": trigger} if trigger else {}
     with ExitStack() as on_failure:
-        archived = start_archive(messages, archive, f"{checkpoints}/archive", **pace)
+        archived = start_archive(messages, archive, f"{checkpoints}/archive", by_day=by_day, **pace)
         on_failure.callback(archived.query.stop)
         windows = start_revenue_view(
             messages, revenue, f"{checkpoints}/revenue", console_rows=console_rows, **pace
@@ -62,7 +63,10 @@ def start_archive(
     trigger: str = "30 seconds",
     by_day: bool = False,
 ) -> Output:
-    """Append every message to the archive as decoded, however late, repeated or unreadable."""
+    """Append every message to the archive as decoded, however late, repeated or unreadable.
+
+    With ``by_day``, the archive has one folder per event day.
+    """
     spark = messages.sparkSession
     rows = project_transactions(observe_health(decode_transactions(messages)))
     writer = rows.writeStream
@@ -95,7 +99,7 @@ def start_revenue_view(
     trigger: str = "30 seconds",
     console_rows: int = CONSOLE_ROWS,
 ) -> Output:
-    """Store revenue per minute and category, and print the whole of it, newest first.
+    """Store revenue per minute and category, and show the complete table, newest rows first.
 
     There is no watermark, so a row of any age revises its window. State grows with the minutes
     and categories seen, not with the number of rows.
