@@ -85,6 +85,16 @@ def test_broadcasts_are_measured_in_bytes(spark, length, fits):
         assert fits_broadcast(table) == fits
 
 
+@pytest.mark.parametrize("name", ["amount_anomalies", "revenue_concentration", "conversion_funnel"])
+def test_results_survive_the_loss_of_all_shuffle_output(strained, odd_dir, name):
+    result = PLANS[name](strained, odd_dir)
+    before = result.collect()
+    services = strained.sparkContext._jsc.sc().env()
+    services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+    assert before
+    assert_rows(result.collect(), before)
+
+
 @pytest.mark.parametrize("name", ["top_users", "top_transactions", "recent_transactions"])
 def test_top_lists_are_taken_without_a_full_sort(spark, sample_dir, capsys, name):
     plan = plan_text(PLANS[name](spark, sample_dir), capsys)

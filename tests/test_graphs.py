@@ -7,8 +7,9 @@ from itertools import pairwise, permutations
 
 import pytest
 
-from tests.support import assert_rows, records
+from tests.support import assert_rows, frame, records
 from tillflow.distributed import cooccurrence
+from tillflow.operators import accounts
 from tillflow.plans import site
 from tillflow.workspace import pin
 
@@ -59,6 +60,21 @@ def test_fraud_proximity(scenario):
     assert_rows(site.fraud_proximity(spark, folder), expected)
 
 
+def test_a_chain_of_thousands_of_accounts(spark):
+    length = 5000
+    names = [f"U{number}" for number in random.Random(0).sample(range(length), length)]
+    usage = [(user, device) for device, pair in enumerate(pairwise(names)) for user in pair]
+    usage += [("X\0a", -1), ("X\0b", -1), ("X\0c", -2), ("X\0d", -2)]
+    events = spark.createDataFrame(usage, "user_id string, device_id bigint")
+    groups = accounts.linked_accounts(events).drop("user_id").distinct()
+    assert_rows(groups, [("U0", length, length - 1), ("X\0a", 2, 1), ("X\0c", 2, 1)])
+
+    archive = frame(spark, "tx_archive", [{"transaction_id": "t", "user_id": names[0]}])
+    reviews = frame(spark, "fraud_reviews", [{"transaction_id": "t", "is_fraud": True}])
+    expected = [(user, hops, names[0]) for hops, user in enumerate(names)]
+    assert_rows(accounts.fraud_proximity(events, archive, reviews), expected)
+
+
 def test_product_rank(scenario):
     spark, folder = scenario
     fields = ("device_id", "event_time", "event_id", "product_id")

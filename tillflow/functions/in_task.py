@@ -51,7 +51,7 @@ def trim_histogram(histogram: pd.DataFrame, deviations: int) -> pd.DataFrame:
 
 def label_components(edges: pd.DataFrame) -> pd.DataFrame:
     """Give each vertex of the edges ``(a, b)`` one vertex of its component as a label."""
-    codes, vertices = pd.factorize(pd.concat([edges["a"], edges["b"]]))
+    vertices, codes = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
     a, b = np.split(codes, 2)
     root = np.arange(len(vertices))
     while (root[a] != root[b]).any():
