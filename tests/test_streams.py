@@ -296,6 +296,9 @@ def test_health_shows_the_backlog_draining(spark, sample_dir):
         assert batch["backlog_messages"] == waiting
         assert batch["messages_per_second"] > 0 and batch["median_delay_seconds"] > 0
     assert waiting == 0
+    topic = read_table(spark, sample_dir, "tx_messages")
+    first, last = topic.agg(F.min("received_at"), F.max("received_at")).first()
+    assert all(timedelta(seconds=batch["longest_wait_seconds"]) < last - first for batch in batches)
 
 
 @pytest.mark.parametrize("patience, behind", [(timedelta(minutes=1), True), (timedelta.max, False)])

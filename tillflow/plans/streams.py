@@ -55,7 +55,7 @@ def stream_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic in three batches and return the consumer's health after each."""
     replay = _replay_by_arrival(spark, data_dir, instalments=3)
     topic = FolderTopic(table_path(data_dir, "tx_messages"))
-    log = health.HealthLog(spark, new_folder(spark, "health"), topic)
+    log = health.HealthLog(spark, new_folder(spark, "health"), topic, replayed=True)
     query = consumer.start_archive(replay.stream, *_folders(spark), _AT_ONCE).query
     replay.feed(query, after_each=lambda: log.poll(query))
     return log.read()

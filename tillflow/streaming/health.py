@@ -44,6 +44,8 @@ class HealthLog:
     The delay runs from a transaction's event time, and the wait from its arrival at the broker,
     to the end of its batch. The consumer is falling behind, and a warning is logged, when a
     message waited longer than ``max_wait`` or the backlog would take longer than that to clear.
+    For a ``replayed`` topic, a batch is taken to have begun when its last message arrived, so
+    that the age of the recording does not count as delay.
     """
 
     def __init__(
@@ -52,10 +54,12 @@ class HealthLog:
         path: str,
         topic: Topic,
         max_wait: timedelta = timedelta(minutes=1),
+        replayed: bool = False,
     ):
         self._spark = spark
         self._topic = topic
         self._max_wait = max_wait.total_seconds()
+        self._replayed = replayed
         self._table = AppendTable(spark, path, ", ".join(map(" ".join, _FIELDS.items())))
 
     def poll(self, query: StreamingQuery) -> None:
@@ -71,17 +75,19 @@ class HealthLog:
     def _measure(self, progress: StreamingQueryProgress) -> dict[str, object]:
         seen = progress.observedMetrics[_OBSERVATION]
         duration = timedelta(milliseconds=max(progress.batchDuration, 1))
-        finished = datetime.fromisoformat(progress.timestamp) + duration
+        began = datetime.fromisoformat(progress.timestamp)
+        began_seconds = seen["last_arrival"] / 1e6 if self._replayed else began.timestamp()
+        ended_seconds = began_seconds + duration.total_seconds()
         rate = seen["messages"] / duration.total_seconds()
         backlog = self._topic.backlog(self._spark, progress.sources[0], seen["last_arrival"])
 
         def seconds_since(micros: int | None) -> float | None:
-            return None if micros is None else finished.timestamp() - micros / 1e6
+            return None if micros is None else ended_seconds - micros / 1e6
 
         wait = seconds_since(seen["first_arrival"])
         return {
             "batch_id": progress.batchId,
-            "finished_at": finished,
+            "finished_at": began + duration,
             "messages": seen["messages"],
             "duration_seconds": duration.total_seconds(),
             "messages_per_second": rate,
