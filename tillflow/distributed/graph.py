@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.distributed.joins import lookup, stacked
-from tillflow.functions.in_task import finish_search, label_components
+from tillflow.functions.in_task import finish_search
 from tillflow.session import task_rows
 from tillflow.workspace import pin, spill
 
@@ -18,27 +18,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``vertex`` of the undirected edges ``(a, b)`` with its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass, every vertex
-    merges into its neighbour of least hash. The graph shrinks by a constant factor whatever its
-    shape, so a long chain takes logarithmically many passes. A remainder that fits a task is
-    labelled there.
+    merges into its neighbour of least hash, until no edge is left. The graph shrinks by a constant
+    factor whatever its shape, so a long chain takes logarithmically many passes. The first pass
+    goes by the vertices' own order instead, which settles stars around a least vertex at once.
     """
-    kind = dict(edges.dtypes)["a"]
-    edges = pin(edges)
-    merges = []
-    while edges.count() > task_rows(edges.sparkSession):
-        merges.append(pin(_choose_leaders(edges, seed=len(merges))))
+    edges, merges = spill(edges), []
+    while not merges or not edges.isEmpty():
+        merges.append(spill(_choose_leaders(edges, seed=len(merges))))
         # A checkpoint would keep Spark's size estimate, whose digits triple with every pass.
         edges = spill(_contract(edges, merges[-1]))
-    labels = edges.groupBy().applyInPandas(label_components, f"vertex {kind}, component {kind}")
+    labels = merges.pop().toDF("vertex", "component")
     for merge in reversed(merges):
-        merged = lookup(merge, pin(labels.toDF("leader", "component")), ["leader"], "left")
-        labels = merged.select("vertex", F.coalesce("component", "leader").alias("component"))
+        merged = lookup(merge, labels.toDF("leader", "component"), ["leader"], "left")
+        labels = spill(merged.select("vertex", F.coalesce("component", "leader").alias("component")))
     return labels
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def lot(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("leader"))
+        drawn = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(drawn.alias("hash"), F.col(end).alias("leader"))
 
     ends = edges.select(
         F.least(lot("a"), lot("b")).alias("lot"), F.explode(F.array("a", "b")).alias("vertex")
