@@ -1,15 +1,19 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 import os
+import tempfile
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tillflow.schemas import TABLES
 from tillflow.session import BROADCAST_BYTES, TASK_ROWS
@@ -19,18 +23,22 @@ STRAINED = {TASK_ROWS: "20", BROADCAST_BYTES: "0", "spark.sql.session.timeZone":
 
 
 def data_dir(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    """A folder of sample tables. Only the copy with odd rows may be absent."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    folder = Path(os.environ["TEST_DATA_DIR"]) / name
+    if name == "odd" and not folder.exists():
+        pytest.skip(f"{folder} does not exist")
+    return str(folder)
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
@@ -54,6 +62,32 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def measured(spark):
+    """Log a block's events; then give its ``jobs`` and the rows ``read``, ``written``, ``shuffled``."""
+    jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), SimpleNamespace()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place = jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri())
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener("events", *place, plain)
+        logger.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(logger)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(logger)
+            logger.stop()
+        events = list(map(json.loads, Path(folder, "events").read_bytes().splitlines()))
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    work.jobs = sum(event["Event"] == "SparkListenerJobStart" for event in events)
+    work.read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    work.written = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+    work.shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def records(folder: str, name: str) -> list[dict]:
     """A table as plain dictionaries, for brute-force versions of a query."""
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
