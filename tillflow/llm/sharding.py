@@ -166,7 +166,7 @@ def _rewrite(
     )
     taker = F.get("takers", F.size(F.filter("cuts", lambda cut: cut <= F.col("index"))))
     name = unused_name(rows.select("row.*"), "shard")
-    routed = rows.select("row.*", taker.alias(name))
+    routed = rows.select("row", taker.alias(name)).select("row.*", name)
     routed.write.partitionBy(name).parquet(folder)
     return _measure_files(spark.read.schema(routed.schema).parquet(folder), F.col(name))
 
