@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from tillflow.workspace import spill
 Fields = Sequence[np.ndarray | pa.Array]
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+ARROW_BATCH_BYTES = 6 * 2**20
 
 
 def word_count(text: Column) -> Column:
@@ -87,6 +88,16 @@ def unpacked(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session says how many.
+
+    Spark's own limit lets every worker, idle ones too, hold on to hundreds of megabytes of text.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
 def text_function(
     function: Callable[..., Fields], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -94,6 +105,7 @@ def text_function(
 
     ``function`` gets the columns in slices of bounded bytes and returns one array for each field.
     """
+    bound_arrow_batches(SparkSession.active())
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -111,6 +123,7 @@ def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Fields], schema: str
 ) -> DataFrame:
     """Turn slices of rows, of bounded bytes of ``text``, into any number of other rows."""
+    bound_arrow_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 

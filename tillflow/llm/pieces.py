@@ -22,12 +22,10 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.columns import ColumnOrName
 from tillflow.llm.arrays import ODD, bounds_of, covered, ranges
-from tillflow.llm.corpus import Fields, text_function
+from tillflow.llm.corpus import ARROW_BATCH_BYTES, Fields, text_function
 from tillflow.llm.piece_model import SPACE_MARK, PieceModel, code_points
 from tillflow.llm.texts import binary_column, flat_bytes, flat_lists, text_slices
 
-# The more text is taken together, the more of its words are repeats.
-_BATCH_BYTES = 12 * 2**20
 _INDEX_CHARACTERS = 2**18
 # Two ranks or code points and a position share one sort key.
 _RANK_BITS = 21
@@ -43,7 +41,7 @@ def encode(text: ColumnOrName, model: PieceModel) -> Column:
     character without a piece becomes its bytes; malformed UTF-8 counts as U+FFFD. Between equal
     scores a unigram model takes the longer last piece.
     """
-    encoded = text_function(partial(_encode, model), "ids array<int>", _BATCH_BYTES)
+    encoded = text_function(partial(_encode, model), "ids array<int>", ARROW_BATCH_BYTES)
     return encoded(F.make_valid_utf8(text))["ids"]
 
 
@@ -57,6 +55,13 @@ def decode(ids: ColumnOrName, model: PieceModel) -> Column:
     return F.make_valid_utf8(decoded(ids)["text"].cast("string"))
 
 
+def encode_and_verify(text: ColumnOrName, model: PieceModel) -> Column:
+    """In one pass, a text's ``ids`` and whether decoding them gives it back, as ``round_trip``."""
+    schema = "ids array<int>, round_trip boolean"
+    verified = text_function(partial(_encode_and_verify, model), schema, ARROW_BATCH_BYTES)
+    return verified(F.make_valid_utf8(text))
+
+
 def suffix_array(points: np.ndarray, depth: int) -> np.ndarray:
     """The positions in the order of their next ``depth`` or more characters, by prefix doubling."""
     positions = np.arange(len(points))
@@ -92,6 +97,12 @@ def _encode(model: PieceModel, column: pa.Array) -> Fields:
     return [pa.ListArray.from_arrays(offsets, ids, mask=column.is_null())]
 
 
+def _encode_and_verify(model: PieceModel, column: pa.Array) -> Fields:
+    [ids] = _encode(model, column)
+    decoded = pa.concat_arrays([_decode(model, ids[part])[0] for part in text_slices(ids)])
+    return ids, pc.equal(decoded, column.cast(decoded.type)).fill_null(True)
+
+
 def _decode(model: PieceModel, column: pa.Array) -> Fields:
     ids, bounds = flat_lists(column)
     ids = ids.fill_null(model.unknown).to_numpy()

@@ -5,7 +5,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.columns import computed_once
 from tillflow.llm import mixing, pieces
 from tillflow.llm.corpus import single_spaced
 from tillflow.llm.exact_dedup import find_exact_copies
@@ -127,12 +126,11 @@ def encoded(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     The model is by default the one in the folder that ``TOKENIZER_DIR`` names.
     """
     model = PieceModel.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    ids = computed_once(pieces.encode("text", model))
-    return docs.select("doc_id", "text", ids.alias("token_ids")).select(
+    return docs.select("doc_id", pieces.encode_and_verify("text", model).alias("encoded")).select(
         "doc_id",
-        "token_ids",
-        F.zeroifnull(F.array_size("token_ids")).cast("long").alias("n_tokens"),
-        pieces.decode("token_ids", model).eqNullSafe(F.col("text")).alias("round_trip"),
+        F.col("encoded.ids").alias("token_ids"),
+        F.zeroifnull(F.array_size("encoded.ids")).cast("long").alias("n_tokens"),
+        "encoded.round_trip",
     )
 
 
