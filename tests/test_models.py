@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, cents, data_dir, duck, frame, records, rows_of
-from tillflow.models import forecast, fraud, segments, value
+from tillflow.models import anomaly, forecast, fraud, segments, value
 from tillflow.plans import learned, streams
 from tillflow.plans.sql import expected_sql
 from tillflow.sources.tables import read_table
@@ -97,6 +97,17 @@ def test_anomaly_scores(spark, folder):
     assert_auc(scored["is_fraud"], scored["score"], {100: 0.7})
 
 
+def test_a_larger_amount_is_never_less_suspicious(spark, sample_dir):
+    archive, reviews = (read_table(spark, sample_dir, n) for n in ("tx_archive", "fraud_reviews"))
+    amounts = [300.0, 3000.0, 9999.0, 10_001.0, 1e6, 1e12]
+    rows = [{"transaction_id": f"probe {n}", "amount": amount} for n, amount in enumerate(amounts)]
+    probed = archive.union(frame(spark, "tx_archive", rows))
+    for scored in (anomaly.anomaly_scores(probed), fraud.fraud_scores(probed, reviews)):
+        probes = scored.where("transaction_id LIKE 'probe %'").orderBy("transaction_id")
+        scores = [row["score"] for row in probes.collect()]
+        assert scores == sorted(set(scores))
+
+
 def test_customer_segments(spark, folder):
     buyers = learned.customer_segments(spark, folder).toPandas()
     activity = duck(folder).sql(expected_sql("rfm_scores")).select(", ".join(buyers.columns[:4]))
@@ -143,6 +154,14 @@ def test_predicted_customer_value(spark, folder):
     assert len(judged) < 5000 or totals[0] == pytest.approx(totals[1], rel=0.25)
 
 
+def test_customer_value_follows_the_price_level(spark):
+    archive = read_table(spark, data_dir("sf0.1"), "tx_archive")
+    dearer = archive.withColumn("amount", F.col("amount") * 100)
+    backtest = value.value_backtest(value.predicted_customer_value(dearer))
+    assert backtest.predicted_total == pytest.approx(backtest.actual_total, rel=0.25)
+    assert backtest.spearman >= 0.6
+
+
 def test_sales_forecast(spark, folder):
     days = forecast.sales_forecast(read_table(spark, folder, "tx_archive"))
     rows, today = dated(folder, "category")

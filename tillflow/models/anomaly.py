@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.models.behaviour import (
     HABIT_FIELDS,
     PACE_SIGNAL,
+    Profiling,
     bucket_figures,
     per_bucket,
     transaction_signals,
@@ -14,20 +15,23 @@ from tillflow.models.behaviour import (
 _SHOP_TRAITS = ("hour_bucket", "city_bucket", "payment_method_bucket")
 
 
-def anomaly_scores(transactions: DataFrame) -> DataFrame:
+def anomaly_scores(transactions: DataFrame, profiling: Profiling = Profiling()) -> DataFrame:
     """A ``score`` for each id: the summed surprises of its most unusual row, in natural log units.
 
-    For the shop, a transaction surprises by a rare hour, city or payment method, and by a high or
-    unusable amount. For its user, it does so by another city or method, and by its haste.
+    For the shop, a transaction surprises by a rare hour, city or payment method, by an amount the
+    more the higher it is, and by one that is unusable or not positive. For its user, it does so by
+    another city or method, and by its haste.
     """
-    rows = transaction_signals(transactions)
+    rows = transaction_signals(transactions, profiling)
+    is_price = F.col("log_amount") > 0
+    price = F.when(is_price, F.col("log_amount"))
     [(count, mean, deviation, odd_share)] = rows.agg(
-        F.count("*"), F.avg("log_amount"), F.stddev_pop("log_amount"), F.avg("odd_amount")
+        F.count("*"), F.avg(price), F.stddev_pop(price), F.avg((~is_price).cast("int"))
     ).collect()
     excess = F.greatest(F.try_divide(F.col("log_amount") - mean, F.lit(deviation)), F.lit(0.0))
     surprises = [
         excess * excess / 2,
-        F.when(F.col("odd_amount") > 0, -F.log(F.lit(odd_share))).otherwise(0.0),
+        F.when(is_price, 0.0).otherwise(-F.log(F.lit(odd_share))),
         *bucket_figures(per_bucket(rows, _SHOP_TRAITS, F.log(count / F.count("*")))),
         *(F.col(f"odd_{field}") for field in HABIT_FIELDS),
         F.col(PACE_SIGNAL),

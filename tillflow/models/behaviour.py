@@ -5,12 +5,14 @@ Every signal is a finite number, 0 where a dirty row gives no evidence.
 
 import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.distributed.running import greatest, with_preceding
 from tillflow.functions.columns import present
+from tillflow.functions.money import round_money
 from tillflow.functions.times import DAY, micros, micros_between, utc_hour
 from tillflow.schemas import LABEL_FIELDS
 from tillflow.workspace import pin, spill
@@ -20,14 +22,24 @@ TRAITS = ("hour_bucket", *(f"{field}_bucket" for field in LABEL_FIELDS))
 ROW_SIGNALS = ("log_amount", "odd_amount", "odd_city", "odd_payment_method", "roaming")
 PACE_SIGNAL = "haste"
 
-_BUCKETS = 1024
-_AMOUNT_RANGE = (1.0, 10_000.0)
-_TYPICAL_AMOUNT = 100.0
-_ACTIVE_DAYS = (30, 365)
 _BEFORE_ALL_TIMES = -(2**62)
 
 
-def user_habits(transactions: DataFrame) -> DataFrame:
+class Profiling(NamedTuple):
+    """How finely behaviour is told apart.
+
+    Labels are hashed into ``label_buckets``, so what is learned per label stays small however many
+    spellings there are. A user's usual pause assumes that they were active for at least
+    ``least_active_days``, lest one burst pass for a habit, and at most ``most_active_days``, lest
+    one wrong clock stretch it.
+    """
+
+    label_buckets: int = 1024
+    least_active_days: int = 30
+    most_active_days: int = 365
+
+
+def user_habits(transactions: DataFrame, profiling: Profiling = Profiling()) -> DataFrame:
     """Each user's ``habits``: the usual city and payment method, their shares, the usual pause."""
     span = F.min("first").alias("first"), F.max("last").alias("last")
     by_label = (
@@ -40,7 +52,8 @@ def user_habits(transactions: DataFrame) -> DataFrame:
         .agg(F.sum("rows").alias("rows"), *span)
     )
     purchases = F.sum("rows") / len(HABIT_FIELDS)
-    shortest, longest = (F.lit(days * micros(DAY)) for days in _ACTIVE_DAYS)
+    shortest = F.lit(micros(profiling.least_active_days * DAY))
+    longest = F.lit(micros(profiling.most_active_days * DAY))
     active = F.least(F.greatest(micros_between(F.min("first"), F.max("last")), shortest), longest)
     habits = [(active / purchases).alias("pause")]
     for field in HABIT_FIELDS:
@@ -50,28 +63,29 @@ def user_habits(transactions: DataFrame) -> DataFrame:
     return by_label.groupBy("user_id").agg(F.struct(*habits).alias("habits"))
 
 
-def with_row_signals(rows: DataFrame) -> DataFrame:
+def with_row_signals(rows: DataFrame, profiling: Profiling = Profiling()) -> DataFrame:
     """Add the ``TRAITS`` and ``ROW_SIGNALS`` to transactions that carry their user's ``habits``.
 
-    A trait is the hour or a label, as one of a fixed number of buckets. What is learned per bucket
-    therefore stays small, however many spellings the labels have.
+    A trait is the hour or a label, as one of a fixed number of buckets. ``log_amount`` rises with
+    every usable amount and has its sign; ``odd_amount`` marks the unusable ones.
     """
-    ordinary = F.col("amount").between(*_AMOUNT_RANGE)
+    amount = round_money()
     signals = {
         "hour_bucket": utc_hour(),
-        "log_amount": F.when(ordinary, F.log(F.col("amount") / _TYPICAL_AMOUNT)),
-        "odd_amount": F.when(ordinary, 0.0).otherwise(1.0),
+        "log_amount": F.signum(amount) * F.log1p(F.abs(amount)),
+        "odd_amount": F.isnull(amount).cast("double"),
         "roaming": 1 - F.col("habits.city_share"),
     }
     for field in LABEL_FIELDS:
-        signals[f"{field}_bucket"] = F.when(present(field), F.pmod(F.hash(field), F.lit(_BUCKETS)))
+        bucket = F.pmod(F.hash(field), F.lit(profiling.label_buckets))
+        signals[f"{field}_bucket"] = F.when(present(field), bucket)
     for field in HABIT_FIELDS:
         departs = F.col(field) != F.col(f"habits.{field}")
         signals[f"odd_{field}"] = F.when(departs, -F.log1p(-F.col(f"habits.{field}_share")))
     return rows.withColumns(signals).fillna(0.0, ROW_SIGNALS)
 
 
-def transaction_signals(transactions: DataFrame) -> DataFrame:
+def transaction_signals(transactions: DataFrame, profiling: Profiling = Profiling()) -> DataFrame:
     """The stored id, time, traits, row signals and pace of every row that has an id.
 
     ``haste`` is the surprise of so short a pause since the user's previous purchase, had purchases
@@ -80,7 +94,7 @@ def transaction_signals(transactions: DataFrame) -> DataFrame:
     """
     known = present("user_id")
     at = F.coalesce(F.unix_micros("timestamp"), F.lit(_BEFORE_ALL_TIMES + 1))
-    openers = pin(user_habits(transactions)).withColumn("at", F.lit(_BEFORE_ALL_TIMES))
+    openers = pin(user_habits(transactions, profiling)).withColumn("at", F.lit(_BEFORE_ALL_TIMES))
     purchases = transactions.where(known).withColumn("at", at)
     timeline = with_preceding(
         purchases.unionByName(openers, allowMissingColumns=True),
@@ -96,7 +110,7 @@ def transaction_signals(transactions: DataFrame) -> DataFrame:
     )
     pause = micros_between("previous", "timestamp") / F.col("habits.pause")
     haste = F.zeroifnull(-F.log(-F.expm1(-pause))).alias(PACE_SIGNAL)
-    signals = with_row_signals(rows)
+    signals = with_row_signals(rows, profiling)
     return spill(signals.select("transaction_id", "timestamp", *TRAITS, *ROW_SIGNALS, haste))
 
 
@@ -104,8 +118,9 @@ def per_bucket(rows: DataFrame, traits: Sequence[str], figure: Column) -> dict[s
     """For each trait, the aggregate ``figure`` of every bucket; 0 for buckets without rows."""
     pairs = (F.struct(F.lit(name).alias("trait"), F.col(name).alias("bucket")) for name in traits)
     bucketed = rows.select("*", F.inline(F.array(*pairs))).where(present("bucket"))
-    figures = {trait: [0.0] * _BUCKETS for trait in traits}
+    figures = {trait: [] for trait in traits}
     for trait, bucket, value in bucketed.groupBy("trait", "bucket").agg(figure).collect():
+        figures[trait] += [0.0] * (bucket + 1 - len(figures[trait]))
         figures[trait][bucket] = value
     return figures
 

@@ -13,9 +13,6 @@ from tillflow.functions.money import euros, euros_or_zero
 from tillflow.operators.totals import daily_cents
 from tillflow.workspace import pin
 
-_LEVEL_DAYS = 42
-_PATTERN_WEEKS = 26
-
 
 class ForecastBacktest(NamedTuple):
     """Total absolute errors over the backtest days."""
@@ -24,19 +21,23 @@ class ForecastBacktest(NamedTuple):
     same_weekday_error: float | None
 
 
-def sales_forecast(transactions: DataFrame, horizon: int = 14) -> DataFrame:
+def sales_forecast(
+    transactions: DataFrame, horizon: int = 14, level_days: int = 42, pattern_weeks: int = 26
+) -> DataFrame:
     """A ``forecast`` for the ``horizon`` days after the latest, and a backtest of those up to it.
 
+    The level is that of the last ``level_days``, and the pattern that of the last ``pattern_weeks``.
     The backtest knows only earlier rows. Its days also have the ``actual`` revenue and, to compare
     with, that of the ``same_weekday`` in the last known week.
     """
     daily = pin(daily_cents(transactions, "category").withColumn("day", F.unix_date("day")))
     [(today,)] = daily.agg(F.zeroifnull(F.max("day"))).collect()
     origins = (today - horizon, today)
+    pattern = _weekday_pattern(daily, origins, pattern_weeks)
     days = (
-        _calendar(daily, origins, horizon)
+        _calendar(daily, origins, horizon, level_days)
         .join(daily, ["category", "day"], "left")
-        .join(F.broadcast(_weekday_pattern(daily, origins)), ["origin", "weekday"], "left")
+        .join(F.broadcast(pattern), ["origin", "weekday"], "left")
         .fillna(1.0, "factor")
         .withColumns({"revenue": euros_or_zero(), "age": F.col("origin") - F.col("day")})
     )
@@ -64,10 +65,10 @@ def forecast_backtest(forecast: DataFrame) -> ForecastBacktest:
     return ForecastBacktest(*forecast.where(present("actual")).agg(*errors).collect()[0])
 
 
-def _calendar(daily: DataFrame, origins: tuple[int, int], horizon: int) -> DataFrame:
+def _calendar(daily: DataFrame, origins: tuple[int, int], horizon: int, recent: int) -> DataFrame:
     """For each category and each ``origin`` of a forecast, the recent days and those to predict."""
     origin = F.col("origin")
-    start = F.greatest(F.least("first_day", origin - 6), origin - _LEVEL_DAYS + 1)
+    start = F.greatest(F.least("first_day", origin - 6), origin - recent + 1)
     return (
         daily.groupBy("category")
         .agg(F.min("day").alias("first_day"))
@@ -82,12 +83,12 @@ def _weekday() -> Column:
     return F.pmod("day", F.lit(7)).alias("weekday")
 
 
-def _weekday_pattern(daily: DataFrame, origins: tuple[int, int]) -> DataFrame:
+def _weekday_pattern(daily: DataFrame, origins: tuple[int, int], weeks: int) -> DataFrame:
     """Seven rows per origin: a weekday's median revenue relative to the mean of its week."""
     week = F.floor((F.col("origin") - F.col("day")) / 7)
     shop = (
         daily.withColumn("origin", F.explode(F.lit(list(origins))))
-        .where(week.between(0, _PATTERN_WEEKS - 1))
+        .where(week.between(0, weeks - 1))
         .groupBy("origin", "day")
         .agg(F.greatest(euros(F.sum("cents")), F.lit(0.0)).alias("revenue"))
     )

@@ -3,19 +3,21 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.distributed.joins import lookup
+from tillflow.distributed.joins import broadcast_if_small, fits_broadcast, lookup
 from tillflow.functions.columns import present
 from tillflow.functions.times import DAY, time_cell
 from tillflow.models.behaviour import (
     PACE_SIGNAL,
     ROW_SIGNALS,
     TRAITS,
+    Profiling,
     bucket_figures,
     per_bucket,
     transaction_signals,
@@ -34,11 +36,16 @@ def verdicts(reviews: DataFrame) -> DataFrame:
     return decided.groupBy("transaction_id").agg(F.max("is_fraud").alias("is_fraud"))
 
 
-def fraud_scores(transactions: DataFrame, reviews: DataFrame, held_out_days: int = 60) -> DataFrame:
+def fraud_scores(
+    transactions: DataFrame,
+    reviews: DataFrame,
+    held_out_days: int = 60,
+    profiling: Profiling = Profiling(),
+) -> DataFrame:
     """Score every id by its most suspicious row. Ids of the last days are ``held_out``."""
     [(today,)] = transactions.agg(F.zeroifnull(time_cell(F.max("timestamp"), DAY))).collect()
     held_out = F.coalesce(time_cell("timestamp", DAY) > today - held_out_days, F.lit(False))
-    rows, signals = transaction_signals(transactions), (*ROW_SIGNALS, PACE_SIGNAL)
+    rows, signals = transaction_signals(transactions, profiling), (*ROW_SIGNALS, PACE_SIGNAL)
     judged = pin(verdicts(reviews))
     examples = _examples(lookup(rows, judged, ["transaction_id"]), signals)
     classifier = Classifier.fit(examples.where(~held_out), signals)
@@ -91,35 +98,49 @@ class LiveFraudModel:
 
     classifier: Classifier
     habits: DataFrame
+    profiling: Profiling
 
     @classmethod
-    def train(cls, transactions: DataFrame, reviews: DataFrame) -> "LiveFraudModel":
+    def train(
+        cls, transactions: DataFrame, reviews: DataFrame, profiling: Profiling = Profiling()
+    ) -> "LiveFraudModel":
         """Learn habits from all transactions and the classifier from the reviewed ones."""
-        habits = pin(user_habits(transactions))
+        habits = pin(user_habits(transactions, profiling))
         reviewed = lookup(transactions, pin(verdicts(reviews)), ["transaction_id"])
-        examples = _examples(_with_signals(reviewed, habits), ROW_SIGNALS)
-        return cls(Classifier.fit(examples, ROW_SIGNALS), habits)
+        with_habits = lookup(reviewed, habits, ["user_id"], "left", costly=True)
+        examples = _examples(with_row_signals(with_habits, profiling), ROW_SIGNALS)
+        return cls(Classifier.fit(examples, ROW_SIGNALS), habits, profiling)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LiveFraudModel":
         """Read a saved model."""
-        [(document,)] = spark.read.text(f"{path}/classifier.json").collect()
-        return cls(Classifier(**json.loads(document)), spark.read.parquet(f"{path}/habits"))
+        document = json.loads(Location(spark, f"{path}/classifier.json").read_text())
+        profiling = Profiling(*document.pop("profiling"))
+        return cls(Classifier(**document), spark.read.parquet(f"{path}/habits"), profiling)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
         self.habits.write.parquet(f"{path}/habits")
-        document = json.dumps(asdict(self.classifier))
+        document = json.dumps(asdict(self.classifier) | {"profiling": self.profiling})
         Location(self.habits.sparkSession, f"{path}/classifier.json").write_text(document)
 
     def score(self, transactions: DataFrame) -> DataFrame:
-        """Add each row's probability of fraud as ``score``."""
-        rows = _with_signals(transactions, self.habits)
-        return rows.select(*transactions.columns, self.classifier.score().alias("score"))
-
-
-def _with_signals(transactions: DataFrame, habits: DataFrame) -> DataFrame:
-    return with_row_signals(lookup(transactions, habits, ["user_id"], "left", costly=True))
+        """Add each row's probability of fraud as ``score``.
+
+        Habits that are too many to broadcast are first reduced to those of the rows' users.
+        """
+        if self._habits_are_few:
+            rows = transactions.join(F.broadcast(self.habits), "user_id", "left")
+        else:
+            users = broadcast_if_small(pin(transactions.select("user_id").distinct()))
+            habits = pin(self.habits.join(users, "user_id", "left_semi"))
+            rows = lookup(transactions, habits, ["user_id"], "left", costly=True)
+        signals = with_row_signals(rows, self.profiling)
+        return signals.select(*transactions.columns, self.classifier.score().alias("score"))
+
+    @cached_property
+    def _habits_are_few(self) -> bool:
+        return fits_broadcast(self.habits)
 
 
 def _examples(reviewed: DataFrame, signals: Sequence[str]) -> DataFrame:

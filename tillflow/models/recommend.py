@@ -16,9 +16,9 @@ from tillflow.distributed.running import total, with_preceding
 from tillflow.functions.columns import present
 from tillflow.functions.times import DAY, time_cell
 from tillflow.operators.browsing import product_moves
+from tillflow.session import parallelism
 from tillflow.workspace import pin, spill
 
-_PROPAGATION_PASSES = 3
 _PLACES_PER_PAGE = 1024
 _SHELF = ["general", "shelf"]
 
@@ -37,9 +37,14 @@ def split_interactions(events: DataFrame, held_out_days: int = 28) -> tuple[Data
     return interactions.where(earlier), interactions.where(~earlier)
 
 
-def recommend_products(interactions: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
-    """For each user, the ``k`` best available products that they have not interacted with."""
-    shelves = _taste_shelves(interactions)
+def recommend_products(
+    interactions: DataFrame, catalog: DataFrame, k: int = 10, passes: int = 3
+) -> DataFrame:
+    """For each user, the ``k`` best available products that they have not interacted with.
+
+    Shelves spread over so many moves as there are ``passes``; more give fewer and broader ones.
+    """
+    shelves = _taste_shelves(interactions, passes)
     seen = pin(interactions.groupBy("user_id", "product_id").count())
     offers = pin(_offers(seen, catalog, shelves))
     scored = lookup(_places(seen, shelves, k), offers, [*_SHELF, "place"]).select(
@@ -55,7 +60,7 @@ def recommend_products(interactions: DataFrame, catalog: DataFrame, k: int = 10)
     return best.select("user_id", "rank", "product_id", "score")
 
 
-def _taste_shelves(interactions: DataFrame) -> DataFrame:
+def _taste_shelves(interactions: DataFrame, passes: int) -> DataFrame:
     """Label propagation: each product repeatedly joins the shelf that most of its moves lead to."""
     moves = product_moves(interactions, "user_id")
     both_ways = F.array(
@@ -64,7 +69,7 @@ def _taste_shelves(interactions: DataFrame) -> DataFrame:
     )
     links = pin(moves.select(F.inline(both_ways), "weight"))
     shelves = _most_voted(links.withColumnRenamed("neighbour", "shelf"))
-    for _ in range(_PROPAGATION_PASSES - 1):
+    for _ in range(passes - 1):
         shelves = _most_voted(lookup(links, shelves.toDF("neighbour", "shelf"), ["neighbour"]))
     return shelves
 
@@ -105,7 +110,7 @@ def _offers(seen: DataFrame, catalog: DataFrame, shelves: DataFrame) -> DataFram
 def _places(seen: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
     """The places to look at for each user and shelf: ``k`` more than the user has seen there.
 
-    Places are listed page by page, so that no array grows with a very active account.
+    Places are listed page by page, and the pages of a very active account go to many tasks.
     """
     interests = pin(
         _on_both_shelves(lookup(seen, shelves, ["product_id"], "left"))
@@ -116,4 +121,5 @@ def _places(seen: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
     pages = F.sequence(F.lit(0), last, F.lit(_PLACES_PER_PAGE))
     places = F.sequence(page, F.least(page + _PLACES_PER_PAGE - 1, last))
     paged = interests.withColumn("page", F.explode(pages))
+    paged = paged.repartition(parallelism(seen.sparkSession), "user_id", *_SHELF, "page")
     return paged.select("user_id", *_SHELF, "count", F.explode(places).alias("place"))

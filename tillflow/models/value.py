@@ -22,8 +22,6 @@ _HALF_LIFE_DAYS = 30
 _DAILY_DECAY = math.log(2) / _HALF_LIFE_DAYS
 _PRIOR_DAYS = 14
 _PRIOR_PURCHASES = 5
-_MAX_BASKET = 5_000.0
-_SCALE_RANGE = (0.5, 2.0)
 _PERIODS_BACK = range(3)
 
 
@@ -36,11 +34,17 @@ class ValueBacktest(NamedTuple):
     actual_total: float | None
 
 
-def predicted_customer_value(transactions: DataFrame, days: int = 90) -> DataFrame:
-    """Each buyer's spend in the last ``days``, its prediction from before, and that of the next."""
+def predicted_customer_value(
+    transactions: DataFrame, days: int = 90, scale_range: tuple[float, float] = (0.5, 2.0)
+) -> DataFrame:
+    """Each buyer's spend in the last ``days``, its prediction from before, and that of the next.
+
+    Amounts count in full, so predictions grow in proportion to prices. ``scale_range`` limits how
+    far a single earlier period, which may have held a freak sale, can correct the estimates.
+    """
     purchases = dated_purchases(transactions).withColumn("day", time_cell("timestamp", DAY))
     [(today,)] = purchases.agg(F.max("day")).collect()
-    basket = F.least(F.greatest(euros(), F.lit(0.0)), F.lit(_MAX_BASKET))
+    basket = F.greatest(euros(), F.lit(0.0))
     aged = purchases.withColumns({"age": (today or 0) - F.col("day"), "basket": basket})
     buyers = pin(
         aged.groupBy("user_id").agg(
@@ -57,7 +61,8 @@ def predicted_customer_value(transactions: DataFrame, days: int = 90) -> DataFra
         for each, estimate in zip(histories[1:], estimates[1:])
     )
     [ratios] = buyers.agg(*outcomes).collect()
-    future, backtest = (estimate * _scale(ratio) for estimate, ratio in zip(estimates, ratios))
+    scales = (_scale(ratio, *scale_range) for ratio in ratios)
+    future, backtest = (estimate * scale for estimate, scale in zip(estimates, scales))
     return buyers.select(
         "user_id",
         F.col("actual").alias("actual_spend"),
@@ -86,7 +91,7 @@ def _history(days_ago: int, period: int) -> Column:
         F.sum(F.when(known, F.col("basket"))).alias("spent"),
         F.sum(F.when(known, _weight(age))).alias("weighted_purchases"),
         F.max(F.when(known, age + 1)).alias("days_known"),
-        F.sum(F.when(age.between(-period, -1), F.col("basket"))).alias("spent_next"),
+        F.sum(F.when(age.between(-period, -1), euros())).alias("spent_next"),
     )
 
 
@@ -102,5 +107,5 @@ def _weight(age: Column) -> Column:
     return F.exp(age * -_DAILY_DECAY)
 
 
-def _scale(ratio: float | None) -> float:
-    return 1.0 if ratio is None else min(max(ratio, _SCALE_RANGE[0]), _SCALE_RANGE[1])
+def _scale(ratio: float | None, least: float, greatest: float) -> float:
+    return 1.0 if ratio is None else min(max(ratio, least), greatest)

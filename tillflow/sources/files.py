@@ -2,11 +2,13 @@
 
 import copy
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_WRITE_BYTES = 2**20
+
 
 class Location:
     """A file or folder, on local disk, HDFS or an object store."""
@@ -60,35 +62,76 @@ class Location:
         """Remove a folder that the caller created itself earlier in this run."""
         self._system.delete(self._path, True)
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 document."""
+        stream = self._system.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """Save a UTF-8 document. Readers see the previous version until the new one is whole."""
-        draft = self._parse(self._path.getParent(), f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        self.replace_by(self.draft_text([text]))
+
+    def draft_text(self, pieces: Iterable[str]) -> "Location":
+        """Stream a UTF-8 document of any length into a hidden file beside this one."""
+        draft = self / f"../.{uuid.uuid4().hex}.draft"
+        stream, pending = self._system.create(draft._path, False), bytearray()
         try:
-            stream.write(text.encode())
+            for piece in pieces:
+                pending += piece.encode()
+                if len(pending) >= _WRITE_BYTES:
+                    stream.write(pending)
+                    pending.clear()
+            stream.write(pending)
         finally:
             stream.close()
+        return draft
+
+    def replace_by(self, draft: "Location") -> None:
+        """Put a draft in this file's place, in one step."""
+        if not self.exists():
+            draft.rename(self)
+            return
         options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
         uri, configuration = self._system.getUri(), self._system.getConf()
         context = self._hadoop.FileContext.getFileContext(uri, configuration)
-        context.rename(draft, self._path, options)
+        context.rename(draft._path, self._path, options)
 
 
 @contextmanager
 def staged(spark: SparkSession, target: str) -> Iterator[str]:
     """Give a draft folder to fill and check, then move its subfolders into ``target``.
 
-    If the block fails, the target stays as it was. A subfolder that is replaced is kept under
-    ``_replaced``, out of readers' sight, so that a bad run can be undone.
+    If the block fails, the target stays as it was. Otherwise one rename marks the draft as pending,
+    so that a swap which is interrupted is finished by the next run. A subfolder that is replaced is
+    kept under ``_replaced``, out of readers' sight, so that a bad run can be undone.
     """
+    finish_swaps(spark, target)
     folder = Location(spark, target)
     draft = folder.new_draft()
     yield draft.path
-    present = set(folder.names())
-    replaced = folder / f"_replaced/{uuid.uuid4().hex}"
-    for name in draft.names():
-        if name in present:
-            replaced.make_folder()
-            (folder / name).rename(replaced / name)
-        (draft / name).rename(folder / name)
+    if draft.exists():
+        pending = folder / f"_pending/{uuid.uuid4().hex}"
+        (folder / "_pending").make_folder()
+        draft.rename(pending)
+        finish_swaps(spark, target)
+        pending.discard()
+
+
+def pending_swaps(spark: SparkSession, target: str) -> list[tuple[str, str]]:
+    """The draft and name of each checked subfolder that has not yet moved into ``target``."""
+    pending = Location(spark, f"{target}/_pending")
+    return [(draft, name) for draft in pending.names() for name in (pending / draft).names()]
+
+
+def finish_swaps(spark: SparkSession, target: str) -> None:
+    """Move in whatever is pending. This can be interrupted and repeated at any point."""
+    folder = Location(spark, target)
+    for draft, name in pending_swaps(spark, target):
+        if (folder / name).exists():
+            (folder / f"_replaced/{draft}").make_folder()
+            (folder / name).rename(folder / f"_replaced/{draft}/{name}")
+        (folder / f"_pending/{draft}/{name}").rename(folder / name)
