@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise, permutations
 
+import numpy as np
 import pytest
 
-from tests.support import assert_rows, frame, records
-from tillflow.distributed import cooccurrence
+from tests.support import assert_rows, frame, measured, records
+from tillflow.distributed import cooccurrence, graph
 from tillflow.operators import accounts
 from tillflow.plans import site
 from tillflow.workspace import pin
@@ -75,6 +76,16 @@ def test_a_chain_of_thousands_of_accounts(spark):
     assert_rows(accounts.fraud_proximity(events, archive, reviews), expected)
 
 
+def test_a_search_goes_on_where_a_part_is_too_large_for_a_task(strained, monkeypatch):
+    monkeypatch.setattr(graph, "_HOPS_BETWEEN_SPLITS", 3)
+    chains = {0: 18, 100: 6}
+    members = [(start + hops, hops, start) for start, length in chains.items() for hops in range(length)]
+    rows = [(member, member + side) for member, _, _ in members for side in (0, 1)] + [(-5, -5)]
+    links = strained.createDataFrame(rows, "member long, hub long").coalesce(1)
+    sources = strained.createDataFrame([(start,) for start in chains], "member long")
+    assert_rows(graph.nearest_sources(links, sources), members)
+
+
 def test_product_rank(scenario):
     spark, folder = scenario
     fields = ("device_id", "event_time", "event_id", "product_id")
@@ -101,7 +112,7 @@ def test_product_rank(scenario):
 @pytest.mark.parametrize("pairs_per_row", [0, 2, 100])
 def test_companions_are_exact_whichever_baskets_count_as_large(spark, monkeypatch, pairs_per_row):
     monkeypatch.setattr(cooccurrence, "_SIGNATURE_LENGTH", 6)
-    monkeypatch.setattr(cooccurrence, "_TILE_KINDS", 8)
+    monkeypatch.setattr(cooccurrence, "_BLOCK_HOLDINGS", 100)
     draw = random.Random(pairs_per_row)
     baskets = [draw.sample(range(-5, 70), draw.choice([1, 2, 3, 5, 8, 30])) for _ in range(40)]
     baskets += [list(range(20, 120)), list(range(60, 140)), list(range(60, 140))]
@@ -119,6 +130,25 @@ def test_companions_are_exact_whichever_baskets_count_as_large(spark, monkeypatc
     assert_rows(cooccurrence.top_companions(items, 5, pairs_per_row), expected)
 
 
+def test_overlapping_large_baskets_shuffle_in_proportion_to_their_rows(spark):
+    shuffled = []
+    for size in (300, 600):
+        held = np.random.default_rng(size).permuted(np.tile(np.arange(4 * size) < size, (40, 1)), axis=1)
+        shared = held.T.astype(float) @ held
+        np.fill_diagonal(shared, 0)
+        expected = [
+            (item, other, int(shared[item, other]), rank)
+            for item, best in enumerate(np.argsort(-shared, kind="stable")[:, :5].tolist())
+            for rank, other in enumerate(best, 1)
+            if shared[item, other]
+        ]
+        items = pin(spark.createDataFrame(np.argwhere(held).tolist(), "basket bigint, item bigint"))
+        with measured(spark) as work:
+            assert_rows(cooccurrence.top_companions(items, 5), expected)
+        shuffled.append(work.shuffled)
+    assert shuffled[1] < 2.2 * shuffled[0] and shuffled[1] < 20 * 40 * 600
+
+
 def test_huge_baskets_are_never_expanded_into_pairs(spark):
     size = 100_000
     items = spark.range(2 * size).selectExpr("id % 2 AS basket", "id div 2 AS item")

@@ -1,25 +1,30 @@
 """Each item's most frequent companions in baskets: exact, for baskets of any size.
 
-Only small baskets are expanded into pairs. A large one, such as a crawler's, is handled without
-pairing its items, by three observations:
+Only small baskets are expanded into pairs, a bounded number per input row. Large ones, such as
+crawlers', are counted inside tiles that keep just each item's best companions, so their pairs never
+cross a shuffle. Three observations spare most of that counting:
 
 * Items that lie in the same large baskets are interchangeable there. They form a *kind*, and only
   the least few items of a kind can win a tie.
 * Among companions that share just one large basket, only the least few of that basket can win.
-* Two kinds that share several large baskets share one that is the largest of neither. An item's
-  largest basket therefore never has to be searched.
+* Two kinds that share several large baskets share one that is not the first one's largest. That
+  basket therefore never has to be searched.
 """
 
-from pyspark.sql import DataFrame
+from math import isqrt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.distributed.joins import lookup
-from tillflow.distributed.ranking import ranked, top_per_group
+from tillflow.distributed.ranking import top_per_group
+from tillflow.functions.in_task import count_overlaps
+from tillflow.session import parallelism
 from tillflow.workspace import pin
 
 _SMALL_BASKET = 1024
 _SIGNATURE_LENGTH = 256
-_TILE_KINDS = 1024
+_BLOCK_HOLDINGS = 1_000_000
 
 
 def top_companions(items: DataFrame, k: int, pairs_per_row: int = 32) -> DataFrame:
@@ -33,8 +38,8 @@ def top_companions(items: DataFrame, k: int, pairs_per_row: int = 32) -> DataFra
     if limit is None:
         pairs = _pairs(items)
     else:
-        by_size = ranked(sizes.where(F.col("size") > limit), "size", "basket")
-        large = pin(by_size.select("basket", F.col("rank").alias("number")))
+        large = pin(sizes.where(F.col("size") > limit).select("basket"))
+        large = large.withColumn("number", F.monotonically_increasing_id())
         members = pin(lookup(items, large, ["basket"]).select("number", "item"))
         small = lookup(items, large, ["basket"], "left_anti")
         pairs = _add_large_baskets(pin(_pairs(small)), members, k)
@@ -70,7 +75,7 @@ def _pairs(items: DataFrame) -> DataFrame:
 def _add_large_baskets(pairs: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Complete the counts of ``pairs``, and add the best pairs that only large baskets hold."""
     kinds = pin(_kinds(members))
-    named = kinds.where(F.col("item") == F.col("kind.name"))
+    named = kinds.where(F.col("item") == F.col("kind"))
     holdings = pin(lookup(members, named, ["item"]).select("number", "kind"))
     half_known = lookup(pairs, kinds, ["item"])
     known = pin(lookup(half_known, kinds.toDF("other", "other_kind"), ["other"], costly=True))
@@ -103,7 +108,7 @@ def _add_large_baskets(pairs: DataFrame, members: DataFrame, k: int) -> DataFram
 
 
 def _kinds(members: DataFrame) -> DataFrame:
-    """Each ``item``'s ``kind``: its least item as ``name``, and its ``largest`` basket.
+    """Each ``item``'s ``kind``: the least item that lies in the same large baskets.
 
     An item with too many large baskets to list them is a kind of its own.
     """
@@ -112,47 +117,39 @@ def _kinds(members: DataFrame) -> DataFrame:
     apart = F.when(F.count("*") == _SIGNATURE_LENGTH, F.col("item"))
     signature = F.struct(numbers.alias("numbers"), apart.alias("apart")).alias("signature")
     signed = pin(listed.groupBy("item").agg(signature))
-    names = pin(signed.groupBy("signature").agg(F.min("item").alias("name")))
-    kind = F.struct("name", F.get("signature.numbers", 0).alias("largest"))
-    return lookup(signed, names, ["signature"]).select("item", kind.alias("kind"))
+    names = pin(signed.groupBy("signature").agg(F.min("item").alias("kind")))
+    return lookup(signed, names, ["signature"]).select("item", "kind")
 
 
 def _overlaps(holdings: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
-    """The number of large baskets shared by the ``wanted`` kinds and by all that could win."""
-    least_kinds = (
-        top_per_group(holdings, ["number"], k + 1, "kind")
-        .groupBy("number")
-        .agg(F.collect_list("kind").alias("least"))
-    )
-    tie_winners = lookup(holdings, pin(least_kinds), ["number"]).select(
-        "kind", F.explode("least").alias("other_kind")
-    )
-    met = _meetings(holdings.where(F.col("number") != F.col("kind.largest")))
-    counted = (
-        met.unionByName(wanted.unionByName(tie_winners), allowMissingColumns=True)
-        .groupBy("kind", "other_kind")
-        .agg(F.count("number").alias("met"))
+    """The number of large baskets shared by the ``wanted`` kinds and by all that could win.
+
+    Kinds are dealt into blocks of bounded size. A tile compares two blocks, and gets the two slices
+    of only those baskets that reach into both.
+    """
+    blocks = max(isqrt(parallelism(holdings.sparkSession)), holdings.count() // _BLOCK_HOLDINGS) + 1
+
+    def block_of(kind: str) -> Column:
+        return F.pmod(F.xxhash64(kind), F.lit(blocks))
+
+    def seat(row: str, column: str) -> Column:
+        on_left = F.lit(row == "block").alias("on_left")
+        return F.struct(F.col(row).alias("row"), F.col(column).alias("column"), on_left)
+
+    dealt = holdings.withColumn("block", block_of("kind"))
+    reach = pin(dealt.groupBy("number").agg(F.collect_set("block").alias("blocks")))
+    slices = pin(dealt.groupBy("number", "block").agg(F.collect_list("kind").alias("kinds")))
+    seated = (
+        lookup(slices, reach, ["number"])
+        .withColumn("facing", F.explode("blocks"))
+        .select("number", "kinds", F.inline(F.array(seat("block", "facing"), seat("facing", "block"))))
     )
-    # Of the two largest baskets that were skipped, only the smaller one can hold both kinds.
-    own, others = F.col("kind.largest"), F.col("other_kind.largest")
-    visitor = F.when(own > others, F.col("other_kind")).otherwise(F.col("kind"))
-    probes = counted.withColumns({"number": F.greatest(own, others), "visitor": visitor})
-    held = holdings.select("number", F.col("kind").alias("visitor"), F.lit(1).alias("held"))
-    return (
-        lookup(probes, held, ["number", "visitor"], "left", costly=True)
-        .select("kind", "other_kind", (F.col("met") + F.zeroifnull("held")).alias("overlap"))
-        .where(F.col("overlap") > 0)
+    asked = wanted.distinct().withColumns({"row": block_of("kind"), "column": block_of("other_kind")})
+    tasks = parallelism(holdings.sparkSession)
+    tiles, questions = (
+        side.repartition(tasks, "row", "column").groupBy("row", "column") for side in (seated, asked)
     )
-
-
-def _meetings(holdings: DataFrame) -> DataFrame:
-    """The kinds that meet in each searched basket, in tiles so that many tasks share a basket."""
-    tiles = pin(holdings.groupBy("number").agg(F.ceil(F.count("*") / _TILE_KINDS).alias("tiles")))
-    tiled = lookup(holdings, tiles, ["number"]).select(
-        "number",
-        "kind",
-        F.pmod(F.xxhash64("kind"), "tiles").alias("row"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("column"),
+    return tiles.cogroup(questions).applyInPandas(
+        lambda held, pairs: count_overlaps(held, pairs, k + 1),
+        "kind long, other_kind long, overlap long",
     )
-    mirrored = tiled.toDF("number", "other_kind", "column", "row")
-    return tiled.join(mirrored.hint("merge"), ["number", "row", "column"]).drop("row", "column")

@@ -8,10 +8,12 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.distributed.joins import lookup, stacked
+from tillflow.distributed.joins import lookup
 from tillflow.functions.in_task import finish_search
 from tillflow.session import task_rows
-from tillflow.workspace import pin, spill
+from tillflow.workspace import new_folder, pin, spill
+
+_HOPS_BETWEEN_SPLITS = 12
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,26 +60,46 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``links`` has distinct ``(member, hub)`` rows. Each ``member`` that is reached gets its ``hops``
     and the least ``source`` at that distance. Passing through hubs avoids pairing their members.
-    Reached members leave the graph, and a remainder that fits a task is searched there.
+    The links are stored once, and a pass stores only its frontier.
+
+    A search that goes on for many hops is following chains. What it has not reached then falls into
+    separate parts, and each part that fits a task is finished at once instead of hop by hop.
     """
-    kind = dict(links.dtypes)["member"]
-    links = pin(links)
-    frontier = pin(sources.select("member", F.col("member").alias("source")))
-    levels = [frontier.withColumn("hops", F.lit(0))]
+    spark = links.sparkSession
+    links, folder = spill(links), new_folder(spark, "search")
+    start = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
+    reader = spark.read.schema(start.schema).option("recursiveFileLookup", True)
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        rows.select(start.columns).write.parquet(f"{folder}/{name}")
+        return reader.parquet(f"{folder}/{name}")
+
+    behind = frontier = store(start, "hop-0")
     for hops in count(1):
-        hubs = pin(_least_source(lookup(links, frontier, ["member"]), "hub"))
-        links = pin(lookup(links, frontier, ["member"], "left_anti"))
-        if links.count() <= task_rows(links.sparkSession):
-            remainder = lookup(links, hubs, ["hub"], "left").groupBy()
-            rest = remainder.applyInPandas(finish_search, f"member {kind}, hops int, source {kind}")
-            levels.append(rest.withColumn("hops", F.col("hops") + hops - 1))
-            break
-        frontier = pin(_least_source(lookup(links, hubs, ["hub"]), "member"))
+        entered = lookup(links, frontier, ["member"]).groupBy("hub")
+        hubs = pin(entered.agg(F.min("source").alias("source")))
+        if hops % _HOPS_BETWEEN_SPLITS == 0:
+            unreached = spill(lookup(links, reader.parquet(folder), ["member"], "left_anti"))
+            links, finished = _finish_small_parts(unreached, hubs)
+            store(finished.withColumn("hops", F.col("hops") + hops - 1), f"parts-{hops}")
+        # A neighbour of the frontier is new unless it is in the frontier or just behind it.
+        arrivals = lookup(links, hubs, ["hub"]).select("member", F.lit(hops), "source")
+        earliest = behind.union(frontier).union(arrivals).groupBy("member")
+        earliest = earliest.agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
+        behind, frontier = frontier, store(earliest.where(F.col("hops") == hops), f"hop-{hops}")
         if frontier.isEmpty():
-            break
-        levels.append(frontier.withColumn("hops", F.lit(hops)))
-    return stacked(levels)
+            return reader.parquet(folder)
 
 
-def _least_source(reached: DataFrame, key: str) -> DataFrame:
-    return reached.groupBy(key).agg(F.min("source").alias("source"))
+def _finish_small_parts(links: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links of the parts too large for a task, and the search of the others from ``hubs``."""
+    kind = dict(links.dtypes)["member"]
+    firsts = pin(links.groupBy("hub").agg(F.min("member").alias("first")))
+    parts = connected_components(lookup(links, firsts, ["hub"]).select("member", "first").toDF("a", "b"))
+    links = spill(lookup(links, parts.toDF("member", "part"), ["member"]))
+    large = pin(links.groupBy("part").count().where(F.col("count") > task_rows(links.sparkSession)))
+    small = lookup(lookup(links, large, ["part"], "left_anti"), hubs, ["hub"], "left").groupBy("part")
+    return (
+        spill(lookup(links, large, ["part"], "left_semi").drop("part")),
+        small.applyInPandas(finish_search, f"member {kind}, hops int, source {kind}"),
+    )

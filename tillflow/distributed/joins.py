@@ -30,7 +30,7 @@ def lookup(
         return rows.join(F.broadcast(table), on, how)
     if costly:
         rows = pin(rows)
-    hot_keys = F.broadcast(_frequent_keys(rows, on))
+    hot_keys = F.broadcast(frequent_keys(rows, on))
     is_hot = F.struct(*on) == F.col("_hot_key")
     hot_entries = F.broadcast(table.join(hot_keys, is_hot, "left_semi"))
     hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_entries, on, how)
@@ -78,8 +78,8 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     return F.zeroifnull(content) + _FIELD_BYTES
 
 
-def _frequent_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A bounded list of the keys, null included, that are most frequent in a sample."""
+def frequent_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A bounded list of the most frequent keys of a sample, null included, as ``_hot_key``."""
     wanted = _HOT_KEYS_PER_TASK * parallelism(rows.sparkSession)
     fraction = min(1.0, wanted * _SAMPLES_PER_HOT_KEY / max(rows.count(), 1))
     sample = rows.select(F.struct(*on).alias("_hot_key")).sample(fraction, seed=0)

@@ -13,6 +13,8 @@ from pyspark import cloudpickle
 # Tasks receive this code along with the query, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_PAIRS_AT_ONCE = 2**20
+
 
 def fold_labels(labels: pd.Series) -> pd.Series:
     """Labels without outer spaces, accents or capitals. Spark has no Unicode decomposition."""
@@ -49,16 +51,39 @@ def trim_histogram(histogram: pd.DataFrame, deviations: int) -> pd.DataFrame:
     return pd.DataFrame([row], columns=["category", "kept", "mean_cents", "stddev_cents"])
 
 
-def label_components(edges: pd.DataFrame) -> pd.DataFrame:
-    """Give each vertex of the edges ``(a, b)`` one vertex of its component as a label."""
-    vertices, codes = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-    a, b = np.split(codes, 2)
-    root = np.arange(len(vertices))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pd.DataFrame({"vertex": vertices, "component": vertices[root]})
+def count_overlaps(slices: pd.DataFrame, wanted: pd.DataFrame, keep: int) -> pd.DataFrame:
+    """Shared baskets in one tile: for the ``wanted`` pairs, and for each left kind's best ``keep``.
+
+    ``slices`` has the ``kinds`` that a basket holds on either side. Left kinds are taken a bounded
+    number of pairs at a time, and a kind's largest basket is probed instead of being searched.
+    """
+    pair = ["kind", "other_kind"]
+    held = slices.explode("kinds", ignore_index=True).astype({"kinds": np.int64})
+    left, right = (
+        held.loc[held["on_left"] == on_left, ["number", "kinds"]].rename(columns={"kinds": name})
+        for on_left, name in zip((True, False), pair)
+    )
+    least = right.sort_values("other_kind").groupby("number").head(keep)
+    sizes = left["number"].map(right["number"].value_counts())
+    left = left.assign(size=sizes).sort_values(["kind", "size"])
+    left["largest"] = ~left.duplicated("kind", keep="last")
+    work = left.pop("size").where(~left["largest"], keep).cumsum()
+
+    found = [wanted[pair].head(0).assign(overlap=0)]
+    for _, part in left.groupby(work.groupby(left["kind"]).transform("max") // _PAIRS_AT_ONCE):
+        is_largest = part.pop("largest")
+        largest = part[is_largest]
+        candidates = [
+            part[~is_largest].merge(right)[pair].assign(overlap=1, asked=0),
+            largest.merge(least)[pair].assign(overlap=0, asked=0),
+            wanted.loc[wanted["kind"].isin(largest["kind"]), pair].assign(overlap=0, asked=1),
+        ]
+        pairs = pd.concat(candidates).groupby(pair, as_index=False).sum().merge(largest)
+        pairs["overlap"] += pairs.merge(right.assign(held=1), how="left")["held"].notna()
+        pairs = pairs[pairs["overlap"] > 0].sort_values("overlap", ascending=False, kind="stable")
+        chosen = (pairs.groupby("kind").cumcount() < keep) | (pairs["asked"] > 0)
+        found.append(pairs.loc[chosen, [*pair, "overlap"]])
+    return pd.concat(found)
 
 
 def finish_search(links: pd.DataFrame) -> pd.DataFrame:

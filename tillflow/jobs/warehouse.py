@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.distributed.joins import broadcast_if_small
+from tillflow.distributed.joins import lookup
 from tillflow.functions.columns import present
 from tillflow.functions.in_task import fold_labels
 from tillflow.functions.money import euros
@@ -26,7 +26,7 @@ def export_warehouse(transactions: DataFrame, known_labels: DataFrame, target: s
     export takes the place of the previous one only after its keys were checked.
     """
     spark = transactions.sparkSession
-    facts = _facts(transactions, broadcast_if_small(_spellings(transactions, known_labels)))
+    facts = _facts(transactions, _spellings(transactions, known_labels))
     with staged(spark, target) as draft:
         dimensions = {
             field: _written(_dimension(known_labels, field), f"{draft}/dim_{field}")
@@ -65,7 +65,7 @@ def _facts(transactions: DataFrame, spellings: DataFrame) -> DataFrame:
     facts = transactions.withColumn("month", utc_month())
     for field in LABEL_FIELDS:
         labels = spellings.where(F.col("field_name") == field).select("spelling", "label")
-        facts = facts.join(labels.toDF(field, "label"), field, "left")
+        facts = lookup(facts, labels.toDF(field, "label"), [field], "left", costly=True)
         facts = facts.withColumn(f"{field}_key", _member_key(F.col("label"))).drop(field, "label")
     return facts
 

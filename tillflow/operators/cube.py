@@ -4,16 +4,15 @@ A plain ``cube`` would expand every transaction sixteen times. Here the archive
 cells, the combinations of the four values, and only those are expanded.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.distributed.joins import lookup
+from tillflow.distributed.joins import fits_broadcast, frequent_keys, lookup
 from tillflow.functions.columns import present
 from tillflow.functions.money import euros
 from tillflow.functions.times import utc_month
 from tillflow.operators.totals import sales_totals
 from tillflow.schemas import LABEL_FIELDS
-from tillflow.session import task_rows
 from tillflow.workspace import pin
 
 _DIMENSIONS = ("month", *LABEL_FIELDS)
@@ -30,11 +29,7 @@ def sales_cube(transactions: DataFrame) -> DataFrame:
     cells = pin(sales_totals(sales, _DIMENSIONS, _MEASURES))
     subtotals = F.inline(F.array(*map(_subtotal, range(2 ** len(_DIMENSIONS)))))
     purchases = sales.where(present("user_id")).select("user_id", *_DIMENSIONS)
-    if cells.count() <= task_rows(transactions.sparkSession):
-        users = _users_by_cell_sets(purchases, cells, subtotals)
-    else:
-        expanded = purchases.distinct().select("user_id", subtotals)
-        users = expanded.groupBy(*_SUBTOTAL).agg(F.count_distinct("user_id").alias("users"))
+    users = _users(purchases, cells, subtotals)
     return (
         cells.select(subtotals, *_MEASURES)
         .unionByName(users, allowMissingColumns=True)
@@ -55,19 +50,26 @@ def _subtotal(rolled_up: int) -> Column:
     return F.struct(F.lit(rolled_up).alias("rolled_up"), *values)
 
 
-def _users_by_cell_sets(purchases: DataFrame, cells: DataFrame, subtotals: Column) -> DataFrame:
-    """Count users with one shuffle, of the cell numbers in which each has bought.
+def _users(purchases: DataFrame, cells: DataFrame, subtotals: Column) -> DataFrame:
+    """Counts of distinct users that add up, for each subtotal, to its own.
 
-    No user has more cells than there are, and the caller has checked that those fit a task.
+    An ordinary user is counted from the set of their cells, which takes one shuffle. The busiest
+    accounts are expanded row by row instead, as all are if the cells are too many to broadcast.
     """
     cell = F.struct(*_DIMENSIONS).alias("cell")
     numbered = cells.withColumn("number", F.monotonically_increasing_id())
-    first_cell = F.min("number").over(Window.partitionBy(*_SUBTOTAL))
-    code = first_cell * 2 ** len(_DIMENSIONS) + F.col("rolled_up")
-    coded = pin(numbered.select("number", subtotals).withColumn("code", code))
-    codes = pin(coded.groupBy("number").agg(F.collect_list("code").alias("codes")))
-    users = (
-        lookup(purchases.select("user_id", cell), numbered.select(cell, "number"), ["cell"])
+    parts = numbered.select("number", subtotals).withColumn("subtotal", F.struct(*_SUBTOTAL))
+    code = F.min(F.col("number") * 2 ** len(_DIMENSIONS) + F.col("rolled_up"))
+    coded = pin(parts.groupBy("subtotal").agg(code.alias("code")))
+    by_cell = lookup(parts, coded, ["subtotal"]).groupBy("number")
+    codes = pin(by_cell.agg(F.collect_list("code").alias("codes")))
+    if not fits_broadcast(codes):
+        return _users_by_expansion(purchases, subtotals)
+
+    busiest = F.broadcast(frequent_keys(purchases, ["user_id"]).select("_hot_key.user_id"))
+    ordinary = purchases.join(busiest, "user_id", "left_anti").select("user_id", cell)
+    counts = (
+        lookup(ordinary, numbered.select(cell, "number"), ["cell"])
         .groupBy("user_id")
         .agg(F.collect_set("number").alias("numbers"))
         .select("user_id", F.explode("numbers").alias("number"))
@@ -78,4 +80,10 @@ def _users_by_cell_sets(purchases: DataFrame, cells: DataFrame, subtotals: Colum
         .groupBy("code")
         .agg(F.count("*").alias("users"))
     )
-    return coded.drop("number").distinct().join(users, "code").drop("code")
+    busy = _users_by_expansion(purchases.join(busiest, "user_id", "left_semi"), subtotals)
+    return coded.join(counts, "code").select("subtotal.*", "users").unionByName(busy)
+
+
+def _users_by_expansion(purchases: DataFrame, subtotals: Column) -> DataFrame:
+    expanded = purchases.distinct().select("user_id", subtotals)
+    return expanded.groupBy(*_SUBTOTAL).agg(F.count_distinct("user_id").alias("users"))
