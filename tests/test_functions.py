@@ -58,6 +58,11 @@ MESSAGES = {
     b'{"city":"cut","amount":1.5,': {},
     b'{"city":"one"},{"city":"two"}': {},
     b'{"city":"followed"}] by text': {},
+    b'{"transaction_id":"a"},{"transaction_id":"b"}] junk': {},
+    b'{"transaction_id":"a"},null]': {},
+    b'{"amount":"+INF","city":"kept"}': {"city": "kept"},
+    b'{"amount":"-INF"}': {},
+    b'{"amount":Infinity,"city":"INF"}': {"amount": math.inf, "city": "INF"},
     b"{'city':'single quotes'}": {},
     b'{"city":"\xff"}': {},
     b"": {},

@@ -1,5 +1,7 @@
 """Conversions between typed transactions, JSON messages and text exports."""
 
+import math
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,7 @@ from tillflow.functions.columns import computed_once
 from tillflow.functions.parsing import parse_double, parse_int, parse_time
 from tillflow.schemas import TRANSACTION_FIELDS, TRANSACTION_TYPES, WIRE_TRANSACTION
 
+_END_MARKER = secrets.token_hex(12)
 _READ_OPTIONS = {"allowSingleQuotes": "false"}
 _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -26,12 +29,20 @@ def decode_transactions(messages: DataFrame, column: str = "value") -> DataFrame
     of the wrong type is null on its own.
     """
     text = F.try_validate_utf8(F.col(column).cast("string"))
-    # ``from_json`` ignores whatever follows an object. Inside an array, that becomes an error.
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
+    # ``from_json`` ignores whatever follows a value. The text therefore goes into an array, and is
+    # whole only if the next element is a marker that no message can guess.
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"transaction_id":"{_END_MARKER}"}}]'))
     parsed = F.from_json(framed, f"array<struct<{WIRE_TRANSACTION}>>", _READ_OPTIONS)
     once = messages.withColumn("_parsed", computed_once(parsed))
-    fields = once.withColumn("_fields", F.when(F.size("_parsed") == 2, F.get("_parsed", 0)))
-    return parse_event_time(fields.select(*messages.columns, "_fields.*"))
+    is_whole = F.get("_parsed", 1)["transaction_id"] == _END_MARKER
+    fields = once.withColumn("_fields", F.when(is_whole, F.get("_parsed", 0)))
+
+    # Spark also takes the texts "+INF" and "-INF" for numbers, so infinities get a second look.
+    amount = F.col("amount")
+    spelling = F.from_json(text, "amount string", _READ_OPTIONS)["amount"]
+    misspelt = (F.abs(amount) == math.inf) & spelling.endswith("INF")
+    typed = parse_event_time(fields.select(*messages.columns, "_fields.*"))
+    return typed.withColumn("amount", F.when(misspelt, None).otherwise(amount))
 
 
 def parse_event_time(rows: DataFrame, column: str = "timestamp") -> DataFrame:
