@@ -9,14 +9,14 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
-from tests.support import assert_rows, at, settings
+from tests.support import assert_rows, at, measured, settings
 from tillflow import workspace
 from tillflow.jobs.archive import archive_status
 from tillflow.operators.quality import ID_PATTERN
 from tillflow.sources import synthetic
 from tillflow.sources.archive import NoDataYet, scan_archive
 from tillflow.sources.files import Location, staged
-from tillflow.sources.stored import AppendTable, KeyedTable, StaleBatch
+from tillflow.sources.stored import AppendTable, DailyTable, KeyedTable, StaleBatch
 from tillflow.sources.tables import read_table, stream_table
 from tillflow.sources.topics import FolderTopic, KafkaTopic
 from tillflow.streaming.runtime import BACKLOG, append_rows
@@ -77,6 +77,30 @@ def test_keyed_table_discards_only_its_own_superseded_folders(spark, tmp_path):
     assert_rows(table.read(), [("this run", 4)])
 
 
+def test_daily_table_touches_no_other_day_even_when_it_folds(spark, tmp_path):
+    month = spark.range(31 * 50).selectExpr(
+        "date_from_unix_date(nullif(int(id % 31), 30)) AS day", "id", "0 AS version"
+    )
+    keys = ["day", "id"]
+    table = DailyTable(spark, str(tmp_path), keys, month.schema, F.col("day"), 2, retained=2)
+    with pytest.raises(NoDataYet):
+        DailyTable(spark, str(tmp_path), keys).read()
+    table.upsert(month, 0)
+    for number in range(1, 8):
+        change = spark.sql(f"SELECT DATE '1970-01-08' AS day, 7L AS id, {number} AS version")
+        with measured(spark) as work:
+            table.upsert(change, number)
+        assert (work.read, work.written) == ((0, 1) if number % 2 else (52, 51))
+        table.upsert(month, number)
+        for before, version in ((number, number - 1), (None, number)):
+            day = table.read(table.days_of(change), before)
+            assert_rows(day.agg(F.count("*"), F.sum("version")), [(50, version)])
+    assert table.numbers() == [0, 4, 5, 6, 7] and len(table.days()) == 31
+    assert_rows(DailyTable(spark, str(tmp_path), keys).read(), month.where("id != 7").union(change))
+    with pytest.raises(StaleBatch):
+        table.upsert(month, 3)
+
+
 def test_append_table_takes_each_batch_once_and_only_whole(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), pairs(spark).schema)
     for number in (0, 1, 1):
@@ -104,6 +128,31 @@ def test_staged_folders_replace_only_on_success_and_keep_the_old(spark, tmp_path
     assert [old.read_text() for old in tmp_path.glob("_replaced/*/part/note")] == ["first"]
 
 
+@pytest.mark.parametrize("renames", [1, 2, 3, 4])
+def test_an_interrupted_swap_is_finished_by_the_next_run(spark, tmp_path, monkeypatch, renames):
+    done, rename = [], Location.rename
+
+    def rename_until_crash(source, target):
+        if len(done) == renames:
+            raise OSError("crash made up for the test")
+        done.append(rename(source, target))
+
+    def fill(draft, text):
+        for name in "ab":
+            Location(spark, f"{draft}/{name}/note").write_text(text)
+
+    with staged(spark, str(tmp_path)) as draft:
+        fill(draft, "old")
+    with pytest.raises(OSError, match="made up"), staged(spark, str(tmp_path)) as draft:
+        fill(draft, "new")
+        monkeypatch.setattr(Location, "rename", rename_until_crash)
+    monkeypatch.undo()
+    with pytest.raises(RuntimeError, match="being replaced"):
+        scan_archive(spark, str(tmp_path))
+    with staged(spark, str(tmp_path)):
+        assert [note.read_text() for note in tmp_path.glob("[ab]/note")] == ["new", "new"]
+
+
 def test_folder_topic_gives_every_message_a_position_of_its_own(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for _ in range(2):

@@ -8,7 +8,8 @@ from tillflow.functions.money import euros
 from tillflow.functions.times import utc_day
 from tillflow.operators.sketches import active_users, daily_user_sketches
 from tillflow.operators.totals import revised_totals, sales_totals
-from tillflow.sources.stored import AppendTable, KeyedTable
+from tillflow.sources.stored import AppendTable, DailyTable
+from tillflow.workspace import pin
 
 
 class DailyRollup:
@@ -22,15 +23,17 @@ class DailyRollup:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, self._KEYS, StructType.fromDDL(self._SCHEMA))
+        schema = StructType.fromDDL(self._SCHEMA)
+        self._table = DailyTable(spark, path, self._KEYS, schema, F.col("day"))
 
     def merge(self, transactions: DataFrame, number: int) -> None:
-        """Add an increment, unless it has been added before. Only groups it touches are written."""
-        if self._table.has(number):
+        """Add an increment, unless it has been added before. Only its days are read and written."""
+        if number in self._table.numbers():
             return
         dated = transactions.withColumn("day", utc_day())
-        increment = sales_totals(dated, self._KEYS, self._MEASURES)
-        self._table.upsert(revised_totals(self._table.read(), increment, self._KEYS), number)
+        increment = pin(sales_totals(dated, self._KEYS, self._MEASURES))
+        stored = self._table.read(self._table.days_of(increment))
+        self._table.upsert(revised_totals(stored, increment, self._KEYS), number)
 
     def read(self) -> DataFrame:
         """The current rollup."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import DAY
 from tillflow.schemas import TRANSACTION, TRANSACTION_FIELDS
+from tillflow.sources.files import pending_swaps
 from tillflow.sources.tables import stream_parquet
 
 
@@ -23,16 +24,24 @@ def scan_archive(spark: SparkSession, path: str, missing_ok: bool = False) -> Da
     missing one with ``missing_ok``. Every other failure is raised.
     """
     try:
-        return spark.read.schema(TRANSACTION).parquet(path).select(*TRANSACTION_FIELDS)
+        return _read_settled(spark, path).select(*TRANSACTION_FIELDS)
     except AnalysisException as error:
         if missing_ok and error.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], TRANSACTION).limit(0)
         raise
 
 
+def scan_begun_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`scan_archive`, but raises :class:`NoDataYet` while there is no folder or file."""
+    transactions = scan_archive(spark, path, missing_ok=True)
+    if not transactions.inputFiles():
+        raise NoDataYet(f"No transactions have been archived in {path} yet")
+    return transactions
+
+
 def scan_period(spark: SparkSession, path: str, first_day: date, last_day: date) -> DataFrame:
     """The transactions of some UTC days, both ends included, skipping the folders of other days."""
-    rows = spark.read.schema(TRANSACTION).parquet(path)
+    rows = _read_settled(spark, path)
     if "day" in rows.columns:
         rows = rows.where(F.col("day").between(first_day, last_day))
     start, end = (F.to_timestamp(F.lit(f"{day}T00:00:00Z")) for day in (first_day, last_day + DAY))
@@ -43,3 +52,9 @@ def scan_period(spark: SparkSession, path: str, first_day: date, last_day: date)
 def follow_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive as a stream: its present files, then each new one once it is committed."""
     return stream_parquet(spark, path, TRANSACTION).select(*TRANSACTION_FIELDS)
+
+
+def _read_settled(spark: SparkSession, path: str) -> DataFrame:
+    if pending_swaps(spark, path):
+        raise RuntimeError(f"Days of {path} are being replaced; if that job died, run it again")
+    return spark.read.schema(TRANSACTION).parquet(path)

@@ -1,6 +1,6 @@
 """Replay of a stored table as an ordered stream, for backfills and restart drills."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +13,16 @@ from tillflow.workspace import new_folder
 _SPLIT_BYTES = 8 * 2**20
 
 
-def instalment_number(rows: DataFrame, position: Column, instalments: int) -> Column:
-    """Number the rows from 0 in parts of similar size, in the order of an integer ``position``.
+def instalment_number(rows: DataFrame, position: Column, instalments: int | Sequence[int]) -> Column:
+    """Number the rows from 0 in parts, in the order of an integer ``position``.
 
-    Equal positions share a part, and rows without a position come first.
+    ``instalments`` is a number of parts of similar size, or the positions at which all but the last
+    end. Equal positions share a part, and rows without a position come first.
     """
-    shares = [part / instalments for part in range(1, instalments)]
-    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
+    cuts = instalments
+    if isinstance(instalments, int):
+        shares = [part / instalments for part in range(1, instalments)]
+        cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
     return sum((F.when(position > int(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
 
 
@@ -30,27 +33,24 @@ class Replay:
     folder, so the stream sees all of its files or none.
     """
 
-    def __init__(self, rows: DataFrame, position: Column, instalments: int):
+    def __init__(self, rows: DataFrame, position: Column, instalments: int | Sequence[int]):
         spark = rows.sparkSession
         folder = Location(spark, new_folder(spark, "replay"))
         self._waiting, self._delivered = folder / "waiting", folder / "delivered"
         numbered = rows.withColumn("instalment", instalment_number(rows, position, instalments))
         writer = numbered.write.partitionBy("instalment").option("parquet.block.size", _SPLIT_BYTES)
         writer.parquet(self._waiting.path)
-        self._pending = [number for number in range(instalments) if self._part(number).exists()]
+        self._pending = sorted(int(name.split("=")[1]) for name in self._waiting.names())
         self._delivered.make_folder()
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._delivered.path)
 
-    def _part(self, number: int) -> Location:
-        return self._waiting / f"instalment={number}"
-
     def deliver(self) -> bool:
         """Deliver the next instalment. False if none was left."""
         if not self._pending:
             return False
         number = self._pending.pop(0)
-        self._part(number).rename(self._delivered / str(number))
+        (self._waiting / f"instalment={number}").rename(self._delivered / str(number))
         return True
 
     def feed(self, query: StreamingQuery, after_each: Callable[[], None] = lambda: None) -> None:

@@ -5,21 +5,43 @@ half a batch, and a batch that is replayed after a crash finds its folder and ch
 Like a streaming checkpoint, a table needs atomic renames and has one writer at a time.
 """
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillflow.session import parallelism
 from tillflow.sources.archive import NoDataYet
 from tillflow.sources.files import Location
 
+_UNDATED = -(2**31)
+_TASKS_PER_DAY_FILE = 8
+
 
 class StaleBatch(ValueError):
     """A batch is older than the table, as when a stream with a new checkpoint reuses a table."""
 
 
+def claim(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Tie an output to a stream's checkpoint, or refuse if it holds another stream's batches.
+
+    Every new checkpoint counts from 0, so its batches would be mistaken for replays and dropped.
+    """
+    output, progress = Location(spark, path), Location(spark, checkpoint)
+    owner, own = output / "_stream", progress / "_stream"
+    if not own.exists():
+        own.write_text(uuid.uuid4().hex)
+    if owner.exists() and owner.read_text() == own.read_text():
+        return
+    if output.names() and (owner.exists() or not (progress / "offsets").names()):
+        raise StaleBatch(f"{path} was not written by the stream of {checkpoint}")
+    owner.write_text(own.read_text())
+
+
 class AppendTable:
     """A table that only grows. Any Parquet reader can read its folder."""
 
@@ -79,7 +101,7 @@ class KeyedTable:
         self.keys = list(keys)
         self._spark = spark
         self._root = Location(spark, path)
-        self._schema = schema and StructType([*schema, StructField("_batch", LongType())])
+        self._schema = _with_batch_field(schema)
         self._fold_after = fold_after
         self._retained = retained
         self._written: list[_Folder] = []
@@ -92,7 +114,7 @@ class KeyedTable:
         """The current rows, or the rows as they were before the batch numbered ``before``."""
         live = self._live(before)
         rows = self._scan(live)
-        return (self._newest(rows) if len(live) > 1 else rows).drop("_batch")
+        return (_newest(rows, self.keys) if len(live) > 1 else rows).drop("_batch")
 
     def last_changes(self) -> DataFrame:
         """The rows that the latest batch wrote."""
@@ -105,7 +127,7 @@ class KeyedTable:
         if len(live) < self._fold_after:
             self._store(rows, _Folder(number, "changes"), live)
         else:
-            folded = self._newest(rows.unionByName(self._scan(live)))
+            folded = _newest(rows.unionByName(self._scan(live)), self.keys)
             self._store(folded, _Folder(number, "snapshot"), live)
 
     def replace(self, rows: DataFrame, number: int) -> None:
@@ -120,23 +142,10 @@ class KeyedTable:
         return folders[max(snapshots, default=0) :]
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
-        if not folders and not self._schema:
-            raise NoDataYet(f"Nothing has been stored in {self._root.path} yet")
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(f"{self._root.path}/{folder.name}" for folder in folders))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        if not self.keys:
-            raise ValueError(f"{self._root.path} takes upserts, so its keys must be given")
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return _scan(self._spark, self._root, [folder.name for folder in folders], self._schema)
 
     def _store(self, rows: DataFrame, folder: _Folder, live: Sequence[_Folder]) -> None:
-        if live and folder.number < live[-1].number:
-            raise StaleBatch(f"{self._root.path} is already past batch {folder.number}")
-        if live and folder.number == live[-1].number:
-            # A stateful stream saves its state only when the whole batch is computed.
-            rows.write.format("noop").mode("append").save()
+        if live and _is_replay(rows, folder.number, live[-1].number):
             return
         _commit(rows, self._root, folder.name)
         self._written.append(folder)
@@ -146,6 +155,126 @@ class KeyedTable:
                 (self._root / self._written.pop(0).name).discard()
 
 
+class DailyTable:
+    """A :class:`KeyedTable` divided by a ``day`` that the keys determine, which may be null.
+
+    A batch writes, and now and then folds, only the days that it touches, and a read can be limited
+    to some days. Each batch's folder lists the folders that then make up every day. Days are given
+    as numbers from 1970. A mere reader needs neither ``day`` nor, once there are rows, the schema.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | None = None,
+        day: Column | None = None,
+        fold_after: int = 16,
+        retained: int = 100,
+    ):
+        self.keys = list(keys)
+        self._spark = spark
+        self._root = Location(spark, path)
+        self._schema = _with_batch_field(schema)
+        self._day = None if day is None else F.coalesce(F.unix_date(day), F.lit(_UNDATED))
+        self._fold_after = fold_after
+        self._retained = retained
+        self._written: set[int] = set()
+
+    def numbers(self) -> list[int]:
+        """The numbers of the stored batches, in order."""
+        return sorted(map(int, self._root.names()))
+
+    def days(self) -> list[int]:
+        """The days that have rows, in order."""
+        return sorted(self._index())
+
+    def days_of(self, rows: DataFrame) -> list[int]:
+        """The days in which some rows would be stored. The calendar bounds their number."""
+        return [day for (day,) in rows.select(self._day).distinct().collect()]
+
+    def read(self, days: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of some or all days, now or as they were before the batch numbered ``before``."""
+        index = self._index(before)
+        chains = index.values() if days is None else [index[day] for day in {*days} & index.keys()]
+        rows = self._scan([chain[0] for chain in chains if len(chain) == 1], like=index)
+        if revised := [folder for chain in chains if len(chain) > 1 for folder in chain]:
+            rows = rows.unionByName(_newest(self._scan(revised, like=index), self.keys))
+        return rows.drop("_batch")
+
+    def upsert(self, changes: DataFrame, number: int) -> None:
+        """Insert or replace rows by key. ``changes`` has at most one row per key."""
+        if (numbers := self.numbers()) and _is_replay(changes, number, numbers[-1]):
+            return
+        index, draft = self._index(), f"_drafts/{uuid.uuid4().hex}"
+        touched = self._write(_numbered(changes, number), f"{draft}/changes")
+        due = [day for day in touched if len(index.get(day, ())) >= self._fold_after]
+        folded = [each for day in due for each in (*index[day], f"{draft}/changes/on={day}")]
+        if folded:
+            self._write(_newest(self._scan(folded, like=index), self.keys), f"{draft}/snapshot")
+        index |= {day: [*index.get(day, ()), f"{number}/changes/on={day}"] for day in touched}
+        index |= {day: [f"{number}/snapshot/on={day}"] for day in due}
+        (self._root / f"{draft}/_days.json").write_text(json.dumps(index))
+        (self._root / draft).rename(self._root / str(number))
+        self._written.add(number)
+        self._discard_superseded(before=number - self._retained + 1)
+
+    def _index(self, before: int | None = None) -> dict[int, list[str]]:
+        numbers = [number for number in self.numbers() if before is None or number < before]
+        listed = (self._root / f"{numbers[-1]}/_days.json").read_text() if numbers else "{}"
+        return {int(day): folders for day, folders in json.loads(listed).items()}
+
+    def _scan(self, folders: Sequence[str], like: dict[int, list[str]]) -> DataFrame:
+        if self._schema is None:
+            self._schema = _scan(self._spark, self._root, next(iter(like.values()), []), None).schema
+        return _scan(self._spark, self._root, folders, self._schema)
+
+    def _write(self, rows: DataFrame, folder: str) -> list[int]:
+        """Store rows by day, each day in a few files, and return the days."""
+        tasks = parallelism(self._spark)
+        file = F.pmod(F.xxhash64(*self.keys), F.lit(max(tasks // _TASKS_PER_DAY_FILE, 1)))
+        divided = rows.withColumn("on", self._day).repartition(tasks, "on", file)
+        divided.write.partitionBy("on").parquet((self._root / folder).path)
+        return [int(name.removeprefix("on=")) for name in (self._root / folder).names()]
+
+    def _discard_superseded(self, before: int) -> None:
+        if old := {number for number in self._written if number < before - 1}:
+            chains = self._index(before).values()
+            for number in old - {int(folder.split("/")[0]) for chain in chains for folder in chain}:
+                (self._root / str(number)).discard()
+                self._written.remove(number)
+
+
+def _with_batch_field(schema: StructType | None) -> StructType | None:
+    return schema and StructType([*schema, StructField("_batch", LongType())])
+
+
+def _scan(
+    spark: SparkSession, table: Location, folders: Sequence[str], schema: StructType | None
+) -> DataFrame:
+    if not folders and not schema:
+        raise NoDataYet(f"Nothing has been stored in {table.path} yet")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*(f"{table.path}/{folder}" for folder in folders))
+
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if not keys:
+        raise ValueError("This table takes upserts, so its keys must be given")
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_batch")))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def _is_replay(rows: DataFrame, number: int, latest: int) -> bool:
+    if number < latest:
+        raise StaleBatch(f"Batch {number} comes after batch {latest} was stored")
+    if number == latest:
+        # A stateful stream saves its state only when the whole batch is computed.
+        rows.write.format("noop").mode("append").save()
+    return number == latest
+
+
 def _numbered(rows: DataFrame, number: int) -> DataFrame:
     return rows.withColumn("_batch", F.lit(number).cast("long"))
 

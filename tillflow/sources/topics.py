@@ -29,8 +29,8 @@ class Topic(Protocol):
     def publish(self, values: DataFrame) -> None:
         """Append one message for each row, with the content of its ``value`` column."""
 
-    def backlog(self, spark: SparkSession, source: SourceProgress, newest_micros: int) -> int:
-        """How many messages wait behind a batch, given its progress and its last arrival time."""
+    def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
+        """How many messages wait behind a batch, given its progress and all consumed so far."""
 
 
 @dataclass(frozen=True)
@@ -71,11 +71,11 @@ class KafkaTopic:
         records = values.select(F.col("value").cast("binary"))
         records.write.format("kafka").options(**options).mode("append").save()
 
-    def backlog(self, spark: SparkSession, source: SourceProgress, newest_micros: int) -> int:
+    def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
         # PySpark reports offsets as the text of a Python dictionary, not as JSON.
         latest = literal_eval(source.latestOffset)[self.name]
-        consumed = literal_eval(source.endOffset)[self.name]
-        return sum(latest[partition] - consumed.get(partition, 0) for partition in latest)
+        reached = literal_eval(source.endOffset)[self.name]
+        return sum(latest[partition] - reached.get(partition, 0) for partition in latest)
 
 
 @dataclass(frozen=True)
@@ -107,9 +107,8 @@ class FolderTopic:
             F.col("value").cast("binary"),
         ).write.mode("append").parquet(self.path)
 
-    def backlog(self, spark: SparkSession, source: SourceProgress, newest_micros: int) -> int:
-        newest = F.timestamp_micros(F.lit(newest_micros))
-        return self.read(spark).where(F.col("received_at") > newest).count()
+    def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
+        return self.read(spark).count() - consumed
 
 
 def _as_messages(records: DataFrame) -> DataFrame:

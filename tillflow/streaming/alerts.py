@@ -1,24 +1,16 @@
-"""Live alerts: large sales, the analysts' rules, rapid runs of purchases and fraud scores."""
+"""Live alerts: large sales, the analysts' rules and fraud scores."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import present
-from tillflow.functions.money import euros, sum_cents, to_cents
-from tillflow.functions.times import hour_start
+from tillflow.functions.times import hour_start, utc_day
 from tillflow.models.fraud import LiveFraudModel
 from tillflow.operators.alerts import HIGH_TICKET, high_ticket_transactions, match_rules
 from tillflow.operators.codec import decode_transactions
 from tillflow.schemas import POSITION_FIELDS, TRANSACTION_FIELDS
 from tillflow.sources.stored import AppendTable
-from tillflow.streaming.runtime import (
-    LARGE_STATE,
-    Output,
-    append_rows,
-    each_batch,
-    replace_rows,
-    upsert_rows,
-)
+from tillflow.streaming.runtime import Output, append_rows, store_batches, upsert_rows
 
 _SCORES = "topic_partition bigint, topic_offset bigint, transaction_id string, score double"
 
@@ -47,41 +39,8 @@ def start_rule_digest(
         .groupBy("rule_id", hour_start("received_at").alias("hour_start"))
         .agg(F.count("*").alias("alerts"), F.max("amount").alias("max_amount"))
     )
-    return upsert_rows(digest, ["rule_id", "hour_start"], path, checkpoint, trigger)
-
-
-def start_purchase_bursts(
-    transactions: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger: str = "30 seconds",
-    gap: str = "5 minutes",
-    min_purchases: int = 3,
-    lateness: str | None = None,
-) -> Output:
-    """Keep the runs of at least ``min_purchases`` on one account, no two more than ``gap`` apart.
-
-    By default a row of any age may extend or join runs, so all runs stay in state. With a
-    ``lateness``, a run is instead appended once it is final, and then forgotten.
-    """
-    purchases = transactions.where(present("user_id", "timestamp"))
-    if lateness:
-        purchases = purchases.withWatermark("timestamp", lateness)
-    bursts = (
-        purchases.groupBy("user_id", F.session_window("timestamp", gap))
-        .agg(
-            F.min("timestamp").alias("first_time"),
-            F.max("timestamp").alias("last_time"),
-            F.count("*").alias("transactions"),
-            euros(sum_cents(to_cents())).alias("revenue"),
-        )
-        .where(F.col("transactions") >= min_purchases)
-        .drop("session_window")
-    )
-    # Runs are merged before the shuffle too, which reduces a hot account to a few rows per task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    store = append_rows if lateness else replace_rows
-    return store(bursts, path, checkpoint, trigger, LARGE_STATE | settings)
+    keys = ["rule_id", "hour_start"]
+    return upsert_rows(digest, keys, path, checkpoint, trigger, day=utc_day("hour_start"))
 
 
 def start_fraud_scoring(
@@ -96,4 +55,4 @@ def start_fraud_scoring(
         table.append(model.score(batch).select(*POSITION_FIELDS, "transaction_id", "score"), number)
 
     identified = decode_transactions(messages).where(present("transaction_id")).drop("value")
-    return Output(each_batch(identified, score, checkpoint, trigger), table.read)
+    return Output(store_batches(identified, score, path, checkpoint, trigger), table.read)

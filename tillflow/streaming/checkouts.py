@@ -2,25 +2,26 @@
 
 A stream-stream join would pair every checkout of the guest account with every one of its
 purchases nearby, and could report abandoned checkouts only by giving up late rows. So both streams
-go into one log, divided by event time. Each batch settles anew just the checkouts near its own
+go into one log, divided by event day. Each batch settles anew just the checkouts near its own
 rows, with the earlier rows that are near those.
 """
 
+from contextlib import ExitStack
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.distributed.joins import lookup, stacked
+from tillflow.distributed.joins import broadcast_if_small
 from tillflow.functions.columns import present
-from tillflow.functions.times import time_cell
+from tillflow.functions.times import DAY, time_cell, utc_day
 from tillflow.operators.funnel import PAYMENT_WINDOW, with_payment
-from tillflow.sources.files import Location
-from tillflow.sources.stored import KeyedTable
-from tillflow.streaming.runtime import Output, each_batch
-from tillflow.workspace import pin
+from tillflow.sources.stored import DailyTable, KeyedTable
+from tillflow.streaming.runtime import Output, store_batches
+from tillflow.workspace import cached
 
-_CELLS_PER_FOLDER = 512
+_PLACE = ["user_id", "cell"]
+_MOST_LISTED_CELLS = 1024
 
 
 def start_checkout_conversion(
@@ -47,46 +48,46 @@ def start_checkout_conversion(
     )
     outcomes = _with_status(checkouts.withColumn("paid_at", F.col("event_time")))
     table = KeyedTable(spark, path, ["event_id"], outcomes.schema)
-    log = Location(spark, f"{checkpoint}/activity")
+    cell_day = utc_day(F.timestamp_seconds(F.col("cell") * int(within.total_seconds())))
+    log = DailyTable(spark, f"{checkpoint}/activity", activity.columns, activity.schema, cell_day)
 
     def settle(batch: DataFrame, number: int) -> None:
-        batch = pin(batch)
-        nearby = _with_logged_neighbours(batch, log)
-        affected = nearby.where(present("event_id") & F.col("affected")).select(checkouts.columns)
-        bought = nearby.where(F.isnull("event_id")).withColumnRenamed("event_time", "timestamp")
-        table.upsert(_with_status(with_payment(pin(affected.distinct()), bought, within)), number)
-        # A replayed batch is logged twice, which is harmless: repeated rows change nothing.
-        batch.withColumn("span", _span()).write.parquet(log.path, "append", partitionBy="span")
-
-    return Output(each_batch(activity, settle, f"{checkpoint}/query", trigger), table.read)
-
-
-def _with_logged_neighbours(batch: DataFrame, log: Location) -> DataFrame:
-    """The batch and the logged rows of the same users within one cell of it.
+        with ExitStack() as held:
+            new = nearby = affected = held.enter_context(cached(batch.distinct()))
+            if number:
+                cells = held.enter_context(cached(_cells_around(new)))
+                logged = _logged_in(cells, log, within, before=number)
+                cells = broadcast_if_small(cells)
+                nearby = new.unionByName(logged.join(cells, _PLACE, "left_semi"))
+                nearby = held.enter_context(cached(nearby))
+                affected = nearby.join(cells.where("affected"), _PLACE, "left_semi").distinct()
+            waiting = affected.where(present("event_id")).select(checkouts.columns)
+            bought = nearby.where(F.isnull("event_id")).withColumnRenamed("event_time", "timestamp")
+            table.upsert(_with_status(with_payment(waiting, bought, within)), number)
+            log.upsert(new, number)
+
+    return Output(store_batches(activity, settle, path, f"{checkpoint}/query", trigger), table.read)
+
+
+def _cells_around(rows: DataFrame) -> DataFrame:
+    """The cells of the same users within one cell of the rows.
 
     A row can change the checkouts of its own cell and the one before, which are marked
     ``affected``. Their purchases lie at most one cell later.
     """
-    if not log.exists():
-        return batch.withColumn("affected", F.lit(True))
     step = F.col("step")
-    cells = pin(
-        batch.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+    return (
+        rows.withColumn("step", F.explode(F.lit([-1, 0, 1])))
         .groupBy("user_id", (F.col("cell") + step).alias("cell"))
         .agg((F.min(step) <= 0).alias("affected"))
     )
-    spans = cells.groupBy(_span()).agg(F.min("cell"), F.max("cell")).collect()
-    reader, logged = batch.sparkSession.read.schema(batch.schema), log.names()
-    stretches = (
-        reader.parquet(f"{log.path}/span={span}").where(F.col("cell").between(first, last))
-        for span, first, last in spans
-        if f"span={span}" in logged
-    )
-    return pin(lookup(stacked([batch, *stretches]), cells, ["user_id", "cell"]))
 
 
-def _span() -> Column:
-    return F.floor(F.col("cell") / _CELLS_PER_FOLDER)
+def _logged_in(cells: DataFrame, log: DailyTable, length: timedelta, before: int) -> DataFrame:
+    """One scan of the days that hold the cells. A short list of cells also prunes within days."""
+    numbers = [cell for (cell,) in cells.select("cell").distinct().collect()]
+    logged = log.read({cell * length // DAY for cell in numbers}, before)
+    return logged.where(F.col("cell").isin(numbers)) if len(numbers) <= _MOST_LISTED_CELLS else logged
 
 
 def _with_status(checkouts: DataFrame) -> DataFrame:

@@ -1,22 +1,26 @@
 """The consumer: it archives the message stream, shows it, and keeps revenue per minute."""
 
+from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.console import print_rows, text_rows
 from tillflow.functions.times import utc_day
 from tillflow.operators.codec import decode_transactions, project_transactions
 from tillflow.operators.trends import window_revenue
 from tillflow.sources.archive import scan_archive
-from tillflow.sources.stored import KeyedTable
+from tillflow.sources.stored import DailyTable, claim
 from tillflow.streaming.health import observe_health
-from tillflow.streaming.runtime import LARGE_STATE, Output, each_batch, start
+from tillflow.streaming.runtime import LARGE_STATE, Output, each_batch, start, store_batches
 from tillflow.streaming.windows import WINDOW_KEYS
 
 CONSOLE_ROWS = 20
+_DAYS_PER_PAGE = 32
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,7 @@ def start_consumer(
     trigger: str | None = None,
     console_rows: int = CONSOLE_ROWS,
     by_day: bool = False,
+    console_windows: int | None = None,
 ) -> Consumer:
     """Start the three outputs side by side, each at its own pace unless ``trigger`` is given."""
     pace = {"trigger": trigger} if trigger else {}
@@ -48,7 +53,7 @@ def start_consumer(
         archived = start_archive(messages, archive, f"{checkpoints}/archive", by_day=by_day, **pace)
         on_failure.callback(archived.query.stop)
         windows = start_revenue_view(
-            messages, revenue, f"{checkpoints}/revenue", console_rows=console_rows, **pace
+            messages, revenue, f"{checkpoints}/revenue", console_rows=console_windows, **pace
         )
         on_failure.callback(windows.query.stop)
         console = start_row_view(messages, f"{checkpoints}/rows", console_rows=console_rows, **pace)
@@ -68,6 +73,7 @@ def start_archive(
     With ``by_day``, the archive has one folder per event day.
     """
     spark = messages.sparkSession
+    claim(spark, path, checkpoint)
     rows = project_transactions(observe_health(decode_transactions(messages)))
     writer = rows.writeStream
     if by_day:
@@ -82,14 +88,19 @@ def start_row_view(
     trigger: str = "10 seconds",
     console_rows: int = CONSOLE_ROWS,
 ) -> StreamingQuery:
-    """Print new rows, untruncated. Spark's console sink would first gather the whole batch."""
+    """Print a batch's first rows, values untruncated, and say how many more it has.
+
+    Spark's console sink would first gather the whole batch.
+    """
 
     def show(batch: DataFrame, number: int) -> None:
         print(f"New transactions, batch {number}")
-        batch.show(console_rows, truncate=False)
+        first = project_transactions(decode_transactions(batch.limit(console_rows)))
+        print_rows(first.columns, text_rows(first))
+        if (more := batch.count() - console_rows) > 0:
+            print(f"... and {more:,} more, which are all archived")
 
-    rows = project_transactions(decode_transactions(messages))
-    return each_batch(rows, show, checkpoint, trigger)
+    return each_batch(messages.select("value"), show, checkpoint, trigger)
 
 
 def start_revenue_view(
@@ -97,20 +108,30 @@ def start_revenue_view(
     path: str,
     checkpoint: str,
     trigger: str = "30 seconds",
-    console_rows: int = CONSOLE_ROWS,
+    console_rows: int | None = None,
 ) -> Output:
-    """Store revenue per minute and category, and show the complete table, newest rows first.
+    """Store revenue per minute and category, and print the table, newest rows first.
 
     There is no watermark, so a row of any age revises its window. State grows with the minutes
-    and categories seen, not with the number of rows.
+    and categories seen, not with the number of rows. A batch rewrites only the days that it touches.
+    The whole table is printed, unless ``console_rows`` asks for just the newest.
     """
-    revenue = window_revenue(decode_transactions(messages))
-    table = KeyedTable(messages.sparkSession, path, WINDOW_KEYS, revenue.schema)
+    spark, revenue = messages.sparkSession, window_revenue(decode_transactions(messages))
+    day = utc_day("window_start")
+    table = DailyTable(spark, path, WINDOW_KEYS, revenue.schema, day, fold_after=1)
 
     def store_and_show(changes: DataFrame, number: int) -> None:
         table.upsert(changes, number)
         print(f"Revenue per minute and category, batch {number}")
-        table.read().orderBy(F.desc("window_start"), "category").show(console_rows, truncate=False)
+        print_rows(revenue.columns, islice(_newest_first(table), console_rows))
 
-    query = each_batch(revenue, store_and_show, checkpoint, trigger, "update", LARGE_STATE)
+    query = store_batches(revenue, store_and_show, path, checkpoint, trigger, "update", LARGE_STATE)
     return Output(query, table.read)
+
+
+def _newest_first(table: DailyTable) -> Iterator[tuple[str, ...]]:
+    """The windows as text, sorted some days at a time, so that history is never shuffled."""
+    days = table.days()[::-1]
+    for first in range(0, len(days), _DAYS_PER_PAGE):
+        page = table.read(days[first : first + _DAYS_PER_PAGE]).coalesce(1)
+        yield from text_rows(page.sortWithinPartitions(F.desc("window_start"), "category"))

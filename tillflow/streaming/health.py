@@ -45,7 +45,8 @@ class HealthLog:
     to the end of its batch. The consumer is falling behind, and a warning is logged, when a
     message waited longer than ``max_wait`` or the backlog would take longer than that to clear.
     For a ``replayed`` topic, a batch is taken to have begun when its last message arrived, so
-    that the age of the recording does not count as delay.
+    that the age of the recording does not count as delay. ``consumed`` is the number of messages
+    that the query took before this run; by default, those of the batches recorded here.
     """
 
     def __init__(
@@ -55,12 +56,16 @@ class HealthLog:
         topic: Topic,
         max_wait: timedelta = timedelta(minutes=1),
         replayed: bool = False,
+        consumed: int | None = None,
     ):
         self._spark = spark
         self._topic = topic
         self._max_wait = max_wait.total_seconds()
         self._replayed = replayed
         self._table = AppendTable(spark, path, ", ".join(map(" ".join, _FIELDS.items())))
+        if consumed is None:
+            [(consumed,)] = self.read().agg(F.zeroifnull(F.sum("messages"))).collect()
+        self._consumed = consumed
 
     def poll(self, query: StreamingQuery) -> None:
         """Record the batches that finished since the last call. Call it while supervising."""
@@ -79,7 +84,8 @@ class HealthLog:
         began_seconds = seen["last_arrival"] / 1e6 if self._replayed else began.timestamp()
         ended_seconds = began_seconds + duration.total_seconds()
         rate = seen["messages"] / duration.total_seconds()
-        backlog = self._topic.backlog(self._spark, progress.sources[0], seen["last_arrival"])
+        self._consumed += seen["messages"]
+        backlog = self._topic.backlog(self._spark, progress.sources[0], self._consumed)
 
         def seconds_since(micros: int | None) -> float | None:
             return None if micros is None else ended_seconds - micros / 1e6

@@ -11,7 +11,7 @@ from tillflow.functions.times import micros, micros_between
 from tillflow.operators.codec import decode_transactions
 from tillflow.schemas import POSITION_FIELDS
 from tillflow.sources.stored import AppendTable, KeyedTable
-from tillflow.streaming.runtime import Output, each_batch
+from tillflow.streaming.runtime import Output, store_batches
 from tillflow.workspace import cached
 
 _LATE_MESSAGE = (
@@ -49,7 +49,7 @@ def start_late_messages(
             late.append(_behind(rows, lateness), number)
             marks.replace(_newest(rows), number)
 
-    return Output(each_batch(dated, divert, f"{checkpoint}/query", trigger), late.read)
+    return Output(store_batches(dated, divert, path, f"{checkpoint}/query", trigger), late.read)
 
 
 def _newest(rows: DataFrame) -> DataFrame:

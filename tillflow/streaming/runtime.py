@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.session import is_local, parallelism
-from tillflow.sources.stored import KeyedTable
+from tillflow.sources.stored import DailyTable, KeyedTable, claim
 
 BACKLOG = "backlog"
 """The trigger that processes what has arrived and then stops. Any other trigger is an interval."""
@@ -84,6 +84,20 @@ def each_batch(
     return start(rows.sparkSession, writer, checkpoint, trigger, settings)
 
 
+def store_batches(
+    rows: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    path: str,
+    checkpoint: str,
+    trigger: str,
+    mode: str = "append",
+    settings: dict[str, str] | None = None,
+) -> StreamingQuery:
+    """Like :func:`each_batch`, for tables under ``path``. Those of another stream are refused."""
+    claim(rows.sparkSession, path, checkpoint)
+    return each_batch(rows, store, checkpoint, trigger, mode, settings)
+
+
 def append_rows(
     rows: DataFrame,
     path: str,
@@ -93,6 +107,7 @@ def append_rows(
 ) -> Output:
     """Append to a Parquet folder, whose commit log makes each row visible exactly once."""
     spark = rows.sparkSession
+    claim(spark, path, checkpoint)
     writer = rows.writeStream.format("parquet").option("path", path)
     query = start(spark, writer, checkpoint, trigger, settings)
     return Output(query, lambda: spark.read.schema(rows.schema).parquet(path))
@@ -105,12 +120,17 @@ def upsert_rows(
     checkpoint: str,
     trigger: str,
     settings: dict[str, str] | None = None,
+    day: Column | None = None,
 ) -> Output:
-    """Keep a :class:`KeyedTable` equal to an aggregate, writing only the groups that change."""
-    table = KeyedTable(aggregate.sparkSession, path, keys, aggregate.schema)
+    """Keep a table equal to an aggregate, writing only the groups that change.
+
+    It is a :class:`DailyTable` if the groups have a ``day``, and otherwise a :class:`KeyedTable`.
+    """
+    layout = aggregate.sparkSession, path, keys, aggregate.schema
+    table = KeyedTable(*layout) if day is None else DailyTable(*layout, day)
     # A batch without input changes no group. Old state is evicted by the next real batch.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"} | (settings or {})
-    query = each_batch(aggregate, table.upsert, checkpoint, trigger, "update", settings)
+    query = store_batches(aggregate, table.upsert, path, checkpoint, trigger, "update", settings)
     return Output(query, table.read)
 
 
@@ -123,7 +143,7 @@ def replace_rows(
 ) -> Output:
     """Publish the whole of an aggregate to a :class:`KeyedTable` after every batch."""
     table = KeyedTable(aggregate.sparkSession, path, schema=aggregate.schema)
-    query = each_batch(aggregate, table.replace, checkpoint, trigger, "complete", settings)
+    query = store_batches(aggregate, table.replace, path, checkpoint, trigger, "complete", settings)
     return Output(query, table.read)
 
 

@@ -1,6 +1,7 @@
 """Live revenue by event time, under different promises about late and resent rows."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.distributed.ranking import top_per_group
 from tillflow.functions.columns import present
 from tillflow.functions.money import euros
-from tillflow.functions.times import hour_start
+from tillflow.functions.times import DAY, hour_start, micros, utc_day
 from tillflow.operators.totals import revised_totals, sales_totals
 from tillflow.operators.trends import window_revenue
 from tillflow.schemas import TRANSACTION_FIELDS
-from tillflow.sources.stored import KeyedTable
-from tillflow.streaming.runtime import LARGE_STATE, Output, append_rows, each_batch, upsert_rows
+from tillflow.sources.stored import DailyTable
+from tillflow.streaming.runtime import LARGE_STATE, Output, append_rows, store_batches, upsert_rows
+from tillflow.workspace import cached
 
 WINDOW_KEYS = ("window_start", "category")
+_CLOCK_SHIFT = micros(365 * DAY) * 100_000
 
 log = logging.getLogger(__name__)
 
@@ -46,16 +49,18 @@ def start_window_upsert(
     """
     revenue = _revenue_within(transactions, lateness) if lateness else window_revenue(transactions)
     settings = None if lateness else LARGE_STATE
-    return upsert_rows(revenue, WINDOW_KEYS, path, checkpoint, trigger, settings)
+    day = utc_day("window_start")
+    return upsert_rows(revenue, WINDOW_KEYS, path, checkpoint, trigger, settings, day)
 
 
 def _revenue_within(transactions: DataFrame, lateness: str) -> DataFrame:
     """Revenue per minute under a watermark.
 
     A watermark starts at 1970 and would drop earlier rows even if they came first. It therefore
-    follows a clock that reads 1970 for them, while each row still counts in its own minute.
+    follows a clock that runs 100,000 years ahead, while each row still counts in its own minute.
     """
-    clock = F.greatest("timestamp", F.timestamp_seconds(F.lit(0)))
+    time = F.least(F.greatest(F.unix_micros("timestamp"), F.lit(-_CLOCK_SHIFT)), F.lit(_CLOCK_SHIFT))
+    clock = F.timestamp_micros(time + _CLOCK_SHIFT)
     dated = transactions.where(present("timestamp")).withColumn("clock", clock)
     rows = dated.withWatermark("clock", lateness).withColumn("due", F.window("clock", "1 minute"))
     return window_revenue(rows, by=["category", "due"]).drop("due")
@@ -93,7 +98,7 @@ def start_trending_categories(
 ) -> Output:
     """Keep the ``k`` best-earning categories of each sliding window, late rows included.
 
-    Only the windows that a batch touches are ranked again.
+    Only the windows that a batch touches are ranked again, and only their days are read.
     """
     spark = transactions.sparkSession
     keys = [F.window("timestamp", duration, slide), "category"]
@@ -111,15 +116,17 @@ def start_trending_categories(
         figures = (euros().alias("revenue"), "transactions")
         return best.select("window_start", "window_end", "rank", "category", *figures)
 
-    totals = KeyedTable(spark, f"{path}/totals", WINDOW_KEYS, running.schema)
-    leaders = KeyedTable(spark, f"{path}/leaders", ["window_start", "rank"], rank(running).schema)
+    day, places = utc_day("window_start"), ["window_start", "rank"]
+    totals = DailyTable(spark, f"{path}/totals", WINDOW_KEYS, running.schema, day)
+    leaders = DailyTable(spark, f"{path}/leaders", places, rank(running).schema, day)
 
     def update(changes: DataFrame, number: int) -> None:
-        totals.upsert(changes, number)
-        touched = totals.last_changes().select("window_start")
-        leaders.upsert(rank(totals.read().join(touched, "window_start", "left_semi")), number)
+        with cached(changes):
+            totals.upsert(changes, number)
+            nearby = totals.read(totals.days_of(changes))
+            leaders.upsert(rank(nearby.join(changes, "window_start", "left_semi")), number)
 
-    query = each_batch(running, update, checkpoint, trigger, "update", LARGE_STATE)
+    query = store_batches(running, update, path, checkpoint, trigger, "update", LARGE_STATE)
     return Output(query, leaders.read)
 
 
@@ -128,29 +135,36 @@ def start_deduplicated_revenue(
 ) -> Output:
     """Keep hourly revenue per payment method, counting equal rows once however far apart they come.
 
-    ``dropDuplicates`` would shuffle every copy, so a storm of resends would fall on one task. An
-    aggregate collapses them first. It remembers in which batches a row was first and last seen,
-    and the row is new while those are the same.
+    A batch reads and writes only the days of its new rows.
     """
-    batch_time = F.col("batch_time")
-    sightings = (
-        transactions.where(present("transaction_id", "timestamp"))
-        .withColumns({"batch_time": F.current_timestamp(), "amount": F.col("amount") + 0.0})
-        .groupBy(*TRANSACTION_FIELDS)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
-    )
+    dated = transactions.where(present("transaction_id", "timestamp"))
+    new = first_sightings(dated.withColumn("amount", F.col("amount") + 0.0), TRANSACTION_FIELDS)
     keys = ["hour_start", "payment_method"]
 
-    def hourly(seen: DataFrame) -> DataFrame:
-        new = seen.where("is_new").withColumn("hour_start", hour_start())
-        return sales_totals(new, keys, ["transactions", "cents"])
+    def hourly(rows: DataFrame) -> DataFrame:
+        timed = rows.withColumn("hour_start", hour_start())
+        return sales_totals(timed, keys, ["transactions", "cents"])
 
-    table = KeyedTable(transactions.sparkSession, path, keys, hourly(sightings).schema)
+    table = DailyTable(new.sparkSession, path, keys, hourly(new).schema, utc_day("hour_start"))
 
-    def update(seen: DataFrame, number: int) -> None:
-        table.upsert(revised_totals(table.read(before=number), hourly(seen), keys), number)
+    def update(batch: DataFrame, number: int) -> None:
+        with cached(hourly(batch)) as increment:
+            stored = table.read(table.days_of(increment), before=number)
+            table.upsert(revised_totals(stored, increment, keys), number)
 
     return Output(
-        each_batch(sightings, update, checkpoint, trigger, "update", LARGE_STATE),
+        store_batches(new, update, path, checkpoint, trigger, "update", LARGE_STATE),
         lambda: table.read().select(*keys, "transactions", euros().alias("revenue")),
     )
+
+
+def first_sightings(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """For a stream in update mode: each combination of ``fields``, in the batch that first has it.
+
+    ``dropDuplicates`` would shuffle every copy, so a storm of resends would fall on one task. An
+    aggregate collapses them first. It remembers in which batches a row was first and last seen,
+    and the row is new while those are the same.
+    """
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stamped.groupBy(*fields).agg(is_new).where("is_new").drop("is_new")
