@@ -38,3 +38,9 @@ def format_amount(amount: ColumnOrName, grouped: bool = True, suffix: str = "€
 def format_count(count: ColumnOrName) -> Column:
     """A whole number with thousands commas."""
     return F.format_number(count, 0)
+
+
+def json_value(value: ColumnOrName) -> Column:
+    """Any value as JSON text, in which null, also as a field, is written out."""
+    in_array = F.to_json(F.array(value), {"ignoreNullFields": "false"})
+    return F.regexp_extract(in_array, r"(?s)\[(.*)\]", 1)

@@ -1,64 +1,83 @@
 """The dashboard's back end: six JSON documents that any static web server can serve."""
 
+import heapq
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.distributed.joins import stacked
+from tillflow.functions.columns import present
+from tillflow.functions.display import json_value
+from tillflow.functions.money import euros_or_zero
 from tillflow.operators import dashboard
-from tillflow.operators.dashboard import chart_series, records_payload
-from tillflow.operators.totals import sales_totals
-from tillflow.schemas import LABEL_FIELDS
-from tillflow.sources.archive import NoDataYet, scan_archive
+from tillflow.operators.totals import label_totals
+from tillflow.sources.archive import scan_begun_archive
 from tillflow.sources.files import Location
 from tillflow.workspace import pin
 
-
-def dashboard_documents(transactions: DataFrame) -> DataFrame:
-    """Six rows of ``document`` name and JSON ``payload``. The charts share one aggregation."""
-    totals = pin(sales_totals(transactions, LABEL_FIELDS))
-    payloads = {
-        "stats": records_payload(dashboard.dashboard_stats(totals, by_user=transactions)),
-        "categories": chart_series(
-            dashboard.dashboard_categories(totals), "category", ["revenue", "transactions"]
-        ),
-        "cities": chart_series(dashboard.dashboard_cities(totals), "city", ["revenue"]),
-        "payments": chart_series(
-            dashboard.dashboard_payments(totals), "payment_method", ["transactions", "revenue"]
-        ),
-        "top-transactions": records_payload(dashboard.dashboard_top_transactions(transactions)),
-        "recent-transactions": records_payload(dashboard.recent_transactions(transactions)),
-    }
-    named = (row.select(F.lit(name).alias("document"), "payload") for name, row in payloads.items())
-    return stacked(named)
+# Each chart's dimension and arrays.
+_CHARTS = {
+    "categories": ("category", "labels", "revenue", "transactions"),
+    "cities": ("city", "labels", "revenue"),
+    "payments": ("payment_method", "labels", "transactions", "revenue"),
+}
+_LISTS = ("top-transactions", "recent-transactions")
+# Every run of values in the documents, in the order in which they are written.
+_SLOTS = (*((name, key) for name, (_, *keys) in _CHARTS.items() for key in keys), *_LISTS, "stats")
+_NUMBERS = (*dashboard.HEADLINE_FIGURES, "revenue", "transactions", "amount", "quantity")
 
 
 def publish_dashboard(spark: SparkSession, archive: str, output: str) -> None:
     """Write ``<document>.json`` for each panel, all from one state of the archive.
 
-    Raises :class:`NoDataYet` while the archive has no files. Nothing is replaced unless all six
-    documents could be computed.
+    Raises :class:`NoDataYet` while the archive has no files.
     """
-    transactions = scan_archive(spark, archive, missing_ok=True)
-    if transactions.isEmpty() and not transactions.inputFiles():
-        raise NoDataYet(f"No transactions have been archived in {archive} yet")
-    folder = Location(spark, output)
-    for name, payload in dashboard_documents(transactions).collect():
-        (folder / f"{name}.json").write_text(payload)
+    transactions = scan_begun_archive(spark, archive)
+    users = transactions.where(present("user_id")).select("user_id").distinct()
+    write_documents(
+        output,
+        pin(label_totals(transactions)),
+        users.select(F.lit(1).alias("users")),
+        dashboard.dashboard_top_transactions(transactions),
+        dashboard.recent_transactions(transactions),
+    )
+
+
+def write_documents(output: str, labels: DataFrame, users: DataFrame, *lists: DataFrame) -> None:
+    """Write the documents from stored label totals, counts of ``users`` and the two ranked lists.
+
+    Executors render and sort the values, which are streamed into the files a partition at a time,
+    so a chart may have any number of labels. Nothing is replaced until all six files are whole.
+    """
+    stats = dashboard.headline_figures(labels, users).withColumn("rank", F.lit(1))
+    panels = zip((*_LISTS, "stats"), (*lists, stats), strict=True)
+    values = stacked([_chart_values(labels), *(_records(*panel) for panel in panels)])
+    rows = values.orderBy("slot", "place", "label").select("slot", "text").toLocalIterator()
+    # A blank for each slot gives empty arrays their turn too.
+    blanks = ((slot, None) for slot in range(len(_SLOTS)))
+    runs = groupby(heapq.merge(blanks, rows, key=itemgetter(0)), itemgetter(0))
+    slots = (_with_commas(text for _, text in run if text) for _, run in runs)
+
+    folder = Location(labels.sparkSession, output)
+    files = {name: folder / f"{name}.json" for name in (*_CHARTS, *_LISTS, "stats")}
+    drafts = [file.draft_text(_document(name, slots)) for name, file in files.items()]
+    for file, draft in zip(files.values(), drafts):
+        file.replace_by(draft)
 
 
 def read_dashboard(spark: SparkSession, output: str) -> DataFrame:
     """The published documents with one row per value, for checking or comparing snapshots."""
     documents = spark.read.text(output, wholetext=True, pathGlobFilter="*.json").select(
-        F.substring_index("_metadata.file_name", ".", 1).alias("document"),
-        F.col("value").startswith("[").alias("is_list"),
-        "value",
+        F.substring_index("_metadata.file_name", ".", 1).alias("document"), "value"
     )
     # Read as a list of objects of arrays, every document has the same shape.
-    as_list = F.when(F.col("is_list"), F.col("value")).otherwise(F.format_string("[%s]", "value"))
-    objects = F.parse_json(as_list).cast("array<map<string, variant>>")
-    content, scalar = F.col("content"), F.col("scalar")
-    scalars = F.coalesce(content.try_cast("array<variant>"), F.array(content))
-    is_text = F.schema_of_variant(scalar) == "STRING"
+    objects = F.from_json("value", "array<map<string, string>>")
+    objects = F.coalesce(objects, F.array(F.from_json("value", "map<string, string>")))
+    is_chart, is_number = F.col("document").isin(*_CHARTS), F.col("field").isin(*_NUMBERS)
+    scalars = F.when(is_chart, F.from_json("content", "array<string>")).otherwise(F.array("content"))
     return (
         documents.select("document", F.posexplode(objects).alias("record", "fields"))
         .select("document", "record", F.explode("fields").alias("field", "content"))
@@ -67,7 +86,48 @@ def read_dashboard(spark: SparkSession, output: str) -> DataFrame:
             "document",
             "field",
             (F.col("record") + F.col("element") + 1).alias("item"),
-            F.when(is_text, scalar.cast("string")).alias("text_value"),
-            F.when(~is_text, scalar.try_cast("double")).alias("number_value"),
+            F.when(~is_number, F.col("scalar")).alias("text_value"),
+            F.when(is_number, F.col("scalar").try_cast("double")).alias("number_value"),
         )
     )
+
+
+def _chart_values(labels: DataFrame) -> DataFrame:
+    dimension = F.col("dimension")
+    arrays = {"labels": "label", "revenue": euros_or_zero(), "transactions": "identified"}
+    texts = {key: json_value(value).alias("text") for key, value in arrays.items()}
+    values = [
+        F.when(dimension == own, F.struct(F.lit(_SLOTS.index((name, key))).alias("slot"), texts[key]))
+        for name, (own, *keys) in _CHARTS.items()
+        for key in keys
+    ]
+    measure = F.when(dimension == "payment_method", F.col("identified")).otherwise(F.col("cents"))
+    place = F.negative(F.zeroifnull(measure)).alias("place")
+    named = labels.where(present("label"))
+    return named.select(place, "label", F.inline(F.array_compact(F.array(values))))
+
+
+def _records(name: str, panel: DataFrame) -> DataFrame:
+    return panel.select(
+        F.col("rank").alias("place"),
+        F.lit("").alias("label"),
+        F.lit(_SLOTS.index(name)).alias("slot"),
+        json_value(F.struct(*panel.drop("rank").columns)).alias("text"),
+    )
+
+
+def _with_commas(values: Iterable[str]) -> Iterator[str]:
+    return (f",{value}" if number else value for number, value in enumerate(values))
+
+
+def _document(name: str, slots: Iterator[Iterator[str]]) -> Iterator[str]:
+    """The text of a document, which takes as many of the next slots as it has runs of values."""
+    if name == "stats":
+        yield from next(slots)
+    elif name in _LISTS:
+        yield from ("[", *next(slots), "]")
+    else:
+        for number, key in enumerate(_CHARTS[name][1:]):
+            yield ("]," if number else "{") + f'"{key}":['
+            yield from next(slots)
+        yield "]}"

@@ -1,14 +1,17 @@
 """The batch analysis: print the sales tables and save the dated Markdown report."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.console import print_rows, text_rows
 from tillflow.functions.display import format_amount, format_count, format_report_time
+from tillflow.functions.money import euros, rounded_mean_euros
 from tillflow.operators import report
-from tillflow.operators.totals import sales_totals
-from tillflow.schemas import LABEL_FIELDS
+from tillflow.operators.totals import label_totals
 from tillflow.sources.archive import scan_archive
 from tillflow.sources.files import Location
 from tillflow.workspace import pin
@@ -31,37 +34,62 @@ TEMPLATE = (
     "- Ville #1 : {top_city} ({top_city_revenue}€)",
     "- Articles vendus : {quantite_total}",
 )
+# The totals that are printed, and the title and columns of each breakdown after them.
+CONSOLE_TEMPLATE = (
+    "{total_transactions} transactions analysées",
+    "{total_users} utilisateurs uniques",
+    "{total_cities} villes",
+    "{total_categories} catégories",
+    "Chiffre d'affaires total : {revenue_total}€",
+    "Montant moyen            : {montant_moy}€",
+    "Montant maximum          : {montant_max}€",
+    "Montant minimum          : {montant_min}€",
+    "Quantité moyenne         : {quantite_moy} articles",
+    "Quantité totale          : {quantite_total} articles",
+)
+_BREAKDOWNS = {
+    "category": ("Ventes par catégorie", "revenue", "transactions", "montant_moy", "articles_vendus"),
+    "city": ("Ventes par ville", "revenue", "transactions", "montant_moy"),
+    "payment_method": ("Ventes par méthode de paiement", "transactions", "revenue"),
+}
 _COUNTS = ("total_transactions", "quantite_total")
 _REVENUES = ("revenue_total", "top_category_revenue", "top_city_revenue")
-_AMOUNTS = ("montant_moy", "montant_max", "montant_min")
+_UNGROUPED = ("montant_moy", "montant_max", "montant_min", "quantite_moy")
 
 
 class SalesAnalysis:
-    """One state of the archive, reduced once by label and once by user.
-
-    Every figure and table is derived from those totals, not from another scan.
-    """
+    """One state of the archive, reduced once by label. The one row of ``summary`` is held here."""
 
     def __init__(self, transactions: DataFrame):
         self.transactions = transactions
-        self.by_label = pin(sales_totals(transactions, LABEL_FIELDS))
-        self.by_user = pin(sales_totals(transactions, ["user_id"], ["transactions", "cents"]))
-        self.summary = pin(report.report_summary(self.by_label, self.by_user))
+        self.by_label = pin(label_totals(transactions))
+        summary = report.report_summary(self.by_label, by_user=transactions)
+        self.summary = transactions.sparkSession.createDataFrame(summary.toArrow())
 
-    def show(self, max_rows: int = 1000) -> None:
-        """Print the headline figures, the three breakdowns and the two top tens."""
-        print("Totals and global statistics")
-        self.summary.show(truncate=False, vertical=True)
-        tables = {
-            "Sales by category": report.revenue_by_category(self.by_label),
-            "Sales by city": report.revenue_by_city(self.by_label),
-            "Sales by payment method": report.payment_method_stats(self.by_label),
-            "Top 10 users": report.top_users(self.by_user),
-            "Top 10 transactions": report.top_transactions(self.transactions),
-        }
-        for title, table in tables.items():
-            print(title)
-            table.orderBy("rank").show(max_rows, truncate=False)
+    def show(self) -> list[str]:
+        """Print the totals, every group of the breakdowns and the top tens. Returns the totals."""
+        lines = render_report(self.summary, datetime.now(UTC), CONSOLE_TEMPLATE)
+        print("\n".join(lines))
+        groups = report.breakdowns(self.by_label).select(
+            "dimension",
+            "label",
+            "transactions",
+            format_amount(euros()).alias("revenue"),
+            format_amount(rounded_mean_euros(), grouped=False).alias("montant_moy"),
+            F.col("items").alias("articles_vendus"),
+        )
+        for dimension, rows in groupby(text_rows(groups), lambda row: row.dimension):
+            title, *columns = _BREAKDOWNS[dimension]
+            print(f"\n{title}")
+            cells = ([row[name] for name in ("label", *columns)] for row in rows)
+            print_rows([dimension, *columns], cells)
+        for title, table, money in (
+            ("Top 10 utilisateurs", report.top_users(self.transactions), "total_depense"),
+            ("Top 10 transactions", report.top_transactions(self.transactions), "amount"),
+        ):
+            print(f"\n{title}")
+            print_rows(table.columns, text_rows(table.withColumn(money, format_amount(money))))
+        return lines
 
     def save(self, path: str, report_time: datetime | None = None) -> list[str]:
         """Save the Markdown report in place of the previous one, and return its lines."""
@@ -71,15 +99,17 @@ class SalesAnalysis:
         return lines
 
 
-def render_report(summary: DataFrame, report_time: datetime) -> list[str]:
-    """Fill the template from the one row of a report summary. Missing figures read ``None``."""
+def render_report(
+    summary: DataFrame, report_time: datetime, template: Sequence[str] = TEMPLATE
+) -> list[str]:
+    """Fill a template from the one row of a report summary. Missing figures read ``None``."""
     [figures] = summary.withColumns(
         {name: format_count(name) for name in _COUNTS}
         | {name: format_amount(name, suffix="") for name in _REVENUES}
-        | {name: format_amount(name, grouped=False, suffix="") for name in _AMOUNTS}
+        | {name: format_amount(name, grouped=False, suffix="") for name in _UNGROUPED}
         | {"report_time": format_report_time(F.lit(report_time))}
     ).collect()
-    return [line.format_map(figures.asDict()) for line in TEMPLATE]
+    return [line.format_map(figures.asDict()) for line in template]
 
 
 def run_sales_report(

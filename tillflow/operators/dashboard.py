@@ -5,6 +5,7 @@ counts the transactions that have an id, and a sum without amounts is 0. ``sales
 transactions, or their totals at a finer grain.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,17 @@ from pyspark.sql import functions as F
 from tillflow.distributed.joins import side_by_side
 from tillflow.distributed.ranking import ranked, top
 from tillflow.functions.columns import present
-from tillflow.functions.display import abbreviate_id, format_amount, format_count, format_event_time
+from tillflow.functions.display import (
+    abbreviate_id,
+    format_amount,
+    format_count,
+    format_event_time,
+    json_value,
+)
 from tillflow.functions.money import euros, euros_or_zero, round_money, rounded_mean_euros
 from tillflow.functions.times import periods_of, utc_day
-from tillflow.operators.totals import sales_totals
+from tillflow.operators.totals import overall, sales_totals
 from tillflow.schemas import TRANSACTION_FIELDS
-from tillflow.session import TASK_ROWS, task_rows
 
 HEADLINE_FIGURES = (
     "total_transactions",
@@ -42,6 +48,23 @@ def dashboard_stats(sales: DataFrame, by_user: DataFrame | None = None) -> DataF
     return side_by_side(by_label.agg(*_headline_aggregates()), users).select(*HEADLINE_FIGURES)
 
 
+def headline_figures(labels: DataFrame, users: DataFrame) -> DataFrame:
+    """The same figures from label totals, and from rows whose ``users`` add up to all users."""
+
+    def named(dimension: str) -> Column:
+        return F.count(F.when(F.col("dimension") == dimension, F.col("label")))
+
+    return labels.unionByName(users, allowMissingColumns=True).agg(
+        overall("transactions").alias("total_transactions"),
+        F.zeroifnull(F.sum("users")).alias("total_users"),
+        named("city").alias("total_cities"),
+        named("category").alias("total_categories"),
+        euros_or_zero(overall("cents")).alias("revenue_total"),
+        rounded_mean_euros(overall("cents"), overall("amounts")).alias("montant_moy"),
+        F.zeroifnull(overall("items")).alias("quantite_total"),
+    )
+
+
 def dashboard_by_period(transactions: DataFrame) -> DataFrame:
     """The headline figures of every UTC day, week and month."""
     dated = transactions.where(present("timestamp")).withColumn("day", utc_day())
@@ -71,13 +94,29 @@ def dashboard_payments(sales: DataFrame) -> DataFrame:
     return _chart(sales, "payment_method", "identified")
 
 
-def dashboard_top_transactions(transactions: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` largest transactions, with short ids and times as text."""
+def largest_rows(transactions: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` largest transactions, ranked, with their amounts rounded."""
     rows = transactions.select(*TRANSACTION_FIELDS).withColumn("amount", round_money())
     ties = (F.asc_nulls_last(field) for field in TRANSACTION_FIELDS if field != "amount")
-    largest = top(rows, k, F.desc("amount"), *ties).where(present("amount"))
+    return top(rows, k, F.desc("amount"), *ties).where(present("amount"))
+
+
+def newest_rows(transactions: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` newest transactions by event time, ranked, with their amounts rounded."""
+    dated = transactions.where(present("timestamp")).select(*TRANSACTION_FIELDS)
+    ties = map(F.asc_nulls_last, ("transaction_id", *_FEED_FIELDS))
+    return top(dated.withColumn("amount", round_money()), k, F.desc("timestamp"), *ties)
+
+
+def as_feed(newest: DataFrame) -> DataFrame:
+    """The columns that the feed shows of :func:`newest_rows`."""
+    return newest.select("rank", *_FEED_FIELDS, format_event_time().alias("timestamp"))
+
+
+def dashboard_top_transactions(transactions: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` largest transactions, with short ids and times as text."""
     texts = {"transaction_id": abbreviate_id(), "timestamp": format_event_time()}
-    return largest.withColumns(texts)
+    return largest_rows(transactions, k).withColumns(texts)
 
 
 def recent_transactions(transactions: DataFrame, k: int = 20) -> DataFrame:
@@ -88,10 +127,7 @@ def recent_transactions(transactions: DataFrame, k: int = 20) -> DataFrame:
     """
     times = transactions.select("timestamp").orderBy(F.desc("timestamp")).limit(k)
     is_recent = F.col("timestamp") >= times.agg(F.min("timestamp")).scalar()
-    rows = transactions.where(is_recent).withColumn("amount", round_money())
-    ties = map(F.asc_nulls_last, ("transaction_id", *_FEED_FIELDS))
-    newest = top(rows, k, F.desc("timestamp"), *ties)
-    return newest.select("rank", *_FEED_FIELDS, format_event_time().alias("timestamp"))
+    return as_feed(newest_rows(transactions.where(is_recent), k))
 
 
 def format_transactions(transactions: DataFrame) -> DataFrame:
@@ -106,17 +142,30 @@ def format_transactions(transactions: DataFrame) -> DataFrame:
     )
 
 
-def chart_series(panel: DataFrame, label: str, measures: Sequence[str]) -> DataFrame:
-    """A ranked breakdown as one JSON ``payload`` of aligned arrays: labels and each measure.
+def chart_series(
+    panel: DataFrame, label: str, measures: Sequence[str], piece_values: int = 1000
+) -> DataFrame:
+    """A ranked breakdown as a JSON object of aligned arrays: the labels and each measure.
 
-    A document is a single value, so a breakdown with more rows than a task takes is refused.
+    The text comes as a ``payload`` for each ``piece`` from 0, to be joined in that order. A piece has
+    at most ``piece_values`` values, so a chart of any length is built by many tasks.
     """
-    limit = task_rows(panel.sparkSession)
-    if not panel.where(F.col("rank") > limit).isEmpty():
-        raise ValueError(f"The {label} chart has more than {limit} rows; see {TASK_ROWS}")
-    series = [F.col("rows")[name].alias(name) for name in measures]
-    chart = F.struct(F.col("rows")[label].alias("labels"), *series)
-    return _in_rank_order(panel.select("rank", label, *measures)).select(_payload(chart))
+    rows, arrays = panel.count(), {"labels": label} | {name: name for name in measures}
+    if not rows:
+        empty = json.dumps(dict.fromkeys(arrays, ()))
+        return panel.sparkSession.range(1).select(F.col("id").alias("piece"), F.lit(empty).alias("payload"))
+
+    rank, values = F.col("rank"), []
+    for number, (key, column) in enumerate(arrays.items()):
+        place = rank.cast("long") + (number * rows - 1)
+        before = F.when(rank > 1, ",").otherwise(("]," if number else "{") + f'"{key}":[')
+        after = F.when(place == len(arrays) * rows - 1, "]}").otherwise("")
+        text = F.concat(before, json_value(column), after)
+        values.append(F.struct(place.alias("place"), text.alias("text")))
+    pieces = panel.select(F.explode(F.array(values)).alias("value")).groupBy(
+        F.floor(F.col("value.place") / piece_values).alias("piece")
+    )
+    return pieces.agg(F.array_join(F.sort_array(F.collect_list("value"))["text"], "").alias("payload"))
 
 
 def records_payload(panel: DataFrame) -> DataFrame:
@@ -173,4 +222,4 @@ def _in_rank_order(panel: DataFrame) -> DataFrame:
 
 
 def _payload(document: Column) -> Column:
-    return F.to_json(document, {"ignoreNullFields": "false"}).alias("payload")
+    return json_value(document).alias("payload")

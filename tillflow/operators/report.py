@@ -4,7 +4,7 @@ The report accounts for every row: a null label is a group and a distinct value
 sum without amounts is null. ``sales`` is transactions, or their totals at a finer grain.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.distributed.joins import side_by_side
@@ -12,8 +12,8 @@ from tillflow.distributed.ranking import ranked, top
 from tillflow.functions.columns import highest_first, present
 from tillflow.functions.money import euros, mean_euros, rounded_mean_euros, to_cents
 from tillflow.functions.times import utc_hour
-from tillflow.operators.totals import sales_totals
-from tillflow.schemas import LABEL_FIELDS, TRANSACTION_FIELDS
+from tillflow.operators.totals import MEASURES, label_totals, overall, sales_totals
+from tillflow.schemas import TRANSACTION_FIELDS
 
 LISTED_FIELDS = tuple(field for field in TRANSACTION_FIELDS if field != "timestamp")
 _COUNT_AND_REVENUE = ("transactions", "cents")
@@ -40,14 +40,7 @@ def distinct_counts(sales: DataFrame, by_user: DataFrame | None = None) -> DataF
 
 def global_stats(sales: DataFrame) -> DataFrame:
     """Sum, unrounded mean and extremes of the amounts; mean and sum of the quantities."""
-    return sales_totals(sales).select(
-        euros().alias("revenue_total"),
-        mean_euros().alias("montant_moy"),
-        euros("max_cents").alias("montant_max"),
-        euros("min_cents").alias("montant_min"),
-        F.try_divide("items", "quantities").alias("quantite_moy"),
-        F.col("items").alias("quantite_total"),
-    )
+    return sales_totals(sales).select(*_statistics())
 
 
 def revenue_by_category(sales: DataFrame) -> DataFrame:
@@ -137,25 +130,42 @@ def peak_sales_hour(transactions: DataFrame) -> DataFrame:
 
 
 def report_summary(sales: DataFrame, by_user: DataFrame | None = None) -> DataFrame:
-    """All headline figures in one row, also for an empty archive."""
-    count = sales_totals(sales, measures=["transactions"]).toDF("total_transactions")
-    return side_by_side(
-        count,
-        distinct_counts(sales, by_user),
-        global_stats(sales),
-        top_category(sales).toDF("top_category", "top_category_revenue"),
-        top_city(sales).toDF("top_city", "top_city_revenue"),
+    """All headline figures in one row, also for an empty archive. ``sales`` may be label totals."""
+    dimension = F.col("dimension")
+    best = highest_first("cents", "label").withField("cents", F.col("cents"))
+    totals = label_totals(sales).agg(
+        *map(overall, MEASURES),
+        F.count_if(dimension == "city").alias("total_cities"),
+        F.count_if(dimension == "category").alias("total_categories"),
+        *(F.min(F.when(dimension == name, best)).alias(name) for name in ("category", "city")),
+    )
+    users = (sales if by_user is None else by_user).select("user_id").distinct()
+    return side_by_side(totals, users.agg(F.count("*").alias("total_users"))).select(
+        F.col("transactions").alias("total_transactions"),
+        "total_users",
+        "total_cities",
+        "total_categories",
+        *_statistics(),
+        F.col("category.label").alias("top_category"),
+        euros("category.cents").alias("top_category_revenue"),
+        F.col("city.label").alias("top_city"),
+        euros("city.cents").alias("top_city_revenue"),
     )
 
 
+def breakdowns(sales: DataFrame) -> DataFrame:
+    """The three breakdowns as one table, sorted by ``dimension`` and then each in its own order."""
+    is_payment = F.col("dimension") == "payment_method"
+    measure = F.when(is_payment, F.col("transactions")).otherwise(F.col("cents"))
+    return label_totals(sales).orderBy("dimension", measure.desc(), F.asc_nulls_last("label"))
+
+
 def section_totals(sales: DataFrame) -> DataFrame:
-    """The grand total and the three breakdowns as one long table, from a single scan."""
-    measures = [*_BASKET, "items"]
-    by_label = sales_totals(sales, LABEL_FIELDS, measures)
-    sections = by_label.unpivot(measures, list(LABEL_FIELDS), "section", "label")
-    grand_total = sales_totals(by_label, measures=measures).withColumn("section", F.lit("total"))
+    """The grand total and the three breakdowns as one long table. ``sales`` may be label totals."""
+    sections = label_totals(sales)
+    grand_total = sections.agg(*map(overall, MEASURES)).withColumn("section", F.lit("total"))
     return (
-        sales_totals(sections, ["section", "label"], measures)
+        sections.withColumnRenamed("dimension", "section")
         .unionByName(grand_total, allowMissingColumns=True)
         .select(
             "section",
@@ -168,6 +178,17 @@ def section_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+def _statistics() -> list[Column]:
+    return [
+        euros().alias("revenue_total"),
+        mean_euros().alias("montant_moy"),
+        euros("max_cents").alias("montant_max"),
+        euros("min_cents").alias("montant_min"),
+        F.try_divide("items", "quantities").alias("quantite_moy"),
+        F.col("items").alias("quantite_total"),
+    ]
+
+
 def _best_earning(sales: DataFrame, key: str, k: int) -> DataFrame:
     totals = sales_totals(sales, [key], _COUNT_AND_REVENUE)
     best = top(totals, k, F.desc("cents"), F.asc_nulls_last(key))

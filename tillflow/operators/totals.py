@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.columns import ColumnOrName, present
 from tillflow.functions.money import TOTAL_CENTS, sum_cents, to_cents
 from tillflow.functions.times import utc_day
+from tillflow.schemas import LABEL_FIELDS
 
 _FROM_ROWS = {
     "transactions": lambda: F.count("*"),
@@ -54,6 +55,23 @@ def sales_totals(
     return sales.withColumn("cents", to_cents()).groupBy(*keys).agg(*aggregates)
 
 
+def label_totals(sales: DataFrame) -> DataFrame:
+    """All measures for each ``label`` of each ``dimension``: three breakdowns from one scan.
+
+    ``sales`` may already be this table.
+    """
+    if "dimension" in sales.columns:
+        return sales
+    keys = ["dimension", "label"]
+    cells = sales_totals(sales, LABEL_FIELDS)
+    return sales_totals(cells.unpivot(list(MEASURES), list(LABEL_FIELDS), *keys), keys)
+
+
+def overall(measure: str) -> Column:
+    """Aggregate: a measure of all sales, from their :func:`label_totals`."""
+    return _merge(measure, F.when(F.col("dimension") == LABEL_FIELDS[0], F.col(measure)))
+
+
 def revised_totals(stored: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The new totals of just those groups that an increment of totals touches."""
     measures = [name for name in increment.columns if name not in keys]
@@ -69,6 +87,6 @@ def daily_cents(transactions: DataFrame, *labels: str) -> DataFrame:
     return totals.withColumn("cents", F.zeroifnull("cents"))
 
 
-def _merge(measure: str) -> Column:
+def _merge(measure: str, values: Column | None = None) -> Column:
     merge = _FROM_TOTALS.get(measure, lambda count: F.zeroifnull(F.sum(count)))
-    return merge(measure).alias(measure)
+    return merge(measure if values is None else values).alias(measure)

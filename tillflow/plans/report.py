@@ -24,9 +24,12 @@ def report_markdown(
 ) -> DataFrame:
     """Save the Markdown report, dated ``report_time``, and return its numbered lines."""
     analysis = SalesAnalysis(read_table(spark, data_dir, "tx_archive"))
-    lines = analysis.save(f"{new_folder(spark, 'report')}/sales.md", report_time)
-    numbered = analysis.summary.select(F.posexplode(F.lit(lines)).alias("line_no", "line"))
-    return numbered.withColumn("line_no", F.col("line_no") + 1)
+    return _numbered(spark, analysis.save(f"{new_folder(spark, 'report')}/sales.md", report_time))
+
+
+def report_console(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print the analysis with its complete tables, and return the numbered lines of totals."""
+    return _numbered(spark, SalesAnalysis(read_table(spark, data_dir, "tx_archive")).show())
 
 
 def transaction_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +105,8 @@ def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_sales_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by hour of the day, with the peak marked."""
     return report.peak_sales_hour(read_table(spark, data_dir, "tx_archive"))
+
+
+def _numbered(spark: SparkSession, lines: list[str]) -> DataFrame:
+    numbered = spark.tvf.posexplode(F.lit(lines)).toDF("line_no", "line")
+    return numbered.withColumn("line_no", F.col("line_no") + 1)
