@@ -2,8 +2,11 @@
 
 import json
 
+import pytest
+
 from tillflow.cli import NO_DATA_YET, main
-from tillflow.sources.stored import KeyedTable
+from tillflow.jobs.dimension import CustomerDimension
+from tillflow.sources.stored import DailyTable, KeyedTable
 from tillflow.sources.tables import table_path
 
 
@@ -23,8 +26,10 @@ def test_from_generated_rows_to_report_dashboard_and_warehouse(spark, odd_dir, t
         "sales-report --archive @archive --output @second.md",
         "snapshot --archive @archive --output @site",
         f"live-dashboard --archive @archive --output @now {until_done}",
+        f"live-snapshot --archive @archive --output @live {until_done}",
         f"watch deduplicated-revenue --topic @topic --output @hourly {until_done}",
         "compact --archive @archive --output @compacted",
+        "expire --archive @compacted --output @summary --before 2001-01-01",
         "deduplicate --archive @compacted --output @unique",
         "backfill --topic @topic --archive @unique --output @repaired",
         f"quarantine --topic @topic {labels} --output @checked",
@@ -38,13 +43,42 @@ def test_from_generated_rows_to_report_dashboard_and_warehouse(spark, odd_dir, t
     published = json.loads((tmp_path / "site/stats.json").read_bytes())
     live = KeyedTable(spark, f"{tmp_path}/now/stats").read().first()
     assert published["revenue_total"] == live["revenue_total"] > 0
-    hourly = KeyedTable(spark, f"{tmp_path}/hourly", ["hour_start", "payment_method"]).read()
+    assert published == json.loads((tmp_path / "live/stats.json").read_bytes())
+    hourly = DailyTable(spark, f"{tmp_path}/hourly", ["hour_start", "payment_method"]).read()
     assert sum(row["transactions"] for row in hourly.collect()) == 300
     rows = {"compacted": 600, "unique": 300, "repaired": 300, "checked": 600}
     for table, count in (rows | {"star/fact_sales": 600, "best": 10, "now/health": 1}).items():
         assert spark.read.parquet(f"{tmp_path}/{table}").count() == count
 
 
+def test_jobs_with_further_inputs(spark, odd_dir, tmp_path):
+    def run(line):
+        return main(line.replace("@", f"{tmp_path}/").replace("#", f"{odd_dir}/").split(), spark)
+
+    def watch(job, options=""):
+        until_done = "--topic #tx_messages.parquet --checkpoints @c --trigger backlog"
+        return run(f"watch {job} {options} --output @{job} {until_done}")
+
+    run("train-fraud-model --archive #tx_archive.parquet --reviews #fraud_reviews.parquet --output @m")
+    for job, options in {
+        "fraud-scoring": "--model-path @m",
+        "rule-alerts": "--rules #alert_rules.parquet",
+        "checkout-conversion": "--events #site_events.parquet",
+    }.items():
+        with pytest.raises(SystemExit, match="missing"):
+            watch(job)
+        assert watch(job, options) == 0 and list((tmp_path / job).rglob("*.parquet"))
+    with pytest.raises(SystemExit, match="lateness"):
+        watch("user-spend", "--lateness 1")
+    arguments = f"--topic {odd_dir}/tx_messages.parquet --checkpoints {tmp_path} --output {tmp_path}/b"
+    timing = ["--trigger", "backlog", "--lateness", "1 minute"]
+    assert main(["watch", "purchase-bursts", *arguments.split(), *timing], spark) == 0
+    assert spark.read.parquet(f"{tmp_path}/b").count() > 0
+
+    run("merge-segments --segments #shopper_segments.parquet --output @dimension --number 0")
+    assert CustomerDimension(spark, f"{tmp_path}/dimension").read().count() > 0
+
+
 def test_plans_are_listed_with_their_purpose(capsys):
     assert main(["list-plans"]) == 0
     assert "top_users" in (listing := capsys.readouterr().out) and "spent most" in listing

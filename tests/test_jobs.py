@@ -8,16 +8,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import write_table
-from tests.support import assert_matches_sql, assert_rows, at, duck, frame
+from tests.support import assert_matches_sql, assert_rows, at, duck, frame, measured
 from tillflow.jobs import archive, dashboard, messages, report, warehouse
+from tillflow.jobs.dimension import CustomerDimension
+from tillflow.jobs.retention import RetainedArchive
 from tillflow.jobs.rollups import DailyRollup
 from tillflow.operators.codec import decode_transactions
+from tillflow.operators.dashboard import chart_series, dashboard_cities
 from tillflow.plans import dashboard as dashboard_plans
+from tillflow.plans.catalog import all_plans
 from tillflow.plans.messages import publish_transactions
 from tillflow.plans.report import report_markdown
 from tillflow.plans.sql import expected_sql
 from tillflow.schemas import POSITION_FIELDS, TRANSACTION_FIELDS
 from tillflow.sources.archive import NoDataYet, scan_archive, scan_period
+from tillflow.sources.files import Location
 from tillflow.sources.tables import read_table, stream_table, table_path
 from tillflow.sources.topics import FolderTopic
 
@@ -54,11 +59,37 @@ def test_report_is_printed_and_saved_over_the_previous_one(strained, tmp_path, c
     analysis.save(str(saved), at("2024-03-05 09:07:59"))
     assert saved.read_text(encoding="utf-8") == REPORT
     printed = capsys.readouterr().out
-    assert "quantite_moy" in printed
-    for table in ("by category", "by city", "by payment method", "10 users", "10 transactions"):
+    assert printed.startswith("1,001 transactions analysées\n1001 utilisateurs uniques\n")
+    assert "Montant moyen            : 1000.13€\n" in printed
+    assert "Quantité moyenne         : 2.00 articles\n" in printed
+    for table in ("par catégorie", "par ville", "de paiement", "10 utilisateurs", "10 transactions"):
         assert table in printed
 
 
+def many_cities(folder):
+    """1,500 cities, from the best-earning to the least."""
+    cities = [f'Ville "{number}" {"é" * (number % 90)}.' for number in range(1500)]
+    rows = [{"city": city, "amount": 1500.0 - number} for number, city in enumerate(cities)]
+    write_table(folder / "tx_archive.parquet", "tx_archive", rows)
+    return cities
+
+
+def test_the_report_prints_every_group_whole(any_spark, tmp_path, capsys):
+    cities = many_cities(tmp_path)
+    all_plans()["report_console"](any_spark, str(tmp_path))
+    printed = capsys.readouterr().out.splitlines()
+    assert [line.split("|")[0].strip() for line in printed if line.startswith("Ville")] == cities
+
+
+@pytest.mark.parametrize(
+    "plan, jobs", [("sales_report_job", 19), ("report_markdown", 10), ("dashboard_snapshot", 13)]
+)
+def test_jobs_have_a_small_fixed_cost(spark, sample_dir, plan, jobs):
+    with measured(spark) as work:
+        all_plans()[plan](spark, sample_dir).collect()
+    assert work.jobs <= jobs
+
+
 def test_report_lines_keep_a_name_with_line_breaks_whole(spark, tmp_path):
     write_table(tmp_path / "tx_archive.parquet", "tx_archive", [{"city": "Two\n\nlines"}])
     lines = dict(report_markdown(spark, str(tmp_path)).collect())
@@ -89,16 +120,19 @@ def test_dashboard_documents_replace_the_previous_ones(spark, odd_dir, tmp_path)
         "top-transactions": [dict.fromkeys(TRANSACTION_FIELDS) | largest],
         "recent-transactions": [],
     }
-    [(chart,)] = dashboard_plans.chart_series(spark, str(tmp_path)).collect()
+    [(_, chart)] = dashboard_plans.chart_series(spark, str(tmp_path)).collect()
     [(listing,)] = dashboard_plans.records_payload(spark, str(tmp_path)).collect()
     assert json.loads(chart) == documents["categories"]
     assert json.loads(listing) == documents["top-transactions"]
 
 
-def test_a_chart_too_long_for_one_document_is_refused(strained, sample_dir, tmp_path):
-    with pytest.raises(ValueError, match="more than 20 rows"):
-        dashboard.publish_dashboard(strained, table_path(sample_dir, "tx_archive"), str(tmp_path))
-    assert not list(tmp_path.iterdir())
+def test_a_chart_may_be_longer_than_a_task_takes(any_spark, tmp_path):
+    expected = {"labels": many_cities(tmp_path), "revenue": list(range(1500, 0, -1))}
+    dashboard.publish_dashboard(any_spark, table_path(tmp_path, "tx_archive"), f"{tmp_path}/site")
+    assert json.loads((tmp_path / "site/cities.json").read_bytes()) == expected
+    panel = dashboard_cities(read_table(any_spark, str(tmp_path), "tx_archive"))
+    numbers, pieces = zip(*sorted(chart_series(panel, "city", ["revenue"], 700).collect()))
+    assert numbers == (0, 1, 2, 3, 4) and json.loads("".join(pieces)) == expected
 
 
 @pytest.mark.parametrize("source", [".", "missing"])
@@ -186,6 +220,66 @@ def test_rollup_takes_increments_once_wherever_they_are_cut(spark, odd_dir, tmp_
     assert_rows(spark.read.parquet(*added).select("day"), [(date(2024, 1, 1),)])
 
 
+def test_a_rollup_reads_only_the_days_of_an_increment(spark, tmp_path):
+    days = [at(f"2024-01-{day:02}") for day in range(1, 31)]
+    month = [{"timestamp": day, "city": str(city)} for day in days for city in range(40)]
+    rollup = DailyRollup(spark, str(tmp_path))
+    rollup.merge(frame(spark, "tx_archive", month), 0)
+    with measured(spark) as work:
+        rollup.merge(frame(spark, "tx_archive", month[:1]), 1)
+    assert work.read < 2 * 40 and work.written == 1
+
+
+def test_retention_survives_a_crash_at_any_rename(spark, tmp_path, monkeypatch):
+    times = ["1969-12-31", "2024-01-30", "2024-01-31 23:59:59.999999", "2024-02-01", "2024-02-02"]
+    rows = [{"timestamp": time, "amount": 1.5} for time in (*map(at, times), None)]
+    write_table(tmp_path / "source.parquet", "tx_archive", rows)
+    stored = str(tmp_path / "archive")
+    archive.compact_archive(spark, str(tmp_path / "source.parquet"), stored)
+    retained = RetainedArchive(spark, stored, str(tmp_path / "summary"))
+    retained.expire(date(2024, 1, 31))
+    later = {file: file.stat() for file in tmp_path.glob("archive/day=2024-02-02/*.parquet")}
+
+    def tiers():
+        return dict(retained.monthly_sales().groupBy("tier").sum("transactions").collect())
+
+    def rename_and_crash(source, target, rename=Location.rename):
+        rename(source, target)
+        if not source.path.endswith(".draft"):
+            raise OSError("crash made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Location, "rename", rename_and_crash)
+        for summarised in (2, 2, 4):
+            with pytest.raises(OSError, match="made up"):
+                retained.expire(date(2024, 2, 2))
+            assert tiers() == {"summary": summarised, "archive": 6 - summarised}
+    retained.expire(date(2024, 2, 2))
+    assert_rows(scan_archive(spark, stored).select("timestamp"), [(at(times[-1]),), (None,)])
+    assert later and all(file.stat().st_mtime_ns == was.st_mtime_ns for file, was in later.items())
+
+    write_table(tmp_path / "late.parquet", "tx_archive", rows[1:2])
+    archive.compact_archive(spark, str(tmp_path / "late.parquet"), stored)
+    retained.expire(date(2024, 2, 2))
+    january = retained.monthly_sales().where("month = '2024-01-01'")
+    assert_rows(january.select("tier", "transactions", "revenue"), [("summary", 3, 4.5)])
+
+
+def test_late_entries_split_and_rejoin_periods(spark, tmp_path):
+    def merge(number, *entries):
+        rows = [(user, segment, at(f"2024-0{month}-01")) for user, segment, month in entries]
+        dimension = CustomerDimension(spark, str(tmp_path))
+        dimension.merge(frame(spark, "shopper_segments", rows), number)
+        own = dimension.read().where("user_id = 'u'").orderBy("version")
+        return own.select("segment", F.month("valid_from"), F.month("valid_to")).collect()
+
+    assert merge(0, ("u", "b", 1), ("u", "b", 5), ("other", None, 1)) == [("b", 1, None)]
+    for _ in range(2):
+        assert merge(1, ("u", None, 3)) == [("b", 1, 3), (None, 3, 5), ("b", 5, None)]
+    assert merge(2, ("u", "b", 3), ("u", "c", 5)) == [("b", 1, None)]
+    assert spark.read.parquet(f"{tmp_path}/changes-[12]").where("user_id = 'other'").isEmpty()
+
+
 def test_a_new_export_replaces_the_whole_previous_one(spark, odd_dir, tmp_path):
     labels = read_table(spark, odd_dir, "known_labels")
     warehouse.export_warehouse(read_table(spark, odd_dir, "tx_archive"), labels, str(tmp_path))

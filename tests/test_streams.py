@@ -12,18 +12,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import wire, write_table
-from tests.support import assert_matches_sql, assert_rows, at, cents, duck, settings
+from tests.support import assert_matches_sql, assert_rows, at, cents, duck, frame, measured, settings
 from tillflow.models.fraud import LiveFraudModel
 from tillflow.operators.codec import decode_transactions
 from tillflow.plans import streams
 from tillflow.plans.sql import expected_sql
 from tillflow.schemas import TABLES
-from tillflow.sources.archive import follow_archive, scan_period
+from tillflow.session import BROADCAST_BYTES
+from tillflow.sources.archive import NoDataYet, follow_archive, scan_period
 from tillflow.sources.replay import Replay
-from tillflow.sources.stored import AppendTable, KeyedTable
+from tillflow.sources.stored import AppendTable, DailyTable, KeyedTable, StaleBatch
 from tillflow.sources.tables import read_table, stream_parquet
 from tillflow.sources.topics import FolderTopic
-from tillflow.streaming import alerts, checkouts, consumer, lateness, panels, windows
+from tillflow.streaming import alerts, bursts, checkouts, consumer, documents, lateness, panels, windows
 from tillflow.streaming.health import HealthLog
 from tillflow.streaming.producer import start_publishing
 from tillflow.streaming.runtime import BACKLOG, supervise
@@ -66,7 +67,8 @@ def crashes(monkeypatch):
 
         return wrapper
 
-    for table, method in ((KeyedTable, "upsert"), (KeyedTable, "replace"), (AppendTable, "append")):
+    upserts = ((KeyedTable, "upsert"), (DailyTable, "upsert"))
+    for table, method in (*upserts, (KeyedTable, "replace"), (AppendTable, "append")):
         monkeypatch.setattr(table, method, crashing(getattr(table, method)))
     return crashed
 
@@ -107,8 +109,10 @@ JOBS = {
     "stream_top_transactions": ("tx_messages", panels.start_top_transactions),
     "stream_user_spend_upsert": ("tx_messages", panels.start_user_spend),
     "stream_live_breakdowns": ("tx_archive", panels.start_live_breakdowns),
+    "stream_recent_transactions": ("tx_archive", panels.start_recent_transactions),
+    "stream_dashboard_documents": ("tx_archive", documents.start_documents),
     "stream_high_ticket_alerts": ("tx_messages", alerts.start_high_ticket_alerts),
-    "stream_purchase_bursts": ("tx_messages", decoded(alerts.start_purchase_bursts)),
+    "stream_purchase_bursts": ("tx_messages", decoded(bursts.start_purchase_bursts)),
     "stream_trending_categories": ("tx_messages", decoded(windows.start_trending_categories)),
     "stream_deduplicated_revenue": ("tx_messages", decoded(windows.start_deduplicated_revenue)),
 }
@@ -160,6 +164,77 @@ def test_live_fraud_scores_equal_batch_scores(spark, odd_dir, tmp_path, folders,
     assert_rows(result, at_once.dropna(subset="transaction_id").select(result.columns))
 
 
+ROWS_PER_DAY = 48
+
+
+def busy_month():
+    """Thirty days on which every half hour has its own user, category and payment method."""
+    times = (at("2024-01-01") + timedelta(minutes=30 * step) for step in range(30 * ROWS_PER_DAY))
+    fields = ("user_id", "category", "payment_method")
+    return [sale("00:00", 1.0, timestamp=time, **dict.fromkeys(fields, str(time))) for time in times]
+
+
+@pytest.mark.parametrize(
+    "name, stored_per_row",
+    [
+        ("stream_ingest_job", 1),
+        ("stream_trending_categories", 3),
+        ("stream_deduplicated_revenue", 1),
+        ("stream_purchase_bursts", 1),
+    ],
+)
+def test_one_message_costs_at_most_its_own_day(spark, tmp_path, folders, name, stored_per_row):
+    inbox, month = Inbox(spark, tmp_path / "inbox", "tx_messages"), busy_month()
+    quiet = {"console_rows": 0} if name == "stream_ingest_job" else {}
+    for batch in (month * 3, [month[500] | {"amount": 2.0}]):
+        inbox.add([message(offset, row) for offset, row in enumerate(batch)])
+        with measured(spark) as work:
+            supervise([JOBS[name][1](inbox.stream, *folders, BACKLOG, **quiet).query])
+    own_day = ROWS_PER_DAY * stored_per_row
+    assert 0 < max(work.read, work.written) < 1.5 * own_day
+    # A fold shuffles its day twice: by key, and into files.
+    assert work.shuffled < 2.5 * own_day
+
+
+def test_a_late_purchase_reads_only_nearby_activity(spark, tmp_path, folders):
+    tables = ("site_events", "tx_archive")
+    events, sales = (Inbox(spark, tmp_path / table, table) for table in tables)
+    visits = [{"user_id": row["user_id"], "event_time": row["timestamp"]} for row in busy_month()]
+    events.add([row | {"event_id": n, "event_type": "checkout"} for n, row in enumerate(visits)])
+    drain(checkouts.start_checkout_conversion, events.stream, sales.stream, *folders)
+    sales.add(busy_month()[500:501])
+    with measured(spark) as work:
+        outcomes = drain(checkouts.start_checkout_conversion, events.stream, sales.stream, *folders)
+    assert work.read < 2 * ROWS_PER_DAY and work.written == 2
+    assert_rows(outcomes.where("status = 'paid'").select("event_id"), [(500,)])
+
+
+def test_scoring_one_message_shuffles_no_habits_of_others(spark, tmp_path, folders):
+    history = frame(spark, "tx_archive", busy_month()), frame(spark, "fraud_reviews", [])
+    LiveFraudModel.train(*history).save(str(tmp_path / "model"))
+    inbox = Inbox(spark, tmp_path / "inbox", "tx_messages")
+    inbox.add([message(0, busy_month()[0])])
+    with settings(spark, {BROADCAST_BYTES: "10000"}), measured(spark) as work:
+        drain(alerts.start_fraud_scoring, inbox.stream, str(tmp_path / "model"), *folders)
+    assert work.written == 1 and work.shuffled < 20
+
+
+@pytest.mark.parametrize("name", ["stream_user_spend_upsert", "stream_archive", "stream_ingest_job"])
+def test_a_new_checkpoint_may_not_reuse_an_output(spark, tmp_path, folders, name):
+    inbox, (_, start) = Inbox(spark, tmp_path / "inbox", "tx_messages"), JOBS[name]
+    inbox.add([message(0, sale("10:00", 1.0))])
+    drain(start, inbox.stream, *folders)
+    with pytest.raises(StaleBatch):
+        drain(start, inbox.stream, folders[0], str(tmp_path / "another checkpoint"))
+
+
+def test_windows_before_1970_close_too(spark, tmp_path, folders):
+    inbox = Inbox(spark, tmp_path / "inbox", "tx_archive")
+    inbox.add([{"timestamp": at(f"1969-07-20 20:0{minute}")} for minute in (0, 1, 2, 5)])
+    closed = drain(windows.start_closed_windows, inbox.stream, *folders)
+    assert_rows(closed.select(F.minute("window_start")), [(0,), (1,), (2,)])
+
+
 LATE_BATCHES = [
     [sale("10:00:05", 10.0), sale("10:00:59.999999", 20.0), sale("10:01:00", 30.0)],
     [sale("10:05:00", 40.0)],
@@ -216,16 +291,16 @@ def test_window_upsert_counts_every_row_that_is_not_late(spark, sample_dir):
 def test_a_late_purchase_joins_two_runs(spark, tmp_path, folders):
     inbox = Inbox(spark, tmp_path / "inbox", "tx_archive")
     inbox.add([sale(time, 1.0) for time in ("10:00", "10:00", "10:05", "10:15", "10:15", "10:16")])
-    assert alerts.start_purchase_bursts(inbox.stream, *folders, BACKLOG).wait().count() == 2
+    assert bursts.start_purchase_bursts(inbox.stream, *folders, BACKLOG).wait().count() == 2
     inbox.add([sale("10:10", 1.0), sale("10:21:00.000001", 1.0)])
     joined = ("u", at("2024-01-01 10:00"), at("2024-01-01 10:16"), 7, 7.0)
-    assert_rows(alerts.start_purchase_bursts(inbox.stream, *folders, BACKLOG).wait(), [joined])
+    assert_rows(bursts.start_purchase_bursts(inbox.stream, *folders, BACKLOG).wait(), [joined])
 
 
 def test_bursts_with_a_lateness_are_appended_once_final(spark, tmp_path, folders):
     inbox = Inbox(spark, tmp_path / "inbox", "tx_archive")
     inbox.add([sale(time, 1.0) for time in ("10:00", "11:00") * 3])
-    output = alerts.start_purchase_bursts(inbox.stream, *folders, BACKLOG, lateness="1 minute")
+    output = bursts.start_purchase_bursts(inbox.stream, *folders, BACKLOG, lateness="1 minute")
     assert_rows(output.wait(), [("u", at("2024-01-01 10:00"), at("2024-01-01 10:00"), 3, 3.0)])
 
 
@@ -243,6 +318,30 @@ def test_consumer_runs_three_outputs_and_resumes(spark, tmp_path, capsys):
     assert_rows(running.revenue.read().select("total_revenue", "num_transactions"), [(24.5, 2)])
 
 
+def test_console_views_hide_nothing_silently(spark, tmp_path, capsys):
+    inbox = Inbox(spark, tmp_path / "inbox", "tx_messages")
+    times = [at("2024-01-01") + timedelta(hours=hours) for hours in range(1100)]
+    inbox.add([message(n, {"timestamp": time}) for n, time in enumerate(times)])
+    locations = (str(tmp_path / name) for name in "abc")
+    supervise(consumer.start_consumer(inbox.stream, *locations, trigger=BACKLOG).queries)
+    printed = capsys.readouterr().out
+    starts = [at(line[:19]) for line in printed.splitlines() if line.startswith("2024")]
+    assert starts == times[::-1] and "and 1,080 more" in printed
+
+
+def test_documents_follow_a_growing_archive(spark, tmp_path, folders):
+    inbox, archive = Inbox(spark, tmp_path / "inbox", "tx_messages"), str(tmp_path / "archive")
+    with pytest.raises(NoDataYet):
+        documents.follow_dashboard(spark, archive, *folders)
+    for users in (range(500), (0, 500)):
+        inbox.add([message(user, sale("10:00", 5.0, user_id=str(user))) for user in users])
+        drain(consumer.start_archive, inbox.stream, archive, f"{archive}-progress")
+        with measured(spark) as work:
+            published = drain(documents.follow_dashboard, spark, archive, *folders)
+    stats = dict(published.where("document = 'stats'").select("field", "number_value").collect())
+    assert (stats["total_transactions"], stats["total_users"]) == (502, 501) and work.read < 200
+
+
 def test_consumer_paces_its_outputs_and_stops_on_request(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", "tx_messages")
     before = spark.conf.getAll
@@ -259,7 +358,7 @@ def test_consumer_paces_its_outputs_and_stops_on_request(spark, tmp_path):
 
 
 def test_a_failing_output_stops_the_others(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
+    monkeypatch.setattr(DailyTable, "upsert", lambda *_: 1 / 0)
     inbox = Inbox(spark, tmp_path / "inbox", "tx_messages")
     inbox.add([message(0, sale("10:00", 1.0))])
     running = consumer.start_consumer(inbox.stream, *(str(tmp_path / name) for name in "abc"))
@@ -296,11 +395,24 @@ def test_health_shows_the_backlog_draining(spark, sample_dir):
         assert batch["backlog_messages"] == waiting
         assert batch["messages_per_second"] > 0 and batch["median_delay_seconds"] > 0
     assert waiting == 0
+    assert [batch["falling_behind"] for batch in batches] == [True, True, False]
     topic = read_table(spark, sample_dir, "tx_messages")
     first, last = topic.agg(F.min("received_at"), F.max("received_at")).first()
     assert all(timedelta(seconds=batch["longest_wait_seconds"]) < last - first for batch in batches)
 
 
+def test_the_backlog_does_not_depend_on_arrival_times(spark, tmp_path, folders):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    topic.publish(spark.range(30, numPartitions=1).select(F.lit("{}").alias("value")))
+    replay = Replay(topic.read(spark), F.col("topic_offset"), [4, 17])
+    while replay.deliver():
+        health = HealthLog(spark, str(tmp_path / "health"), topic)
+        query = consumer.start_archive(replay.stream, *folders, BACKLOG).query
+        supervise([query])
+        health.poll(query)
+    assert_rows(health.read().select("messages", "backlog_messages"), [(5, 25), (13, 12), (12, 0)])
+
+
 @pytest.mark.parametrize("patience, behind", [(timedelta(minutes=1), True), (timedelta.max, False)])
 def test_health_warns_only_when_falling_behind(spark, tmp_path, folders, caplog, patience, behind):
     inbox = Inbox(spark, tmp_path / "inbox", "tx_messages")

@@ -1,24 +1,29 @@
 """Run the shop's streaming and batch jobs."""
 
 import argparse
+import inspect
 import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.jobs import archive, dashboard, messages, report, warehouse
+from tillflow.jobs.dimension import CustomerDimension
+from tillflow.jobs.retention import RetainedArchive
+from tillflow.models.fraud import LiveFraudModel
 from tillflow.operators.codec import decode_transactions
 from tillflow.plans.catalog import all_plans
 from tillflow.schemas import TABLES
 from tillflow.session import build_session
 from tillflow.sources.archive import NoDataYet, follow_archive, scan_archive
 from tillflow.sources.synthetic import generate_stream, generate_transactions
+from tillflow.sources.tables import stream_parquet
 from tillflow.sources.topics import FolderTopic, KafkaTopic, Topic
-from tillflow.streaming import alerts, lateness, panels, windows
+from tillflow.streaming import alerts, bursts, checkouts, documents, lateness, panels, windows
 from tillflow.streaming.consumer import CONSOLE_ROWS, start_consumer
 from tillflow.streaming.health import HealthLog
 from tillflow.streaming.producer import start_publishing
@@ -27,16 +32,20 @@ from tillflow.streaming.runtime import BACKLOG, supervise
 NO_DATA_YET = 3
 
 _JOBS_ON_MESSAGES = {
+    "fraud-scoring": alerts.start_fraud_scoring,
     "high-ticket-alerts": alerts.start_high_ticket_alerts,
     "late-messages": lateness.start_late_messages,
     "progress": panels.start_ingest_progress,
+    "rule-alerts": alerts.start_rule_digest,
     "top-transactions": panels.start_top_transactions,
     "user-spend": panels.start_user_spend,
 }
 _JOBS_ON_TRANSACTIONS = {
+    "checkout-conversion": checkouts.start_checkout_conversion,
     "closed-windows": windows.start_closed_windows,
     "deduplicated-revenue": windows.start_deduplicated_revenue,
-    "purchase-bursts": alerts.start_purchase_bursts,
+    "purchase-bursts": bursts.start_purchase_bursts,
+    "recent-transactions": panels.start_recent_transactions,
     "trending-categories": windows.start_trending_categories,
     "window-upsert": windows.start_window_upsert,
 }
@@ -64,6 +73,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def consume(spark: SparkSession, options: Options) -> None:
     """Archive and show a topic's transactions, and keep revenue per minute, until stopped."""
     topic = _topic(options)
+    archived = scan_archive(spark, options.archive, missing_ok=True).count()
+    health = HealthLog(spark, f"{options.output}/health", topic, consumed=archived)
     consumer = start_consumer(
         topic.stream(spark),
         options.archive,
@@ -72,8 +83,8 @@ def consume(spark: SparkSession, options: Options) -> None:
         options.trigger,
         options.console_rows,
         options.by_day,
+        options.console_windows,
     )
-    health = HealthLog(spark, f"{options.output}/health", topic)
     _run_until_stopped(consumer.queries, on_poll=lambda: health.poll(consumer.archive.query))
 
 
@@ -93,8 +104,14 @@ def snapshot(spark: SparkSession, options: Options) -> None:
     dashboard.publish_dashboard(spark, options.archive, options.output)
 
 
+def live_snapshot(spark: SparkSession, options: Options) -> None:
+    """Keep the dashboard's six JSON documents current from new archive rows, until stopped."""
+    locations = options.archive, options.output, f"{options.checkpoints}/documents"
+    _run_until_stopped([documents.follow_dashboard(spark, *locations, **_pace(options)).query])
+
+
 def live_dashboard(spark: SparkSession, options: Options) -> None:
-    """Keep the dashboard's charts and headline figures current as the archive grows."""
+    """Keep the charts and headline figures current as tables, as the archive grows."""
     rows = follow_archive(spark, options.archive)
     jobs = {"breakdowns": panels.start_live_breakdowns, "stats": panels.start_dashboard_stats}
     outputs = (
@@ -108,11 +125,22 @@ def watch(spark: SparkSession, options: Options) -> None:
     """Run one of the live jobs on a topic, until stopped."""
     rows = _topic(options).stream(spark)
     if options.job in _JOBS_ON_TRANSACTIONS:
-        start, rows = _JOBS_ON_TRANSACTIONS[options.job], decode_transactions(rows)
+        start, inputs = _JOBS_ON_TRANSACTIONS[options.job], {"transactions": decode_transactions(rows)}
     else:
-        start = _JOBS_ON_MESSAGES[options.job]
-    checkpoint = f"{options.checkpoints}/{options.job}"
-    query = start(rows, options.output, checkpoint, **_pace(options)).query
+        start, inputs = _JOBS_ON_MESSAGES[options.job], {"messages": rows}
+    extras = {
+        "events": options.events and stream_parquet(spark, options.events, TABLES["site_events"]),
+        "rules": options.rules and _table(spark, options.rules, "alert_rules"),
+        "model_path": options.model_path,
+        "lateness": options.lateness,
+    }
+    inputs |= {name: value for name, value in extras.items() if value is not None}
+    inputs |= {"path": options.output, "checkpoint": f"{options.checkpoints}/{options.job}"}
+    try:
+        inspect.signature(start).bind(**inputs)
+    except TypeError as mismatch:
+        raise SystemExit(f"The options do not suit {options.job}: {mismatch}") from None
+    query = start(**inputs, **_pace(options)).query
     _run_until_stopped([query], on_poll=windows.LateRowCounter(query).poll)
 
 
@@ -135,7 +163,7 @@ def publish(spark: SparkSession, options: Options) -> None:
 
 def quarantine(spark: SparkSession, options: Options) -> None:
     """Sort a topic's messages into accepted transactions and rejected messages."""
-    known_labels = spark.read.schema(TABLES["known_labels"]).parquet(options.labels)
+    known_labels = _table(spark, options.labels, "known_labels")
     messages.quarantine_messages(_topic(options).read(spark), known_labels, options.output)
 
 
@@ -154,9 +182,26 @@ def backfill(spark: SparkSession, options: Options) -> None:
     archive.backfill_archive(_topic(options).read(spark), options.archive, options.output)
 
 
+def expire(spark: SparkSession, options: Options) -> None:
+    """Fold a compacted archive's days before a cut-off into monthly totals, and take them out."""
+    RetainedArchive(spark, options.archive, options.output).expire(options.before)
+
+
+def merge_segments(spark: SparkSession, options: Options) -> None:
+    """Merge an increment of the segment log into the customer dimension."""
+    entries = _table(spark, options.segments, "shopper_segments")
+    CustomerDimension(spark, options.output).merge(entries, options.number)
+
+
+def train_fraud_model(spark: SparkSession, options: Options) -> None:
+    """Learn from reviewed transactions, and save a model for live fraud scoring."""
+    reviews = _table(spark, options.reviews, "fraud_reviews")
+    LiveFraudModel.train(scan_archive(spark, options.archive), reviews).save(options.output)
+
+
 def export(spark: SparkSession, options: Options) -> None:
     """Export the archive as fact and dimension tables."""
-    known_labels = spark.read.schema(TABLES["known_labels"]).parquet(options.labels)
+    known_labels = _table(spark, options.labels, "known_labels")
     warehouse.export_warehouse(scan_archive(spark, options.archive), known_labels, options.output)
 
 
@@ -193,6 +238,10 @@ def _pace(options: Options) -> dict[str, str]:
     return {"trigger": options.trigger} if options.trigger else {}
 
 
+def _table(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    return spark.read.schema(TABLES[layout]).parquet(path)
+
+
 def _topic(options: Options) -> Topic:
     if options.brokers:
         return KafkaTopic(options.brokers, options.topic, options.starting_offsets)
@@ -203,6 +252,8 @@ _REQUIRED = {
     "topic": "a folder of message files, or the topic's name if --brokers is given",
     "archive": "the Parquet folder of transactions",
     "labels": "the Parquet table of accepted labels",
+    "reviews": "the Parquet table of fraud reviews",
+    "segments": "a Parquet table of new entries of the segment log",
     "data": "the folder that holds the shop's tables",
     "checkpoints": "where the streams keep their progress",
     "output": "where to write",
@@ -227,16 +278,29 @@ def _parser() -> argparse.ArgumentParser:
 
     consumer = add(consume, "topic", "archive", "output", "checkpoints")
     consumer.add_argument("--console-rows", type=int, default=CONSOLE_ROWS)
+    consumer.add_argument("--console-windows", type=int, help="print only the newest windows")
     consumer.add_argument("--by-day", action="store_true", help="divide the archive by event day")
     watcher = add(watch, "topic", "output", "checkpoints")
     watcher.add_argument("job", choices=sorted(_JOBS_ON_MESSAGES | _JOBS_ON_TRANSACTIONS))
-    for streaming in (consumer, watcher, add(live_dashboard, "archive", "output", "checkpoints")):
+    watcher.add_argument("--lateness", help="for window and burst jobs: give up later rows")
+    watcher.add_argument("--rules", help="for rule-alerts: the Parquet table of rules")
+    watcher.add_argument("--events", help="for checkout-conversion: the folder of site events")
+    watcher.add_argument("--model-path", help="for fraud-scoring: a saved model")
+    followers = (add(job, "archive", "output", "checkpoints") for job in (live_snapshot, live_dashboard))
+    for streaming in (consumer, watcher, *followers):
         streaming.add_argument("--trigger", help=f"an interval, or '{BACKLOG}' to stop when done")
     add(catch_up, "topic", "archive", "output", "checkpoints").set_defaults(
         starting_offsets="earliest"
     )
     for command in (sales_report, snapshot, compact, deduplicate):
         add(command, "archive", "output")
+    add(expire, "archive", "output").add_argument(
+        "--before", type=date.fromisoformat, required=True, help="the first UTC day that stays"
+    )
+    add(merge_segments, "segments", "output").add_argument(
+        "--number", type=int, required=True, help="rises with each increment; a retry repeats it"
+    )
+    add(train_fraud_model, "archive", "reviews", "output")
     add(backfill, "topic", "archive", "output")
     add(export, "archive", "labels", "output")
     add(quarantine, "topic", "labels", "output")

@@ -39,7 +39,7 @@ def compact_archive(
     A quiet day becomes one file, while a busy one is split over tasks and files of bounded size.
     The days replace their earlier versions in ``target`` only once the row count is verified.
     """
-    _require_divided_by(spark, target, "day")
+    require_divided_by(spark, target, "day")
     source = scan_archive(spark, archive)
     by_day = source.withColumn("day", utc_day()).hint("rebalance", "day")
     with staged(spark, target) as draft:
@@ -58,7 +58,7 @@ def backfill_archive(messages: DataFrame, archive: str, target: str) -> DataFram
     repeating one, also after a crash, adds nothing twice.
     """
     spark = messages.sparkSession
-    _require_divided_by(spark, target, "origin")
+    require_divided_by(spark, target, "origin")
 
     def merged() -> DataFrame:
         rows = spark.read.schema(f"{TRANSACTION}, origin string").parquet(target)
@@ -80,7 +80,7 @@ def _manifest(compacted: DataFrame) -> DataFrame:
     )
 
 
-def _require_divided_by(spark: SparkSession, path: str, column: str) -> None:
+def require_divided_by(spark: SparkSession, path: str, column: str) -> None:
     """Refuse to write into a folder that is some other table, such as the source itself."""
     folder = Location(spark, path)
     if (folder / "_spark_metadata").exists():

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.distributed.joins import broadcast_if_small
+from tillflow.distributed.joins import broadcast_if_small, lookup
 from tillflow.functions.columns import all_of, present
 from tillflow.functions.money import exceeds
 from tillflow.schemas import LABEL_FIELDS
+from tillflow.workspace import pin
 
 HIGH_TICKET = 1000.0
 
@@ -62,6 +63,40 @@ def custom_alerts(transactions: DataFrame, rules: DataFrame) -> DataFrame:
     return matches.select("rule_id", "transaction_id", "user_id", "amount", "timestamp")
 
 
+def alert_rule_backtest(transactions: DataFrame, rules: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """How often each rule is right, how much fraud it finds, and how much that no other rule finds.
+
+    A transaction is an id, however many rows carry it. ``verdicts`` has one ``is_fraud`` for each
+    judged id; those of ids that the archive lacks are ignored.
+    """
+    identified, verdicts = transactions.where(present("transaction_id")), pin(verdicts)
+    flags = match_rules(identified, rules).select("rule_id", "transaction_id").distinct()
+    flags = pin(lookup(flags, verdicts, ["transaction_id"], "left", costly=True))
+    per_rule = flags.groupBy("rule_id").agg(
+        F.count("*").alias("flagged"),
+        F.count_if("is_fraud").alias("frauds"),
+        F.count_if(~F.col("is_fraud")).alias("genuine"),
+    )
+    sole = (
+        flags.where("is_fraud")
+        .groupBy("transaction_id")
+        .agg(F.min("rule_id").alias("rule_id"), F.count("*").alias("rules"))
+        .groupBy("rule_id")
+        .agg(F.count_if(F.col("rules") == 1).alias("sole_frauds"))
+    )
+    confirmed = verdicts.where("is_fraud").select("transaction_id")
+    archived = lookup(identified.select("transaction_id"), confirmed, ["transaction_id"], "left_semi")
+    all_frauds = archived.agg(F.count_distinct("transaction_id")).scalar()
+    judged = rules.select("rule_id").distinct().join(per_rule, "rule_id", "left")
+    judged = judged.join(sole, "rule_id", "left")
+    return judged.fillna(0, judged.columns[1:]).withColumns(
+        {
+            "precision": F.try_divide("frauds", F.col("frauds") + F.col("genuine")),
+            "recall": F.try_divide("frauds", all_frauds),
+        }
+    )
+
+
 def _probe(required: Sequence[str]) -> Column:
     """A row's labels as a rule of this shape would state them; null if it lacks one of them."""
     blank = F.lit(None).cast("string")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.models.fraud import verdicts
 from tillflow.operators import alerts, outliers
 from tillflow.sources.tables import read_table
 
@@ -24,6 +25,15 @@ def custom_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule's precision and recall against the fraud verdicts, and the fraud only it finds."""
+    return alerts.alert_rule_backtest(
+        read_table(spark, data_dir, "tx_archive"),
+        read_table(spark, data_dir, "alert_rules"),
+        verdicts(read_table(spark, data_dir, "fraud_reviews")),
+    )
+
+
 def amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases far above their user's last 30 days."""
     return outliers.amount_anomalies(read_table(spark, data_dir, "tx_archive"))

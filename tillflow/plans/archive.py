@@ -1,9 +1,13 @@
 """Reading, cleaning, repairing and exporting the archive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.jobs import archive as upkeep
+from tillflow.jobs.dimension import CustomerDimension
+from tillflow.jobs.retention import RetainedArchive
 from tillflow.jobs.rollups import DailyRollup
 from tillflow.jobs.warehouse import export_warehouse
 from tillflow.operators import codec, quality
@@ -73,6 +77,26 @@ def daily_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.read()
 
 
+def archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire a copy of the archive in two steps, the last retried; return sales from both tiers."""
+    folder = new_folder(spark, "retention")
+    upkeep.compact_archive(spark, table_path(data_dir, "tx_archive"), f"{folder}/archive")
+    retained = RetainedArchive(spark, f"{folder}/archive", f"{folder}/summary")
+    for cut_off in (date(2024, 7, 15), date(2024, 10, 15), date(2024, 10, 15)):
+        retained.expire(cut_off)
+    return retained.monthly_sales()
+
+
+def customer_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the segment log in three increments that ignore time, and return the users' periods."""
+    log = read_table(spark, data_dir, "shopper_segments")
+    increment = F.pmod(F.xxhash64(*log.columns), F.lit(3))
+    dimension = CustomerDimension(spark, new_folder(spark, "dimension"))
+    for number in (0, 1, 2, 2):
+        dimension.merge(log.where(increment == number), number)
+    return dimension.read()
+
+
 def archive_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and values out of domain for each column."""
     return quality.quality_profile(

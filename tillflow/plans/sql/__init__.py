@@ -20,7 +20,7 @@ def stated_plans() -> list[str]:
 
 def expected_sql(plan: str) -> str:
     """The complete statement of a plan's result."""
-    statement = re.sub(r"\{([a-z_]+)\}", lambda other: f"({_read(other[1])})", _read(plan))
+    statement = _expanded(plan)
     subqueries: list[str] = []
     for name in reversed(_SHARED):
         if re.search(rf"\b{name}\b", " ".join([statement, *subqueries])):
@@ -30,5 +30,9 @@ def expected_sql(plan: str) -> str:
     return f"WITH {', '.join(subqueries)}\nSELECT * FROM (\n{statement})"
 
 
+def _expanded(plan: str) -> str:
+    return re.sub(r"\{([a-z_]+)\}", lambda other: f"({_expanded(other[1])})", _read(plan))
+
+
 def _read(name: str) -> str:
     return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

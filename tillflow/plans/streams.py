@@ -1,11 +1,13 @@
 """The streaming jobs, run over the stored tables until nothing is left."""
 
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.times import micros
 from tillflow.jobs.messages import ingest_and_report
 from tillflow.models.fraud import LiveFraudModel
 from tillflow.operators.codec import decode_transactions
@@ -13,7 +15,17 @@ from tillflow.operators.report import section_totals
 from tillflow.sources.replay import Replay
 from tillflow.sources.tables import read_table, stream_table, table_path
 from tillflow.sources.topics import FolderTopic
-from tillflow.streaming import alerts, checkouts, consumer, health, lateness, panels, windows
+from tillflow.streaming import (
+    alerts,
+    bursts,
+    checkouts,
+    consumer,
+    documents,
+    health,
+    lateness,
+    panels,
+    windows,
+)
 from tillflow.streaming.runtime import BACKLOG, Output, supervise
 from tillflow.workspace import new_folder
 
@@ -52,10 +64,12 @@ def ingest_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the topic in three batches and return the consumer's health after each."""
-    replay = _replay_by_arrival(spark, data_dir, instalments=3)
-    topic = FolderTopic(table_path(data_dir, "tx_messages"))
-    log = health.HealthLog(spark, new_folder(spark, "health"), topic, replayed=True)
+    """The consumer's health in three batches: two that clear a backlog, and one that keeps up."""
+    topic, arrival = FolderTopic(table_path(data_dir, "tx_messages")), F.unix_micros("received_at")
+    caught_up = F.max(arrival) - micros(timedelta(seconds=15))
+    [cuts] = topic.read(spark).agg(F.percentile_approx(arrival, 0.5), caught_up).collect()
+    replay = Replay(topic.read(spark), arrival, [cut or 0 for cut in cuts])
+    log = health.HealthLog(spark, new_folder(spark, "health"), topic, replayed=True, consumed=0)
     query = consumer.start_archive(replay.stream, *_folders(spark), _AT_ONCE).query
     replay.feed(query, after_each=lambda: log.poll(query))
     return log.read()
@@ -132,6 +146,16 @@ def stream_top_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(panels.start_top_transactions, _messages(spark, data_dir))
 
 
+def stream_recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed of the twenty newest transactions, from the archive in two runs."""
+    return _drain_in_runs(panels.start_recent_transactions, read_table(spark, data_dir, "tx_archive"))
+
+
+def stream_dashboard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the six JSON documents current over two runs, and return their values as read back."""
+    return _drain_in_runs(documents.start_documents, read_table(spark, data_dir, "tx_archive"))
+
+
 def stream_user_spend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of every user's spend and latest activity."""
     return _drain(panels.start_user_spend, _messages(spark, data_dir))
@@ -150,7 +174,7 @@ def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_purchase_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more purchases on one account, at most five minutes apart."""
-    return _drain(alerts.start_purchase_bursts, _transactions(spark, data_dir))
+    return _drain(bursts.start_purchase_bursts, _transactions(spark, data_dir))
 
 
 def stream_checkout_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,3 +217,13 @@ def _folders(spark: SparkSession) -> tuple[str, str]:
 
 def _drain(start: Callable[..., Output], stream: DataFrame, *inputs: object) -> DataFrame:
     return start(stream, *inputs, *_folders(stream.sparkSession), BACKLOG).wait()
+
+
+def _drain_in_runs(start: Callable[..., Output], archive: DataFrame) -> DataFrame:
+    """Deliver the archive in two batches that ignore time, with a restart between them."""
+    replay, folders = Replay(archive, F.hash("timestamp"), [0]), _folders(archive.sparkSession)
+    for _ in range(2):
+        replay.deliver()
+        output = start(replay.stream, *folders, BACKLOG)
+        supervise([output.query])
+    return output.read()

@@ -14,11 +14,12 @@ from tillflow.functions.money import (
     to_cents,
 )
 from tillflow.operators.codec import decode_transactions
+from tillflow.operators.dashboard import as_feed, newest_rows
 from tillflow.operators.sketches import distinct_sketch
 from tillflow.operators.totals import sales_totals
 from tillflow.schemas import LABEL_FIELDS, POSITION_FIELDS, TRANSACTION_FIELDS
 from tillflow.sources.stored import KeyedTable
-from tillflow.streaming.runtime import LARGE_STATE, Output, each_batch, replace_rows, upsert_rows
+from tillflow.streaming.runtime import LARGE_STATE, Output, replace_rows, store_batches, upsert_rows
 
 
 def start_live_breakdowns(
@@ -67,7 +68,8 @@ def start_ingest_progress(
         table.replace(figures, number)
         table.read().show(truncate=False)
 
-    return Output(each_batch(progress, store_and_show, checkpoint, trigger, "complete"), table.read)
+    query = store_batches(progress, store_and_show, path, checkpoint, trigger, "complete")
+    return Output(query, table.read)
 
 
 def start_top_transactions(
@@ -89,10 +91,25 @@ def start_top_transactions(
     def update(batch: DataFrame, number: int) -> None:
         table.replace(best(batch.unionByName(table.read(before=number).drop("rank"))), number)
 
-    query = each_batch(entrants, update, checkpoint, trigger)
+    query = store_batches(entrants, update, path, checkpoint, trigger)
     return Output(query, lambda: table.read().drop(*POSITION_FIELDS))
 
 
+def start_recent_transactions(
+    transactions: DataFrame, path: str, checkpoint: str, trigger: str = "10 seconds", k: int = 20
+) -> Output:
+    """Keep the feed of the ``k`` newest transactions by event time. They are all the state."""
+    entrants = transactions.select(*TRANSACTION_FIELDS)
+    table = KeyedTable(transactions.sparkSession, path, schema=newest_rows(entrants, k).schema)
+
+    def update(batch: DataFrame, number: int) -> None:
+        previous = table.read(before=number).drop("rank")
+        table.replace(newest_rows(batch.unionByName(previous), k), number)
+
+    query = store_batches(entrants, update, path, checkpoint, trigger)
+    return Output(query, lambda: as_feed(table.read()))
+
+
 def start_user_spend(
     messages: DataFrame, path: str, checkpoint: str, trigger: str = "30 seconds"
 ) -> Output:
