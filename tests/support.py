@@ -64,7 +64,7 @@ def settings(spark, values: dict[str, str]):
 
 @contextmanager
 def measured(spark):
-    """Log a block's events; then give its ``jobs`` and the rows ``read``, ``written``, ``shuffled``."""
+    """From a block's event log: its ``jobs``, and rows ``read``, ``written`` and ``shuffled``."""
     jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), SimpleNamespace()
     plain = context.getConf().set("spark.eventLog.compress", "false")
     plain.set("spark.eventLog.rolling.enabled", "false")

@@ -59,7 +59,8 @@ def test_jobs_with_further_inputs(spark, odd_dir, tmp_path):
         until_done = "--topic #tx_messages.parquet --checkpoints @c --trigger backlog"
         return run(f"watch {job} {options} --output @{job} {until_done}")
 
-    run("train-fraud-model --archive #tx_archive.parquet --reviews #fraud_reviews.parquet --output @m")
+    reviewed = "--archive #tx_archive.parquet --reviews #fraud_reviews.parquet"
+    run(f"train-fraud-model {reviewed} --output @m")
     for job, options in {
         "fraud-scoring": "--model-path @m",
         "rule-alerts": "--rules #alert_rules.parquet",
@@ -70,7 +71,8 @@ def test_jobs_with_further_inputs(spark, odd_dir, tmp_path):
         assert watch(job, options) == 0 and list((tmp_path / job).rglob("*.parquet"))
     with pytest.raises(SystemExit, match="lateness"):
         watch("user-spend", "--lateness 1")
-    arguments = f"--topic {odd_dir}/tx_messages.parquet --checkpoints {tmp_path} --output {tmp_path}/b"
+    locations = f"--checkpoints {tmp_path} --output {tmp_path}/b"
+    arguments = f"--topic {odd_dir}/tx_messages.parquet {locations}"
     timing = ["--trigger", "backlog", "--lateness", "1 minute"]
     assert main(["watch", "purchase-bursts", *arguments.split(), *timing], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/b").count() > 0

@@ -8,10 +8,11 @@ from itertools import pairwise, permutations
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, frame, measured, records
+from tests.support import assert_rows, frame, measured, records, settings
 from tillflow.distributed import cooccurrence, graph
 from tillflow.operators import accounts
 from tillflow.plans import site
+from tillflow.session import TASK_ROWS
 from tillflow.workspace import pin
 
 
@@ -76,14 +77,15 @@ def test_a_chain_of_thousands_of_accounts(spark):
     assert_rows(accounts.fraud_proximity(events, archive, reviews), expected)
 
 
-def test_a_search_goes_on_where_a_part_is_too_large_for_a_task(strained, monkeypatch):
+def test_a_search_goes_on_where_a_part_is_too_large_for_a_task(spark, monkeypatch):
     monkeypatch.setattr(graph, "_HOPS_BETWEEN_SPLITS", 3)
-    chains = {0: 18, 100: 6}
-    members = [(start + hops, hops, start) for start, length in chains.items() for hops in range(length)]
+    chains = {0: 15, 100: 6}
+    members = [(start + hops, hops, start) for start in chains for hops in range(chains[start])]
     rows = [(member, member + side) for member, _, _ in members for side in (0, 1)] + [(-5, -5)]
-    links = strained.createDataFrame(rows, "member long, hub long").coalesce(1)
-    sources = strained.createDataFrame([(start,) for start in chains], "member long")
-    assert_rows(graph.nearest_sources(links, sources), members)
+    links = spark.createDataFrame(rows, "member long, hub long").coalesce(1)
+    sources = spark.createDataFrame([(start,) for start in chains], "member long")
+    with settings(spark, {TASK_ROWS: "20"}):
+        assert_rows(graph.nearest_sources(links, sources), members)
 
 
 def test_product_rank(scenario):
@@ -133,7 +135,8 @@ def test_companions_are_exact_whichever_baskets_count_as_large(spark, monkeypatc
 def test_overlapping_large_baskets_shuffle_in_proportion_to_their_rows(spark):
     shuffled = []
     for size in (300, 600):
-        held = np.random.default_rng(size).permuted(np.tile(np.arange(4 * size) < size, (40, 1)), axis=1)
+        ordered = np.tile(np.arange(4 * size) < size, (40, 1))
+        held = np.random.default_rng(size).permuted(ordered, axis=1)
         shared = held.T.astype(float) @ held
         np.fill_diagonal(shared, 0)
         expected = [

@@ -62,7 +62,7 @@ def test_report_is_printed_and_saved_over_the_previous_one(strained, tmp_path, c
     assert printed.startswith("1,001 transactions analysées\n1001 utilisateurs uniques\n")
     assert "Montant moyen            : 1000.13€\n" in printed
     assert "Quantité moyenne         : 2.00 articles\n" in printed
-    for table in ("par catégorie", "par ville", "de paiement", "10 utilisateurs", "10 transactions"):
+    for table in ("par catégorie", "par ville", "paiement", "10 utilisateurs", "10 transactions"):
         assert table in printed
 
 

@@ -12,7 +12,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import wire, write_table
-from tests.support import assert_matches_sql, assert_rows, at, cents, duck, frame, measured, settings
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    cents,
+    duck,
+    frame,
+    measured,
+    settings,
+)
 from tillflow.models.fraud import LiveFraudModel
 from tillflow.operators.codec import decode_transactions
 from tillflow.plans import streams
@@ -24,7 +33,16 @@ from tillflow.sources.replay import Replay
 from tillflow.sources.stored import AppendTable, DailyTable, KeyedTable, StaleBatch
 from tillflow.sources.tables import read_table, stream_parquet
 from tillflow.sources.topics import FolderTopic
-from tillflow.streaming import alerts, bursts, checkouts, consumer, documents, lateness, panels, windows
+from tillflow.streaming import (
+    alerts,
+    bursts,
+    checkouts,
+    consumer,
+    documents,
+    lateness,
+    panels,
+    windows,
+)
 from tillflow.streaming.health import HealthLog
 from tillflow.streaming.producer import start_publishing
 from tillflow.streaming.runtime import BACKLOG, supervise
@@ -171,7 +189,7 @@ def busy_month():
     """Thirty days on which every half hour has its own user, category and payment method."""
     times = (at("2024-01-01") + timedelta(minutes=30 * step) for step in range(30 * ROWS_PER_DAY))
     fields = ("user_id", "category", "payment_method")
-    return [sale("00:00", 1.0, timestamp=time, **dict.fromkeys(fields, str(time))) for time in times]
+    return [sale("00:00", 1.0, timestamp=t, **dict.fromkeys(fields, str(t))) for t in times]
 
 
 @pytest.mark.parametrize(
@@ -219,7 +237,9 @@ def test_scoring_one_message_shuffles_no_habits_of_others(spark, tmp_path, folde
     assert work.written == 1 and work.shuffled < 20
 
 
-@pytest.mark.parametrize("name", ["stream_user_spend_upsert", "stream_archive", "stream_ingest_job"])
+@pytest.mark.parametrize(
+    "name", ["stream_user_spend_upsert", "stream_archive", "stream_ingest_job"]
+)
 def test_a_new_checkpoint_may_not_reuse_an_output(spark, tmp_path, folders, name):
     inbox, (_, start) = Inbox(spark, tmp_path / "inbox", "tx_messages"), JOBS[name]
     inbox.add([message(0, sale("10:00", 1.0))])

@@ -125,7 +125,8 @@ def watch(spark: SparkSession, options: Options) -> None:
     """Run one of the live jobs on a topic, until stopped."""
     rows = _topic(options).stream(spark)
     if options.job in _JOBS_ON_TRANSACTIONS:
-        start, inputs = _JOBS_ON_TRANSACTIONS[options.job], {"transactions": decode_transactions(rows)}
+        start = _JOBS_ON_TRANSACTIONS[options.job]
+        inputs = {"transactions": decode_transactions(rows)}
     else:
         start, inputs = _JOBS_ON_MESSAGES[options.job], {"messages": rows}
     extras = {
@@ -286,7 +287,8 @@ def _parser() -> argparse.ArgumentParser:
     watcher.add_argument("--rules", help="for rule-alerts: the Parquet table of rules")
     watcher.add_argument("--events", help="for checkout-conversion: the folder of site events")
     watcher.add_argument("--model-path", help="for fraud-scoring: a saved model")
-    followers = (add(job, "archive", "output", "checkpoints") for job in (live_snapshot, live_dashboard))
+    following = ("archive", "output", "checkpoints")
+    followers = (add(job, *following) for job in (live_snapshot, live_dashboard))
     for streaming in (consumer, watcher, *followers):
         streaming.add_argument("--trigger", help=f"an interval, or '{BACKLOG}' to stop when done")
     add(catch_up, "topic", "archive", "output", "checkpoints").set_defaults(

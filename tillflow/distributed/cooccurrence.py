@@ -142,13 +142,12 @@ def _overlaps(holdings: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
     seated = (
         lookup(slices, reach, ["number"])
         .withColumn("facing", F.explode("blocks"))
-        .select("number", "kinds", F.inline(F.array(seat("block", "facing"), seat("facing", "block"))))
-    )
-    asked = wanted.distinct().withColumns({"row": block_of("kind"), "column": block_of("other_kind")})
-    tasks = parallelism(holdings.sparkSession)
-    tiles, questions = (
-        side.repartition(tasks, "row", "column").groupBy("row", "column") for side in (seated, asked)
+        .select("*", F.inline(F.array(seat("block", "facing"), seat("facing", "block"))))
+        .drop("block", "blocks", "facing")
     )
+    tile = {"row": block_of("kind"), "column": block_of("other_kind")}
+    asked, tasks = wanted.distinct().withColumns(tile), parallelism(holdings.sparkSession)
+    tiles, questions = (side.repartition(tasks, *tile).groupBy(*tile) for side in (seated, asked))
     return tiles.cogroup(questions).applyInPandas(
         lambda held, pairs: count_overlaps(held, pairs, k + 1),
         "kind long, other_kind long, overlap long",

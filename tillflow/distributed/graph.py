@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop().toDF("vertex", "component")
     for merge in reversed(merges):
         merged = lookup(merge, labels.toDF("leader", "component"), ["leader"], "left")
-        labels = spill(merged.select("vertex", F.coalesce("component", "leader").alias("component")))
+        component = F.coalesce("component", "leader").alias("component")
+        labels = spill(merged.select("vertex", component))
     return labels
 
 
@@ -95,10 +96,12 @@ def _finish_small_parts(links: DataFrame, hubs: DataFrame) -> tuple[DataFrame, D
     """The links of the parts too large for a task, and the search of the others from ``hubs``."""
     kind = dict(links.dtypes)["member"]
     firsts = pin(links.groupBy("hub").agg(F.min("member").alias("first")))
-    parts = connected_components(lookup(links, firsts, ["hub"]).select("member", "first").toDF("a", "b"))
+    stars = lookup(links, firsts, ["hub"]).select("member", "first")
+    parts = connected_components(stars.toDF("a", "b"))
     links = spill(lookup(links, parts.toDF("member", "part"), ["member"]))
     large = pin(links.groupBy("part").count().where(F.col("count") > task_rows(links.sparkSession)))
-    small = lookup(lookup(links, large, ["part"], "left_anti"), hubs, ["hub"], "left").groupBy("part")
+    small = lookup(links, large, ["part"], "left_anti")
+    small = lookup(small, hubs, ["hub"], "left").groupBy("part")
     return (
         spill(lookup(links, large, ["part"], "left_semi").drop("part")),
         small.applyInPandas(finish_search, f"member {kind}, hops int, source {kind}"),

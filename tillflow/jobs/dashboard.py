@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.distributed.joins import stacked
@@ -77,7 +77,8 @@ def read_dashboard(spark: SparkSession, output: str) -> DataFrame:
     objects = F.from_json("value", "array<map<string, string>>")
     objects = F.coalesce(objects, F.array(F.from_json("value", "map<string, string>")))
     is_chart, is_number = F.col("document").isin(*_CHARTS), F.col("field").isin(*_NUMBERS)
-    scalars = F.when(is_chart, F.from_json("content", "array<string>")).otherwise(F.array("content"))
+    array = F.from_json("content", "array<string>")
+    scalars = F.when(is_chart, array).otherwise(F.array("content"))
     return (
         documents.select("document", F.posexplode(objects).alias("record", "fields"))
         .select("document", "record", F.explode("fields").alias("field", "content"))
@@ -97,7 +98,7 @@ def _chart_values(labels: DataFrame) -> DataFrame:
     arrays = {"labels": "label", "revenue": euros_or_zero(), "transactions": "identified"}
     texts = {key: json_value(value).alias("text") for key, value in arrays.items()}
     values = [
-        F.when(dimension == own, F.struct(F.lit(_SLOTS.index((name, key))).alias("slot"), texts[key]))
+        F.when(dimension == own, F.struct(_slot((name, key)), texts[key]))
         for name, (own, *keys) in _CHARTS.items()
         for key in keys
     ]
@@ -111,11 +112,15 @@ def _records(name: str, panel: DataFrame) -> DataFrame:
     return panel.select(
         F.col("rank").alias("place"),
         F.lit("").alias("label"),
-        F.lit(_SLOTS.index(name)).alias("slot"),
+        _slot(name),
         json_value(F.struct(*panel.drop("rank").columns)).alias("text"),
     )
 
 
+def _slot(slot: str | tuple[str, str]) -> Column:
+    return F.lit(_SLOTS.index(slot)).alias("slot")
+
+
 def _with_commas(values: Iterable[str]) -> Iterator[str]:
     return (f",{value}" if number else value for number, value in enumerate(values))
 

@@ -50,7 +50,8 @@ def _with_periods(entries: DataFrame) -> DataFrame:
     timeline = ["user_id"], ["valid_from"]
     latest = greatest(F.struct("valid_from", "segment"))
     opens = F.isnull("previous") | ~F.col("previous.segment").eqNullSafe(F.col("segment"))
-    marked = pin(with_preceding(entries, *timeline, {"previous": latest}).withColumn("opens", opens))
+    compared = with_preceding(entries, *timeline, {"previous": latest})
+    marked = pin(compared.withColumn("opens", opens))
     counted = with_preceding(marked, *timeline, {"opened": total(F.col("opens").cast("int"))})
     version = F.when(F.col("opens"), F.zeroifnull("opened") + 1).cast("int").alias("version")
     numbered = pin(counted.select(*entries.columns, version))

@@ -48,9 +48,9 @@ CONSOLE_TEMPLATE = (
     "Quantité totale          : {quantite_total} articles",
 )
 _BREAKDOWNS = {
-    "category": ("Ventes par catégorie", "revenue", "transactions", "montant_moy", "articles_vendus"),
-    "city": ("Ventes par ville", "revenue", "transactions", "montant_moy"),
-    "payment_method": ("Ventes par méthode de paiement", "transactions", "revenue"),
+    "category": ("catégorie", "revenue", "transactions", "montant_moy", "articles_vendus"),
+    "city": ("ville", "revenue", "transactions", "montant_moy"),
+    "payment_method": ("méthode de paiement", "transactions", "revenue"),
 }
 _COUNTS = ("total_transactions", "quantite_total")
 _REVENUES = ("revenue_total", "top_category_revenue", "top_city_revenue")
@@ -80,7 +80,7 @@ class SalesAnalysis:
         )
         for dimension, rows in groupby(text_rows(groups), lambda row: row.dimension):
             title, *columns = _BREAKDOWNS[dimension]
-            print(f"\n{title}")
+            print(f"\nVentes par {title}")
             cells = ([row[name] for name in ("label", *columns)] for row in rows)
             print_rows([dimension, *columns], cells)
         for title, table, money in (

@@ -22,10 +22,10 @@ _MEASURES = ("transactions", "cents", "amounts", "items")
 class RetainedArchive:
     """An archive with one folder per day, as compaction writes it, and the summary of expired days.
 
-    A run moves its days to ``_expired/<number>`` and then stores their totals as the summary's batch
-    of that number. Until then they still count as archived, so each row is in exactly one tier
-    wherever a run dies. Readers of the archive do not see ``_expired``. A storage policy may clear
-    the folder of any number that the summary has.
+    A run moves its days to ``_expired/<number>`` and then stores their totals as the summary's
+    batch of that number. Until then they still count as archived, so each row is in exactly one
+    tier wherever a run dies. Readers of the archive do not see ``_expired``. A storage policy may
+    clear the folder of any number that the summary has.
     """
 
     def __init__(self, spark: SparkSession, archive: str, summary: str):
@@ -48,14 +48,15 @@ class RetainedArchive:
         [(summarised,)] = increment.agg(F.zeroifnull(F.sum("transactions"))).collect()
         kept = scan_archive(self._spark, self._archive.path).count()
         if summarised + kept != rows_before:
-            raise RuntimeError(f"{summarised} rows expire and {kept} stay, but there were {rows_before}")
+            raise RuntimeError(f"Of {rows_before} rows, {summarised} expire and {kept} stay")
         stored = self._summary.read(self._summary.days_of(increment))
         self._summary.upsert(revised_totals(stored, increment, _KEYS), number)
 
     def monthly_sales(self) -> DataFrame:
         """All-time sales by month and labels, from the ``tier`` that holds them."""
         summary = self._summary.read().withColumn("tier", F.lit("summary"))
-        return summary.unionByName(_monthly(self._kept()).withColumn("tier", F.lit("archive"))).select(
+        recent = _monthly(self._kept()).withColumn("tier", F.lit("archive"))
+        return summary.unionByName(recent).select(
             "tier",
             *_KEYS,
             "transactions",
@@ -76,7 +77,8 @@ class RetainedArchive:
 
     def _unsummarised(self) -> list[int]:
         done = max(self._summary.numbers(), default=-1)
-        return [number for number in map(int, (self._archive / "_expired").names()) if number > done]
+        runs = map(int, (self._archive / "_expired").names())
+        return [number for number in runs if number > done]
 
     def _kept(self) -> DataFrame:
         archived = scan_archive(self._spark, self._archive.path)

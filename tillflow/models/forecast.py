@@ -26,7 +26,7 @@ def sales_forecast(
 ) -> DataFrame:
     """A ``forecast`` for the ``horizon`` days after the latest, and a backtest of those up to it.
 
-    The level is that of the last ``level_days``, and the pattern that of the last ``pattern_weeks``.
+    The level comes from the last ``level_days``, and the pattern from the last ``pattern_weeks``.
     The backtest knows only earlier rows. Its days also have the ``actual`` revenue and, to compare
     with, that of the ``same_weekday`` in the last known week.
     """

@@ -63,7 +63,9 @@ def custom_alerts(transactions: DataFrame, rules: DataFrame) -> DataFrame:
     return matches.select("rule_id", "transaction_id", "user_id", "amount", "timestamp")
 
 
-def alert_rule_backtest(transactions: DataFrame, rules: DataFrame, verdicts: DataFrame) -> DataFrame:
+def alert_rule_backtest(
+    transactions: DataFrame, rules: DataFrame, verdicts: DataFrame
+) -> DataFrame:
     """How often each rule is right, how much fraud it finds, and how much that no other rule finds.
 
     A transaction is an id, however many rows carry it. ``verdicts`` has one ``is_fraud`` for each
@@ -85,7 +87,8 @@ def alert_rule_backtest(transactions: DataFrame, rules: DataFrame, verdicts: Dat
         .agg(F.count_if(F.col("rules") == 1).alias("sole_frauds"))
     )
     confirmed = verdicts.where("is_fraud").select("transaction_id")
-    archived = lookup(identified.select("transaction_id"), confirmed, ["transaction_id"], "left_semi")
+    ids = identified.select("transaction_id")
+    archived = lookup(ids, confirmed, ["transaction_id"], "left_semi")
     all_frauds = archived.agg(F.count_distinct("transaction_id")).scalar()
     judged = rules.select("rule_id").distinct().join(per_rule, "rule_id", "left")
     judged = judged.join(sole, "rule_id", "left")

@@ -147,13 +147,13 @@ def chart_series(
 ) -> DataFrame:
     """A ranked breakdown as a JSON object of aligned arrays: the labels and each measure.
 
-    The text comes as a ``payload`` for each ``piece`` from 0, to be joined in that order. A piece has
-    at most ``piece_values`` values, so a chart of any length is built by many tasks.
+    The text comes as a ``payload`` for each ``piece`` from 0, to be joined in that order. A piece
+    has at most ``piece_values`` values, so a chart of any length is built by many tasks.
     """
     rows, arrays = panel.count(), {"labels": label} | {name: name for name in measures}
     if not rows:
         empty = json.dumps(dict.fromkeys(arrays, ()))
-        return panel.sparkSession.range(1).select(F.col("id").alias("piece"), F.lit(empty).alias("payload"))
+        return panel.sparkSession.range(1).toDF("piece").withColumn("payload", F.lit(empty))
 
     rank, values = F.col("rank"), []
     for number, (key, column) in enumerate(arrays.items()):
@@ -165,7 +165,8 @@ def chart_series(
     pieces = panel.select(F.explode(F.array(values)).alias("value")).groupBy(
         F.floor(F.col("value.place") / piece_values).alias("piece")
     )
-    return pieces.agg(F.array_join(F.sort_array(F.collect_list("value"))["text"], "").alias("payload"))
+    texts = F.sort_array(F.collect_list("value"))["text"]
+    return pieces.agg(F.array_join(texts, "").alias("payload"))
 
 
 def records_payload(panel: DataFrame) -> DataFrame:

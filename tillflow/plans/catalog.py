@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +14,20 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 
 def all_plans() -> dict[str, Plan]:
-    """Every public function of this package that takes ``(spark, data_dir)``."""
+    """The plans of all modules of this package."""
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(entry.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                found[name] = function
+        found |= plans_of(importlib.import_module(entry.name))
     return found
+
+
+def plans_of(module: ModuleType) -> dict[str, Plan]:
+    """Every public function of a module that takes ``(spark, data_dir)``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation is DataFrame
+    }

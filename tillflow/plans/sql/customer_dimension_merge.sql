@@ -2,7 +2,8 @@ WITH winners AS (
     SELECT user_id, valid_from, min(segment) AS segment FROM shopper_segments GROUP BY ALL
 ), changes AS (
     FROM winners
-    QUALIFY [segment] IS DISTINCT FROM lag([segment]) OVER (PARTITION BY user_id ORDER BY valid_from)
+    WINDOW entries AS (PARTITION BY user_id ORDER BY valid_from)
+    QUALIFY [segment] IS DISTINCT FROM lag([segment]) OVER entries
 )
 SELECT user_id,
        row_number() OVER periods::INTEGER AS version,

@@ -148,7 +148,8 @@ def stream_top_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of the twenty newest transactions, from the archive in two runs."""
-    return _drain_in_runs(panels.start_recent_transactions, read_table(spark, data_dir, "tx_archive"))
+    archive = read_table(spark, data_dir, "tx_archive")
+    return _drain_in_runs(panels.start_recent_transactions, archive)
 
 
 def stream_dashboard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

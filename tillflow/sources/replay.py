@@ -13,7 +13,9 @@ from tillflow.workspace import new_folder
 _SPLIT_BYTES = 8 * 2**20
 
 
-def instalment_number(rows: DataFrame, position: Column, instalments: int | Sequence[int]) -> Column:
+def instalment_number(
+    rows: DataFrame, position: Column, instalments: int | Sequence[int]
+) -> Column:
     """Number the rows from 0 in parts, in the order of an integer ``position``.
 
     ``instalments`` is a number of parts of similar size, or the positions at which all but the last

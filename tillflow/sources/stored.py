@@ -195,7 +195,7 @@ class DailyTable:
         return [day for (day,) in rows.select(self._day).distinct().collect()]
 
     def read(self, days: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of some or all days, now or as they were before the batch numbered ``before``."""
+        """The rows of some or all days, now or as they were ``before`` a batch's number."""
         index = self._index(before)
         chains = index.values() if days is None else [index[day] for day in {*days} & index.keys()]
         rows = self._scan([chain[0] for chain in chains if len(chain) == 1], like=index)
@@ -227,7 +227,8 @@ class DailyTable:
 
     def _scan(self, folders: Sequence[str], like: dict[int, list[str]]) -> DataFrame:
         if self._schema is None:
-            self._schema = _scan(self._spark, self._root, next(iter(like.values()), []), None).schema
+            one_day = next(iter(like.values()), [])
+            self._schema = _scan(self._spark, self._root, one_day, None).schema
         return _scan(self._spark, self._root, folders, self._schema)
 
     def _write(self, rows: DataFrame, folder: str) -> list[int]:

@@ -49,7 +49,8 @@ def start_purchase_bursts(
         return _summed(rows, "user_id", utc_day().alias("day"), cell).drop("cell")
 
     purchases = purchases.select("user_id", "timestamp", "amount")
-    table = DailyTable(purchases.sparkSession, path, RUN_KEYS, cells(purchases).schema, F.col("day"))
+    spark = purchases.sparkSession
+    table = DailyTable(spark, path, RUN_KEYS, cells(purchases).schema, F.col("day"))
 
     def merge(batch: DataFrame, number: int) -> None:
         with cached(cells(batch)) as new:
@@ -62,9 +63,10 @@ def start_purchase_bursts(
 
 
 def bursts_of(runs: DataFrame, gap: timedelta = BURST_GAP, min_purchases: int = 3) -> DataFrame:
-    """The bursts among stored runs. Only runs that come near midnight are shuffled, to be joined."""
+    """The bursts among stored runs. Only runs near midnight are shuffled, to be joined."""
     runs = runs.where("transactions > 0").drop("day")
-    begins, ends = (F.pmod(F.unix_micros(f"{end}_time"), F.lit(micros(DAY))) for end in ("first", "last"))
+    day = F.lit(micros(DAY))
+    begins, ends = (F.pmod(F.unix_micros(time), day) for time in ("first_time", "last_time"))
     near_midnight = (begins <= micros(gap)) | (ends >= micros(DAY - gap))
     numbered = _with_run_number(runs.where(near_midnight), ["user_id"], gap)
     joined = numbered.groupBy("user_id", "run").agg(*_merged()).drop("run")
@@ -83,7 +85,8 @@ def _revised_runs(stored: DataFrame, new: DataFrame, gap: timedelta) -> DataFram
             F.bool_or(F.isnull("was")).alias("changed"),
         )
         .where("changed")
-        .withColumn("first_time", F.explode(F.array_union("absorbed", F.array("merged.first_time"))))
+        .withColumn("starts", F.array_union("absorbed", F.array("merged.first_time")))
+        .withColumn("first_time", F.explode("starts"))
     )
     live = F.when(F.col("first_time") == F.col("merged.first_time"), F.col("merged"))
     return runs.select(
@@ -121,4 +124,5 @@ def _merged() -> list[Column]:
 
 def _long_enough(runs: DataFrame, min_purchases: int) -> DataFrame:
     bursts = runs.where(F.col("transactions") >= min_purchases)
-    return bursts.select("user_id", "first_time", "last_time", "transactions", euros().alias("revenue"))
+    revenue = euros().alias("revenue")
+    return bursts.select("user_id", "first_time", "last_time", "transactions", revenue)

@@ -87,7 +87,9 @@ def _logged_in(cells: DataFrame, log: DailyTable, length: timedelta, before: int
     """One scan of the days that hold the cells. A short list of cells also prunes within days."""
     numbers = [cell for (cell,) in cells.select("cell").distinct().collect()]
     logged = log.read({cell * length // DAY for cell in numbers}, before)
-    return logged.where(F.col("cell").isin(numbers)) if len(numbers) <= _MOST_LISTED_CELLS else logged
+    if len(numbers) > _MOST_LISTED_CELLS:
+        return logged
+    return logged.where(F.col("cell").isin(numbers))
 
 
 def _with_status(checkouts: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def start_revenue_view(
     """Store revenue per minute and category, and print the table, newest rows first.
 
     There is no watermark, so a row of any age revises its window. State grows with the minutes
-    and categories seen, not with the number of rows. A batch rewrites only the days that it touches.
+    and categories seen, not with the number of rows. A batch rewrites only the days it touches.
     The whole table is printed, unless ``console_rows`` asks for just the newest.
     """
     spark, revenue = messages.sparkSession, window_revenue(decode_transactions(messages))

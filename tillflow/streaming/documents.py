@@ -31,7 +31,7 @@ def start_documents(
     """After each batch, replace the documents by those of a snapshot of all rows so far.
 
     The users seen are stream state, so counting them exactly costs one lookup per user of a batch.
-    All else that is carried over is no larger than the documents, and is stored with the checkpoint.
+    All else that is carried over is no larger than the documents, and lies with the checkpoint.
     """
     spark, state = transactions.sparkSession, f"{checkpoint}/panels"
     sales = transactions.select(*TRANSACTION_FIELDS)
@@ -50,11 +50,14 @@ def start_documents(
             totals = label_totals(rows).unionByName(labels.read(before=number))
             labels.replace(sales_totals(totals, ["dimension", "label"]), number)
             for table, best in ((largest, dashboard.largest_rows), (newest, dashboard.newest_rows)):
-                table.replace(best(rows.unionByName(table.read(before=number).drop("rank"))), number)
-        lists = dashboard.dashboard_top_transactions(largest.read()), dashboard.as_feed(newest.read())
-        write_documents(output, labels.read(), users.read(), *lists)
+                previous = table.read(before=number).drop("rank")
+                table.replace(best(rows.unionByName(previous)), number)
+        top_list = dashboard.dashboard_top_transactions(largest.read())
+        feed = dashboard.as_feed(newest.read())
+        write_documents(output, labels.read(), users.read(), top_list, feed)
 
     Location(spark, output).make_folder()
     both = sales.unionByName(newcomers, allowMissingColumns=True)
-    query = store_batches(both, refresh, state, f"{checkpoint}/query", trigger, "update", LARGE_STATE)
+    progress = f"{checkpoint}/query"
+    query = store_batches(both, refresh, state, progress, trigger, "update", LARGE_STATE)
     return Output(query, lambda: read_dashboard(spark, output))

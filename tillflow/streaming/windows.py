@@ -59,7 +59,8 @@ def _revenue_within(transactions: DataFrame, lateness: str) -> DataFrame:
     A watermark starts at 1970 and would drop earlier rows even if they came first. It therefore
     follows a clock that runs 100,000 years ahead, while each row still counts in its own minute.
     """
-    time = F.least(F.greatest(F.unix_micros("timestamp"), F.lit(-_CLOCK_SHIFT)), F.lit(_CLOCK_SHIFT))
+    limit = F.lit(_CLOCK_SHIFT)
+    time = F.least(F.greatest(F.unix_micros("timestamp"), -limit), limit)
     clock = F.timestamp_micros(time + _CLOCK_SHIFT)
     dated = transactions.where(present("timestamp")).withColumn("clock", clock)
     rows = dated.withWatermark("clock", lateness).withColumn("due", F.window("clock", "1 minute"))
