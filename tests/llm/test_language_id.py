@@ -78,7 +78,8 @@ def test_the_sample_is_bounded_and_balanced(docs):
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     start = language_id._untrained(["a", "b", "c"], 6, random)
-    model = language_id.LanguageModel(start.languages, *(p.astype(float) for p in start.parameters()))
+    precise = (parameter.astype(float) for parameter in start.parameters())
+    model = language_id.LanguageModel(start.languages, *precise)
     windows, classes = random.integers(0, 256, (5, 20), np.uint8), np.array([0, 1, 2, 1, 0])
 
     def loss():

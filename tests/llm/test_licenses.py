@@ -28,7 +28,7 @@ NOTICES = {
     "CC BY-NC-SA 4.0, but the figures are CC-BY": ["cc-by", "cc-by-nc-sa-4.0"],
     "// SPDX-License-Identifier: MIT OR Apache-2.0": ["mit-or-apache-2.0"],
     "This is not licensed under the Apache License 2.0": ["not-apache"],
-    "It is not in the public domain.\nALL RIGHTS\nRESERVED": ["all-rights-reserved", "not-public-domain"],
+    "Not in the public domain. ALL RIGHTS\nRESERVED": ["all-rights-reserved", "not-public-domain"],
 }
 
 
@@ -75,7 +75,7 @@ def test_plan(spark, corpus_dir):
             start: label
             for phrase, label in FAMILIES.items()
             for start, word in enumerate(own)
-            if phrase.startswith(word) and own[start : start + len(phrase.split())] == phrase.split()
+            if phrase.startswith(word) and f"{' '.join(own[start:][:4])} ".startswith(f"{phrase} ")
         }
         _, _, labels, score = brute_force(row["text"])
         ends = min(places, default=None), max(places, default=None)
@@ -83,7 +83,8 @@ def test_plan(spark, corpus_dir):
         expected.append((row["doc_id"], len(own), len(places), *ends, *lists, score))
     result = plans.license_mentions(spark, corpus_dir)
     assert_rows(result, expected)
-    assert not re.search("EvalPython|Exchange", result._jdf.queryExecution().executedPlan().toString())
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("EvalPython|Exchange", plan)
 
 
 def test_overlaps_are_resolved(spark):
@@ -100,14 +101,16 @@ def test_every_rule_passes_its_gate_and_wins_on_its_own(spark, examples):
 
 def test_jumbled_notices_match_the_ungated_scan(spark, examples):
     draw = random.Random(0)
-    fragments = examples + [text.split(" ", 1)[-1] for text in examples] + ["or later", "sa", "2 0"] * 30
+    endings = ["or later", "sa", "2 0"] * 30
+    fragments = examples + [text.split(" ", 1)[-1] for text in examples] + endings
     texts = [", ".join(draw.choices(fragments, k=12)) for _ in range(150)]
     expected = [(number, *brute_force(text)) for number, text in enumerate(texts)]
     assert_rows(summary(documents(spark, enumerate(texts))), expected)
 
 
 def test_odd_rows(spark, odd_docs, no_docs):
-    assert_rows(summary(odd_docs), [(doc_id, *brute_force(text)) for doc_id, text, *_ in odd_rows()])
+    expected = [(doc_id, *brute_force(text)) for doc_id, text, *_ in odd_rows()]
+    assert_rows(summary(odd_docs), expected)
     assert summary(no_docs).collect() == []
     crowded = documents(spark, [(1, "CC BY-NC; " * 30_000)])
     assert_rows(summary(crowded), [(1, 90_000, 60_000, ["cc-by-nc"], 0.6)])

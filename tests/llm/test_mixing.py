@@ -3,8 +3,6 @@
 from collections import Counter
 from itertools import accumulate, cycle
 
-import pytest
-
 from tests.llm.corpora import documents, odd_rows, words
 from tests.support import assert_rows, records, settings
 from tillflow.llm import plans
@@ -32,7 +30,7 @@ def assert_mixed(result, rows):
     for _, text, source in rows:
         sizes[source] += len(words(text))
     wanted, found, taken = targets(sizes), result.collect(), Counter()
-    expected = [(each, len(words(text)), sizes[source], wanted[source]) for each, text, source in rows]
+    expected = [(each, len(words(text)), sizes[own], wanted[own]) for each, text, own in rows]
     assert_rows([row[:4] for row in found], expected)
     for row in found:
         assert row.taken == row.copies * row.size and 0 <= row.copies <= 3

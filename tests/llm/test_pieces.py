@@ -14,10 +14,10 @@ from hypothesis import strategies as st
 from tests.llm.corpora import odd_rows
 from tests.support import assert_rows, records
 from tillflow.llm import pieces, plans
-from tillflow.llm.piece_model import BYTE, UNKNOWN, Piece, PieceModel, code_points
+from tillflow.llm.piece_model import BYTE, UNKNOWN, Piece, PieceModel
 
 FALLBACK = [Piece("<unk>", kind=UNKNOWN), *(Piece(f"<0x{n:02X}>", kind=BYTE) for n in range(256))]
-FRAGMENTS = st.sampled_from([" ", "    ", "▁", "\n", "\0", "<s>", "the", "ing", "==", "aa", "é", "字"])
+FRAGMENTS = st.sampled_from([*" ▁\n\0é字", "    ", "<s>", "the", "ing", "==", "aa"])
 TEXTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=4)).map("".join), min_size=1, max_size=30)
 
 

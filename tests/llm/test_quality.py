@@ -35,7 +35,8 @@ def measures(text):
     repeated = {start + n for start, run in enumerate(runs) if counts[run] > 1 for n in range(8)}
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(own) < 20 or 100 * len(repeated) > 30 * len(own)
-    return len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    duplicates = len(lines) - len(set(lines))
+    return len(own), sum(map(len, own)), symbols, duplicates, len(repeated), failed
 
 
 def tables(spark, folder):
@@ -125,7 +126,8 @@ def test_rule_model_is_accurate_and_calibrated_on_held_out_labels(spark):
     docs, labels = tables(spark, data_dir("sf0.1"))
     # A tenth of the labels is flipped, so that a calibrated model must not be sure.
     flipped = F.when(F.xxhash64("doc_id") % 10 == 0, 1 - F.col("quality"))
-    noisy = labels.withColumns({"truth": F.col("quality"), "quality": F.coalesce(flipped, "quality")})
+    noisy = labels.withColumn("truth", F.col("quality"))
+    noisy = noisy.withColumn("quality", F.coalesce(flipped, "quality"))
     model = fit_ngram_model(docs, noisy.where("doc_id % 2 = 0"))
     held_out = docs.join(noisy.where("doc_id % 2 = 1"), "doc_id")
     judged = apply_quality_rules(held_out, model).where("n_words >= 20").drop("text").toPandas()

@@ -21,7 +21,8 @@ def table_of(spark, folder, *rows_per_file):
     folder.mkdir()
     for number, rows in enumerate(rows_per_file):
         ids = np.arange(rows) + 10_000 * number
-        pq.write_table(pa.table({"doc_id": ids, "text": ["same text"] * rows}), folder / f"{number}.pq")
+        table = pa.table({"doc_id": ids, "text": ["same text"] * rows})
+        pq.write_table(table, folder / f"{number}.parquet")
     return Layout.of_table(spark, str(folder))
 
 
@@ -47,7 +48,8 @@ def test_flows_are_the_cheapest(seed):
 
 def test_plan(spark, corpus_dir):
     result = plans.balanced_shards(spark, corpus_dir).collect()
-    texts = {row["doc_id"]: (row["text"] or "").encode() for row in records(corpus_dir, "documents")}
+    rows = records(corpus_dir, "documents")
+    texts = {row["doc_id"]: (row["text"] or "").encode() for row in rows}
     expected = [(each, len(text) + 1, zlib.crc32(text), "bytes") for each, text in texts.items()]
     assert_rows([row[:4] for row in result], expected)
     mean, longest = sum(row.size for row in result) / 8, max(row.size for row in result)

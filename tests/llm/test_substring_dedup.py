@@ -1,6 +1,7 @@
 """Substring deduplication against SQL and plain Python."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -41,12 +42,13 @@ def test_plan_matches_its_statement(spark, corpus_dir):
     assert_matches_sql(result, duck(corpus_dir), REPEATED_PASSAGES_SQL)
 
 
-@pytest.mark.parametrize("width, vocabulary", [(2, "abcdefghijklmnopqrstuvwxyz"), (7, "abc"), (12, "ab")])
+@pytest.mark.parametrize("width, vocabulary", [(2, ascii_lowercase), (7, "abc"), (12, "ab")])
 def test_tangled_graphs_with_cycles(spark, width, vocabulary):
     draw = random.Random(width)
     texts = [draw.choices(vocabulary, k=draw.randint(0, 60)) for _ in range(60)]
     texts += [draw.choice(texts)[draw.randint(0, 9) :] + draw.choice(texts) for _ in range(40)]
-    texts += [draw.choices(vocabulary, k=draw.randint(1, 4)) * draw.randint(3, 20) for _ in range(40)]
+    periods = [draw.choices(vocabulary, k=draw.randint(1, 4)) for _ in range(40)]
+    texts += [period * draw.randint(3, 20) for period in periods]
     rows = [(draw.randint(0, 200), " ".join(text)) for text in texts]
     assert_rows(outcome(documents(spark, rows), width), brute_force(rows, width))
 
@@ -66,7 +68,7 @@ def test_white_space_outside_the_spans_is_kept(spark):
 
 
 def test_colliding_hashes_remove_nothing_that_is_not_repeated(spark, monkeypatch):
-    monkeypatch.setattr(Texts, "hash_spans", lambda _, starts, ends: (ends - starts).astype(np.uint64))
+    monkeypatch.setattr(Texts, "hash_spans", lambda _, starts, ends: np.uint64(ends - starts))
     rows = [(1, "a bb ccc dddd"), (2, "x yy zzz wwww"), (3, "a bb ccc dddd")]
     assert_rows(outcome(documents(spark, rows), 3), brute_force(rows, 3))
 

@@ -1,9 +1,11 @@
 """NumPy helpers for hashes and ragged arrays, where group ``i`` is ``bounds[i]:bounds[i + 1]``."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
+Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -23,7 +25,7 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * ODD + second)
 
 
-def sliding(values: np.ndarray, width: int, combine=chain) -> np.ndarray:
+def sliding(values: np.ndarray, width: int, combine: Combine = chain) -> np.ndarray:
     """Combine every ``width`` consecutive values, by doubling. Halves may overlap."""
     covered = 1
     while covered < width:

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from tillflow.distributed.joins import broadcast_if_small
 from tillflow.llm.arrays import bounds_of
-from tillflow.llm.corpus import KEY_TYPE, keep_rows, keyed_texts, seniority, single_spaced
+from tillflow.llm.corpus import (
+    KEY_TYPE,
+    bound_arrow_batches,
+    keep_rows,
+    keyed_texts,
+    seniority,
+    single_spaced,
+)
 from tillflow.session import parallelism
 from tillflow.workspace import spill
 
@@ -30,12 +37,13 @@ def sha256(content: Column) -> Column:
 
 
 def find_exact_copies(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
-    """One row per input row: ``key``, ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``.
+    """For every row: ``key``, ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
 
     Texts are equal if they differ only in the kind and length of runs of white space; null equals
     empty. Exactly one row of a group is ``kept``, even if it is repeated: that of the smallest id,
     null ids coming last. The groups are the same for any ``digest``, however weak.
     """
+    bound_arrow_batches(docs.sparkSession)
     contents = keyed_texts(docs).select("key", single_spaced(F.col("text")).alias("content"))
     local = contents.mapInArrow(_combine_batches, f"content string, members array<{KEY_TYPE}>")
     local = local.withColumn("digest", digest(F.col("content")))
@@ -76,14 +84,16 @@ def _combine_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _hot_digests(docs: DataFrame, digest: Digest) -> DataFrame:
     """A bounded list of the digests that recur in a sample, with the ``salts`` that each needs.
 
-    The sample decides only how evenly the work is spread.
+    The sample decides only how evenly the work is spread. There are no more salts than tasks, which
+    bounds the winners that meet at the end.
     """
-    wanted = _HOT_DIGESTS_PER_TASK * parallelism(docs.sparkSession)
+    tasks = parallelism(docs.sparkSession)
+    wanted = _HOT_DIGESTS_PER_TASK * tasks
     fraction = min(1.0, wanted * _SAMPLES_PER_HOT_DIGEST / max(docs.count(), 1))
     sample = docs.select("text").sample(fraction, seed=0)
     counts = sample.groupBy(digest(single_spaced(F.col("text"))).alias("digest")).count()
     frequent = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "digest").limit(wanted)
-    return spill(frequent.withColumnRenamed("count", "salts"))
+    return spill(frequent.select("digest", F.least("count", F.lit(tasks)).alias("salts")))
 
 
 def _merge_salted_groups(local: DataFrame, hot: DataFrame) -> DataFrame:

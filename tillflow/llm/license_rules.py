@@ -2,7 +2,7 @@
 
 A pattern is matched against whole lower-case words with single spaces between them, so
 ``Apache-2.0`` reads ``apache 2 0``. Its keyword must be a word of every match, and should be a rare
-one. ``{v}`` stands for the ways to lead into a version, and ``{license}`` for both spellings.
+one. Names in braces are shorthands, such as ``{v}`` for the ways to lead into a version.
 """
 
 from typing import NamedTuple
@@ -23,7 +23,11 @@ _SHORTHANDS = {
     "{license}": "licen[cs]e",
     "{gpl}": "general public licen[cs]e",
     "{later}": "or (?:at your option )?(?:any )?later",
-    "{denied}": "(?:not|no longer|never) (?:licensed|released|available|distributed) under (?:the )?",
+    "{denied}": (
+        "(?:not|no longer|never) (?:licensed|released|available|distributed) under (?:the )?"
+    ),
+    "{fsf}": "as published by the free software foundation",
+    "{cc}": "creative commons",
 }
 
 
@@ -41,7 +45,7 @@ not-apache         apache      {denied}apache
 not-mit            mit         {denied}mit
 not-bsd            bsd         {denied}bsd
 not-cc             cc          {denied}cc by
-not-cc             commons     {denied}(?:a )?creative commons
+not-cc             commons     {denied}(?:a )?{cc}
 not-public-domain  domain      not (?:in|part of) the public domain
 """
 
@@ -126,11 +130,11 @@ bsl-1.0           accompanying     copy of the software and accompanying documen
 cc0-1.0           waived           has waived all copyright and related or neighbou?ring rights
 gfdl              invariant        with no invariant sections no front cover texts
 gpl               verbatim         everyone is permitted to copy and distribute verbatim copies
-gpl-2.0-or-later  foundation       gnu {gpl} as published by the free software foundation either {v}2
-gpl-3.0-or-later  foundation       gnu {gpl} as published by the free software foundation either {v}3
+gpl-2.0-or-later  foundation       gnu {gpl} {fsf} either {v}2
+gpl-3.0-or-later  foundation       gnu {gpl} {fsf} either {v}3
 isc               fee              this software for any purpose with or without fee is hereby
 json              evil             the software shall be used for good not evil
-mit               hereby           permission is hereby granted free of charge to any person obtaining
+mit               hereby           permission is hereby granted free of charge to any person
 mpl-2.0           mpl              if a copy of the mpl was not distributed with this file
 ofl-1.1           font             neither the font software nor any of its individual components
 openssl           openssl          includes software developed by the openssl project
@@ -138,7 +142,7 @@ postgresql        fee              without fee and without a written agreement i
 proprietary       unauthorized     unauthorized copying of this file via any medium is strictly
 public-domain     blessing         in place of a legal notice here is a blessing
 unlicense         unencumbered     free and unencumbered software released into the public domain
-us-government     government       (?:is a )?work of the (?:united states|u s|us) (?:federal )?government
+us-government     government       work of the (?:united states|u ?s) (?:federal )?government
 zlib              misrepresented   the origin of this software must not be misrepresented
 """
 
@@ -159,15 +163,16 @@ blueoak-1.0.0      oak          blue oak model {license}
 bsd-2-clause       bsd          (?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd)
 bsd-3-clause       bsd          (?:bsd (?:3|three) clause|(?:3|three) clause bsd)
 bsd-3-clause       bsd          (?:new|modified|revised) bsd {license}
-bsd-4-clause       bsd          (?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd {license})
+bsd-4-clause       bsd          (?:bsd (?:4|four) clause|(?:4|four) clause bsd)
+bsd-4-clause       bsd          original bsd {license}
 0bsd               bsd          (?:bsd zero clause|zero clause bsd)
 bsl-1.0            boost        boost software {license}(?: {v}1 0)?
 busl-1.1           business     business source {license}(?: {v}1 1)?
 cc-by-2.0          cc           cc by 2 0
 cc-by-3.0          cc           cc by 3 0
 cc-by-4.0          cc           cc by 4 0
-cc-by-3.0          attribution  creative commons attribution 3 0
-cc-by-4.0          attribution  creative commons attribution 4 0
+cc-by-3.0          attribution  {cc} attribution 3 0
+cc-by-4.0          attribution  {cc} attribution 4 0
 cc-by-nc-3.0       nc           cc by nc 3 0
 cc-by-nc-4.0       nc           cc by nc 4 0
 cc-by-nc-nd-3.0    nc           cc by nc nd 3 0
@@ -246,26 +251,26 @@ apache                  apache         apache (?:software {license}|licence)
 artistic                artistic       (?:perl )?artistic {license}
 artistic-or-gpl         perl           under the same terms as perl itself
 bsd                     bsd            bsd (?:style |like )?{license}d?
-cc-by                   attribution    creative commons attribution
-cc-by                   namensnennung  creative commons (?:lizenz )?namensnennung
-cc-by                   commons        creative commons (?:atribución|reconocimiento|paternité|attribuzione)
+cc-by                   attribution    {cc} attribution
+cc-by                   namensnennung  {cc} (?:lizenz )?namensnennung
+cc-by                   commons        {cc} (?:atribución|reconocimiento|paternité|attribuzione)
 cc-by-nc                nc             cc by nc
-cc-by-nc                attribution    creative commons attribution non ?commercial
-cc-by-nc                attribution    creative commons attribution pas d utilisation commerciale
-cc-by-nc                namensnennung  creative commons (?:lizenz )?namensnennung nicht ?kommerziell
-cc-by-nc                commons        creative commons (?:atribución|reconocimiento) no ?comercial
+cc-by-nc                attribution    {cc} attribution non ?commercial
+cc-by-nc                attribution    {cc} attribution pas d utilisation commerciale
+cc-by-nc                namensnennung  {cc} (?:lizenz )?namensnennung nicht ?kommerziell
+cc-by-nc                commons        {cc} (?:atribución|reconocimiento) no ?comercial
 cc-by-nc-nd             nc             cc by nc nd
-cc-by-nc-nd             attribution    creative commons attribution non ?commercial no ?deriv[a-z]+
+cc-by-nc-nd             attribution    {cc} attribution non ?commercial no ?deriv[a-z]+
 cc-by-nc-sa             nc             cc by nc sa
-cc-by-nc-sa             attribution    creative commons attribution non ?commercial share ?alike
+cc-by-nc-sa             attribution    {cc} attribution non ?commercial share ?alike
 cc-by-nd                cc             cc by nd
-cc-by-nd                attribution    creative commons attribution no ?deriv[a-z]+
+cc-by-nd                attribution    {cc} attribution no ?deriv[a-z]+
 cc-by-sa                cc             cc by sa
-cc-by-sa                attribution    creative commons attribution share ?alike
-cc-by-sa                attribution    creative commons attribution partage dans les mêmes conditions
-cc-by-sa                namensnennung  creative commons (?:lizenz )?namensnennung weitergabe unter
-cc-by-sa                commons        creative commons (?:atribución|reconocimiento) compartir ?igual
-cc0-1.0                 commons        creative commons zero
+cc-by-sa                attribution    {cc} attribution share ?alike
+cc-by-sa                attribution    {cc} attribution partage dans les mêmes conditions
+cc-by-sa                namensnennung  {cc} (?:lizenz )?namensnennung weitergabe unter
+cc-by-sa                commons        {cc} (?:atribución|reconocimiento) compartir ?igual
+cc0-1.0                 commons        {cc} zero
 cddl                    distribution   common development and distribution {license}
 classpath-exception     classpath      classpath exception
 cpal                    attribution    common public attribution {license}
@@ -279,7 +284,8 @@ ftl                     freetype       freetype (?:project )?{license}
 gcc-exception           gcc            gcc runtime library exception
 gfdl                    gnu            gnu (?:free documentation {license}|fdl)
 gpl                     gnu            gnu (?:general public licence|public {license}|gpl)
-gpl                     gnu            (?:licence publique générale|licencia pública general(?: de)?) gnu
+gpl                     gnu            licence publique générale gnu
+gpl                     gnu            licencia pública general (?:de )?gnu
 gpl                     gpl            (?:under the gpl|gpl {license}d?)
 hippocratic             hippocratic    hippocratic {license}
 isc                     isc            isc {license}d?
@@ -310,7 +316,7 @@ ruby                    ruby           (?:ruby s? ?{license}|same terms as ruby)
 sspl                    server         server side public {license}
 unicode                 unicode        unicode (?:inc )?{license}
 unlicense               unlicense      the unlicense
-w3c                     w3c            w3c (?:software |document )(?:and document |notice and )?{license}
+w3c                     w3c            w3c (?:software (?:and document |notice and )?)?{license}
 wtfpl                   wtfpl          wtfpl
 x11                     x11            x11 {license}
 zlib                    zlib           zlib (?:libpng )?{license}
@@ -325,10 +331,11 @@ all-rights-reserved  riservati     tutti i diritti (?:sono )?riservati
 all-rights-reserved  voorbehouden  alle rechten voorbehouden
 copyright-notice     copyright     copyright (?:c |© )?(?:19|20)[0-9][0-9]
 no-redistribution    reproduced    (?:may|must) not be (?:copied (?:or )?)?reproduced
-no-redistribution    reproduced    no part of this (?:book|document|publication|work) may be reproduced
+no-redistribution    reproduced    no part of this (?:book|publication|work) may be reproduced
 no-redistribution    rewritten     may not be published broadcast rewritten or redistributed
 no-text-mining       mining        (?:including (?:those )?for|not be used for) text and data mining
-no-training          train         not be used to train (?:ai|artificial intelligence|machine learning)
+no-training          train         not be used to train (?:ai|artificial intelligence)
+no-training          train         not be used to train (?:machine learning|large language) models
 non-commercial       commercial    for (?:personal (?:and )?)?non commercial (?:use|purposes) only
 proprietary          proprietary   (?:proprietary and confidential|confidential and proprietary)
 proprietary          agreement     end user {license} agreement

@@ -23,10 +23,10 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``n_words``, ``detections``, their ``labels`` and a ``score``, from each whole text.
 
     Here a word is a run of letters, digits and characters beyond ASCII, and case is ignored. A
-    detection has its ``first_word`` and ``last_word`` from 0, the number of its ``rule``, that rule's
-    ``label``, ``priority`` and ``confidence``, and whether it is ``suppressed``. Of two detections
-    that tie in place and priority, the earlier rule's stays. ``labels`` is sorted and, like the
-    ``score``, the greatest confidence, covers those that stay.
+    detection has its ``first_word`` and ``last_word`` from 0, the number of its ``rule``, that
+    rule's ``label``, ``priority`` and ``confidence``, and whether it is ``suppressed``. Of two
+    detections that tie in place and priority, the earlier rule's stays. ``labels`` is sorted and,
+    like the ``score``, the greatest confidence, covers those that stay.
 
     Null and empty texts have no words, no labels and score 0. Every row is scanned by itself, so
     repeated rows and null ids need no rule.
@@ -81,7 +81,8 @@ def _suppress(detections: Column) -> Column:
     def clusters(ends: Column) -> Column:
         # A cluster begins at the n-th detection if n detections have ended before it.
         begins = F.transform(
-            detections, lambda own, n: F.when((n == 0) | (F.get(ends, n - 1) < own["first_word"]), n)
+            detections["first_word"],
+            lambda first, n: F.when((n == 0) | (F.get(ends, n - 1) < first), n),
         )
         return _let(F.array_compact(begins), cut)
 

@@ -76,7 +76,10 @@ def words_taken(schedule: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
-    """The mix itself: whole rows of ``docs``, repeats included, partitioned and sorted in order."""
+    """The mix itself: whole rows of ``docs``, repeats included, partitioned and sorted in order.
+
+    Rows that agree in id, text and source are the same document, and any of them may stand for it.
+    """
     chosen = schedule.where("in_mix").select(F.struct("key", "source").alias("entry"), "position")
     [(last,)] = chosen.agg(F.zeroifnull(F.max("position"))).collect()
     entry = F.struct(document_key().alias("key"), "source").alias("entry")
@@ -125,7 +128,7 @@ def _in_order(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Range-sort the rows; add their ``position`` from 0 and the total ``size`` ``through`` each.
 
     Every range counts by itself and is stored, which fixes the ranges even if an executor is lost.
-    Only one pair of totals per range reaches the driver.
+    Only one pair of totals per range is collected.
     """
     spark = rows.sparkSession
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -82,19 +82,20 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
-        """Read a ``.model`` file, which only the driver needs to reach.
+        """Read a local ``.model`` file. Executors need no copy of it.
 
         Models that do not give back the text they were given, by normalising it, are refused.
         """
         message = list(_fields(Path(path).read_bytes()))
         trainer, normaliser = (dict(_fields(dict(message).get(field, b""))) for field in (2, 3))
         kind, spaces_trail = trainer.get(3, _UNIGRAM), trainer.get(24, 0)
-        rewrites, leading_space, trims = (normaliser.get(*each) for each in ((2, b""), (3, 1), (4, 1)))
+        rewrites, leading_space = normaliser.get(2), normaliser.get(3, True)
+        trims = normaliser.get(4, True)
         if kind not in (_UNIGRAM, _BPE) or spaces_trail or rewrites or trims:
             raise ValueError(f"{path} is not a unigram or BPE model that keeps text unchanged")
         entries = (dict(_fields(value)) for field, value in message if field == 1)
         pieces = [
-            Piece(entry[1].decode(), *struct.unpack("<f", entry.get(2, bytes(4))), entry.get(3, NORMAL))
+            Piece(entry[1].decode(), _float(entry.get(2, bytes(4))), entry.get(3, NORMAL))
             for entry in entries
         ]
         return cls.of(pieces, bpe=kind == _BPE, leading_space=bool(leading_space))
@@ -122,7 +123,7 @@ class PieceModel:
             scores=scores,
             searched=np.array([ids[text] for text in reachable], np.int32),
             spellings=spellings,
-            byte_ids=np.array(sorted(np.flatnonzero(kinds == BYTE), key=texts.__getitem__), np.int32),
+            byte_ids=np.array(sorted(np.flatnonzero(kinds == BYTE), key=texts.__getitem__)),
             unknown=int(np.argmax(kinds == UNKNOWN)),
             merges=merges,
             leading_space=leading_space,
@@ -142,7 +143,7 @@ def _surface(text: str, kind: int) -> bytes:
 
 
 def _trace_merges(ids: dict[str, int], ranks: list[float]) -> tuple[Merges, list[str]]:
-    """Encode each piece's own text. Also lists the pieces that this yields; no other ever occurs."""
+    """Encode each piece's own text. Also lists the pieces that this yields; no others occur."""
     rank_of = {text: ranks[number] for text, number in ids.items()}
     histories = [[(number, number, math.inf)] for number in range(len(ranks))]
     reachable, pairs = [], {-1: math.inf}
@@ -171,6 +172,10 @@ def _trace_merges(ids: dict[str, int], ranks: list[float]) -> tuple[Merges, list
     return merges, reachable
 
 
+def _float(packed: bytes) -> float:
+    return struct.unpack("<f", packed)[0]
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of a Protocol Buffers message."""
     at = 0

@@ -110,7 +110,8 @@ def _decode(model: PieceModel, column: pa.Array) -> Fields:
     data, piece_bounds = flat_bytes(model.surfaces.take(ids))
     texts = binary_column(data, piece_bounds[bounds])
     if model.leading_space:
-        texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        without_first = pc.binary_replace_slice(texts, 0, 1, "")
+        texts = pc.if_else(pc.starts_with(texts, " "), without_first, texts)
     return [pc.if_else(column.is_valid(), texts, None)]
 
 

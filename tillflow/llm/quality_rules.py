@@ -59,7 +59,7 @@ def fit_ngram_model(
     sample: SampleBound = SampleBound(texts=4000, characters=16000),
     seed: int = 0,
 ) -> NgramModel:
-    """Learn from a bounded ``sample`` of ``labels``, which gives a ``doc_id`` a ``quality`` of 0 or 1.
+    """Learn from a bounded ``sample`` of ``labels``: a ``doc_id`` and a ``quality`` of 0 or 1.
 
     Null labels and texts are ignored. Unless both labels occur, all texts get one probability:
     0.5 with no label at all, which the default threshold lets pass.

@@ -5,8 +5,8 @@ the new capacities says how many bytes go where. The flows are realised by block
 rows, and only files that lose a block are rewritten. No row is shuffled.
 
 A row's size is the UTF-8 bytes of its text plus one, so null and empty texts weigh 1. Rows are told
-apart by their place in a file: ids do not matter, and copies are spread like any other rows. The
-driver holds one entry per file, as it does for any Parquet table, and a bounded number of blocks.
+apart by their place in a file: ids do not matter, and copies are spread like any other rows.
+Planning holds one entry per file, as Spark does for any table, and a bounded number of blocks.
 """
 
 import re
@@ -193,7 +193,7 @@ def _cut_rows(
 
 def _measure_files(table: DataFrame, shard: Column) -> list[ShardFile]:
     uri = table.metadataColumn("_metadata")["file_path"]
-    rows = table.select(shard.alias("shard"), uri.alias("uri"), row_size(F.col("text")).alias("size"))
+    rows = table.select(shard, uri, row_size(F.col("text"))).toDF("shard", "uri", "size")
     measured = rows.groupBy("shard", "uri").agg(F.count("*"), F.sum("size"))
     return sorted(ShardFile(*row) for row in measured.collect())
 
@@ -211,8 +211,10 @@ def _scan(
         origin["row_index"].alias("index"),
     )
     listed = _file_table(files)
-    about = spark.createDataFrame(pa.table({"uri": listed["uri"], "shard": listed["shard"]} | facts))
-    return rows.join(broadcast_if_small(about), "uri")
+    about = pa.table({"uri": listed["uri"], "shard": listed["shard"]} | facts)
+    placed = rows.join(broadcast_if_small(spark.createDataFrame(about)), "uri", "left")
+    unlisted = F.concat(F.lit("The layout has another spelling of "), "uri")
+    return placed.where(F.isnull(F.assert_true(F.isnotnull("shard"), unlisted)))
 
 
 def _file_table(files: Sequence[ShardFile]) -> pa.Table:

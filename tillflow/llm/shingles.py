@@ -8,12 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillflow.llm.arrays import bounds_of, chain, mix, owners, ranges, sliding, sums
+from tillflow.llm.arrays import Combine, bounds_of, chain, mix, owners, ranges, sliding, sums
 from tillflow.llm.texts import Texts, binary_column
 
 # The greatest set size of each band. Wider bands mean fewer sets in two bands, but more segments.
 _BAND_TOPS = np.ceil(16 * 1.5 ** np.arange(48)).astype(np.int64)
-_OVERLAP_COLUMNS = 4096
+_INCIDENCE_CELLS = 2**22
 
 
 @dataclass(frozen=True)
@@ -105,8 +105,9 @@ def exact_links(column: pa.Array, similarity: Similarity) -> tuple[np.ndarray, .
     shared = is_shared[shingles]
     rows, columns = owners(bounds)[shared], (np.cumsum(is_shared) - 1)[shingles[shared]]
     overlaps = np.zeros((len(texts), len(texts)))
-    for start in range(0, is_shared.sum(), _OVERLAP_COLUMNS):
-        here = (start <= columns) & (columns < start + _OVERLAP_COLUMNS)
+    width = _INCIDENCE_CELLS // len(texts)
+    for start in range(0, is_shared.sum(), width):
+        here = (start <= columns) & (columns < start + width)
         incidence = np.zeros((len(texts), columns[here].max() - start + 1), np.float32)
         incidence[rows[here], columns[here] - start] = 1
         overlaps += incidence @ incidence.T
@@ -129,14 +130,17 @@ def _number_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return pa.array(first << 32 | second).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def _shingles(texts: Texts, words: np.ndarray, width: int, combine) -> tuple[np.ndarray, np.ndarray]:
+def _shingles(
+    texts: Texts, words: np.ndarray, width: int, combine: Combine
+) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles, and their bounds. A short text is padded to one shingle."""
     slots = np.maximum(texts.n_words, width)
     starts = bounds_of(slots)
     padded = np.zeros(starts[-1], words.dtype)
     padded[ranges(starts[:-1], texts.n_words)] = words
     counts = (slots - width + 1) * (texts.n_words > 0)
-    shingles, bounds = sliding(padded, width, combine)[ranges(starts[:-1], counts)], bounds_of(counts)
+    shingles = sliding(padded, width, combine)[ranges(starts[:-1], counts)]
+    bounds = bounds_of(counts)
     for start, end in pairwise(bounds.tolist()):
         shingles[start:end].sort()
     is_new = shingles != np.roll(shingles, 1)

@@ -20,7 +20,7 @@ WITH split AS (
 placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *, if(count(*) OVER ahead = 50, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM placed
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
 judged AS (
@@ -47,7 +47,8 @@ WITH RECURSIVE split AS (
 sets AS (
     SELECT doc_id, list_distinct([
         array_to_string(words[place : place + 2], ' ')
-        FOR place IN generate_series(1, greatest(len(words) - 2, least(len(words), 1)))]) AS shingles
+        FOR place IN generate_series(1, greatest(len(words) - 2, least(len(words), 1)))
+    ]) AS shingles
     FROM split),
 members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS MATERIALIZED (
