@@ -1,7 +1,6 @@
 """Arrow batches of text as flat NumPy arrays, so that tasks need no loop over words."""
 
 from collections.abc import Iterator
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -68,14 +67,17 @@ class Texts:
         self.word_starts, self.word_ends = flips[0::2].copy(), flips[1::2].copy()
         self.word_bounds = np.searchsorted(self.word_starts, self.bounds)
         self.n_words = np.diff(self.word_bounds)
+        self._word_hashes: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.n_words)
 
-    @cached_property
+    @property
     def word_hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
-        return self.hash_spans(self.word_starts, self.word_ends)
+        if self._word_hashes is None:
+            self._word_hashes = self.hash_spans(self.word_starts, self.word_ends)
+        return self._word_hashes
 
     def hash_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each range of bytes, taken eight bytes at a time."""
