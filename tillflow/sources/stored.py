@@ -19,7 +19,7 @@ from tillflow.sources.archive import NoDataYet
 from tillflow.sources.files import Location
 
 _UNDATED = -(2**31)
-_TASKS_PER_DAY_FILE = 8
+_CORES_PER_DAY_FILE = 8
 
 
 class StaleBatch(ValueError):
@@ -233,9 +233,9 @@ class DailyTable:
 
     def _write(self, rows: DataFrame, folder: str) -> list[int]:
         """Store rows by day, each day in a few files, and return the days."""
-        tasks = parallelism(self._spark)
-        file = F.pmod(F.xxhash64(*self.keys), F.lit(max(tasks // _TASKS_PER_DAY_FILE, 1)))
-        divided = rows.withColumn("on", self._day).repartition(tasks, "on", file)
+        files = max(self._spark.sparkContext.defaultParallelism // _CORES_PER_DAY_FILE, 1)
+        file = F.pmod(F.xxhash64(*self.keys), F.lit(files))
+        divided = rows.withColumn("on", self._day).repartition(parallelism(self._spark), "on", file)
         divided.write.partitionBy("on").parquet((self._root / folder).path)
         return [int(name.removeprefix("on=")) for name in (self._root / folder).names()]
 
