@@ -65,7 +65,7 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two different sets: ``set_id``, a later ``other_id``, ``jaccard``."""
-        tiles = self._tiles(self._cells, (F.col("probes"), F.lit(True)))
+        tiles = self._tiles(self._cells, (F.col("probes"), F.lit(True))).select("tile", "vertex")
         links = self._verify(tiles, _all_links, "a long, b long, jaccard double").distinct()
         firsts = self._sets.select("vertex", "first")
         named = spill(spill(links).join(firsts.toDF("a", "one"), "a"))
@@ -101,12 +101,13 @@ class JaccardJoin:
     def _map_sets(
         self, texts: DataFrame, step: Callable[[pa.RecordBatch, ShingleSets], Fields], schema: str
     ) -> DataFrame:
-        similarity = self._similarity
-        return map_texts(texts, lambda rows: step(rows, ShingleSets(rows["text"], similarity)), schema)
+        sets_of = partial(ShingleSets, similarity=self._similarity)
+        return map_texts(texts, lambda rows: step(rows, sets_of(rows["text"])), schema)
 
     def _unsettled(self, texts: DataFrame) -> DataFrame:
         """The sets that, in some band, have too few subsets of their own to rule out a partner."""
-        subsets = self._map_sets(texts.select("text"), _claimed_subsets, "signature long, claim long")
+        schema = "signature long, claim long"
+        subsets = self._map_sets(texts.select("text"), _claimed_subsets, schema)
         holders = subsets.groupBy("signature").agg(
             F.min("claim").alias("claim"), F.max("claim").alias("last")
         )
@@ -128,25 +129,29 @@ class JaccardJoin:
     def _components(self) -> DataFrame:
         """Connect each block of a cell within itself and to the pivot; then compare what is apart.
 
-        Most cells are one block, and most large ones are connected by the first step.
+        Most cells are one block, and are done after the first step. Of a large cell that step takes
+        only the probers, which usually connects most of them.
         """
-        is_pivot = F.col("vertex") == F.col("cell")
-        edges = spill(self._forest(self._tiles(self._cells, (is_pivot, ~is_pivot))))
-        components = spill(connected_components(edges))
-
+        is_pivot, probes = F.col("vertex") == F.col("cell"), F.col("probes")
         sizes = self._cells.groupBy("cell").agg(self._blocks(~is_pivot).alias("blocks"))
-        large = spill(sizes.where(F.col("blocks") > 1).select("cell"))
+        large = spill(sizes.where(F.col("blocks") > 1))
+        first = self._cells.join(large, "cell", "left")
+        first = first.where(F.isnull("blocks") | probes | is_pivot)
+        singles = spill(first.withColumn("component", F.col("vertex")))
+        components = self._connect(self._tiles(singles, (is_pivot, ~is_pivot)))
         if large.isEmpty():
             return components
-        members = self._cells.join(large, "cell").join(components, "vertex", "left")
-        members = spill(members.withColumn("component", F.coalesce("component", "vertex")))
-        shares = members.groupBy("cell", "component").count()
-        main = F.max(F.struct("count", "component"))["component"].alias("main")
-        members = spill(members.join(spill(shares.groupBy("cell").agg(main)), "cell"))
-        apart, probes = F.col("component") != F.col("main"), F.col("probes")
-        tiles = self._tiles(members, (apart & probes, F.lit(True)), (apart & ~probes, ~apart & probes))
-        further = spill(self._forest(tiles))
-        return components if further.isEmpty() else connected_components(edges.union(further))
+
+        # Cells whose pivots are connected overlap widely, so they become one, named like them.
+        renamed = spill(_labelled(large, "cell", components).withColumnRenamed("component", "main"))
+        members = self._cells.join(renamed, "cell").groupBy("main", "vertex", "bytes")
+        members = members.agg(F.max("probes").alias("probes")).withColumnRenamed("main", "cell")
+        members = spill(_labelled(members, "vertex", components))
+        apart = F.col("component") != F.col("cell")
+        meetings = (apart & probes, F.lit(True)), (apart & ~probes, ~apart & probes)
+        merged = self._connect(self._tiles(members, *meetings))
+        known = components.union(members.select("vertex", "component")).distinct()
+        return _labelled(spill(known.toDF("vertex", "part")), "part", merged).drop("part")
 
     def _blocks(self, side: Column) -> Column:
         weight = F.when(side, F.greatest("bytes", F.lit(_LEAST_TEXT_BYTES)))
@@ -159,7 +164,7 @@ class JaccardJoin:
             for number, sides in enumerate(meetings)
             for side, on_left in zip(sides, (True, False))
         ]
-        seats = members.select("cell", "vertex", "bytes", F.inline(F.array_compact(F.array(roles))))
+        seats = members.select("*", F.inline(F.array_compact(F.array(roles))))
         on_left = F.col("on_left")
         grids = seats.groupBy("cell", "meeting").agg(
             self._blocks(on_left).alias("rows"), self._blocks(~on_left).alias("columns")
@@ -176,10 +181,13 @@ class JaccardJoin:
             .withColumn("row", span("rows", on_left))
             .withColumn("column", span("columns", ~on_left))
         )
-        return dealt.select(F.concat_ws("/", "cell", "meeting", "row", "column").alias("tile"), "vertex")
+        return dealt.withColumn("tile", F.concat_ws("/", "cell", "meeting", "row", "column"))
 
-    def _forest(self, tiles: DataFrame) -> DataFrame:
-        return self._verify(tiles, _spanning_links, "a long, b long")
+    def _connect(self, tiles: DataFrame) -> DataFrame:
+        """The larger components that the links within tiles make of their members' present ones."""
+        seats = tiles.select("tile", "vertex", "component")
+        links = self._verify(seats, _bridges, "a long, b long")
+        return connected_components(links.distinct())
 
     def _verify(
         self, tiles: DataFrame, links: Callable[[Similarity, pa.Table], pa.Table], schema: str
@@ -194,6 +202,12 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return keep_rows(docs, JaccardJoin(docs, similarity).groups())
 
 
+def _labelled(rows: DataFrame, vertex: str, components: DataFrame) -> DataFrame:
+    """Add the ``component`` of a column's vertex, which is its own if it has no link."""
+    joined = rows.join(components.toDF(vertex, "component"), vertex, "left")
+    return joined.withColumn("component", F.coalesce("component", vertex))
+
+
 def _allocate(entries: DataFrame) -> DataFrame:
     """The shared entries of the segments on which each set spends its ``units``.
 
@@ -207,9 +221,11 @@ def _allocate(entries: DataFrame) -> DataFrame:
     priced = entries.join(spill(lists.where(F.col("near") > 1)), "signature", "left")
     whole = F.col("whole")
     equal, near = (F.coalesce(name, F.lit(1)) for name in ("equal", "near"))
+    first_unit = F.sum(F.when(whole, equal))
+    second_unit = F.sum(F.when(whole, near).otherwise(equal))
     segments = priced.repartition("vertex", "band").groupBy("vertex", "band", "segment")
     segments = segments.agg(
-        F.array(F.sum(F.when(whole, equal)), F.sum(F.when(whole, near).otherwise(equal))).alias("costs"),
+        F.array(first_unit, second_unit).alias("costs"),
         F.collect_list(F.when(near > 1, F.struct("signature", "whole"))).alias("shared"),
         F.max("needed").alias("needed"),
         F.max("bytes").alias("bytes"),
@@ -217,9 +233,8 @@ def _allocate(entries: DataFrame) -> DataFrame:
     offers = segments.select("*", F.posexplode("costs").alias("extra", "cost"))
     claim = Window.partitionBy("vertex", "band").orderBy("cost", "segment", "extra")
     whole_claim = claim.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = offers.withColumns(
-        {"rank": F.row_number().over(claim), "centrality": F.avg(F.log(F.col("costs")[0])).over(whole_claim)}
-    )
+    centrality = F.avg(F.log(F.col("costs")[0])).over(whole_claim)
+    ranked = offers.withColumns({"rank": F.row_number().over(claim), "centrality": centrality})
     return ranked.where(F.col("rank") <= F.col("needed")).select(
         "vertex", "bytes", "centrality", (F.col("extra") + 1).alias("units"), F.inline("shared")
     )
@@ -227,14 +242,17 @@ def _allocate(entries: DataFrame) -> DataFrame:
 
 def _cells(chosen: DataFrame) -> DataFrame:
     """Each ``cell`` and ``vertex`` in it. A candidate pair has a member that ``probes``."""
-    central = F.when(F.col("whole"), F.struct("centrality", "vertex"))
+    whole, reaches = F.col("whole"), F.col("units") == 2
+    holder = F.when(whole, F.col("vertex"))
     lists = chosen.groupBy("signature").agg(
-        F.max(central)["vertex"].alias("cell"),
-        (F.max("units") == 2).alias("with_deletions"),
-        (F.min("vertex") < F.max("vertex")).alias("several"),
+        F.max(F.struct("centrality", "vertex"))["vertex"].alias("cell"),
+        F.bool_or(whole & reaches).alias("with_deletions"),
+        (F.min(holder) < F.max(holder)).alias("equal"),
+        (F.bool_or(whole) & F.bool_or(~whole) & F.bool_or(reaches)).alias("near"),
     )
-    live = spill(lists.where(F.isnotnull("cell") & F.col("several")))
-    members = chosen.join(live, "signature").where(F.col("whole") | F.col("with_deletions"))
+    live = spill(lists.where(F.col("equal") | F.col("near")))
+    takes_part = whole | reaches | F.col("with_deletions") | (F.col("vertex") == F.col("cell"))
+    members = chosen.join(live, "signature").where(takes_part)
     return members.groupBy("cell", "vertex", "bytes").agg(F.max("whole").alias("probes"))
 
 
@@ -275,8 +293,9 @@ def _all_links(similarity: Similarity, tile: pa.Table) -> pa.Table:
     return pa.table({"a": tile["vertex"].take(a), "b": tile["vertex"].take(b), "jaccard": jaccard})
 
 
-def _spanning_links(similarity: Similarity, tile: pa.Table) -> pa.Table:
+def _bridges(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """A spanning forest over the components that the tile's links join."""
     a, b, _ = exact_links(tile["text"].combine_chunks(), similarity)
-    least = least_linked(a, b, len(tile))
-    linked = np.flatnonzero(least < np.arange(len(tile)))
-    return pa.table({"a": tile["vertex"].take(least[linked]), "b": tile["vertex"].take(linked)})
+    names, of_row = np.unique(tile["component"].to_numpy(), return_inverse=True)
+    least = names[least_linked(of_row[a], of_row[b], len(names))]
+    return pa.table({"a": least[least < names], "b": names[least < names]})
