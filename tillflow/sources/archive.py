@@ -34,7 +34,8 @@ def scan_archive(spark: SparkSession, path: str, missing_ok: bool = False) -> Da
 def scan_begun_archive(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`scan_archive`, but raises :class:`NoDataYet` while there is no folder or file."""
     transactions = scan_archive(spark, path, missing_ok=True)
-    if transactions.isEmpty() and not transactions.inputFiles():
+    # The list stays in the JVM: PySpark would fetch its names one call at a time.
+    if not len(transactions._jdf.inputFiles()):
         raise NoDataYet(f"No transactions have been archived in {path} yet")
     return transactions
 
