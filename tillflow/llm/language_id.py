@@ -44,10 +44,12 @@ class LanguageModel:
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The probability of each language for each window."""
-        pooled = np.empty((len(windows), len(self.filter_bias)), np.float32)
-        for start in range(0, len(windows), _BATCH_WINDOWS):
-            batch = slice(start, start + _BATCH_WINDOWS)
-            pooled[batch] = (self._embed(_taps(windows[batch])) @ self.filters).max(axis=0)
+        # Batches of one shape round alike, so a text's score does not depend on its neighbours.
+        count = -(-len(windows) // _BATCH_WINDOWS)
+        pooled = np.empty((count, _BATCH_WINDOWS, len(self.filter_bias)), np.float32)
+        for peaks, batch in zip(pooled, np.resize(windows, (*pooled.shape[:2], windows.shape[1]))):
+            peaks[:] = (self._embed(_taps(batch)) @ self.filters).max(axis=0)
+        pooled = pooled.reshape(-1, len(self.filter_bias))[: len(windows)]
         return self._softmax(np.maximum(pooled + self.filter_bias, 0))
 
     def parameters(self) -> list[np.ndarray]:
