@@ -80,16 +80,21 @@ def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
 
     Rows that agree in id, text and source are the same document, and any of them may stand for it.
     """
-    chosen = schedule.where("in_mix").select(F.struct("key", "source").alias("entry"), "position")
+    chosen = schedule.where("in_mix").select(_entry(F.col("key")), "position")
     [(last,)] = chosen.agg(F.zeroifnull(F.max("position"))).collect()
-    entry = F.struct(document_key().alias("key"), "source").alias("entry")
-    rows = docs.select(entry, F.struct("*").alias("row")).dropDuplicates(["entry"])
+    rows = docs.select(_entry(document_key()), F.struct("*").alias("row")).dropDuplicates(["entry"])
     parts = parallelism(docs.sparkSession)
     part = F.floor(F.col("position") / (last // parts + 1)).cast("int")
     mixed = chosen.join(rows.hint("merge"), "entry").repartitionById(parts, part)
     return mixed.sortWithinPartitions("position").select("row.*")
 
 
+def _entry(key: Column) -> Column:
+    """A document and its source as text. A join would cast a struct, and shuffle the rows again."""
+    parts = key["text_hash"], key["doc_id"], _queue_name()
+    return F.format_string("%s/%s/%s", *parts).alias("entry")
+
+
 def _queue_name() -> Column:
     """A key for the source that is never null and puts the null source last."""
     return F.coalesce(F.concat(F.lit("+"), "source"), F.lit("-"))
