@@ -11,7 +11,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import odd_rows
+from tests.llm.corpora import documents, odd_rows
 from tests.support import assert_rows, records
 from tillflow.llm import pieces, plans
 from tillflow.llm.piece_model import BYTE, UNKNOWN, Piece, PieceModel
@@ -70,6 +70,27 @@ def test_words_longer_than_one_index(model, library, monkeypatch):
     assert encode(model, texts) == library.encode(texts)
 
 
+@pytest.mark.parametrize("alphabet", ["a", " ", "=", ["ha"], "acgt"])
+def test_a_run_that_nothing_divides_takes_few_array_steps(model, library, monkeypatch, alphabet):
+    may_follow, steps = pieces._Lattice._may_follow, []
+
+    def watched(lattice, pairs):
+        steps.append(len(pairs))
+        return may_follow(lattice, pairs)
+
+    monkeypatch.setattr(pieces._Lattice, "_may_follow", watched)
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(alphabet, k=length)) for length in (60_000, 1025, 3000)]
+    assert encode(model, texts) == library.encode(texts)
+    assert len(steps) < 6000
+
+
+def test_many_long_runs(spark, library):
+    draw = random.Random(0)
+    rows = [(n, "".join(draw.choices("acgt", k=1000 + 100 * n))) for n in range(30)]
+    assert_rows(plans.encoded(documents(spark, rows)), expected_rows(library, rows))
+
+
 def test_decoding_odd_ids(spark, model, library):
     # The id lists are made up for the test: control pieces, half a character, unlisted ids.
     word, half = library.encode("hello"), library.piece_to_id("<0xC3>")
@@ -80,7 +101,11 @@ def test_decoding_odd_ids(spark, model, library):
 
 
 @pytest.mark.parametrize("bpe, seed", list(product([True, False], range(8))))
-def test_small_vocabularies_with_tied_and_disordered_scores(bpe, seed):
+@pytest.mark.parametrize("edge_by_edge", [False, True])
+def test_small_vocabularies_with_tied_and_disordered_scores(monkeypatch, bpe, seed, edge_by_edge):
+    if edge_by_edge:
+        monkeypatch.setattr(pieces, "_LONG_PART", 0)
+        monkeypatch.setattr(pieces, "_FEW_PARTS", 1000)
     draw = random.Random(seed)
     longer = ["".join(each) for size in (2, 3, 4) for each in product("ab ", repeat=size)]
     scores = {text: -draw.randint(1, 6) for text in [*"ab ", *draw.sample(longer, 70)]}

@@ -2,7 +2,8 @@
 
 A task concatenates the distinct words of a batch and builds a suffix array over them. A binary
 search gives every piece its range of occurrences, which are the edges of a lattice. The edges are
-sorted by position and relaxed in that order, all words at once.
+sorted by position and relaxed in that order, all words at once. The few very long runs that outlast
+the others, such as gene sequences or padding, are finished edge by edge.
 
 A unigram model relaxes by score, as in Viterbi's algorithm. For a BPE model the best score is not
 the right answer: its encoding is the only path in which no two neighbours would merge differently
@@ -30,8 +31,11 @@ _INDEX_CHARACTERS = 2**18
 # Two ranks or code points and a position share one sort key.
 _RANK_BITS = 21
 _MEMO_BITS = 20
+# An array step does not pay once fewer parts than this, each longer than that, are left.
+_FEW_PARTS, _LONG_PART = 8, 1024
 
 _Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
+_Tail = Iterator[tuple[int, int, int]]
 
 
 def encode(text: ColumnOrName, model: PieceModel) -> Column:
@@ -146,10 +150,11 @@ class _Lattice:
         reach = ends - np.repeat(cuts[:-1], np.diff(cuts)).astype(np.int32).take(starts)
         order = np.argsort(reach.astype(np.min_scalar_type(reach.max())), kind="stable")
         edges = [each.take(order) for each in (starts, ends, pieces)]
-        steps = pairwise(bounds_of(np.bincount(reach)).tolist())
-        waves = (tuple(each[start:end] for each in edges) for start, end in steps)
+        steps = bounds_of(np.bincount(reach)[: self._reach_of_waves(np.diff(cuts)) + 1]).tolist()
+        waves = (tuple(each[start:end] for each in edges) for start, end in pairwise(steps))
+        tail = zip(*(memoryview(each[steps[-1] :]) for each in edges))
         relax = self._relax_by_merges if self._model.merges else self._relax_by_score
-        last = relax(waves, spanned)
+        last = relax(waves, tail, spanned)
 
         chosen, at = np.zeros(len(spanned), bool), cuts[1:]
         while len(at):
@@ -159,6 +164,12 @@ class _Lattice:
         pieces = last[chosen]
         return np.flatnonzero(chosen) - self._model.lengths[pieces], pieces
 
+    def _reach_of_waves(self, lengths: np.ndarray) -> int:
+        """How far parts of these lengths run abreast. No edge beyond that begins a part."""
+        least = max(_LONG_PART, self._model.spellings.shape[1])
+        longer = np.sort(lengths[lengths > least])
+        return longer[-_FEW_PARTS] if len(longer) >= _FEW_PARTS else least
+
     def _edges(self, points: np.ndarray, bounds: np.ndarray) -> _Edges:
         """Every occurrence of a piece within a word, and the unknown piece where there is none."""
         model, found = self._model, []
@@ -190,13 +201,23 @@ class _Lattice:
         counts = np.searchsorted(suffixes, as_strings(highest), "right") - first
         return order[ranges(first, counts)], np.repeat(self._model.searched, counts)
 
-    def _relax_by_merges(self, waves: Iterator[_Edges], spanned: np.ndarray) -> np.ndarray:
+    def _relax_by_merges(
+        self, waves: Iterator[_Edges], tail: _Tail, spanned: np.ndarray
+    ) -> np.ndarray:
         """The last piece of the encoding up to each position. Exactly one edge qualifies."""
         last = np.zeros(len(spanned), np.int32)
         for starts, ends, pieces in waves:
             before = np.where(spanned.take(starts), last.take(starts), self._model.unknown)
             follows = self._may_follow(before.astype(np.int64) << 31 | pieces)
             last[ends[follows]] = pieces[follows]
+
+        last_at, verdicts = memoryview(last), {}
+        for start, end, piece in tail:
+            pair = last_at[start] << 31 | piece
+            if pair not in verdicts:
+                verdicts[pair] = self._may_follow(np.array([pair])).item()
+            if verdicts[pair]:
+                last_at[end] = piece
         return last
 
     def _may_follow(self, pairs: np.ndarray) -> np.ndarray:
@@ -209,12 +230,21 @@ class _Lattice:
             self._memo[slots[missed]] = entries[missed] = (new << 1 | verdicts)[which]
         return entries & 1 == 1
 
-    def _relax_by_score(self, waves: Iterator[_Edges], spanned: np.ndarray) -> np.ndarray:
+    def _relax_by_score(
+        self, waves: Iterator[_Edges], tail: _Tail, spanned: np.ndarray
+    ) -> np.ndarray:
         """The last piece of the best-scoring path to each position."""
-        last, best = np.zeros(len(spanned), np.int32), np.zeros(len(spanned))
+        last, best = np.zeros(len(spanned), np.int32), np.full(len(spanned), -np.inf)
         for starts, ends, pieces in waves:
             totals = np.where(spanned[starts], best[starts], 0) + self._model.scores[pieces]
             order = np.lexsort((starts, -totals, ends))
             winners = order[np.diff(ends[order], prepend=0) > 0]
             last[ends[winners]], best[ends[winners]] = pieces[winners], totals[winners]
+
+        last_at, best_at = memoryview(last), memoryview(best)
+        scores, lengths = self._model.scores.tolist(), self._model.lengths.tolist()
+        for start, end, piece in tail:
+            total = best_at[start] + scores[piece]
+            if (total, lengths[piece]) > (best_at[end], lengths[last_at[end]]):
+                last_at[end], best_at[end] = piece, total
         return last
