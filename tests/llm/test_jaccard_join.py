@@ -40,6 +40,17 @@ def brute_force(rows, similarity):
     return next(named), links, next(named)
 
 
+def link_counts(rows, similarity):
+    """Each row's id, and how many other rows are similar to it."""
+    sets = [shingles(row[1], similarity.words) for row in rows]
+
+    def similar(one, other):
+        return 100 * len(one & other) >= similarity.percent * len(one | other)
+
+    counts = [sum(similar(own, other) for other in sets) - 1 if own else 0 for own in sets]
+    return [(row[0], count) for row, count in zip(rows, counts)]
+
+
 def edited(draw, text, edits):
     text = list(text)
     for _ in range(edits):
@@ -83,6 +94,7 @@ def test_no_link_is_lost_however_cells_are_tiled(spark, monkeypatch, similarity,
     assert len(links) > 100 and (2, False) in units
     assert_rows(join.membership(), membership)
     assert_rows(join.pairs(), links)
+    assert_rows(join.link_counts(), link_counts(rows, similarity))
     assert_rows(join.groups().select(*COLUMNS), groups)
 
 
@@ -111,7 +123,9 @@ def test_a_large_group_is_connected_in_linear_work(spark, monkeypatch):
 
 def test_odd_rows(odd_docs):
     *_, groups = brute_force(odd_rows(), Similarity())
-    assert_rows(JaccardJoin(odd_docs).groups().select(*COLUMNS), groups)
+    join = JaccardJoin(odd_docs)
+    assert_rows(join.groups().select(*COLUMNS), groups)
+    assert_rows(join.link_counts(), link_counts(odd_rows(), Similarity()))
     kept = drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns and set(kept.collect()) <= set(odd_docs.collect())
     assert_rows(kept.select("doc_id"), [(own,) for own, _, least in groups if own == least])
@@ -120,3 +134,4 @@ def test_odd_rows(odd_docs):
 def test_empty_table(no_docs):
     join = JaccardJoin(no_docs)
     assert join.groups().count() == join.pairs().count() == join.membership().count() == 0
+    assert join.link_counts().count() == 0

@@ -18,7 +18,7 @@ blank text has none, and is similar to nothing.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -65,16 +65,29 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two different sets: ``set_id``, a later ``other_id``, ``jaccard``."""
-        tiles = self._tiles(self._cells, (F.col("probes"), F.lit(True))).select("tile", "vertex")
-        links = self._verify(tiles, _all_links, "a long, b long, jaccard double").distinct()
         firsts = self._sets.select("vertex", "first")
-        named = spill(spill(links).join(firsts.toDF("a", "one"), "a"))
+        named = spill(self._links.join(firsts.toDF("a", "one"), "a"))
         return named.join(firsts.toDF("b", "other"), "b").select(
             F.least("one", "other")["key"]["doc_id"].alias("set_id"),
             F.greatest("one", "other")["key"]["doc_id"].alias("other_id"),
             "jaccard",
         )
 
+    def link_counts(self) -> DataFrame:
+        """Per input row: ``doc_id`` and ``n_links``, the number of other rows similar to it.
+
+        Copies and repeats of a row count, but are never expanded into pairs.
+        """
+        sets = spill(self._sets.join(self._members.groupBy("digest").count(), "digest"))
+        links = self._links.select("a", "b")
+        ends = links.union(links.select("b", "a")).toDF("vertex", "other")
+        weighed = ends.join(sets.select(F.col("vertex").alias("other"), "count"), "other")
+        partners = weighed.groupBy("vertex").agg(F.sum("count").alias("others"))
+        total = (F.col("count") - 1 + F.zeroifnull("others")).alias("total")
+        totals = spill(sets.join(partners, "vertex", "left").select("digest", total))
+        members = self._members.join(totals, "digest", "left")
+        return members.select("key.doc_id", F.zeroifnull("total").alias("n_links"))
+
     def groups(self) -> DataFrame:
         """Per input row: ``key``, ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -94,6 +107,12 @@ class JaccardJoin:
             (F.col("key") == F.col("leader")).alias("kept"),
         )
 
+    @cached_property
+    def _links(self) -> DataFrame:
+        """Every link between two vertices, verified once for all who ask."""
+        tiles = self._tiles(self._cells, (F.col("probes"), F.lit(True))).select("tile", "vertex")
+        return spill(self._verify(tiles, _all_links, "a long, b long, jaccard double").distinct())
+
     def _led_by(self, sets: DataFrame) -> DataFrame:
         members = self._members.join(sets.select("digest", "first"), "digest", "left")
         return members.withColumn("leader", F.coalesce("first.key", "key"))
