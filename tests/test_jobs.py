@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.odd_tables import write_table
+from tests.odd_tables import wire, write_table, write_tables
 from tests.support import assert_matches_sql, assert_rows, at, duck, frame, measured
 from tillflow.jobs import archive, dashboard, messages, report, warehouse
 from tillflow.jobs.dimension import CustomerDimension
@@ -16,6 +16,7 @@ from tillflow.jobs.rollups import DailyRollup
 from tillflow.operators.codec import decode_transactions
 from tillflow.operators.dashboard import chart_series, dashboard_cities
 from tillflow.plans import dashboard as dashboard_plans
+from tillflow.plans.archive import backfill_archive_merge
 from tillflow.plans.catalog import all_plans
 from tillflow.plans.messages import publish_transactions
 from tillflow.plans.report import report_markdown
@@ -206,6 +207,35 @@ def test_upkeep_refuses_to_write_into_another_table(spark, tmp_path):
     assert [file.name for file in tmp_path.iterdir()] == ["part-0.parquet"]
 
 
+def topic_of(transactions):
+    arrival = {"topic_partition": 0, "received_at": at("2024-01-01")}
+    return [arrival | {"topic_offset": n, "value": wire(row)} for n, row in enumerate(transactions)]
+
+
+def test_a_repeated_backfill_reads_and_shuffles_the_topic_once(spark, tmp_path):
+    sent = [{"transaction_id": f"t{n}"} for n in range(200)]
+    folder = write_tables(tmp_path, tx_archive=sent[:50], tx_messages=topic_of(sent))
+    with measured(spark) as work:
+        merged = backfill_archive_merge(spark, folder)
+    # Each merge still looks at every id that the target holds by then.
+    copied, compared = 50, 50 + 200
+    assert len(sent) <= work.read - copied - compared < 1.5 * len(sent)
+    assert work.shuffled == compared + len(sent)
+    assert_rows(merged.groupBy("origin").count(), [("archive", 50), ("topic", 150)])
+
+
+def test_backfill_keeps_odd_archive_rows_and_adds_only_first_messages(any_spark, tmp_path):
+    stored = [{"transaction_id": name} for name in ("kept", "kept", "", None)]
+    ids = ("new", "new", "New", "kept", "", None)
+    topic = topic_of({"transaction_id": name, "quantity": n or None} for n, name in enumerate(ids))
+    topic.append(topic[0] | {"topic_partition": 1, "value": None})
+    folder = write_tables(tmp_path, tx_archive=stored, tx_messages=topic)
+    merged = backfill_archive_merge(any_spark, folder)
+    kept = [("archive", row["transaction_id"], None) for row in stored]
+    added = [("topic", "new", None), ("topic", "New", 2)]
+    assert_rows(merged.select("origin", "transaction_id", "quantity"), kept + added)
+
+
 def test_rollup_takes_increments_once_wherever_they_are_cut(spark, odd_dir, tmp_path):
     topic = decode_transactions(read_table(spark, odd_dir, "tx_messages"))
     for number in (0, 0, 1, 7, 1):

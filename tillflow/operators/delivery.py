@@ -46,17 +46,22 @@ def reconcile(messages: DataFrame, archive: DataFrame) -> DataFrame:
     return differing.select("transaction_id", in_topic, in_archive, status.alias("status"))
 
 
-def missing_transactions(messages: DataFrame, archive: DataFrame) -> DataFrame:
-    """The first message of each id that the archive lacks, as a transaction."""
+def first_arrivals(messages: DataFrame) -> DataFrame:
+    """The first message of each id, as a transaction. Messages without an id are left out."""
     arrival = F.struct("received_at", *POSITION_FIELDS)
-    first = (
+    return (
         decode_transactions(messages)
         .where(~is_blank("transaction_id"))
         .groupBy("transaction_id")
         .agg(F.min_by(F.struct(*TRANSACTION_FIELDS[1:]), arrival).alias("first"))
+        .select("transaction_id", "first.*")
     )
+
+
+def missing_transactions(messages: DataFrame, archive: DataFrame) -> DataFrame:
+    """The first message of each id that the archive lacks, as a transaction."""
     archived = archive.select("transaction_id").distinct()
-    return first.join(archived, "transaction_id", "left_anti").select("transaction_id", "first.*")
+    return first_arrivals(messages).join(archived, "transaction_id", "left_anti")
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +12,12 @@ from tillflow.jobs.retention import RetainedArchive
 from tillflow.jobs.rollups import DailyRollup
 from tillflow.jobs.warehouse import export_warehouse
 from tillflow.operators import codec, quality
+from tillflow.operators.delivery import first_arrivals
 from tillflow.operators.report import LISTED_FIELDS
 from tillflow.sources import archive
 from tillflow.sources.replay import instalment_number
 from tillflow.sources.tables import read_table, table_path
-from tillflow.workspace import new_folder
+from tillflow.workspace import cached, new_folder
 
 
 def scan_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +65,10 @@ def backfill_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a copy of the archive from the topic. The merge is repeated, as a retry would be."""
     target = new_folder(spark, "backfill")
     messages = read_table(spark, data_dir, "tx_messages")
-    upkeep.backfill_archive(messages, table_path(data_dir, "tx_archive"), target)
-    return upkeep.backfill_archive(messages, table_path(data_dir, "tx_archive"), target)
+    # Both merges start from these rows, which Spark then finds decoded and divided by id.
+    with cached(first_arrivals(messages), StorageLevel.DISK_ONLY):
+        upkeep.backfill_archive(messages, table_path(data_dir, "tx_archive"), target)
+        return upkeep.backfill_archive(messages, table_path(data_dir, "tx_archive"), target)
 
 
 def daily_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.session import is_local
@@ -47,9 +48,11 @@ def spill(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a block. What is lost is recomputed from lineage."""
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:
