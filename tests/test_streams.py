@@ -227,6 +227,43 @@ def test_a_late_purchase_reads_only_nearby_activity(spark, tmp_path, folders):
     assert_rows(outcomes.where("status = 'paid'").select("event_id"), [(500,)])
 
 
+def checkout(event_id, time, user="u"):
+    return {"event_id": event_id, "event_type": "checkout", "user_id": user, "event_time": time}
+
+
+def test_checkouts_and_purchases_share_each_scan_of_a_batch(spark, tmp_path, folders):
+    events, sales = (Inbox(spark, tmp_path / name, name) for name in ("site_events", "tx_archive"))
+    month = busy_month()
+    events.add([checkout(n, row["timestamp"], row["user_id"]) for n, row in enumerate(month)])
+    sales.add(month)
+    # In one partition the cached batch is one block, so each scan of it counts as one row read.
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), measured(spark) as work:
+        outcomes = drain(checkouts.start_checkout_conversion, events.stream, sales.stream, *folders)
+    assert work.read - 2 * len(month) <= 3
+    assert outcomes.where("paid_at = event_time").count() == len(month)
+
+
+def test_resent_and_incomplete_rows_change_no_checkout(any_spark, tmp_path, folders):
+    tables = ("site_events", "tx_archive")
+    events, sales = (Inbox(any_spark, tmp_path / table, table) for table in tables)
+    began, limit, later = at("2024-01-01 23:45"), at("2024-01-02 00:15"), at("2024-01-02 01:10")
+    just_before, next_cell = began - timedelta(microseconds=1), at("2024-01-02 00:45")
+    waiting = [checkout(1, began), checkout(2, just_before), checkout(3, next_cell)]
+    incomplete = [checkout(4, None), checkout(5, began, user=None)]
+    batches = [
+        (waiting * 2 + incomplete, [{"user_id": "u", "timestamp": later}, {"timestamp": began}]),
+        (waiting[:1], [{"user_id": "u", "timestamp": limit}] * 2),
+        (incomplete, [{"user_id": "u"}, {}]),
+    ]
+    for new_events, new_sales in batches:
+        events.add(new_events)
+        sales.add(new_sales)
+        outcomes = drain(checkouts.start_checkout_conversion, events.stream, sales.stream, *folders)
+    assert_rows(outcomes.select("event_id", "paid_at"), [(1, limit), (2, None), (3, later)])
+    revised = any_spark.read.parquet(f"{folders[0]}/changes-1")
+    assert_rows(revised.select("event_id"), [(1,), (2,)])
+
+
 def test_scoring_one_message_shuffles_no_habits_of_others(spark, tmp_path, folders):
     history = frame(spark, "tx_archive", busy_month()), frame(spark, "fraud_reviews", [])
     LiveFraudModel.train(*history).save(str(tmp_path / "model"))

stream_checkout_conversion: scan a batch once for checkouts and purchases

Symptom: Every pass over the payment timeline read the cached batch twice, and the two scans raced to fill the cache, so part of it was built twice.
Evidence: The job split one table into checkouts and purchases, which with_payment united again. On 2,700,439 input rows the plans held 9 scans of the cache, and one stage reread 253,432 shuffled rows.
Fix: with_payment also takes one table and the condition that marks its purchases. Later batches pick their affected checkouts in the join that fetches the log, so they need no split either.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 411 -> 460 s, shuffle 0.99 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 2.51 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1039 -> 1069 s, shuffle 5.96 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 28.40 -> 15.49 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 444 -> 401 s, shuffle 0.99 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.50 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -17,20 +17,18 @@ _VISIT = ["device_id", "visit"]
 
 
 def with_payment(
-    checkouts: DataFrame, transactions: DataFrame, within: timedelta = PAYMENT_WINDOW
+    checkouts: DataFrame, transactions: DataFrame | Column, within: timedelta = PAYMENT_WINDOW
 ) -> DataFrame:
     """Add ``paid_at``: the user's first purchase from ``event_time`` to ``within`` later, or null.
 
     Both are laid on one timeline per user that runs backwards, so a busy account's checkouts and
-    purchases are never paired.
+    purchases are never paired. If the first table already holds both, ``transactions`` is instead
+    the condition that marks its purchases, which saves scanning it once for each kind.
     """
     # A microsecond's head start lets a purchase serve a checkout at the same instant.
-    purchases = transactions.where(present("user_id", "timestamp")).select(
-        "user_id", (-F.unix_micros("timestamp") - 1).alias("_at"), F.col("timestamp").alias("_paid")
-    )
-    waiting = checkouts.withColumn("_at", -F.unix_micros("event_time"))
+    at = F.coalesce(-F.unix_micros("_paid") - 1, -F.unix_micros("event_time"))
     timeline = with_preceding(
-        waiting.unionByName(purchases, allowMissingColumns=True),
+        _with_purchases(checkouts, transactions).withColumn("_at", at),
         keys=["user_id"],
         order=["_at"],
         aggregates={"_next": least("_paid")},
@@ -103,6 +101,17 @@ def _is(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types)
 
 
+def _with_purchases(checkouts: DataFrame, transactions: DataFrame | Column) -> DataFrame:
+    """Checkouts and purchases in one table, where a purchase has ``_paid`` for ``event_time``."""
+    if isinstance(transactions, Column):
+        time = F.col("event_time")
+        paid, waiting = F.when(transactions, time), F.when(transactions, None).otherwise(time)
+        return checkouts.withColumns({"_paid": paid, "event_time": waiting})
+    dated = transactions.where(present("user_id", "timestamp"))
+    purchases = dated.select("user_id", F.col("timestamp").alias("_paid"))
+    return checkouts.unionByName(purchases, allowMissingColumns=True)
+
+
 def _visit_cells(tracked: DataFrame, gap: timedelta) -> DataFrame:
     """One row per device and time cell, with the facts of the visit that the cell belongs to.
 

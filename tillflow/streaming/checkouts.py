@@ -52,18 +52,21 @@ def start_checkout_conversion(
     log = DailyTable(spark, f"{checkpoint}/activity", activity.columns, activity.schema, cell_day)
 
     def settle(batch: DataFrame, number: int) -> None:
+        is_purchase = F.isnull("event_id")
         with ExitStack() as held:
-            new = nearby = affected = held.enter_context(cached(batch.distinct()))
+            new = nearby = held.enter_context(cached(batch.distinct()))
             if number:
                 cells = held.enter_context(cached(_cells_around(new)))
                 logged = _logged_in(cells, log, within, before=number)
-                cells = broadcast_if_small(cells)
-                nearby = new.unionByName(logged.join(cells, _PLACE, "left_semi"))
-                nearby = held.enter_context(cached(nearby))
-                affected = nearby.join(cells.where("affected"), _PLACE, "left_semi").distinct()
-            waiting = affected.where(present("event_id")).select(checkouts.columns)
-            bought = nearby.where(F.isnull("event_id")).withColumnRenamed("event_time", "timestamp")
-            table.upsert(_with_status(with_payment(waiting, bought, within)), number)
+                earlier = logged.join(broadcast_if_small(cells), _PLACE)
+                needed = earlier.where(is_purchase | F.col("affected")).drop("affected")
+                nearby = held.enter_context(cached(new.unionByName(needed)))
+            settled = with_payment(nearby.select(checkouts.columns), is_purchase, within)
+            if number:
+                # A checkout that is sent again is both new and logged. Shuffling first keeps the
+                # search for such pairs out of the tasks that hold the sorted timeline.
+                settled = settled.repartition(*checkouts.columns).distinct()
+            table.upsert(_with_status(settled), number)
             log.upsert(new, number)
 
     return Output(store_batches(activity, settle, path, f"{checkpoint}/query", trigger), table.read)
