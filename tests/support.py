@@ -64,7 +64,7 @@ def settings(spark, values: dict[str, str]):
 
 @contextmanager
 def measured(spark):
-    """From a block's event log: its ``jobs``, and rows ``read``, ``written`` and ``shuffled``."""
+    """A block's ``jobs`` and ``stages``, and its rows ``read``, ``written`` and ``shuffled``."""
     jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), SimpleNamespace()
     plain = context.getConf().set("spark.eventLog.compress", "false")
     plain.set("spark.eventLog.rolling.enabled", "false")
@@ -83,6 +83,7 @@ def measured(spark):
         events = list(map(json.loads, Path(folder, "events").read_bytes().splitlines()))
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     work.jobs = sum(event["Event"] == "SparkListenerJobStart" for event in events)
+    work.stages = sum(event["Event"] == "SparkListenerStageCompleted" for event in events)
     work.read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     work.written = sum(task["Output Metrics"]["Records Written"] for task in tasks)
     work.shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)

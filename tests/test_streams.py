@@ -22,6 +22,7 @@ from tests.support import (
     measured,
     settings,
 )
+from tillflow.jobs.dashboard import publish_dashboard, read_dashboard
 from tillflow.models.fraud import LiveFraudModel
 from tillflow.operators.codec import decode_transactions
 from tillflow.plans import streams
@@ -264,6 +265,25 @@ def test_resent_and_incomplete_rows_change_no_checkout(any_spark, tmp_path, fold
     assert_rows(revised.select("event_id"), [(1,), (2,)])
 
 
+def test_a_refresh_of_the_documents_takes_few_stages(spark, tmp_path, folders):
+    inbox = Inbox(spark, tmp_path / "inbox", "tx_archive")
+    for batch in ([sale("10:00", 1.0)], [sale("10:01", 2.0, user_id="v")]):
+        inbox.add(batch)
+        with measured(spark) as work:
+            drain(documents.start_documents, inbox.stream, *folders)
+        assert work.stages <= 14
+
+
+def test_documents_after_empty_anonymous_and_repeated_batches(spark, tmp_path, folders):
+    inbox, snapshot = Inbox(spark, tmp_path / "inbox", "tx_archive"), str(tmp_path / "snapshot")
+    named = [sale("10:00", 1.0), sale("10:00", 1.0), sale("10:01", None, user_id="", city="")]
+    for batch in ([], [{}, sale("09:00", 2.0, user_id=None)], named, named):
+        inbox.add(batch)
+        published = drain(documents.start_documents, inbox.stream, *folders)
+        publish_dashboard(spark, str(inbox.folder), snapshot)
+        assert_rows(published, read_dashboard(spark, snapshot))
+
+
 def test_scoring_one_message_shuffles_no_habits_of_others(spark, tmp_path, folders):
     history = frame(spark, "tx_archive", busy_month()), frame(spark, "fraud_reviews", [])
     LiveFraudModel.train(*history).save(str(tmp_path / "model"))

@@ -55,16 +55,18 @@ def sales_totals(
     return sales.withColumn("cents", to_cents()).groupBy(*keys).agg(*aggregates)
 
 
-def label_totals(sales: DataFrame) -> DataFrame:
+def label_totals(sales: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """All measures for each ``label`` of each ``dimension``: three breakdowns from one scan.
 
-    ``sales`` may already be this table.
+    ``sales`` may already be this table. That of ``earlier`` sales is added in the same shuffle.
     """
-    if "dimension" in sales.columns:
-        return sales
-    keys = ["dimension", "label"]
-    cells = sales_totals(sales, LABEL_FIELDS)
-    return sales_totals(cells.unpivot(list(MEASURES), list(LABEL_FIELDS), *keys), keys)
+    keys, is_totalled = ["dimension", "label"], "dimension" in sales.columns
+    if not is_totalled:
+        sales = sales_totals(sales, LABEL_FIELDS).unpivot(list(MEASURES), list(LABEL_FIELDS), *keys)
+    if earlier is not None:
+        # The first table's session plans a union, and a stateful stream's cannot merge small tasks.
+        return sales_totals(earlier.unionByName(sales), keys)
+    return sales if is_totalled else sales_totals(sales, keys)
 
 
 def overall(measure: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tillflow.functions.columns import present
 from tillflow.jobs.dashboard import read_dashboard, write_documents
 from tillflow.operators import dashboard
-from tillflow.operators.totals import label_totals, sales_totals
+from tillflow.operators.totals import label_totals
 from tillflow.schemas import TRANSACTION_FIELDS
 from tillflow.sources.archive import follow_archive, scan_begun_archive
 from tillflow.sources.files import Location
@@ -43,12 +43,11 @@ def start_documents(
 
     def refresh(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            added = batch.agg(F.count("newcomer").alias("users"))
+            added = batch.where(present("newcomer")).select(F.lit(1).alias("users"))
             counts = added.union(users.read(before=number))
-            users.replace(counts.agg(F.sum("users").alias("users")), number)
+            users.replace(counts.agg(F.zeroifnull(F.sum("users")).alias("users")), number)
             rows = batch.where(F.isnull("newcomer")).drop("newcomer")
-            totals = label_totals(rows).unionByName(labels.read(before=number))
-            labels.replace(sales_totals(totals, ["dimension", "label"]), number)
+            labels.replace(label_totals(rows, earlier=labels.read(before=number)), number)
             for table, best in ((largest, dashboard.largest_rows), (newest, dashboard.newest_rows)):
                 previous = table.read(before=number).drop("rank")
                 table.replace(best(rows.unionByName(previous)), number)
