@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import wire, write_table, write_tables
-from tests.support import assert_matches_sql, assert_rows, at, duck, frame, measured
+from tests.support import assert_matches_sql, assert_rows, at, duck, frame, measured, settings
 from tillflow.jobs import archive, dashboard, messages, report, warehouse
 from tillflow.jobs.dimension import CustomerDimension
 from tillflow.jobs.retention import RetainedArchive
@@ -136,6 +136,13 @@ def test_a_chart_may_be_longer_than_a_task_takes(any_spark, tmp_path):
     assert numbers == (0, 1, 2, 3, 4) and json.loads("".join(pieces)) == expected
 
 
+def test_a_chart_keeps_its_order_when_its_labels_span_tasks(spark, tmp_path):
+    expected = {"labels": many_cities(tmp_path), "revenue": list(range(1500, 0, -1))}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        dashboard.publish_dashboard(spark, table_path(tmp_path, "tx_archive"), f"{tmp_path}/site")
+    assert json.loads((tmp_path / "site/cities.json").read_bytes()) == expected
+
+
 @pytest.mark.parametrize("source", [".", "missing"])
 def test_dashboard_waits_for_data(spark, tmp_path, source):
     with pytest.raises(NoDataYet):

@@ -271,7 +271,7 @@ def test_a_refresh_of_the_documents_takes_few_stages(spark, tmp_path, folders):
         inbox.add(batch)
         with measured(spark) as work:
             drain(documents.start_documents, inbox.stream, *folders)
-        assert work.stages <= 14
+        assert work.stages <= 13
 
 
 def test_documents_after_empty_anonymous_and_repeated_batches(spark, tmp_path, folders):

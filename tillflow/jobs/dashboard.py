@@ -55,6 +55,9 @@ def write_documents(output: str, labels: DataFrame, users: DataFrame, *lists: Da
     stats = dashboard.headline_figures(labels, users).withColumn("rank", F.lit(1))
     panels = zip((*_LISTS, "stats"), (*lists, stats), strict=True)
     values = stacked([_chart_values(labels), *(_records(*panel) for panel in panels)])
+    if labels.rdd.getNumPartitions() <= 1:
+        # So few labels need no sort across tasks, which would render everything twice to sample it.
+        values = values.repartition(1)
     rows = values.orderBy("slot", "place", "label").select("slot", "text").toLocalIterator()
     # A blank for each slot gives empty arrays their turn too.
     blanks = ((slot, None) for slot in range(len(_SLOTS)))
